@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ def double_sql(value: float | None) -> str:
     return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
+def doubles_sql(values: Iterable) -> str:
+    """SQL for an array of exactly these doubles, or for an array of such arrays."""
+    return f"array({', '.join(doubles_sql(v) if isinstance(v, list) else double_sql(v) for v in values)})"
+
+
 def parse_double(text: Column) -> Column:
     """The finite double that ``text`` spells; null for anything else a cast would accept, such as ``1d`` or ``inf``."""
     value = text.try_cast("double")

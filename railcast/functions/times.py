@@ -10,31 +10,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Readable dates look like 05JAN2024 or 5jan2024, readable clocks like 06:05:09 or 6:05:09.
+DATE_FORMAT = "dMMMyyyy"
 DATE_PATTERN = r"\A\d\d?+\p{Alpha}{3}(?!0000)\d{4}\z"
 CLOCK_PATTERN = r"\A(?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d\z"
-MONTH_NAMES = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
-def _iso_date(name: str) -> str:
-    """SQL that respells a date as ``2024-1-05``, which a cast reads faster than a format pattern would."""
-    month = f"find_in_set(upper(substring({name}, -7, 3)), '{MONTH_NAMES}')"
-    text = f"concat(substring({name}, -4), '-', string({month}), '-', substring({name}, 1, octet_length({name}) - 7))"
-    return f"CASE WHEN {name} RLIKE r'{DATE_PATTERN}' THEN {text} END"
+def _date(name: str) -> str:
+    return f"if({name} RLIKE r'{DATE_PATTERN}', try_to_date({name}, '{DATE_FORMAT}'), NULL)"
 
 
 def _if_clock(name: str, value: str) -> str:
-    return f"CASE WHEN {name} RLIKE r'{CLOCK_PATTERN}' THEN {value} END"
+    return f"if({name} RLIKE r'{CLOCK_PATTERN}', {value}, NULL)"
 
 
 def parse_date(name: str) -> Column:
     """The date in text column ``name``; null if it is unreadable or not in the calendar."""
-    return F.expr(f"try_cast({_iso_date(name)} AS DATE)")
+    return F.expr(_date(name))
 
 
-def parse_instant(date_name: str, clock_name: str) -> Column:
-    """The instant given by a date column and a clock column; null unless both are readable."""
-    return F.expr(f"try_cast(concat({_iso_date(date_name)}, ' ', {_if_clock(clock_name, clock_name)}) AS TIMESTAMP_NTZ)")
+def parse_instant(date_name: str, clock_name: str, usual_date: tuple[str, str] | None = None) -> Column:
+    """The instant given by a date column and a clock column; null unless both are readable.
+
+    ``usual_date`` names a text column that the date nearly always equals, and a column with that text parsed.
+    Comparing is many times cheaper than parsing again.
+    """
+    date = f"if({date_name} = {usual_date[0]}, {usual_date[1]}, {_date(date_name)})" if usual_date else _date(date_name)
+    on_day_zero = _if_clock(clock_name, f"CAST(concat('1970-01-01 ', {clock_name}) AS TIMESTAMP_NTZ)")
+    return F.expr(f"{on_day_zero} + CAST(unix_date({date}) AS INTERVAL DAY)")
 
 
 def minute_of_day(name: str) -> Column:

@@ -11,8 +11,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railcast.functions.numbers import double_sql
-from railcast.models.history import history_inputs
+from railcast.models.history import INPUT_NAMES
 from railcast.models.regression import Candidate, LinearModel, Settings, train
 from railcast.models.training import StoppingRule
 from railcast.sources.files import read_json, write_json
@@ -37,12 +36,12 @@ def train_candidates(samples: DataFrame, candidates: Sequence[Candidate], stoppi
     is_split = "split" in samples.columns
     usable = samples.where("split != 'test'") if is_split else samples
     examples = usable.where("target IS NOT NULL").selectExpr(
-        *history_inputs(),
+        "inputs",
         "transform(target, delay -> double(delay) - last_delay) AS labels",
         f"transform(horizon, ahead -> {_band_of('ahead')}) AS bands",
         "split = 'validation' AS held_out" if is_split else "false AS held_out",
     )
-    train(examples, candidates, stopping)
+    train(examples, INPUT_NAMES, candidates, stopping)
 
 
 @dataclass(frozen=True)
@@ -54,7 +53,7 @@ class DelayForecaster:
     @classmethod
     def fit(cls, samples: DataFrame, settings: Settings = Settings()) -> DelayForecaster:
         """Train on all of ``samples``."""
-        candidate = Candidate(history_inputs(), settings)
+        candidate = Candidate(settings)
         train_candidates(samples, [candidate], FIXED_ROUNDS)
         return cls(candidate.model)
 
@@ -62,14 +61,9 @@ class DelayForecaster:
         """Add ``forecast``: a delay for each entry of ``horizon``. Targets aren't needed, and streams work too."""
         if self.model is None:
             return samples.selectExpr("*", "array_repeat(double(last_delay), size(horizon)) AS forecast")
-        inputs = {name: name for name in self.model.ranges}
-        changes = [
-            f"{double_sql(intercept)} + {self.model.weighted_sum(band, inputs)}"
-            for band, intercept in enumerate(self.model.intercepts)
-        ]
-        by_band = self.model.bound_inputs(samples).selectExpr("*", f"array({', '.join(changes)}) AS _changes")
         change = f"_changes[least({_band_of('ahead')}, size(_changes) - 1)]"
-        return by_band.selectExpr("* EXCEPT (_changes)", f"transform(horizon, ahead -> last_delay + {change}) AS forecast")
+        forecast = f"transform(horizon, ahead -> last_delay + {change}) AS forecast"
+        return self.model.predict(samples, "_changes").selectExpr(*samples.columns, forecast)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the forecaster in ``folder``."""
@@ -79,4 +73,6 @@ class DelayForecaster:
     def load(cls, spark: SparkSession, folder: str) -> DelayForecaster:
         """Read what ``save`` stored."""
         stored = read_json(spark, f"{folder}/forecaster.json")
+        if stored and tuple(stored["names"]) != INPUT_NAMES:
+            raise ValueError(f"{folder} holds a model of other inputs than describe_history makes")
         return cls(stored and LinearModel(**stored))

@@ -34,8 +34,16 @@ _TAKEN_AS_THEY_ARE = (
     *WEATHER_FEATURES,
 )
 
-# SQL for each input. A feature's name stands for its value at the last known stop, and with the suffix _so_far for
-# its values at all known stops.
+# What is kept of a delay's course over all known stops, as SQL over the array of its values.
+_SUMMARIES = {
+    "first": "{0}[0]",
+    "before": "try_element_at({0}, -2)",
+    "min": "array_min({0})",
+    "max": "array_max({0})",
+    "mean": "aggregate({0}, 0D, (total, delay) -> total + delay) / size({0})",
+}
+
+# SQL for each input. A feature's name stands for its value at the last known stop; a suffix picks a summary instead.
 _INPUTS = {
     **{name: name for name in _TAKEN_AS_THEY_ARE},
     # Early trains wait, slightly late ones recover and very late ones don't.
@@ -43,13 +51,11 @@ _INPUTS = {
     # The training table has 0 for a missing arrival delay and -1 for a missing departure delay.
     "arrival_alone": f"if({_DEPARTURE} = -1, {_ARRIVAL}, 0)",
     "departure_alone": f"if({_ARRIVAL} = 0, {_DEPARTURE}, 0)",
-    "earlier_delay_alone": f"if({_ARRIVAL} = 0 AND {_DEPARTURE} = -1, try_element_at({_ARRIVAL}_so_far, -2), 0)",
-    "min_delay": f"array_min({_ARRIVAL}_so_far)",
-    "max_delay": f"array_max({_ARRIVAL}_so_far)",
-    "mean_delay": f"aggregate({_ARRIVAL}_so_far, 0D, (total, delay) -> total + delay) / known_stops",
-    "delay_trend": f"({_ARRIVAL} - {_ARRIVAL}_so_far[0]) / greatest(known_stops - 1, 1)",
-    "typical_delay_here": f"try_element_at({_TYPICAL}_so_far, -2)",
-    "mean_typical_delay": f"aggregate({_TYPICAL}_so_far, 0D, (total, delay) -> total + delay) / known_stops",
+    "earlier_delay_alone": f"if({_ARRIVAL} = 0 AND {_DEPARTURE} = -1, {_ARRIVAL}_before, 0)",
+    **{f"{summary}_delay": f"{_ARRIVAL}_{summary}" for summary in ("min", "max", "mean")},
+    "delay_trend": f"({_ARRIVAL} - {_ARRIVAL}_first) / greatest(known_stops - 1, 1)",
+    "typical_delay_here": f"{_TYPICAL}_before",
+    "mean_typical_delay": f"{_TYPICAL}_mean",
     "heading_north": "next_station_latitude - current_station_latitude",
     "heading_east": "next_station_longitude - current_station_longitude",
     "morning_peak": "departure_hour BETWEEN 6 AND 8",
@@ -59,24 +65,42 @@ _INPUTS = {
     # Condition codes rise with severity: rain starts at 7, snow at 14 and storms at 23.
     **{f"condition_from_{code}": f"weather_condition_code >= {code}" for code in (7, 14, 23)},
 }
+INPUT_NAMES = tuple(_INPUTS)
 
 
 def _features_in(sql: str) -> set[str]:
-    return {word.removesuffix("_so_far") for word in re.findall(r"\w+", sql)} & set(FEATURES)
+    return {name for name in FEATURES if re.search(rf"\b{name}(_({'|'.join(_SUMMARIES)}))?\b", sql)}
 
 
-def history_inputs(features: Collection[str] = FEATURES) -> list[str]:
-    """The columns of ``describe_history`` that are made from ``features`` alone."""
-    return [f"x_{name}" for name, sql in _INPUTS.items() if _features_in(sql) <= set(features)]
+def inputs_made_from(features: Collection[str]) -> list[str]:
+    """The inputs that depend on no other features than these."""
+    return [name for name, sql in _INPUTS.items() if _features_in(sql) <= set(features)]
 
 
 def describe_history(samples: DataFrame) -> DataFrame:
-    """Replace the ``history`` matrix by one double column per model input."""
+    """Replace the ``history`` matrix by the array ``inputs``, in the order of ``INPUT_NAMES``."""
     others = [name for name in samples.columns if name != "history"]
-    named = samples.selectExpr(
+    courses = {name: f"transform(history, stop -> stop[{FEATURES.index(name)}])" for name in (_ARRIVAL, _TYPICAL)}
+    parts = samples.selectExpr(
         f"struct({', '.join(others)}) AS sample",
         "size(history) AS known_stops",
-        *(f"double(element_at(history, -1)[{index}]) AS {name}" for index, name in enumerate(FEATURES)),
-        *(f"transform(history, stop -> stop[{FEATURES.index(name)}]) AS {name}_so_far" for name in (_ARRIVAL, _TYPICAL)),
+        "element_at(history, -1) AS last_stop",
+        *(f"{sql} AS {name}" for name, sql in courses.items()),
     )
-    return named.selectExpr("sample.*", *(f"double({sql}) AS x_{name}" for name, sql in _INPUTS.items()))
+    named = parts.selectExpr(
+        "sample",
+        "known_stops",
+        *(f"last_stop[{index}] AS {name}" for index, name in enumerate(FEATURES)),
+        *(f"{sql.format(name)} AS {name}_{summary}" for name in courses for summary, sql in _SUMMARIES.items()),
+    )
+    return _with_inputs(named, "sample.*")
+
+
+def describe_single_stops(rows: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each training row, and the inputs of a history that consists of that row alone."""
+    summaries = (f"{name} AS {name}_{summary}" for name in (_ARRIVAL, _TYPICAL) for summary in _SUMMARIES)
+    return _with_inputs(rows.selectExpr("*", "1 AS known_stops", *summaries), *columns)
+
+
+def _with_inputs(named: DataFrame, *columns: str) -> DataFrame:
+    return named.selectExpr(*columns, f"array({', '.join(f'double({sql})' for sql in _INPUTS.values())}) AS inputs")

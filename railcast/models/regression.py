@@ -10,7 +10,7 @@ the bands for near and far horizons.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railcast.functions.numbers import double_sql
+from railcast.functions.numbers import double_sql, doubles_sql
 from railcast.models.training import StoppingRule, TrainingPasses
 
 # Learning curves are kept to a hundredth of a second; a smaller gain is no reason to go on training.
@@ -45,32 +45,45 @@ class Settings:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Intercept and weights per band, and the lowest, highest and mean training value of each input."""
+    """Intercept and weights per band, and the lowest, highest and mean training value of each input.
 
-    ranges: dict[str, list[float]]
+    Inputs are kept within their training range, and NaN counts as the mean, so every prediction is finite.
+    """
+
+    names: list[str]
+    ranges: list[list[float]]
     intercepts: list[float]
-    weights: list[dict[str, float]]
+    weights: list[list[float]]
+
+    def predict(self, table: DataFrame, name: str, width: int | None = None) -> DataFrame:
+        """Add an array with the prediction of each band from ``inputs``, or only from the first ``width`` inputs."""
+        bounded = _bounded("input", "known[0]", "known[1]", "known[2]")
+        inputs = f"zip_with(inputs, {doubles_sql(self.ranges[:width])}, (input, known) -> {bounded})"
+        bands = (
+            f"aggregate(zip_with(x, {doubles_sql(weights[:width])}, (a, b) -> a * b), {double_sql(intercept)},"
+            " (total, term) -> total + term)"
+            for intercept, weights in zip(self.intercepts, self.weights)
+        )
+        # The one-element transform gives the bounded inputs a name, so they are worked out once for all bands.
+        return table.withColumn(name, F.expr(f"transform(array({inputs}), x -> array({', '.join(bands)}))[0]"))
 
-    def bounded(self, name: str, value: str) -> str:
-        """SQL that keeps ``value`` within the training range of input ``name``, with its mean for a missing one."""
-        low, high, mean = map(double_sql, self.ranges[name])
-        return f"least(greatest(coalesce(nanvl({value}, NULL), {mean}), {low}), {high})"
+    def term(self, band: int, name: str, value: str) -> str:
+        """SQL for what input ``name`` adds to a band's prediction when it has the SQL expression ``value``."""
+        index = self.names.index(name)
+        return f"{double_sql(self.weights[band][index])} * {_bounded(value, *map(double_sql, self.ranges[index]))}"
 
-    def bound_inputs(self, table: DataFrame) -> DataFrame:
-        """Apply ``bounded`` to the input columns that ``table`` has."""
-        return table.selectExpr(*(f"{self.bounded(c, c)} AS {c}" if c in self.ranges else c for c in table.columns))
 
-    def weighted_sum(self, band: int, values: Mapping[str, str]) -> str:
-        """SQL for what the inputs in ``values``, given as bounded SQL expressions, add to a prediction."""
-        return " + ".join(f"{double_sql(self.weights[band][name])} * {value}" for name, value in values.items())
+def _bounded(value: str, low: str, high: str, mean: str) -> str:
+    return f"least(greatest(nanvl({value}, {mean}), {low}), {high})"
 
 
 @dataclass
 class Candidate:
     """A model in training. Afterwards it holds its learning curve and the model of its best round."""
 
-    inputs: Sequence[str]
     settings: Settings = Settings()
+    inputs: Sequence[str] | None = None
+    """The inputs it may use, if not all."""
     curve: list[dict[str, float | None]] = field(default_factory=list)
     model: LinearModel | None = None
     val_mae: float | None = None
@@ -84,20 +97,13 @@ class Candidate:
         return [errors["val_mae"] for errors in self.curve]
 
 
-def train(examples: DataFrame, candidates: Sequence[Candidate], stopping: StoppingRule) -> None:
+def train(examples: DataFrame, names: Sequence[str], candidates: Sequence[Candidate], stopping: StoppingRule) -> None:
     """Train the candidates, each until it meets the stopping rule. Without training examples they get no model.
 
-    ``examples`` has the candidates' input columns, the arrays ``labels`` and ``bands``, and ``held_out``, which is
-    true for those that only validate.
+    ``examples`` has the double arrays ``inputs``, in the order of ``names``, and ``labels``, the array ``bands``,
+    and ``held_out``, which is true for those that only validate.
     """
-    names = list(dict.fromkeys(name for candidate in candidates for name in candidate.inputs))
-    rows = examples.selectExpr(
-        f"CAST(array({', '.join(names)}) AS ARRAY<DOUBLE>) AS inputs",
-        "CAST(labels AS ARRAY<DOUBLE>) AS labels",
-        "bands",
-        "held_out",
-    )
-    with TrainingPasses(rows) as passes:
+    with TrainingPasses(examples.select("inputs", "labels", "bands", "held_out")) as passes:
         scale = _input_scale(passes.rows)
         solvers = [] if scale is None else [_Solver(candidate, names, scale) for candidate in candidates]
         while solvers:
@@ -128,12 +134,12 @@ def _input_scale(rows: DataFrame) -> np.ndarray | None:
 class _Solver:
     """The coefficients of one candidate on standardised inputs, the intercept first, between rounds."""
 
-    def __init__(self, candidate: Candidate, names: list[str], scale: np.ndarray) -> None:
+    def __init__(self, candidate: Candidate, names: Sequence[str], scale: np.ndarray) -> None:
         self.candidate = candidate
         self.settings = candidate.settings
-        self.columns = [names.index(name) for name in candidate.inputs]
+        self.columns = [names.index(name) for name in candidate.inputs or names]
         self.weights = np.zeros((self.settings.bands, len(self.columns) + 1))
-        self._scale = scale[:, self.columns]
+        self._names, self._scale = list(names), scale
         self._solved = False
 
     def advance(self, sums: np.ndarray) -> None:
@@ -156,14 +162,11 @@ class _Solver:
             candidate.model, candidate.val_mae = self._model(), errors["val_mae"]
 
     def _model(self) -> LinearModel:
-        names = self.candidate.inputs
         _, _, mean, spread = self._scale
-        slopes = self.weights[:, 1:] / spread
-        return LinearModel(
-            ranges=dict(zip(names, self._scale[:3].T.tolist())),
-            intercepts=(self.weights[:, 0] - slopes @ mean).tolist(),
-            weights=[dict(zip(names, band)) for band in slopes.tolist()],
-        )
+        slopes = np.zeros((len(self.weights), len(self._names)))
+        slopes[:, self.columns] = self.weights[:, 1:] / spread[self.columns]
+        intercepts = self.weights[:, 0] - slopes @ mean
+        return LinearModel(self._names, self._scale[:3].T.tolist(), intercepts.tolist(), slopes.tolist())
 
 
 def _mean_errors(error_sums: np.ndarray) -> dict[str, float | None]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from railcast.functions.times import minute_of_day, weekday_name
 from railcast.operators.categories import SERVICE_CODES, encode_labels, fit_dictionaries
 from railcast.operators.journeys import JOURNEY_KEY, ROUTE, link_stops, number_journeys, spell_routes
-from railcast.operators.lookups import Lookup
+from railcast.operators.lookups import Lookup, join_per_journey
 from railcast.operators.months import list_months
 from railcast.operators.quality import judge_journeys, kept_stops
 from railcast.operators.routes import ROUTE_ID, RouteRegistry, attach_route_ids, number_routes
@@ -99,7 +99,7 @@ def enrich(raw: DataFrame, surroundings: Surroundings, registry: RouteRegistry |
         lambda: weather_series(journeys, surroundings),
         lambda: Lookup.of(station_medians(kept_stops(journeys, "source_id", "ptcar_id", "delay_arr"))),
     )
-    described = _describe(spell_routes(link_stops(stops)).join(ids, JOURNEY_KEY), surroundings, series)
+    described = _describe(link_stops(spell_routes(join_per_journey(stops, ids, JOURNEY_KEY))), surroundings, series)
     return FittedFeatures(dictionaries, medians).apply(described).selectExpr(*ENRICHED_FIELDS)
 
 
@@ -111,8 +111,9 @@ def describe_stops(raw: DataFrame, surroundings: Surroundings) -> DataFrame:
     stops = journey_stops(raw)
     journeys = judge_journeys(stops, surroundings.stations, ["ptcar_id"])
     series = weather_series(journeys, surroundings, "service_date", _SERVICE_DAY_HOURS)
-    valid = link_stops(stops).join(journeys.where("outcome = 'kept'").select(*JOURNEY_KEY), JOURNEY_KEY)
-    return _describe(valid, surroundings, series)
+    valid = join_per_journey(stops, journeys.where("outcome = 'kept'").select(*JOURNEY_KEY), JOURNEY_KEY)
+    described = _describe(link_stops(valid), surroundings, series)
+    return described.select("service_date", *(name for name in ENRICHED_FIELDS if name in described.columns))
 
 
 def weather_series(

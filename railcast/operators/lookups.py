@@ -1,4 +1,4 @@
-"""Joins of large tables to small ones on keys that may be hot, such as the hub station or the busiest route."""
+"""Joins that hold up on any data: ``Lookup`` for keys that may be hot, plain shuffles for keys that can't."""
 
 from __future__ import annotations
 
@@ -21,6 +21,19 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def join_by_shuffle(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A sort-merge join of two growing tables on a key with few rows per value, such as a journey.
+
+    Neither side is broadcast: the optimizer estimates sizes from compressed files, tens of times too low for stops.
+    """
+    return left.join(right.hint("merge"), list(on), how)
+
+
+def join_per_journey(rows: DataFrame, journeys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join to one narrow row per journey. Only those are hashed, so the wide ``rows`` keep their order."""
+    return rows.join(journeys.hint("shuffle_hash"), list(key))
+
+
 def _row_bytes(table: DataFrame) -> str:
     """SQL for the bytes a row takes in memory: a word per field, plus its text and nested values."""
     terms = [f"{8 * (len(table.columns) + 1)}L"]
@@ -70,4 +83,4 @@ class Lookup:
             return facts.join(F.broadcast(self.table), list(on), how)
         salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), SALT_BUCKETS))
         copies = self.table.selectExpr("*", f"explode(sequence(0, {SALT_BUCKETS - 1})) AS _salt")
-        return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        return join_by_shuffle(salted, copies, [*on, "_salt"], how).drop("_salt")

@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railcast.operators.lookups import Lookup
 from railcast.sources.workspace import checkpoint
 
 # monotonically_increasing_id keeps a row's index within its partition in this many low bits.
@@ -40,4 +41,5 @@ def number_within(table: DataFrame, group: Sequence[str], order: Sequence[str],
     slices = ranges.groupBy("_range", *group).agg(F.expr("count(*) AS _rows"), F.expr("min(_index) AS _first"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_range"))
     shifts = slices.select("_range", *group, (rows_so_far - F.expr("_rows + _first")).alias("_shift"))
-    return ranges.join(shifts, ["_range", *group]).selectExpr(*table.columns, f"_index + _shift AS {name}")
+    shifted = Lookup.of(shifts).join_to(ranges, ["_range", *group], spread_by=["_index"])
+    return shifted.selectExpr(*table.columns, f"_index + _shift AS {name}")

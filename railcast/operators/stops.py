@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railcast.functions.times import minute_of_day, parse_date, parse_instant
+from railcast.functions.times import CLOCK_PATTERN, parse_date, parse_instant
 
 # Each instant has its own date column, so a journey may run past midnight.
 INSTANTS = {
@@ -30,8 +30,10 @@ HAS_JOURNEY_KEY = "train_no IS NOT NULL AND service_date IS NOT NULL"
 
 def type_stops(raw: DataFrame) -> DataFrame:
     """Add ``service_date``, ``ptcar_id`` and the four instants. Only those that a job selects are ever parsed."""
-    instants = {name: parse_instant(date, clock) for name, (date, clock) in INSTANTS.items()}
-    return raw.withColumns({"service_date": parse_date("datdep"), "ptcar_id": F.col("ptcar_no"), **instants})
+    # As a generator's output the date is parsed once; as a plain column, every filter on it would parse it again.
+    dated = raw.select("*", F.stack(F.lit(1), parse_date("datdep")).alias("service_date"))
+    instants = {name: parse_instant(*parts, usual_date=("datdep", "service_date")) for name, parts in INSTANTS.items()}
+    return dated.withColumns({"ptcar_id": F.col("ptcar_no"), **instants})
 
 
 def journey_stops(raw: DataFrame) -> DataFrame:
@@ -39,15 +41,15 @@ def journey_stops(raw: DataFrame) -> DataFrame:
     return type_stops(raw).where(HAS_JOURNEY_KEY)
 
 
-def _unreadable(name: str, parsed: Column) -> Column:
-    return (F.isnotnull(name) & F.isnull(parsed)).cast("int")
+def _unreadable(name: str, is_readable: Column) -> Column:
+    return (F.isnotnull(name) & ~is_readable).cast("int")
 
 
 def validate_stops(raw: DataFrame) -> DataFrame:
     """Typed stops with their labels, the number of ``unreadable_fields`` and a ``status``: ok, damaged or no_key."""
-    unreadable = _unreadable("datdep", F.col("service_date"))
+    unreadable = _unreadable("datdep", F.isnotnull("service_date"))
     for instant, (date, clock) in INSTANTS.items():
-        faults = _unreadable(date, parse_date(date)) + _unreadable(clock, minute_of_day(clock))
+        faults = _unreadable(date, F.isnotnull(parse_date(date))) + _unreadable(clock, F.col(clock).rlike(CLOCK_PATTERN))
         unreadable += F.when(F.isnull(instant), faults).otherwise(0)
     status = f"CASE WHEN NOT ({HAS_JOURNEY_KEY}) THEN 'no_key' WHEN unreadable_fields > 0 THEN 'damaged' ELSE 'ok' END"
     counted = type_stops(raw).withColumn("unreadable_fields", unreadable)

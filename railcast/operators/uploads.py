@@ -9,81 +9,82 @@ from railcast.functions.numbers import parse_double, parse_whole_number
 from railcast.operators.lookups import Lookup
 from railcast.operators.sequences import MIN_SAMPLE_STOPS
 from railcast.sources.schemas import FEATURES, TRAINING_FIELDS
+from railcast.sources.tables import use_all_cores
 
-_INTEGERS = [name for name, data_type in TRAINING_FIELDS.items() if data_type != "double"]
-_DOUBLES = [name for name, data_type in TRAINING_FIELDS.items() if data_type == "double"]
+_PARSERS = {
+    "bigint": parse_whole_number,
+    "int": lambda text: parse_whole_number(text).try_cast("int"),
+    "double": parse_double,
+}
 
+# Cells are parsed as one array per type, which keeps the plan as small for 34 columns as for three.
+_COLUMNS = {kind: [name for name in TRAINING_FIELDS if TRAINING_FIELDS[name] == kind] for kind in _PARSERS}
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's header, its width, and where it has each declared column: -1 if nowhere."""
 
-    def positions(columns: list[str]) -> str:
-        return f"transform(array({', '.join(map(repr, columns))}), name -> int(array_position(names, name)) - 1)"
+def _names(kind: str) -> str:
+    return f"array({', '.join(map(repr, _COLUMNS[kind]))})"
 
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file's header, its width, and where it has each declared column: -1 if nowhere."""
+    positions = (
+        f"transform({_names(kind)}, name -> int(array_position(names, name)) - 1) AS {kind}_positions"
+        for kind in _COLUMNS
+    )
     return (
         lines.groupBy("file_name")
         .agg(F.expr("min_by(line, row_order) AS header"))
         .selectExpr("*", "transform(split(header, ','), name -> trim(name)) AS names")
-        .selectExpr(
-            "file_name",
-            "header",
-            "size(names) AS width",
-            f"{positions(_INTEGERS)} AS integer_positions",
-            f"{positions(_DOUBLES)} AS double_positions",
-        )
+        .selectExpr("file_name", "header", "size(names) AS width", *positions)
     )
 
 
 def _cells_by_column(lines: DataFrame) -> DataFrame:
-    """The data lines with their cells in declared order; empty, NaN and absent cells are null."""
+    """The data lines with their trimmed cells in declared order. A line of the wrong width has only null cells."""
     content = lines.where("endswith(file_name, '.csv') AND trim(line) != ''")
-    data = Lookup.of(_headers(content)).join_to(content, ["file_name"], "inner").where("line != header")
-
-    def cells(positions: str) -> str:
-        trimmed = f"transform({positions}, position -> trim(get(cells, position)))"
-        return f"if(size(cells) = width, transform({trimmed}, cell -> if(cell IN ('', 'NaN'), NULL, cell)), NULL)"
-
-    return data.selectExpr("*", "split(line, ',') AS cells").selectExpr(
-        "row_order",
-        "file_name",
-        "line",
-        "size(cells) != width AS wrong_width",
-        f"{cells('integer_positions')} AS integer_cells",
-        f"{cells('double_positions')} AS double_cells",
+    headers = Lookup.of(_headers(content))
+    return (
+        headers.join_to(use_all_cores(content), ["file_name"], "inner")
+        .where("line != header")
+        .selectExpr("*", "split(line, ',') AS parts")
+        .selectExpr("*", "if(size(parts) = width, parts, NULL) AS cells")
+        .selectExpr("*", *(f"transform({kind}_positions, at -> trim(get(cells, at))) AS {kind}_cells" for kind in _COLUMNS))
     )
 
 
 def parse_upload_lines(lines: DataFrame) -> DataFrame:
-    """One row per data line of a CSV file: its ``status``, its values and how many of its features are ``bad_cells``.
+    """One row per data line of a CSV file: its ``status``, its values and the names of its ``bad_columns``.
 
     Columns are matched to each file's own header by name. A line of the wrong width has no values; otherwise only
-    the cells that aren't numbers of their column's type are null.
+    empty and NaN cells, and the bad ones that aren't numbers of their column's type, are null.
     """
     parsed = _cells_by_column(lines).withColumns(
-        {
-            "integers": F.transform("integer_cells", parse_whole_number),
-            "doubles": F.transform("double_cells", parse_double),
-        }
+        {f"{kind}_values": F.transform(f"{kind}_cells", parse) for kind, parse in _PARSERS.items()}
+    )
+    bad = (
+        f"filter({_names(kind)}, (name, at) -> {kind}_values[at] IS NULL AND {kind}_cells[at] NOT IN ('', 'NaN'))"
+        for kind in _COLUMNS
     )
-    values, faults = {}, {}
-    for kind, columns in (("integer", _INTEGERS), ("double", _DOUBLES)):
-        for index, name in enumerate(columns):
-            values[name] = f"try_cast({kind}s[{index}] AS {TRAINING_FIELDS[name]})"
-            faults[name] = f"({kind}_cells[{index}] IS NOT NULL AND {values[name]} IS NULL)"
-    return parsed.selectExpr(
+    return parsed.selectExpr("*", f"concat({', '.join(bad)}) AS bad_columns").selectExpr(
         "row_order",
         "file_name",
         "line",
-        f"if(wrong_width, 'wrong_width', if({' OR '.join(faults.values())}, 'not_numeric', 'ok')) AS status",
-        *(f"{values[name]} AS {name}" for name in TRAINING_FIELDS),
-        f"{' + '.join(f'int{faults[name]}' for name in FEATURES)} AS bad_cells",
+        "CASE WHEN cells IS NULL THEN 'wrong_width' WHEN size(bad_columns) > 0 THEN 'not_numeric' ELSE 'ok' END AS status",
+        "bad_columns",
+        *(f"{kind}_values[{_COLUMNS[kind].index(name)}] AS {name}" for name, kind in TRAINING_FIELDS.items()),
     )
 
 
-def judge_uploaded_journeys(parsed: DataFrame, min_lines: int = MIN_SAMPLE_STOPS) -> DataFrame:
+def count_bad_features(parsed: DataFrame) -> DataFrame:
+    """Each parsed line's journey, text and number of ``bad_cells`` among the features."""
+    bad_cells = f"size(filter(bad_columns, name -> name IN {FEATURES})) AS bad_cells"
+    return parsed.selectExpr("row_order", "file_name", "journey_id", "line", "bad_columns", bad_cells)
+
+
+def judge_uploaded_journeys(counted: DataFrame, min_lines: int = MIN_SAMPLE_STOPS) -> DataFrame:
     """One row per journey that is long enough for a sample; a single bad feature cell rejects it."""
     journeys = (
-        parsed.where("journey_id IS NOT NULL")
+        counted.where("journey_id IS NOT NULL")
         .groupBy("file_name", "journey_id")
         .agg(
             F.expr("int(count(*)) AS n_lines"),

@@ -15,7 +15,7 @@ from railcast.plans.inputs import read_surroundings
 from railcast.session import concurrently
 from railcast.sources.store import PartitionedTable
 from railcast.sources.tables import read_table
-from railcast.sources.workspace import job_folder, run_once
+from railcast.sources.workspace import job_folder, run_once, stage
 
 
 def raw_stops_to_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,7 +32,7 @@ def raw_stops_to_forecaster(spark: SparkSession, data_dir: str, output_dir: str
     enriched, edition = store.table.read(), f"edition-{store.table.version}"
     training = run_once(spark, f"{folder}/training/{edition}", lambda to: write_training_months(tabulate(enriched), to))
     rows = read_training_months(spark, training)
-    forecaster = run_once(spark, f"{folder}/forecaster/{edition}", lambda to: train_and_evaluate(rows, to))
+    forecaster = run_once(spark, f"{folder}/forecaster/{edition}", lambda to: train_and_evaluate(stage(rows), to))
 
     counts = concurrently(spark, raw.count, enriched.count, lambda: count_training_rows(spark, training))
     return spark.read.parquet(f"{forecaster}/metrics").agg(

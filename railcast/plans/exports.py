@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railcast.operators.lookups import Lookup
+from railcast.operators.lookups import Lookup, join_per_journey
 from railcast.operators.months import earliest_month
 from railcast.operators.ordinals import number_rows
 from railcast.operators.profiling import column_profile, narrowest_types, require_filled, write_narrowed
@@ -50,7 +50,8 @@ def combine_training_months(spark: SparkSession, data_dir: str, output_dir: str
         lambda: require_filled(rows, TRAINING_FIELDS),
         lambda: number_rows(rows.select(*SAMPLE_KEY).distinct(), SAMPLE_KEY, "global_journey_id"),
     )
-    numbered, _ = number_rows(rows.join(ids, SAMPLE_KEY), ["global_journey_id", "current_stop_number"], "position")
+    identified = join_per_journey(rows, ids, SAMPLE_KEY)
+    numbered, _ = number_rows(identified, ["global_journey_id", "current_stop_number"], "position")
     combined = numbered.selectExpr("position", "global_journey_id", *rows.columns)
     write_csv(combined, f"{job_folder(spark, 'combine_training_months', output_dir)}/combined")
     return combined

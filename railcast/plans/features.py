@@ -15,7 +15,7 @@ from railcast.operators.categories import (
     number_labels,
 )
 from railcast.operators.enrichment import EnrichedMonths, enrich, with_calendar, write_enriched
-from railcast.operators.lookups import Lookup
+from railcast.operators.lookups import Lookup, join_by_shuffle
 from railcast.operators.months import ALL_MONTHS, split_off_latest
 from railcast.operators.quality import valid_stops
 from railcast.operators.stations import attach_next_station, attach_station
@@ -69,7 +69,7 @@ def category_dictionaries(spark: SparkSession, data_dir: str, output_dir: str |
         lambda: number_labels(labels),
         lambda: number_labels(labels.drop("source_id").distinct(), ALL_MONTHS).withColumnRenamed("code", "shared_code"),
     )
-    dictionaries = monthly.join(shared, ["column_name", "label"]).select(*monthly.columns, "shared_code")
+    dictionaries = join_by_shuffle(monthly, shared, ["column_name", "label"]).select(*monthly.columns, "shared_code")
     return write_table(dictionaries, f"{job_folder(spark, 'category_dictionaries', output_dir)}/dictionaries")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from railcast.models.experiments import described_samples, learning_curve, metrics_by_split, save_model, train_and_save
 from railcast.models.forecaster import FIXED_ROUNDS, DelayForecaster, train_candidates
-from railcast.models.history import WEATHER_FEATURES, describe_history, history_inputs
+from railcast.models.history import WEATHER_FEATURES, describe_history, inputs_made_from
 from railcast.models.network import NetworkSettings, train_network
 from railcast.models.regression import Candidate
 from railcast.models.search import TRIAL_STOPPING, TRIALS, draw_settings
@@ -107,7 +107,7 @@ def tune_delay_forecaster(
     Each trial has its own model and stops on its own, but all share every pass over the samples.
     """
     dataset = split_dataset(read_table(spark, data_dir, "training_rows"))
-    candidates = [Candidate(history_inputs(), settings) for settings in draw_settings(trials)]
+    candidates = [Candidate(settings) for settings in draw_settings(trials)]
     train_candidates(described_samples(dataset), candidates, TRIAL_STOPPING)
     finished = [candidate for candidate in candidates if candidate.val_mae is not None]
     best = min(finished, key=lambda candidate: candidate.val_mae, default=None)
@@ -170,10 +170,17 @@ def backtest_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select(*place, "actual", "baseline", "predicted")
 
 
+def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break the backtest down by the number of stops ahead, to see how far ahead the forecaster beats the baseline."""
+    predictions = backtest_latest_month(spark, data_dir).withColumnRenamed("baseline", "last_delay")
+    metrics = regression_metrics(predictions, ["horizon"], BASELINE_MAE)
+    return metrics.selectExpr("*", "1 - try_divide(mae, baseline_mae) AS skill")
+
+
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the backtest without the weather, without the typical delay and with delays alone, to see what helps."""
     earlier, latest = _backtest_samples(spark, data_dir)
-    candidates = {name: Candidate(history_inputs(features)) for name, features in FEATURE_SETS.items()}
+    candidates = {name: Candidate(inputs=inputs_made_from(features)) for name, features in FEATURE_SETS.items()}
     train_candidates(earlier, list(candidates.values()), FIXED_ROUNDS)
 
     scored = latest if candidates["all"].model else latest.limit(0)

@@ -10,7 +10,7 @@ from railcast.operators.lookups import Lookup
 from railcast.operators.profiling import value_profile
 from railcast.operators.stations import standing_stations
 from railcast.operators.stops import STOP_LABELS, accept_or_quarantine, validate_stops
-from railcast.operators.uploads import judge_uploaded_journeys, parse_upload_lines
+from railcast.operators.uploads import count_bad_features, judge_uploaded_journeys, parse_upload_lines
 from railcast.operators.weather import ReadingStore
 from railcast.session import concurrently
 from railcast.sources.files import write_json
@@ -67,16 +67,16 @@ def ingest_training_csv(spark: SparkSession, data_dir: str, output_dir: str | No
     """Parse uploaded training CSV files, whatever their column order, into one typed table.
 
     Sound lines go to ``rows``; lines of the wrong width or with a cell that isn't a number go to ``quarantine`` with
-    their file, text and status. Returns the lines of both.
+    their file, text, status and bad columns. Returns the lines of both.
     """
-    parsed = stage(parse_upload_lines(read_table(spark, data_dir, "training_lines")).drop("bad_cells"))
+    parsed = stage(parse_upload_lines(read_table(spark, data_dir, "training_lines")))
     folder = job_folder(spark, "ingest_training_csv", output_dir)
     sound, quarantined = concurrently(
         spark,
-        lambda: write_table(parsed.where("status = 'ok'").drop("line"), f"{folder}/rows"),
+        lambda: write_table(parsed.where("status = 'ok'").drop("line", "bad_columns"), f"{folder}/rows"),
         lambda: write_table(parsed.where("status != 'ok'"), f"{folder}/quarantine"),
     )
-    return sound.unionByName(quarantined.drop("line"))
+    return sound.unionByName(quarantined.drop("line", "bad_columns"))
 
 
 def sequence_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,8 +85,7 @@ def sequence_rejects(spark: SparkSession, data_dir: str, output_dir: str | None
     The number of rejected journeys and the first five are logged and stored in ``report.json``; the bad lines of
     those five go to ``bad_lines``.
     """
-    parsed = parse_upload_lines(read_table(spark, data_dir, "training_lines"))
-    lines = stage(parsed.select("row_order", "file_name", "journey_id", "bad_cells", "line"))
+    lines = stage(count_bad_features(parse_upload_lines(read_table(spark, data_dir, "training_lines"))))
     journeys = checkpoint(judge_uploaded_journeys(lines))
     rejected = journeys.where("rejected").select("file_name", "journey_id", "first_bad_row")
     first = Lookup.of(rejected.orderBy("first_bad_row").limit(REJECTS_SHOWN))

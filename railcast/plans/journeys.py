@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railcast.functions.routes import route_text
 from railcast.operators.journeys import JOURNEY_KEY, ROUTE, link_stops, number_journeys, pack_journeys
+from railcast.operators.lookups import join_per_journey
 from railcast.operators.months import split_off_latest
 from railcast.operators.routes import ROUTE_ID, RouteRegistry, attach_route_ids, number_routes
 from railcast.operators.stops import journey_stops
@@ -19,21 +20,17 @@ def rebuild_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number journeys and their stops, and give each stop the next one and the planned minutes to it."""
     stops = read_journey_stops(spark, data_dir)
     ids = number_journeys(stops.select(*JOURNEY_KEY).distinct())
-    return (
-        link_stops(stops)
-        .join(ids, JOURNEY_KEY)
-        .select(
-            "row_order",
-            "source_id",
-            "journey_id",
-            "stop_number",
-            "remaining_stops",
-            "ptcar_id",
-            "next_stop_encoded",
-            "next_stop",
-            "planned_datetime_arr_next",
-            "planned_time_to_next_stop",
-        )
+    return join_per_journey(link_stops(stops), ids, JOURNEY_KEY).select(
+        "row_order",
+        "source_id",
+        "journey_id",
+        "stop_number",
+        "remaining_stops",
+        "ptcar_id",
+        "next_stop_encoded",
+        "next_stop",
+        "planned_datetime_arr_next",
+        "planned_time_to_next_stop",
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from railcast.operators.batches import batch_at_random, batch_in_order, pad_batches
 from railcast.operators.datasets import midway_samples, record_feature_order, split_dataset, split_summary
+from railcast.operators.lookups import join_per_journey
 from railcast.operators.months import split_off_latest
 from railcast.operators.packing import unpack
 from railcast.operators.scaling import SCALED_FEATURES, MinMaxScale
@@ -27,7 +28,7 @@ from railcast.operators.sequences import (
 from railcast.operators.splits import SPLITS, draw_split
 from railcast.sources.files import write_json
 from railcast.sources.tables import read_table, write_table
-from railcast.sources.workspace import job_folder
+from railcast.sources.workspace import checkpoint, job_folder
 
 log = logging.getLogger(__name__)
 
@@ -106,6 +107,12 @@ def prepare_sequence_dataset(spark: SparkSession, data_dir: str, output_dir: str
     return stored
 
 
+def summarize_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many journeys, rows and samples each split would have, and how large they get, without making them."""
+    journeys = checkpoint(journey_sizes(read_table(spark, data_dir, "training_rows")))
+    return split_summary(draw_split(journeys).assign(cut_at_random(journeys)))
+
+
 def assign_sample_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the samples into batches of 256: in key order for evaluation, and shuffled for training."""
     samples = long_enough(journey_sizes(read_table(spark, data_dir, "training_rows"))).select(*SAMPLE_KEY)
@@ -115,7 +122,7 @@ def assign_sample_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def pad_sequence_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the samples, cut midway, into rectangular batches: longest history first, padded with zeros."""
     samples = midway_samples(read_table(spark, data_dir, "training_rows"), ["features"])
-    return pad_batches(samples.join(batch_in_order(samples.select(*SAMPLE_KEY)), SAMPLE_KEY))
+    return pad_batches(join_per_journey(samples, batch_in_order(samples.select(*SAMPLE_KEY)), SAMPLE_KEY))
 
 
 def summarize_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,10 @@ from railcast.plans.inputs_sql import POSITIONS
 from railcast.sources.schemas import FEATURES
 
 _FLOAT_FEATURES = f"[{', '.join(f'{name}::FLOAT' for name in FEATURES)}]"
-_EXTREMES = ", ".join(f"min(nullif({c}, 'NaN')) AS low_{c}, max(nullif({c}, 'NaN')) AS high_{c}" for c in SCALED_FEATURES)
+_EXTREMES = ", ".join(
+    f"min({c}) FILTER (NOT isnan({c})) AS low_{c}, max({c}) FILTER (NOT isnan({c})) AS high_{c}"
+    for c in SCALED_FEATURES
+)
 _SCALED = ", ".join(f"({c} - low_{c}) / coalesce(nullif(high_{c} - low_{c}, 0), 1) AS {c}" for c in SCALED_FEATURES)
 _OUTSIDE = " + ".join(f"if(NOT isnan(r.{c}) AND (r.{c} < low_{c} OR r.{c} > high_{c}), 1, 0)" for c in SCALED_FEATURES)
 

@@ -10,14 +10,14 @@ from railcast.plans.inputs import read_journey_stops
 from railcast.sources.tables import read_table, write_table
 from railcast.sources.workspace import job_folder
 
-# Sketch sizes: ranks within about 0.4%, distinct counts within about 1%, route counts within 0.1% of all journeys.
+# Sketch sizes: ranks within about 0.4%, distinct counts within about 1%, route counts within 0.2% of all journeys.
 KLL_SIZE = 800
 HLL_BITS = 14
-ROUTES_TRACKED = 4000
+ROUTES_TRACKED = 1000
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 FREQUENT_SHARE = 0.0075
-_MERGE_GROUPS = 64
+_ROUTE_SHARDS = 16
 
 
 def approx_station_delay_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,18 +59,17 @@ def approx_station_journey_counts(spark: SparkSession, data_dir: str) -> DataFra
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the routes that carry most journeys, without shuffling every rare variant.
 
-    Every route with over 1% of all journeys is reported, and none with under 0.5%. The tasks' sketches are merged in
-    two levels, so that no task has to merge them all.
+    Every route with over 1% of all journeys is reported, and none with under 0.5%. Routes are divided over a few
+    sketches, so that no task has to merge those of all others; only each sketch's top entries are brought together.
     """
-    partial = (
+    shards = (
         pack_journeys(read_journey_stops(spark, data_dir))
-        .withColumn("merge_group", F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate({ROUTE}, {ROUTES_TRACKED}) AS sketch"), F.expr("count(*) AS journeys"))
-    )
-    merged = f"approx_top_k_combine(sketch, {ROUTES_TRACKED})"
-    top = partial.selectExpr(
-        f"approx_top_k_estimate({merged}, {int(2 / FREQUENT_SHARE)}) AS top", "sum(journeys) AS total_journeys"
+        .groupBy(F.pmod(F.hash(ROUTE), _ROUTE_SHARDS))
+        .agg(
+            F.expr(f"approx_top_k({ROUTE}, {int(2 / FREQUENT_SHARE)}, {ROUTES_TRACKED}) AS top"),
+            F.expr("count(*) AS journeys"),
+        )
     )
+    top = shards.selectExpr("flatten(collect_list(top)) AS top", "sum(journeys) AS total_journeys")
     frequent = top.selectExpr("inline(top)", "total_journeys").where(f"count > {FREQUENT_SHARE} * total_journeys")
     return frequent.selectExpr(f"item AS {ROUTE}", "count AS journeys", "total_journeys")

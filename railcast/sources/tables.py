@@ -31,6 +31,12 @@ def read_checked(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path)
 
 
+def use_all_cores(table: DataFrame, key: str = "row_order") -> DataFrame:
+    """Spread a table that has fewer file splits than the cluster has cores. A large table is returned as it is."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores, key)
+
+
 def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return a reader of it. An existing path is an error, never overwritten."""
     table.write.parquet(path, partitionBy=partition_by)

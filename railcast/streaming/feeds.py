@@ -33,14 +33,7 @@ def _catch_up(writer: DataStreamWriter, folder: str) -> None:
 
 def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Hand every new batch to ``apply``. After a stop the last one may come again, with the same rows and id."""
-
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        try:
-            apply(batch.persist(), batch_id)
-        finally:
-            batch.unpersist()
-
-    _catch_up(stream.writeStream.outputMode("update").foreachBatch(apply_cached), folder)
+    _catch_up(stream.writeStream.outputMode("update").foreachBatch(apply), folder)
 
 
 def append_to_table(stream: DataFrame, folder: str) -> DataFrame:

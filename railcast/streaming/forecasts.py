@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.models.forecaster import DelayForecaster
-from railcast.models.history import describe_history
+from railcast.models.history import describe_single_stops
 from railcast.models.regression import Settings
 from railcast.operators.months import list_months
-from railcast.operators.sequences import ALONG_SAMPLE, DELAY, SAMPLE_KEY, feature_vector
+from railcast.operators.sequences import ALONG_SAMPLE, DELAY, SAMPLE_KEY
 from railcast.sources.files import read_json, write_json
 from railcast.sources.tables import read_table
 from railcast.sources.workspace import job_folder, run_once
@@ -20,8 +20,7 @@ _REPORTED = (*SAMPLE_KEY, "current_stop_number", "next_station_id")
 
 def _one_stop_samples(rows: DataFrame, *columns: str) -> DataFrame:
     """Each row as a sample that knows this one stop and looks one stop ahead."""
-    samples = rows.withColumn("history", F.array(feature_vector()))
-    return describe_history(samples.selectExpr(*columns, "history", f"{DELAY} AS last_delay", "array(1) AS horizon"))
+    return describe_single_stops(rows, *columns, f"{DELAY} AS last_delay", "array(1) AS horizon")
 
 
 def _train(rows: DataFrame, folder: str) -> None:

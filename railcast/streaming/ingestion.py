@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.functions.times import parse_date
+from railcast.operators.lookups import join_by_shuffle
 from railcast.operators.stops import accept_or_quarantine, validate_stops
 from railcast.session import concurrently
 from railcast.sources.schemas import STOP_FIELDS
@@ -58,10 +59,12 @@ class FirstCopies:
             parsed = records.withColumn("service_date", parse_date("datdep"))
             return parsed.withColumn("service_month", month_partition("service_date"))
 
-        reach = reach_of(dated(batch.select("datdep").distinct()), "service_month", "service_date")
-        whole = f"struct({', '.join(STOP_FIELDS)}) AS record"
-        seen = self.records.read(reach.partitions).where(reach.condition).selectExpr(whole)
-        unseen = batch.distinct().selectExpr(whole).join(seen, "record", "left_anti").select("record.*")
+        unseen = batch.distinct()
+        if self.records.version:
+            reach = reach_of(dated(batch.select("datdep").distinct()), "service_month", "service_date")
+            whole = f"struct({', '.join(STOP_FIELDS)}) AS record"
+            seen = self.records.read(reach.partitions).where(reach.condition).selectExpr(whole)
+            unseen = join_by_shuffle(unseen.selectExpr(whole), seen, ["record"], "left_anti").select("record.*")
         self.records.write(dated(unseen), "feed", batch_id)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.operators.journeys import JOURNEY_KEY, ROUTE, pack_journeys
-from railcast.operators.lookups import Lookup
+from railcast.operators.lookups import Lookup, join_by_shuffle
 from railcast.operators.packing import unpack
 from railcast.operators.quality import MONTHLY_ROUTE, RULES, inspect_journeys
 from railcast.operators.stops import TYPED_STOP_FIELDS, journey_stops
@@ -34,6 +34,10 @@ def _journey_table(spark: SparkSession, folder: str, per_stop: tuple[str, ...],
     return KeyedTable(spark, folder, {**_JOURNEY_FIELDS, **extra, **arrays}, JOURNEY_KEY, "source_id")
 
 
+def _continued_by(stops: DataFrame, journeys: DataFrame) -> DataFrame:
+    return join_by_shuffle(journeys, stops.select(*JOURNEY_KEY).distinct(), JOURNEY_KEY, "left_semi")
+
+
 class JourneyProgress:
     """The stored progress of every journey."""
 
@@ -43,7 +47,7 @@ class JourneyProgress:
     def apply(self, stops: DataFrame, batch_id: int) -> None:
         """Upsert the journeys that ``stops`` belong to."""
         reach = reach_of(stops, "source_id", "service_date")
-        known = self.journeys.read(reach.partitions).where(reach.condition).join(stops, JOURNEY_KEY, "left_semi")
+        known = _continued_by(stops, self.journeys.read(reach.partitions).where(reach.condition))
         all_stops = stops.unionByName(unpack(known, *stops.columns))
         summaries = (f"{sql} AS {name}" for name, sql in _PROGRESS.items())
         self.journeys.apply(batch_id, pack_journeys(all_stops, _PROGRESS_STOP, *summaries))
@@ -78,7 +82,7 @@ class ValidJourneys:
     def apply(self, stops: DataFrame, batch_id: int) -> None:
         """Bring all three tables up to date. A replay completes those that a stop left behind."""
         months, on_dates = reach_of(stops, "source_id", "service_date")
-        before = checkpoint(self.journeys.read(months, batch_id).where(on_dates).join(stops, JOURNEY_KEY, "left_semi"))
+        before = checkpoint(_continued_by(stops, self.journeys.read(months, batch_id).where(on_dates)))
         all_stops = stops.unionByName(unpack(before, *stops.columns))
         self.journeys.apply(batch_id, inspect_journeys(all_stops, self._stations, _VALIDITY_STOP))
         after = self.journeys.upserts_of(batch_id, months)

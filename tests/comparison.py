@@ -1,13 +1,15 @@
-"""Comparison of a job's result with that of its SQL statement."""
+"""Ways to look at results: against a SQL statement, as plain rows, and as files."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from railcast.sources.schemas import TABLES
 
@@ -45,3 +47,19 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None
     else:
         differs = pc.not_equal(actual, expected)
         assert not pc.any(differs).as_py(), f"{name}: {actual.filter(differs)[:3]} != {expected.filter(differs)[:3]}"
+
+
+def rows(table: DataFrame, *columns: str, order: Sequence[str] = ()) -> list[tuple]:
+    """The values of ``columns``, or of all, sorted by ``order`` or else by themselves."""
+    columns = columns or table.columns
+    return [tuple(row) for row in table.orderBy(*(order or columns)).select(*columns).collect()]
+
+
+def column(table: DataFrame, name: str, order: str = "row_order") -> list:
+    """The values of one column, sorted by another."""
+    return [value for (value,) in rows(table, name, order=[order])]
+
+
+def files_under(folder: Path, containing: str = "") -> dict[Path, int]:
+    """When each file in ``folder`` whose path contains this text was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file() and containing in str(path)}
