@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-_FAN_IN = 16
+_MOST_VECTORS_AT_ONCE = 16
+_MOST_BYTES_AT_ONCE = 2**28
 _PARTIAL_SUM = "part bigint, vector binary"
 
 
@@ -27,9 +28,14 @@ class StoppingRule:
         """The first round, from 1, with the lowest error; the last round if there is nothing to validate on."""
         return len(errors) if None in errors else errors.index(min(errors)) + 1
 
+    @classmethod
+    def stalled_rounds(cls, errors: Sequence[float | None]) -> int:
+        """How many rounds have passed since the best."""
+        return len(errors) - cls.best_round(errors) if errors else 0
+
     def is_met(self, errors: Sequence[float | None]) -> bool:
         """Whether training ends after the rounds that gave these validation errors."""
-        return bool(errors) and (len(errors) >= self.max_rounds or len(errors) - self.best_round(errors) >= self.patience)
+        return len(errors) >= self.max_rounds or self.stalled_rounds(errors) >= self.patience
 
 
 class TrainingPasses:
@@ -45,12 +51,13 @@ class TrainingPasses:
     def __exit__(self, *_: object) -> None:
         self.rows.unpersist()
 
-    def total(self, summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    def total(self, summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray], vector_bytes: int = 1) -> np.ndarray:
         """The sum of the vectors that ``summarize`` makes of each partition.
 
-        The sum is taken in a tree and in a fixed order: no process receives more than a few vectors, and a rerun
-        gives the same digits.
+        The sum is taken in a tree and in a fixed order: a rerun gives the same digits, and no process receives more
+        than a few vectors, the fewer the more ``vector_bytes`` each has.
         """
+        fan_in = max(2, min(_MOST_VECTORS_AT_ONCE, _MOST_BYTES_AT_ONCE // vector_bytes))
 
         def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vector = summarize(batches).astype(np.float64).tobytes()
@@ -61,9 +68,9 @@ class TrainingPasses:
             return pa.table({"part": [parts["parent"][0].as_py()], "vector": [vector]})
 
         sums, remaining = self.rows.mapInArrow(of_partition, _PARTIAL_SUM), self._partitions
-        while remaining > _FAN_IN:
-            groups = sums.selectExpr("*", f"part DIV {_FAN_IN} AS parent").groupBy("parent")
-            sums, remaining = groups.applyInArrow(of_group, _PARTIAL_SUM), ceil(remaining / _FAN_IN)
+        while remaining > fan_in:
+            groups = sums.selectExpr("*", f"part DIV {fan_in} AS parent").groupBy("parent")
+            sums, remaining = groups.applyInArrow(of_group, _PARTIAL_SUM), ceil(remaining / fan_in)
         return _add_up([vector for _, vector in sorted(sums.collect())])
 
 

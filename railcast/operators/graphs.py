@@ -125,7 +125,8 @@ def _extend_until_stable(links: Lookup) -> DataFrame:
         legs += 1
         extended = onward.join_to(frontier, ["destination"], "inner", spread_by=["origin"]).where("origin != beyond")
         candidates = extended.selectExpr("origin", "beyond AS destination", "cost + step AS cost", "legs + 1 AS legs")
-        best = paths.unionByName(candidates).groupBy("origin", "destination").agg(F.expr("min(struct(cost, legs)) AS s"))
-        paths = checkpoint(best.select("origin", "destination", "s.*"))
+        rivals = paths.unionByName(candidates).groupBy("origin", "destination")
+        best = rivals.agg(F.expr("min(struct(cost, legs)) AS path"))
+        paths = checkpoint(best.select("origin", "destination", "path.*"))
         frontier = paths.where(f"legs = {legs}")
     return paths

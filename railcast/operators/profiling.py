@@ -24,16 +24,14 @@ def checksum(columns: Iterable[str]) -> str:
     return f"coalesce(sum(CAST(xxhash64({', '.join(columns)}) AS DECIMAL(38, 0))), 0)"
 
 
-def column_profile(table: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """The type, ``total_rows`` and ``non_null`` count of each column per month, in one pass."""
+def column_profile(table: DataFrame, columns: Iterable[str], **monthly_totals: str) -> DataFrame:
+    """The type, ``total_rows`` and ``non_null`` count of each column per month, and any further SQL aggregates."""
     columns, types = list(columns), dict(table.dtypes)
-    counts = table.groupBy("source_id").agg(
-        F.expr("count(*) AS total_rows"), *(F.expr(f"count({name}) AS {name}") for name in columns)
-    )
+    totals = {"total_rows": "count(*)", **{name: f"count({name})" for name in columns}, **monthly_totals}
+    counts = table.groupBy("source_id").agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
     cells = ", ".join(f"'{name}', '{types[name]}', total_rows, {name}" for name in columns)
-    return counts.selectExpr(
-        "source_id", f"stack({len(columns)}, {cells}) AS (column_name, data_type, total_rows, non_null)"
-    )
+    per_column = f"stack({len(columns)}, {cells}) AS (column_name, data_type, total_rows, non_null)"
+    return counts.selectExpr("source_id", per_column, *monthly_totals)
 
 
 def require_filled(table: DataFrame, columns: Iterable[str]) -> None:

@@ -49,8 +49,9 @@ def validate_stops(raw: DataFrame) -> DataFrame:
     """Typed stops with their labels, the number of ``unreadable_fields`` and a ``status``: ok, damaged or no_key."""
     unreadable = _unreadable("datdep", F.isnotnull("service_date"))
     for instant, (date, clock) in INSTANTS.items():
-        faults = _unreadable(date, F.isnotnull(parse_date(date))) + _unreadable(clock, F.col(clock).rlike(CLOCK_PATTERN))
-        unreadable += F.when(F.isnull(instant), faults).otherwise(0)
+        bad_date = _unreadable(date, F.isnotnull(parse_date(date)))
+        bad_clock = _unreadable(clock, F.col(clock).rlike(CLOCK_PATTERN))
+        unreadable += F.when(F.isnull(instant), bad_date + bad_clock).otherwise(0)
     status = f"CASE WHEN NOT ({HAS_JOURNEY_KEY}) THEN 'no_key' WHEN unreadable_fields > 0 THEN 'damaged' ELSE 'ok' END"
     counted = type_stops(raw).withColumn("unreadable_fields", unreadable)
     return counted.selectExpr(*TYPED_STOP_FIELDS, *STOP_LABELS, "unreadable_fields", f"{status} AS status")

@@ -43,12 +43,13 @@ def _cells_by_column(lines: DataFrame) -> DataFrame:
     """The data lines with their trimmed cells in declared order. A line of the wrong width has only null cells."""
     content = lines.where("endswith(file_name, '.csv') AND trim(line) != ''")
     headers = Lookup.of(_headers(content))
+    in_order = (f"transform({kind}_positions, at -> trim(get(cells, at))) AS {kind}_cells" for kind in _COLUMNS)
     return (
         headers.join_to(use_all_cores(content), ["file_name"], "inner")
         .where("line != header")
         .selectExpr("*", "split(line, ',') AS parts")
         .selectExpr("*", "if(size(parts) = width, parts, NULL) AS cells")
-        .selectExpr("*", *(f"transform({kind}_positions, at -> trim(get(cells, at))) AS {kind}_cells" for kind in _COLUMNS))
+        .selectExpr("*", *in_order)
     )
 
 
@@ -69,7 +70,7 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
         "row_order",
         "file_name",
         "line",
-        "CASE WHEN cells IS NULL THEN 'wrong_width' WHEN size(bad_columns) > 0 THEN 'not_numeric' ELSE 'ok' END AS status",
+        "if(cells IS NULL, 'wrong_width', if(size(bad_columns) > 0, 'not_numeric', 'ok')) AS status",
         "bad_columns",
         *(f"{kind}_values[{_COLUMNS[kind].index(name)}] AS {name}" for name, kind in TRAINING_FIELDS.items()),
     )

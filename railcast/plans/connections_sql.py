@@ -1,4 +1,4 @@
-"""The results of the network jobs, in DuckDB SQL."""
+"""The results of the connection jobs, in DuckDB SQL."""
 
 from railcast.plans.inputs_sql import STOPS, VALID
 

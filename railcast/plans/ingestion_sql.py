@@ -38,7 +38,7 @@ data_lines AS (
     WHERE line != header),
 texts AS (
     SELECT row_order, file_name, name, kind, len(cells) != len(names) AS wrong_width,
-        CASE WHEN NOT wrong_width THEN nullif(nullif(trim(cells[list_position(names, name)], ' '), ''), 'NaN') END AS cell
+        if(wrong_width, NULL, nullif(nullif(trim(cells[list_position(names, name)], ' '), ''), 'NaN')) AS cell
     FROM (SELECT *, unnest({list(TRAINING_FIELDS)}) AS name, unnest({list(TRAINING_FIELDS.values())}) AS kind
         FROM data_lines)),
 cells AS (

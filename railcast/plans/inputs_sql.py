@@ -16,9 +16,14 @@ def clock_of(column: str) -> str:
     return f"CASE WHEN {readable} THEN try_cast({column} AS TIME) END"
 
 
+def is_number(column: str) -> str:
+    """SQL for "not NaN". DuckDB may take ``isnan`` for false from Parquet statistics, which leave NaN out."""
+    return f"{column}::VARCHAR NOT LIKE '%nan'"
+
+
 def without_nan(*columns: str) -> str:
     """SQL for a select list of these columns with NaN as null."""
-    return ", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in columns)
+    return ", ".join(f"CASE WHEN {is_number(name)} THEN {name} END AS {name}" for name in columns)
 
 
 def typed_rows(table: str) -> str:

@@ -72,7 +72,8 @@ calls AS (
         FROM monthly_punctuality
         WHERE operational_point_id = ptcar_id AND report_month = strftime(service_date, '%Y-%m')) AS covered
     FROM typed WHERE service_date IS NOT NULL AND ptcar_id IS NOT NULL)
-SELECT service_month, count(DISTINCT ptcar_id) AS stations, count(DISTINCT ptcar_id) FILTER (covered) AS covered_stations,
+SELECT service_month, count(DISTINCT ptcar_id) AS stations,
+    count(DISTINCT ptcar_id) FILTER (covered) AS covered_stations,
     count(*) AS stops, count(*) FILTER (covered) AS covered_stops, covered_stops / count(*) AS covered_share
 FROM calls GROUP BY service_month
 """

@@ -1,16 +1,18 @@
 """The results of those sample jobs that involve no random draw, in DuckDB SQL."""
 
 from railcast.operators.scaling import SCALED_FEATURES
-from railcast.plans.inputs_sql import POSITIONS
+from railcast.plans.inputs_sql import POSITIONS, is_number
 from railcast.sources.schemas import FEATURES
 
 _FLOAT_FEATURES = f"[{', '.join(f'{name}::FLOAT' for name in FEATURES)}]"
 _EXTREMES = ", ".join(
-    f"min({c}) FILTER (NOT isnan({c})) AS low_{c}, max({c}) FILTER (NOT isnan({c})) AS high_{c}"
+    f"min({c}) FILTER ({is_number(c)}) AS low_{c}, max({c}) FILTER ({is_number(c)}) AS high_{c}"
     for c in SCALED_FEATURES
 )
 _SCALED = ", ".join(f"({c} - low_{c}) / coalesce(nullif(high_{c} - low_{c}, 0), 1) AS {c}" for c in SCALED_FEATURES)
-_OUTSIDE = " + ".join(f"if(NOT isnan(r.{c}) AND (r.{c} < low_{c} OR r.{c} > high_{c}), 1, 0)" for c in SCALED_FEATURES)
+_OUTSIDE = " + ".join(
+    f"if({is_number(f'r.{c}')} AND r.{c} NOT BETWEEN low_{c} AND high_{c}, 1, 0)" for c in SCALED_FEATURES
+)
 
 SCALE_NEW_MONTH = f"""
 WITH latest AS (SELECT max(source_id) FROM training_rows)
@@ -20,7 +22,8 @@ JOIN (SELECT {_EXTREMES} FROM training_rows WHERE source_id < (FROM latest)) ON
 """
 
 JOURNEY_FEATURE_MATRICES = f"""
-SELECT source_id, journey_id, count(*)::INT AS n_stops, list({_FLOAT_FEATURES} ORDER BY current_stop_number) AS features,
+SELECT source_id, journey_id, count(*)::INT AS n_stops,
+    list({_FLOAT_FEATURES} ORDER BY current_stop_number) AS features,
     list(arrival_delay_seconds::FLOAT ORDER BY current_stop_number) AS delays
 FROM training_rows GROUP BY source_id, journey_id HAVING count(*) >= 10
 """

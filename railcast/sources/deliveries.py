@@ -1,4 +1,4 @@
-"""Files as they are delivered, turned into the input tables.
+"""Readers of files as they are delivered.
 
 Stops are in journey order and the last station record stands, so the order of a file's rows carries meaning. Spark
 has no such order, which is why it is written down as ``row_order`` here.
@@ -12,11 +12,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railcast.operators.months import list_months
-from railcast.operators.ordinals import number_rows
-from railcast.sources.files import exists
 from railcast.sources.schemas import STATION_FIELDS, STOP_FIELDS, Schema, SchemaError
-from railcast.sources.tables import read_table, table_path, write_table
 
 # A stop's row_order is its month times this, plus its place in the file. Adding a month renumbers nothing.
 _ROWS_PER_MONTH = 10**12
@@ -52,29 +48,16 @@ def read_monthly_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     return reduce(DataFrame.union, months)
 
 
-def import_stop_files(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """Add the monthly files at ``source`` that ``stop_events`` doesn't hold yet, and return the table."""
-    path = table_path(data_dir, "stop_events")
-    known = list_months(read_table(spark, data_dir, "stop_events")) if exists(spark, path) else []
-    if new := {month: file for month, file in list_monthly_files(spark, source).items() if month not in known}:
-        read_monthly_files(spark, new).write.parquet(path, mode="append")
-    return read_table(spark, data_dir, "stop_events")
+def read_station_file(spark: SparkSession, path: str) -> DataFrame:
+    """The records of the single Parquet file that lists the stations."""
+    return _read_delivered(spark, path, {"ptcar_id": "bigint", **STATION_FIELDS}, "_metadata.row_index AS row_order")
 
 
-def import_station_file(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """Make the table ``stations`` from the single Parquet file ``source``."""
-    fields = {"ptcar_id": "bigint", **STATION_FIELDS}
-    records = _read_delivered(spark, source, fields, "_metadata.row_index AS row_order")
-    return write_table(records, table_path(data_dir, "stations"))
-
-
-def import_upload_folder(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """Make the table ``training_lines`` from the text files in folder ``source``. Large files are read in parts."""
-    lines = spark.read.text(source).selectExpr(
+def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line`` in ``folder``. Large files are read in parts; ``part`` and ``place`` give the order in a file."""
+    return spark.read.text(folder).selectExpr(
         "_metadata.file_name AS file_name",
         "_metadata.file_block_start AS part",
         "monotonically_increasing_id() AS place",
         "value AS line",
     )
-    numbered, _ = number_rows(lines, ["file_name", "part", "place"], "row_order")
-    return write_table(numbered.select("row_order", "file_name", "line"), table_path(data_dir, "training_lines"))

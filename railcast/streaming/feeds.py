@@ -13,12 +13,17 @@ from railcast.functions.times import year_month
 from railcast.sources.schemas import TABLES, ddl
 from railcast.sources.tables import restore_partition_column, table_path
 
+BatchStep = Callable[[DataFrame, int], None]
+
 FILES_PER_BATCH = 1000
 
+# By default Spark ignores a file that was last changed a week before the newest, even if it has only just arrived.
+_ANY_AGE = "36500d"
+
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Input table ``name`` as a stream of its files, in its declared schema."""
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(ddl(TABLES[name])).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     # A glob may match a file or a folder, while a plain path would have to be a folder.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
@@ -31,11 +36,23 @@ def _catch_up(writer: DataStreamWriter, folder: str) -> None:
         query.stop()
 
 
-def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
+def for_each_batch(stream: DataFrame, folder: str, apply: BatchStep) -> None:
     """Hand every new batch to ``apply``. After a stop the last one may come again, with the same rows and id."""
     _catch_up(stream.writeStream.outputMode("update").foreachBatch(apply), folder)
 
 
+def on_cached_batch(apply: BatchStep) -> BatchStep:
+    """For a step that reads its batch several times: the files are read and parsed only once."""
+
+    def cached(batch: DataFrame, batch_id: int) -> None:
+        try:
+            apply(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return cached
+
+
 def append_to_table(stream: DataFrame, folder: str) -> DataFrame:
     """Append the new rows to a Parquet table by month, each exactly once, and return all it holds."""
     path = f"{folder}/data"

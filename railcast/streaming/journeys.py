@@ -15,7 +15,7 @@ from railcast.operators.stops import TYPED_STOP_FIELDS, journey_stops
 from railcast.plans.inputs import read_stations
 from railcast.sources.store import KeyedTable
 from railcast.sources.workspace import checkpoint, job_folder
-from railcast.streaming.feeds import FILES_PER_BATCH, for_each_batch, reach_of, read_feed
+from railcast.streaming.feeds import FILES_PER_BATCH, for_each_batch, on_cached_batch, reach_of, read_feed
 
 _JOURNEY_FIELDS = {**{name: TYPED_STOP_FIELDS[name] for name in JOURNEY_KEY}, "n_stops": "int", ROUTE: "string"}
 _PROGRESS_STOP = ("row_order", "ptcar_id", "delay_arr", "delay_dep")
@@ -60,7 +60,7 @@ def stream_journey_progress(
     folder = job_folder(spark, "stream_journey_progress", output_dir)
     progress = JourneyProgress(spark, folder)
     stops = journey_stops(read_feed(spark, data_dir, "stop_events", files_per_batch))
-    for_each_batch(stops.select(*JOURNEY_KEY, *_PROGRESS_STOP), folder, progress.apply)
+    for_each_batch(stops.select(*JOURNEY_KEY, *_PROGRESS_STOP), folder, on_cached_batch(progress.apply))
     journeys = progress.journeys.read()
     return journeys.selectExpr(*JOURNEY_KEY, "n_stops AS stops_seen", f"{ROUTE} AS route_so_far", *_PROGRESS)
 
@@ -128,5 +128,5 @@ def stream_valid_journeys(
     folder = job_folder(spark, "stream_valid_journeys", output_dir)
     validity = ValidJourneys(spark, folder, read_stations(spark, data_dir))
     stops = journey_stops(read_feed(spark, data_dir, "stop_events", files_per_batch))
-    for_each_batch(stops.select(*JOURNEY_KEY, *_VALIDITY_STOP), folder, validity.apply)
+    for_each_batch(stops.select(*JOURNEY_KEY, *_VALIDITY_STOP), folder, on_cached_batch(validity.apply))
     return validity.read()

@@ -15,7 +15,14 @@ from railcast.operators.weather import latest_readings, split_readings, with_wea
 from railcast.plans.inputs import read_station_sites
 from railcast.sources.store import KeyedTable
 from railcast.sources.workspace import job_folder
-from railcast.streaming.feeds import FILES_PER_BATCH, for_each_batch, month_partition, reach_of, read_feed
+from railcast.streaming.feeds import (
+    FILES_PER_BATCH,
+    for_each_batch,
+    month_partition,
+    on_cached_batch,
+    reach_of,
+    read_feed,
+)
 
 _MEASURES = ("temp", "wpgt", "coco")
 _SITE_HOUR = ["site_id", "obs_time"]
@@ -67,5 +74,5 @@ def stream_stop_weather(
     both = stops.selectExpr("false AS is_reading", "row_order", "ptcar_id", "weather_hour AS obs_time").unionByName(
         readings.selectExpr("true AS is_reading", "row_order", *_SITE_HOUR, *_MEASURES), allowMissingColumns=True
     )
-    for_each_batch(both, folder, paired.apply)
+    for_each_batch(both, folder, on_cached_batch(paired.apply))
     return paired.stops.read().selectExpr("row_order", "site_id", "obs_time AS weather_hour", *_MEASURES)

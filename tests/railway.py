@@ -50,7 +50,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def spelled(kind: str, event: str, instant: datetime) -> dict:
     """An instant as its raw date and clock column."""
-    return {f"{kind}_date_{event}": f"{instant:%d%b%Y}".upper(), f"{kind}_time_{event}": f"{instant.hour}:{instant:%M:%S}"}
+    date, clock = f"{instant:%d%b%Y}".upper(), f"{instant.hour}:{instant:%M:%S}"
+    return {f"{kind}_date_{event}": date, f"{kind}_time_{event}": clock}
 
 
 def journey(train: int, start: str, route=LINE, delays=None, source: str | None = None, **fields) -> list[dict]:

@@ -53,8 +53,9 @@ def test_a_route_run_backwards_is_another_route(spark):
 
 def test_unreadable_fields_damage_a_stop_and_a_missing_key_sets_it_aside(spark):
     stop = journey(1, "2024-01-05 08:00")[1]
-    raw = [stop, stop | {"real_time_arr": "25:00:00", "real_date_arr": ""}, stop | {"datdep": "?"}, stop | {"train_no": None}]
-    validated = validate_stops(frame(spark, "stop_events", raw))
+    # The corrupted values are made up for the test.
+    faults = [{}, {"real_time_arr": "25:00:00", "real_date_arr": ""}, {"datdep": "?"}, {"train_no": None}]
+    validated = validate_stops(frame(spark, "stop_events", [stop | fault for fault in faults]))
     expected = [("ok", 0), ("damaged", 2), ("no_key", 1), ("no_key", 0)]
     assert rows(validated, "status", "unreadable_fields", order=["row_order"]) == expected
 

@@ -60,7 +60,7 @@ def test_the_regression_follows_the_median_and_ignores_outliers_and_held_out_row
     unvalidated = Candidate(candidate.settings)
     train(examples.where("NOT held_out"), ["x", "missing", "constant"], [unvalidated], StoppingRule(max_rounds=12))
 
-    assert [errors["train_mae"] for errors in candidate.curve] == [errors["train_mae"] for errors in unvalidated.curve[:2]]
+    assert [row["train_mae"] for row in candidate.curve] == [row["train_mae"] for row in unvalidated.curve[:2]]
     assert unvalidated.model.intercepts == pytest.approx([7, 0], abs=0.05)
     np.testing.assert_allclose(unvalidated.model.weights, [[3, 0, 0], [-2, 0, 0]], atol=0.001)
 
@@ -79,7 +79,8 @@ def test_every_input_is_traced_to_its_features():
 
 
 def test_the_forecaster_finds_a_planted_signal_in_held_out_journeys(spark, windy_dir, tmp_path):
-    metrics = {row.split: row for row in forecasting.train_and_evaluate_forecaster(spark, windy_dir, str(tmp_path)).collect()}
+    evaluated = forecasting.train_and_evaluate_forecaster(spark, windy_dir, str(tmp_path))
+    metrics = {row.split: row for row in evaluated.collect()}
     assert {name: row.samples for name, row in metrics.items()} == {"train": 280, "validation": 40, "test": 80}
     assert metrics["test"].mae < 0.3 * metrics["test"].baseline_mae
     assert all(row.mae <= row.rmse == pytest.approx(row.mse**0.5) for row in metrics.values())

@@ -75,13 +75,15 @@ def test_an_older_sending_that_comes_later_is_ignored(spark, tmp_path):
     latest = max(row["delivered_at"] for row in sendings)
     data_dir = write_tables(tmp_path / "in", stop_events=tables["stop_events"])
     for is_latest in (True, False):
-        write_tables(tmp_path / "in", stop_redeliveries=[r for r in sendings if (r["delivered_at"] == latest) == is_latest])
+        sent = [row for row in sendings if (row["delivered_at"] == latest) == is_latest]
+        write_tables(tmp_path / "in", stop_redeliveries=sent)
         merged = merge_redelivered_journeys(spark, data_dir, str(tmp_path / "out"))
     assert_same_table(merged.toArrow(), run_sql(corrections_sql.MERGE_REDELIVERED_JOURNEYS, data_dir))
 
 
 def test_a_correction_that_spoils_a_route_removes_its_stations_from_that_month_only(spark, tmp_path):
-    stops = [*journey(1, "2024-01-05 08:00"), *journey(2, "2024-01-05 09:00", LONG_LINE), *journey(3, "2024-02-05 08:00")]
+    stops = [*journey(1, "2024-01-05 08:00"), *journey(2, "2024-01-05 09:00", LONG_LINE)]
+    stops += journey(3, "2024-02-05 08:00")
     correction = with_first_leg(journey(2, "2024-01-05 09:00", LONG_LINE, delivered_at=datetime(2024, 3, 1)), -1)
     data_dir = write_tables(tmp_path / "in", stop_events=stops, stop_redeliveries=correction, stations=stations())
     changes = refresh_medians_after_redelivery(spark, data_dir, str(tmp_path / "out"))
@@ -107,7 +109,8 @@ def test_a_growing_weather_table_is_followed_across_a_stop(spark, odd_dir, tmp_p
 
     expected = run_sql(ingestion_sql.UPSERT_WEATHER_OBSERVATIONS, odd_dir)
     assert_same_table(upsert_weather_observations(spark, data_dir, output_dir).toArrow(), expected)
-    assert ReadingStore(spark, output_dir).quarantine.read().count() == len(readings) - sum(expected["versions"].to_pylist())
+    quarantined = ReadingStore(spark, output_dir).quarantine.read()
+    assert quarantined.count() == len(readings) - sum(expected["versions"].to_pylist())
 
 
 def test_all_three_stages_resume_after_a_stop(spark, tmp_path):
@@ -134,7 +137,7 @@ def test_a_new_month_is_scored_from_saved_state_and_its_own_history_alone(spark,
     scored = score_new_raw_month(spark, write_network(tmp_path / "in", earlier + latest), output_dir)
     table = scored.toPandas()
     assert (len(table), table["actual"].isna().sum()) == (70, 1)
-    assert (table["predicted"] - table["actual"]).abs().mean() < 0.5 * (table["baseline"] - table["actual"]).abs().mean()
+    assert (table.predicted - table.actual).abs().mean() < 0.5 * (table.baseline - table.actual).abs().mean()
 
     bundle = files_under(tmp_path / "out/bundle")
     tampered = [stop | {"delay_arr": 5000, "delay_dep": 5000} if stop["ptcar_no"] > 4 else stop for stop in latest]

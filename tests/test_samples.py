@@ -34,7 +34,9 @@ def keys(spark, count: int):
     return spark.range(count).selectExpr("string(id % 2) AS source_id", "id DIV 2 AS journey_id")
 
 
-@pytest.mark.parametrize("journeys, sizes", [(0, [0, 0, 0]), (1, [0, 0, 1]), (3, [2, 0, 1]), (10, [7, 1, 2]), (90, [62, 9, 19])])
+@pytest.mark.parametrize(
+    "journeys, sizes", [(0, [0, 0, 0]), (1, [0, 0, 1]), (3, [2, 0, 1]), (10, [7, 1, 2]), (90, [62, 9, 19])]
+)
 def test_splits_have_exact_sizes(strict_spark, journeys, sizes):
     table = keys(strict_spark, journeys)
     split = draw_split(table)

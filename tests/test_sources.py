@@ -9,9 +9,9 @@ import pytest
 
 from railcast.operators.profiling import narrowest_types
 from railcast.plans.exports import combine_training_months, export_training_sample, narrow_column_types
+from railcast.plans.imports import import_station_file, import_stop_files, import_upload_folder
 from railcast.plans.ingestion import ingest_stop_events, sequence_rejects
 from railcast.sources.csv_files import read_csv, write_csv
-from railcast.sources.deliveries import import_station_file, import_stop_files, import_upload_folder
 from railcast.sources.files import NumberedDocuments, read_json
 from railcast.sources.schemas import STOP_FIELDS, TRAINING_FIELDS, SchemaError
 from railcast.sources.store import KeyedTable, PartitionedTable
@@ -40,7 +40,8 @@ def test_a_table_with_missing_or_mistyped_columns_is_refused(spark, tmp_path):
 
 def test_narrow_types_and_upper_case_names_are_read_as_declared(spark, tmp_path):
     sites = pd.DataFrame({"SITE_ID": [7], "Latitude": [1.5], "longitude": [4]})
-    sites.astype({"SITE_ID": "int8", "Latitude": "float32", "longitude": "int16"}).to_parquet(tmp_path / "weather_sites.parquet")
+    narrow = sites.astype({"SITE_ID": "int8", "Latitude": "float32", "longitude": "int16"})
+    narrow.to_parquet(tmp_path / "weather_sites.parquet")
     assert rows(read_table(spark, str(tmp_path), "weather_sites")) == [(7, 1.5, 4.0)]
 
 
@@ -129,7 +130,7 @@ def test_months_are_not_combined_if_one_lacks_a_column(spark, tmp_path):
 def test_each_column_gets_the_smallest_type_that_holds_it(spark):
     cases = {127.0: "tinyint", 128.0: "smallint", -129.0: "smallint", 32768.0: "int", 2.0**31: "bigint"}
     cases |= dict.fromkeys([2.0**63, 0.5, float("inf"), NAN], "double")
-    table = spark.createDataFrame([(str(index), value) for index, value in enumerate(cases)], "source_id string, x double")
+    table = spark.createDataFrame(list(zip("abcdefghi", cases)), "source_id string, x double")
     assert column(narrowest_types(table, ["x"]), "narrow_type", "source_id") == list(cases.values())
 
 

@@ -72,7 +72,8 @@ def test_shuffled_deliveries_stops_and_replays_leave_no_trace(spark, odd_dir, tm
 def test_a_late_arrival_joins_two_stored_episodes(spark, tmp_path):
     def arrive(*clocks: str):
         instants = (datetime.fromisoformat(clock) for clock in clocks)
-        late = [{"source_id": "m", "ptcar_no": 1, "train_no": 5, "delay_arr": 360} | spelled("real", "arr", at) for at in instants]
+        stop = {"source_id": "m", "ptcar_no": 1, "train_no": 5, "delay_arr": 360}
+        late = [stop | spelled("real", "arr", instant) for instant in instants]
         episodes = stream_delay_episodes(spark, write_tables(tmp_path / "in", stop_events=late), str(tmp_path / "out"))
         return rows(episodes, "late_arrivals", "trains", order=["first_arrival"])
 
@@ -103,7 +104,8 @@ def test_stored_stops_follow_late_and_revised_readings(spark, tmp_path):
     )
 
     def arrive(row_order: int, temp: float | None):
-        write_tables(tmp_path / "in", weather_observations=[reading(1, "2024-01-05 08:00", temp=temp, row_order=row_order)])
+        version = reading(1, "2024-01-05 08:00", temp=temp, row_order=row_order)
+        write_tables(tmp_path / "in", weather_observations=[version])
         return column(stream_stop_weather(spark, data_dir, str(tmp_path / "out")), "temp")
 
     assert arrive(5, None) == [None, None]
