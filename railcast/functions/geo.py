@@ -32,8 +32,6 @@ def grid_cell(lat: str, lon: str, edge_km: float) -> Column:
 
 def cells_around(cell: str) -> Column:
     """A cube and its 26 neighbours: together they hold every position within one edge length of it."""
-    cubes = (
-        f"struct({cell}.x + {dx} AS x, {cell}.y + {dy} AS y, {cell}.z + {dz} AS z)"
-        for dx, dy, dz in product((-1, 0, 1), repeat=3)
-    )
-    return F.expr(f"array({', '.join(cubes)})")
+    steps = ", ".join(f"array{step}" for step in product((-1, 0, 1), repeat=3))
+    cube = f"struct({cell}.x + step[0] AS x, {cell}.y + step[1] AS y, {cell}.z + step[2] AS z)"
+    return F.expr(f"transform(array({steps}), step -> {cube})")

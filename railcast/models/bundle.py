@@ -67,7 +67,7 @@ class ForecastBundle:
         features = FittedFeatures(dictionaries, medians)
         rows = _numeric_rows(stops, features)
         scale = MinMaxScale.fit(rows)
-        return cls(features, scale, DelayForecaster.fit(_samples(rows, scale)))
+        return cls(features, scale, DelayForecaster.fit(stage(_samples(rows, scale))))
 
     def forecast(self, raw: DataFrame, surroundings: Surroundings) -> DataFrame:
         """One row per stop after the midway cut of each valid journey in ``raw``. Nothing is fitted."""

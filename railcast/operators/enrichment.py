@@ -87,10 +87,10 @@ def enrich(raw: DataFrame, surroundings: Surroundings, registry: RouteRegistry |
     Route ids come from ``registry`` if one is given.
     """
     spark = raw.sparkSession
-    stops = journey_stops(raw)
+    carry = ["ptcar_id", "delay_arr", "real_datetime_arr"]
     journeys, dictionaries = concurrently(
         spark,
-        lambda: judge_journeys(stops, surroundings.stations, ["ptcar_id", "delay_arr", "real_datetime_arr"]),
+        lambda: judge_journeys(journey_stops(raw), surroundings.stations, carry),
         lambda: Lookup.of(fit_dictionaries(raw, SERVICE_CODES)),
     )
     ids, series, medians = concurrently(
@@ -99,7 +99,7 @@ def enrich(raw: DataFrame, surroundings: Surroundings, registry: RouteRegistry |
         lambda: weather_series(journeys, surroundings),
         lambda: Lookup.of(station_medians(kept_stops(journeys, "source_id", "ptcar_id", "delay_arr"))),
     )
-    described = _describe(link_stops(spell_routes(join_per_journey(stops, ids, JOURNEY_KEY))), surroundings, series)
+    described = _describe(spell_routes(_stops_of(raw, ids)), surroundings, series)
     return FittedFeatures(dictionaries, medians).apply(described).selectExpr(*ENRICHED_FIELDS)
 
 
@@ -108,11 +108,9 @@ def describe_stops(raw: DataFrame, surroundings: Surroundings) -> DataFrame:
 
     There are no ids, codes or medians, and the weather range follows service dates instead of real arrivals.
     """
-    stops = journey_stops(raw)
-    journeys = judge_journeys(stops, surroundings.stations, ["ptcar_id"])
+    journeys = judge_journeys(journey_stops(raw), surroundings.stations, ["ptcar_id"])
     series = weather_series(journeys, surroundings, "service_date", _SERVICE_DAY_HOURS)
-    valid = join_per_journey(stops, journeys.where("outcome = 'kept'").select(*JOURNEY_KEY), JOURNEY_KEY)
-    described = _describe(link_stops(valid), surroundings, series)
+    described = _describe(_stops_of(raw, journeys.where("outcome = 'kept'").select(*JOURNEY_KEY)), surroundings, series)
     return described.select("service_date", *(name for name in ENRICHED_FIELDS if name in described.columns))
 
 
@@ -125,8 +123,12 @@ def weather_series(
     return Lookup.of(site_series(spans, surroundings.readings))
 
 
-def _describe(linked: DataFrame, surroundings: Surroundings, series: Lookup) -> DataFrame:
-    stops = attach_next_station(attach_station(linked, surroundings.stations), surroundings.stations)
+def _stops_of(raw: DataFrame, journeys: DataFrame) -> DataFrame:
+    return join_per_journey(journey_stops(raw, shuffle_first=True), journeys, JOURNEY_KEY)
+
+
+def _describe(valid: DataFrame, surroundings: Surroundings, series: Lookup) -> DataFrame:
+    stops = attach_next_station(attach_station(link_stops(valid), surroundings.stations), surroundings.stations)
     stops = attach_weather(stops, surroundings.station_sites, series)
     stops = attach_next_weather(stops, surroundings.station_sites, series)
     minutes = {clock: minute_of_day(clock) for _, clock in INSTANTS.values()}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railcast.functions.times import CLOCK_PATTERN, parse_date, parse_instant
+from railcast.operators.journeys import JOURNEY_KEY
 
 # Each instant has its own date column, so a journey may run past midnight.
 INSTANTS = {
@@ -28,17 +29,34 @@ TYPED_STOP_FIELDS = {
 HAS_JOURNEY_KEY = "train_no IS NOT NULL AND service_date IS NOT NULL"
 
 
-def type_stops(raw: DataFrame) -> DataFrame:
-    """Add ``service_date``, ``ptcar_id`` and the four instants. Only those that a job selects are ever parsed."""
+def _with_service_date(raw: DataFrame) -> DataFrame:
     # As a generator's output the date is parsed once; as a plain column, every filter on it would parse it again.
-    dated = raw.select("*", F.stack(F.lit(1), parse_date("datdep")).alias("service_date"))
+    return raw.select("*", F.stack(F.lit(1), parse_date("datdep")).alias("service_date"))
+
+
+def _with_instants(dated: DataFrame) -> DataFrame:
     instants = {name: parse_instant(*parts, usual_date=("datdep", "service_date")) for name, parts in INSTANTS.items()}
     return dated.withColumns({"ptcar_id": F.col("ptcar_no"), **instants})
 
 
-def journey_stops(raw: DataFrame) -> DataFrame:
-    """The typed stops that belong to a journey."""
-    return type_stops(raw).where(HAS_JOURNEY_KEY)
+def type_stops(raw: DataFrame) -> DataFrame:
+    """Add ``service_date``, ``ptcar_id`` and the four instants. Only instants that a job selects are ever parsed."""
+    return _with_instants(_with_service_date(raw))
+
+
+def journey_stops(raw: DataFrame, shuffle_first: bool = False) -> DataFrame:
+    """The typed stops that belong to a journey.
+
+    With ``shuffle_first`` they are brought together by journey before their instants are parsed. That pays where
+    the text has to be shuffled anyway, or where the files are too few to occupy the cluster.
+    """
+    keyed = _with_service_date(raw).where(HAS_JOURNEY_KEY)
+    return _with_instants(keyed.repartition(*JOURNEY_KEY) if shuffle_first else keyed)
+
+
+def keyless_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows that belong to no journey."""
+    return _with_service_date(raw).where(f"NOT ({HAS_JOURNEY_KEY})").drop("service_date")
 
 
 def _unreadable(name: str, is_readable: Column) -> Column:
@@ -59,5 +77,4 @@ def validate_stops(raw: DataFrame) -> DataFrame:
 
 def accept_or_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The validated stops that belong to a journey, and the other rows with their raw text."""
-    quarantined = type_stops(raw).where(f"NOT ({HAS_JOURNEY_KEY})").selectExpr(*raw.columns)
-    return validate_stops(raw).where(HAS_JOURNEY_KEY), quarantined
+    return validate_stops(raw).where(HAS_JOURNEY_KEY), keyless_rows(raw)

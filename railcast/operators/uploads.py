@@ -45,7 +45,7 @@ def _cells_by_column(lines: DataFrame) -> DataFrame:
     headers = Lookup.of(_headers(content))
     in_order = (f"transform({kind}_positions, at -> trim(get(cells, at))) AS {kind}_cells" for kind in _COLUMNS)
     return (
-        headers.join_to(use_all_cores(content), ["file_name"], "inner")
+        headers.join_to(use_all_cores(content, "row_order"), ["file_name"], "inner")
         .where("line != header")
         .selectExpr("*", "split(line, ',') AS parts")
         .selectExpr("*", "if(size(parts) = width, parts, NULL) AS cells")

@@ -9,7 +9,7 @@ from railcast.functions.times import seconds_between
 from railcast.operators.journeys import ALONG_JOURNEY, JOURNEY_KEY
 from railcast.operators.quality import inspect_journeys, judge_journeys, judge_routes, valid_stops
 from railcast.operators.stations import IS_LOCATED, attach_station
-from railcast.operators.stops import HAS_JOURNEY_KEY, type_stops
+from railcast.operators.stops import journey_stops, keyless_rows
 from railcast.plans.inputs import read_journey_stops, read_stations
 from railcast.sources.schemas import STOP_FIELDS
 from railcast.sources.tables import read_table
@@ -32,9 +32,8 @@ def remove_invalid_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row of each month: kept, without a journey, or lost to which rule."""
-    typed = type_stops(read_table(spark, data_dir, "stop_events"))
-    journeys = judge_journeys(typed.where(HAS_JOURNEY_KEY), read_stations(spark, data_dir))
-    keyless = typed.where(f"NOT ({HAS_JOURNEY_KEY})")
+    journeys = judge_journeys(read_journey_stops(spark, data_dir), read_stations(spark, data_dir))
+    keyless = keyless_rows(read_table(spark, data_dir, "stop_events"))
     outcomes = (
         journeys.selectExpr("source_id", "outcome", "1 AS journeys", "n_stops")
         .unionByName(keyless.selectExpr("source_id", "'no_key' AS outcome", "0 AS journeys", "1 AS n_stops"))
@@ -72,7 +71,7 @@ def audit_stop_records(spark: SparkSession, data_dir: str) -> DataFrame:
         seconds_between(F.col(f"planned_datetime_{event}"), F.col(f"real_datetime_{event}")) != F.col(f"delay_{event}")
         for event in ("arr", "dep")
     )
-    stops = read_journey_stops(spark, data_dir).withColumns(
+    stops = journey_stops(read_table(spark, data_dir, "stop_events"), shuffle_first=True).withColumns(
         {
             "planned": F.coalesce("planned_datetime_arr", "planned_datetime_dep"),
             "mismatch": arrival_differs | departure_differs,

@@ -12,7 +12,7 @@ from railcast.sources.workspace import job_folder
 
 # Sketch sizes: ranks within about 0.4%, distinct counts within about 1%, route counts within 0.2% of all journeys.
 KLL_SIZE = 800
-HLL_BITS = 14
+HLL_BITS = 13
 ROUTES_TRACKED = 1000
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -31,10 +31,15 @@ def read_checked(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path)
 
 
-def use_all_cores(table: DataFrame, key: str = "row_order") -> DataFrame:
-    """Spread a table that has fewer file splits than the cluster has cores. A large table is returned as it is."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores, key)
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a table's files give fewer tasks than the cluster has cores."""
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
+def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
+    """Spread a table by ``key`` if it ``leaves_cores_idle``. A large table is returned as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *key) if leaves_cores_idle(scan) else scan
 
 
 def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from railcast.operators.months import list_months
 from railcast.operators.sequences import ALONG_SAMPLE, DELAY, SAMPLE_KEY
 from railcast.sources.files import read_json, write_json
 from railcast.sources.tables import read_table
-from railcast.sources.workspace import job_folder, run_once
+from railcast.sources.workspace import job_folder, run_once, stage
 from railcast.streaming.feeds import FILES_PER_BATCH, append_to_table, read_feed
 
 _REPORTED = (*SAMPLE_KEY, "current_stop_number", "next_station_id")
@@ -28,7 +28,7 @@ def _train(rows: DataFrame, folder: str) -> None:
     months = list_months(rows)[:-1]
     following = F.expr(f"array(lead({DELAY}) OVER ({ALONG_SAMPLE}))")
     pairs = rows.where(F.col("source_id").isin(months)).withColumn("target", following).where("target[0] IS NOT NULL")
-    DelayForecaster.fit(_one_stop_samples(pairs, "target"), Settings(bands=1)).save(rows.sparkSession, folder)
+    DelayForecaster.fit(stage(_one_stop_samples(pairs, "target")), Settings(bands=1)).save(rows.sparkSession, folder)
     write_json(rows.sparkSession, f"{folder}/training_months.json", months)
 
 

@@ -67,3 +67,15 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, plan_of):
     for length, join in ((10, "BroadcastHashJoin"), (50_000, "SortMergeJoin")):
         table = session.range(10).selectExpr("id AS key", f"repeat('x', {length}) AS text")
         assert join in plan_of(Lookup.of(table).join_to(facts, ["key"]))
+
+
+def test_a_salted_join_can_be_split_further_at_run_time(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10kb")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10kb")
+    facts = session.range(100_000, numPartitions=8).selectExpr("id AS row_order", "id DIV 99999 AS key")
+    joined = Lookup.of(session.range(2).selectExpr("id AS key")).join_to(facts, ["key"], "inner")
+    assert joined.toArrow().num_rows == 100_000
+    assert "skew=true" in plan_of(joined)
