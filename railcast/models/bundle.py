@@ -1,4 +1,7 @@
-"""A forecaster together with everything else that was fitted for it, so that it can be given raw stops."""
+"""A forecaster together with everything else that was fitted for it, so that it can score a new month.
+
+Both fitting and forecasting take the stops that ``describe_stops`` makes of raw ones.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ from railcast.models.experiments import save_model
 from railcast.models.forecaster import DelayForecaster
 from railcast.models.history import describe_history
 from railcast.operators.categories import SERVICE_CODES, STOP_CODES, fit_dictionaries
-from railcast.operators.enrichment import FittedFeatures, Surroundings, describe_stops
+from railcast.operators.enrichment import FittedFeatures
 from railcast.operators.journeys import JOURNEY_KEY
 from railcast.operators.lookups import Lookup
 from railcast.operators.metrics import pair_with_targets
@@ -56,11 +59,11 @@ class ForecastBundle:
     forecaster: DelayForecaster
 
     @classmethod
-    def fit(cls, raw: DataFrame, surroundings: Surroundings) -> ForecastBundle:
-        """Learn from raw stops. Codes and medians are fitted over all their months together."""
-        stops = stage(describe_stops(raw, surroundings))
+    def fit(cls, described: DataFrame) -> ForecastBundle:
+        """Learn from stops. Codes and medians are fitted over all their months together."""
+        stops = stage(described)
         dictionaries, medians = concurrently(
-            raw.sparkSession,
+            stops.sparkSession,
             lambda: Lookup.of(fit_dictionaries(stops, [*SERVICE_CODES, *STOP_CODES], ALL_MONTHS)),
             lambda: Lookup.of(station_medians(stops, ALL_MONTHS)),
         )
@@ -69,9 +72,9 @@ class ForecastBundle:
         scale = MinMaxScale.fit(rows)
         return cls(features, scale, DelayForecaster.fit(stage(_samples(rows, scale))))
 
-    def forecast(self, raw: DataFrame, surroundings: Surroundings) -> DataFrame:
-        """One row per stop after the midway cut of each valid journey in ``raw``. Nothing is fitted."""
-        rows = _numeric_rows(describe_stops(raw, surroundings), self.features)
+    def forecast(self, described: DataFrame) -> DataFrame:
+        """One row per stop after the midway cut of each long enough journey. Nothing is fitted."""
+        rows = _numeric_rows(described, self.features)
         forecasts = self.forecaster.forecast(_samples(rows, self.scale))
         stops = pair_with_targets(forecasts, *JOURNEY_KEY, *_CARRIED, "horizon", "last_delay AS baseline")
         return stops.drop("actual").withColumnRenamed("delay_arr", "actual").select(*FORECAST_FIELDS)

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+Summarize = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
+
 _MOST_VECTORS_AT_ONCE = 16
 _MOST_BYTES_AT_ONCE = 2**28
 _PARTIAL_SUM = "part bigint, vector binary"
@@ -51,8 +53,8 @@ class TrainingPasses:
     def __exit__(self, *_: object) -> None:
         self.rows.unpersist()
 
-    def total(self, summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray], vector_bytes: int = 1) -> np.ndarray:
-        """The sum of the vectors that ``summarize`` makes of each partition.
+    def total(self, summarize: Summarize, where: str = "true", vector_bytes: int = 1) -> np.ndarray:
+        """The sum of the vectors that ``summarize`` makes of each partition's rows that meet the SQL condition.
 
         The sum is taken in a tree and in a fixed order: a rerun gives the same digits, and no process receives more
         than a few vectors, the fewer the more ``vector_bytes`` each has.
@@ -67,7 +69,7 @@ class TrainingPasses:
             vector = _add_up(parts.sort_by("part")["vector"].to_pylist()).tobytes()
             return pa.table({"part": [parts["parent"][0].as_py()], "vector": [vector]})
 
-        sums, remaining = self.rows.mapInArrow(of_partition, _PARTIAL_SUM), self._partitions
+        sums, remaining = self.rows.where(where).mapInArrow(of_partition, _PARTIAL_SUM), self._partitions
         while remaining > fan_in:
             groups = sums.selectExpr("*", f"part DIV {fan_in} AS parent").groupBy("parent")
             sums, remaining = groups.applyInArrow(of_group, _PARTIAL_SUM), ceil(remaining / fan_in)

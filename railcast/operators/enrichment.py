@@ -16,7 +16,14 @@ from railcast.operators.quality import judge_journeys, kept_stops
 from railcast.operators.routes import ROUTE_ID, RouteRegistry, attach_route_ids, number_routes
 from railcast.operators.stations import attach_next_median, attach_next_station, attach_station, station_medians
 from railcast.operators.stops import INSTANTS, STOP_LABELS, journey_stops
-from railcast.operators.weather import STOP_MEASURES, attach_next_weather, attach_weather, site_series, weather_spans
+from railcast.operators.weather import (
+    STOP_MEASURES,
+    attach_next_weather,
+    attach_weather,
+    days_with_stops,
+    site_series,
+    weather_spans,
+)
 from railcast.session import concurrently
 from railcast.sources.schemas import STATION_FIELDS
 from railcast.sources.store import PartitionedTable
@@ -96,7 +103,7 @@ def enrich(raw: DataFrame, surroundings: Surroundings, registry: RouteRegistry |
     ids, series, medians = concurrently(
         spark,
         lambda: _kept_journey_ids(journeys, registry),
-        lambda: weather_series(journeys, surroundings),
+        lambda: weather_series(raw, journeys, surroundings),
         lambda: Lookup.of(station_medians(kept_stops(journeys, "source_id", "ptcar_id", "delay_arr"))),
     )
     described = _describe(spell_routes(_stops_of(raw, ids)), surroundings, series)
@@ -109,18 +116,22 @@ def describe_stops(raw: DataFrame, surroundings: Surroundings) -> DataFrame:
     There are no ids, codes or medians, and the weather range follows service dates instead of real arrivals.
     """
     journeys = judge_journeys(journey_stops(raw), surroundings.stations, ["ptcar_id"])
-    series = weather_series(journeys, surroundings, "service_date", _SERVICE_DAY_HOURS)
+    series = weather_series(raw, journeys, surroundings, "service_date", _SERVICE_DAY_HOURS)
     described = _describe(_stops_of(raw, journeys.where("outcome = 'kept'").select(*JOURNEY_KEY)), surroundings, series)
     return described.select("service_date", *(name for name in ENRICHED_FIELDS if name in described.columns))
 
 
 def weather_series(
-    journeys: DataFrame, surroundings: Surroundings, instant: str = "real_datetime_arr", padding_hours: int = 0
+    raw: DataFrame,
+    journeys: DataFrame,
+    surroundings: Surroundings,
+    instant: str = "real_datetime_arr",
+    padding_hours: int = 0,
 ) -> Lookup:
-    """The sites' hourly series for judged ``journeys``, from each month's first to its last valid ``instant``."""
+    """The sites' hourly series for the judged ``journeys`` of ``raw``, over each month's range of ``instant``."""
     stops = kept_stops(journeys, "source_id", "ptcar_id", instant)
     spans = weather_spans(stops, surroundings.station_sites.table, instant, padding_hours)
-    return Lookup.of(site_series(spans, surroundings.readings))
+    return Lookup.of(site_series(spans, surroundings.readings, days_with_stops(raw)))
 
 
 def _stops_of(raw: DataFrame, journeys: DataFrame) -> DataFrame:

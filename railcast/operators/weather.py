@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from railcast.functions.geo import cells_around, great_circle_km, grid_cell
 from railcast.functions.numbers import nan_to_null
-from railcast.functions.times import floor_hour, year_month
+from railcast.functions.times import floor_hour, parse_date, year_month
 from railcast.operators.lookups import Lookup
 from railcast.operators.months import list_months
 from railcast.sources.schemas import TABLES, WEATHER_MEASURES
@@ -109,8 +109,9 @@ class ReadingStore:
 
         if (begun := self.quarantine.last_sequence(sender)) is not None:
             self.apply(unapplied().where(f"row_order <= {begun}"), sender, begun)
-        shares = [part / deliveries for part in range(1, deliveries + 1)]
-        for end in unapplied().agg(F.percentile_approx("row_order", shares)).first()[0] or []:
+        shares = [part / deliveries for part in range(deliveries)]
+        starts, last = unapplied().agg(F.percentile_approx("row_order", shares), F.max("row_order")).first()
+        for end in [] if last is None else [*(start for start in starts[1:] if start < last), last]:
             self.apply(unapplied().where(f"row_order <= {end}"), sender, end)
 
 
@@ -132,12 +133,24 @@ def weather_spans(
     return spans.join(station_sites.select("ptcar_id", "site_id"), "ptcar_id", "left")
 
 
-def site_hours(spans: DataFrame, readings: DataFrame) -> DataFrame:
-    """Every hour that each month needs from each site, with its standing reading if it was ``observed``."""
+def days_with_stops(raw: DataFrame) -> DataFrame:
+    """Every ``day`` on which a raw stop can need weather."""
+    texts = raw.selectExpr("explode(array(real_date_arr, real_date_dep, planned_date_arr)) AS text").distinct()
+    return texts.select(parse_date("text").alias("day"))
+
+
+def site_hours(spans: DataFrame, readings: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Every hour that each month needs from each site, with its standing reading if it was ``observed``.
+
+    Given ``days``, days that are not among them and have no reading are left out. One mistyped year stretches a
+    month's range over centuries, and this keeps it from mattering.
+    """
     needed = spans.where("site_id IS NOT NULL").select("source_id", "site_id", "first_hour", "last_hour").distinct()
+    site_days = needed.selectExpr("*", "explode(sequence(date(first_hour), date(last_hour))) AS day")
+    if days is not None:
+        site_days = site_days.join(days.union(readings.selectExpr("date(obs_time)")).distinct(), "day", "left_semi")
     hours = (
-        needed.selectExpr("*", "explode(sequence(date(first_hour), date(last_hour))) AS day")
-        .selectExpr("*", "explode(sequence(0, 23)) AS hour")
+        site_days.selectExpr("*", "explode(sequence(0, 23)) AS hour")
         .selectExpr("*", "timestampadd(HOUR, hour, CAST(day AS TIMESTAMP_NTZ)) AS obs_time")
         .where("obs_time BETWEEN first_hour AND last_hour")
     )
@@ -146,12 +159,12 @@ def site_hours(spans: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def site_series(spans: DataFrame, readings: DataFrame) -> DataFrame:
-    """A gapless hourly series for each month and site that has any reading. Leading gaps stay null."""
+def site_series(spans: DataFrame, readings: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """The ``site_hours`` of each month and site that has any reading, with gaps filled. Leading gaps stay null."""
     in_time = "PARTITION BY source_id, site_id ORDER BY obs_time ROWS BETWEEN UNBOUNDED PRECEDING AND"
     fills = {name: f"last({name}, true) OVER ({in_time} CURRENT ROW)" for name in CARRIED_MEASURES}
     fills["snow"] = "coalesce(snow, 0D)"
-    filled = site_hours(spans, readings).selectExpr(
+    filled = site_hours(spans, readings, days).selectExpr(
         "source_id",
         "site_id",
         "obs_time",

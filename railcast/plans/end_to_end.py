@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.models.bundle import FORECAST_FIELDS, ForecastBundle
-from railcast.operators.enrichment import EnrichedMonths
+from railcast.operators.enrichment import EnrichedMonths, describe_stops
 from railcast.operators.months import list_months, split_off_latest
 from railcast.operators.splits import SPLITS
 from railcast.operators.training_table import count_training_rows, read_training_months, tabulate, write_training_months
@@ -54,9 +54,16 @@ def score_new_raw_month(spark: SparkSession, data_dir: str, output_dir: str | No
     earlier, latest = split_off_latest(read_table(spark, data_dir, "stop_events"))
     surroundings = read_surroundings(spark, data_dir)
     folder = job_folder(spark, "score_new_raw_month", output_dir)
-    saved = run_once(spark, f"{folder}/bundle", lambda to: ForecastBundle.fit(earlier, surroundings).save(spark, to))
 
-    months = list_months(latest)
+    def fit(to: str) -> None:
+        ForecastBundle.fit(describe_stops(earlier, surroundings)).save(spark, to)
+
+    saved, stops, months = concurrently(
+        spark,
+        lambda: run_once(spark, f"{folder}/bundle", fit),
+        lambda: describe_stops(latest, surroundings),
+        lambda: list_months(latest),
+    )
     forecasts = PartitionedTable(spark, f"{folder}/forecasts", FORECAST_FIELDS, "source_id")
-    forecasts.replace_partitions(ForecastBundle.load(spark, saved).forecast(latest, surroundings), months, "scoring")
+    forecasts.replace_partitions(ForecastBundle.load(spark, saved).forecast(stops), months, "scoring")
     return forecasts.read(months).drop("source_id")

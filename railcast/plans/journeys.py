@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railcast.functions.routes import route_text
 from railcast.operators.journeys import JOURNEY_KEY, ROUTE, link_stops, number_journeys, pack_journeys
@@ -49,7 +50,8 @@ def upsert_route_registry(spark: SparkSession, data_dir: str, output_dir: str |
     Earlier months that it lacks are registered first, and then the latest month is merged in.
     """
     registry = RouteRegistry(spark, job_folder(spark, "upsert_route_registry", output_dir))
-    for months in split_off_latest(read_table(spark, data_dir, "stop_events")):
+    unregistered = read_table(spark, data_dir, "stop_events").where(~F.col("source_id").isin(registry.months()))
+    for months in split_off_latest(unregistered):
         registry.merge(pack_journeys(journey_stops(months)))
     return registry.routes()
 

@@ -20,6 +20,7 @@ from railcast.operators.weather import (
     weather_spans,
 )
 from railcast.plans.inputs import read_journey_stops, read_station_sites, read_surroundings
+from railcast.sources.tables import empty_table, read_table
 from railcast.sources.workspace import checkpoint
 
 
@@ -36,7 +37,7 @@ def _stops_with_weather(spark: SparkSession, data_dir: str, *columns: str, look_
     if look_ahead:
         carry += ["next_stop_encoded", "planned_datetime_arr_next"]
     journeys = judge_journeys(read_journey_stops(spark, data_dir), surroundings.stations, carry)
-    series = weather_series(journeys, surroundings)
+    series = weather_series(read_table(spark, data_dir, "stop_events"), journeys, surroundings)
     stops = attach_weather(kept_stops(journeys, "source_id", *carry), surroundings.station_sites, series)
     return attach_next_weather(stops, surroundings.station_sites, series) if look_ahead else stops
 
@@ -50,7 +51,8 @@ def station_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per month and station in use how many hours of weather are needed, and how many its site observed."""
     surroundings = read_surroundings(spark, data_dir)
     spans = _station_spans(spark, data_dir, surroundings)
-    observed = site_hours(spans, surroundings.readings).where("observed").groupBy("source_id", "site_id").count()
+    hours = site_hours(spans, surroundings.readings, days=empty_table(spark, {"day": "date"}))
+    observed = hours.where("observed").groupBy("source_id", "site_id").count()
     return (
         spans.join(observed, ["source_id", "site_id"], "left")
         .withColumn("span_seconds", seconds_between(F.col("first_hour"), F.col("last_hour")))

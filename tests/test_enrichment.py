@@ -15,6 +15,7 @@ from railcast.operators.stations import prior_station_medians, standing_stations
 from railcast.operators.stops import journey_stops, validate_stops
 from railcast.operators.weather import nearest_sites, site_series, standing_readings
 from railcast.plans.features import build_training_table
+from railcast.plans.weather import attach_stop_weather, station_weather_coverage
 from tests.comparison import column, rows
 from tests.railway import LINE, NAN, frame, journey, reading, stations, with_first_leg, write_tables
 
@@ -120,6 +121,22 @@ def test_gaps_are_filled_only_from_the_same_site_and_range(spark):
     assert rows(series, "site_id", "wpgt", "temp", "snow", order=["site_id", "obs_time"]) == expected
 
 
+def test_a_mistyped_year_stretches_the_weather_range_without_filling_it(spark, tmp_path):
+    stops = journey(1, "2024-01-05 10:00")
+    stops[1]["real_date_arr"], stops[5]["real_date_arr"] = "05JAN1024", "05JAN9024"
+    data_dir = write_tables(
+        tmp_path,
+        stop_events=stops,
+        stations=stations(),
+        weather_sites=[{"site_id": 1, "latitude": 50.4, "longitude": 4.0}],
+        weather_observations=[reading(1, "2024-01-05 10:00", wpgt=3.0), reading(1, "2030-06-01 00:00", wpgt=4.0)],
+    )
+    weather = rows(attach_stop_weather(spark, data_dir), "wpgt", "snow", order=["row_order"])
+    assert weather == [(3, 0), (None, 0), (3, 0), (3, 0), (3, 0), (4, 0), (3, 0)]
+    hours = (datetime(9024, 1, 5) - datetime(1024, 1, 5)).days * 24 + 1
+    assert rows(station_weather_coverage(spark, data_dir), "hours_needed", "hours_observed") == [(hours, 2)] * 7
+
+
 def test_labels_are_coded_in_code_point_order(spark):
     labels = ["b", None, "a", "", "B", "\U0001f686", "～"]
     raw = frame(spark, "stop_events", [{"source_id": "202401", "relation": label} for label in labels])

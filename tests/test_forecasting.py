@@ -12,7 +12,7 @@ from railcast.models.history import INPUT_NAMES, describe_history, inputs_made_f
 from railcast.models.regression import Candidate, Settings, train
 from railcast.models.training import StoppingRule, TrainingPasses
 from railcast.operators.datasets import midway_samples
-from railcast.plans import forecasting
+from railcast.plans import forecasting, networks
 from railcast.sources.schemas import FEATURES
 from tests.comparison import rows
 from tests.railway import frame, training_journey, windy_journeys, write_tables
@@ -156,7 +156,7 @@ def test_without_earlier_months_the_backtest_is_the_baseline(spark, lone_journey
     assert predictions == [(horizon, horizon + 3, 2.0) for horizon in range(1, 7)]
 
 
-@pytest.mark.parametrize("job", [forecasting.train_and_evaluate_forecaster, forecasting.train_sequence_network])
+@pytest.mark.parametrize("job", [forecasting.train_and_evaluate_forecaster, networks.train_sequence_network])
 def test_without_training_samples_the_metrics_are_null(spark, lone_journey_dir, job):
     metrics = rows(job(spark, lone_journey_dir), "split", "journeys", "samples", "mae", "baseline_mae")
     assert metrics == [("test", 1, 1, None, None), ("train", 0, 0, None, None), ("validation", 0, 0, None, None)]

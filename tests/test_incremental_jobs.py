@@ -6,6 +6,9 @@ import random
 from datetime import datetime
 
 from railcast.operators.enrichment import EnrichedMonths
+from railcast.operators.journeys import pack_journeys
+from railcast.operators.routes import RouteRegistry
+from railcast.operators.stops import journey_stops
 from railcast.operators.weather import ReadingStore
 from railcast.plans import corrections_sql, features_sql, ingestion_sql, journeys_sql
 from railcast.plans.corrections import merge_redelivered_journeys, refresh_medians_after_redelivery
@@ -56,6 +59,19 @@ def test_merging_routes_again_changes_nothing(spark, odd_dir, tmp_path):
     assert files_under(tmp_path) == written
 
 
+def test_known_routes_keep_their_ids_when_a_month_is_merged_anew(spark, tmp_path):
+    registry = RouteRegistry(spark, str(tmp_path))
+
+    def merge(month: str, *routes: list[int]):
+        stops = [stop for train, route in enumerate(routes) for stop in journey(train, f"{month}-05 08:00", route)]
+        registry.merge(pack_journeys(journey_stops(frame(spark, "stop_events", stops))))
+        return rows(registry.routes(), "unique_journey_id", "journey_route_encoded", "journeys")
+
+    assert merge("2024-01", [2, 1], [1, 2]) == merge("2024-01", [2, 1], [1, 2]) == [(0, "2->1", 1), (1, "1->2", 1)]
+    assert merge("2024-02", [3], [1, 2]) == [(0, "2->1", 1), (1, "1->2", 2), (2, "3", 1)]
+    assert merge("2024-02", [4], [3]) == [(0, "2->1", 1), (1, "1->2", 1), (2, "3", 1), (3, "4", 1)]
+
+
 def test_corrections_survive_a_stop_and_leave_other_months_alone(spark, odd_dir, tmp_path):
     with stopped_before_committing("commits/2.json"):
         merge_redelivered_journeys(spark, odd_dir, str(tmp_path))
@@ -101,7 +117,9 @@ def test_weather_deliveries_may_come_in_any_order_and_twice(spark, odd_dir, tmp_
 
 
 def test_a_growing_weather_table_is_followed_across_a_stop(spark, odd_dir, tmp_path):
-    readings, output_dir = numbered(odd_tables()["weather_observations"]), str(tmp_path / "out")
+    # These positions are too close together for a double to tell apart.
+    readings = [row | {"row_order": 2**60 + index} for index, row in enumerate(odd_tables()["weather_observations"])]
+    output_dir = str(tmp_path / "out")
     data_dir = write_tables(tmp_path / "in", weather_observations=readings[:100])
     with stopped_before_committing("readings/commits/2.json"):
         upsert_weather_observations(spark, data_dir, output_dir)
