@@ -163,7 +163,7 @@ def _in_journey_order(enriched: DataFrame) -> DataFrame:
 
 def write_enriched(enriched: DataFrame, path: str) -> DataFrame:
     """Write one folder per month, sorted by journey and stop, and return the stored table."""
-    return write_table(_in_journey_order(enriched), path, partition_by="source_id")
+    return write_table(_in_journey_order(enriched), path, partition_by=["source_id"])
 
 
 class EnrichedMonths:

@@ -110,7 +110,7 @@ def write_narrowed(table: DataFrame, types: DataFrame, folder: str) -> None:
     stored = []
     for number, (layout, months) in enumerate(months_by_layout.items()):
         narrowed = values.where(F.col("source_id").isin(months)).selectExpr(*layout)
-        stored.append(write_table(narrowed, f"{folder}/layout-{number}", "source_id").selectExpr(*widen))
+        stored.append(write_table(narrowed, f"{folder}/layout-{number}", ["source_id"]).selectExpr(*widen))
 
     total = checksum(table.columns)
     before, after = values.selectExpr(total).union(reduce(DataFrame.union, stored).selectExpr(total)).collect()

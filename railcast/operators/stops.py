@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railcast.functions.times import CLOCK_PATTERN, parse_date, parse_instant
 from railcast.operators.journeys import JOURNEY_KEY
+from railcast.sources.schemas import STOP_FIELDS
 
 # Each instant has its own date column, so a journey may run past midnight.
 INSTANTS = {
@@ -64,17 +65,26 @@ def _unreadable(name: str, is_readable: Column) -> Column:
 
 
 def validate_stops(raw: DataFrame) -> DataFrame:
-    """Typed stops with their labels, the number of ``unreadable_fields`` and a ``status``: ok, damaged or no_key."""
+    """Typed stops with the number of their ``unreadable_fields`` and a ``status``: ok, damaged or no_key."""
     unreadable = _unreadable("datdep", F.isnotnull("service_date"))
     for instant, (date, clock) in INSTANTS.items():
         bad_date = _unreadable(date, F.isnotnull(parse_date(date)))
         bad_clock = _unreadable(clock, F.col(clock).rlike(CLOCK_PATTERN))
         unreadable += F.when(F.isnull(instant), bad_date + bad_clock).otherwise(0)
     status = f"CASE WHEN NOT ({HAS_JOURNEY_KEY}) THEN 'no_key' WHEN unreadable_fields > 0 THEN 'damaged' ELSE 'ok' END"
-    counted = type_stops(raw).withColumn("unreadable_fields", unreadable)
-    return counted.selectExpr(*TYPED_STOP_FIELDS, *STOP_LABELS, "unreadable_fields", f"{status} AS status")
+    return type_stops(raw).withColumn("unreadable_fields", unreadable).withColumn("status", F.expr(status))
 
 
-def accept_or_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The validated stops that belong to a journey, and the other rows with their raw text."""
-    return validate_stops(raw).where(HAS_JOURNEY_KEY), keyless_rows(raw)
+def accept_or_quarantine(raw: DataFrame) -> DataFrame:
+    """Validated stops with their ``destination``: 'stops', or 'quarantine' for rows that belong to no journey.
+
+    Only those keep their ``raw`` record. Writing by destination fills both tables in one pass and one commit.
+    """
+    return validate_stops(raw).selectExpr(
+        *TYPED_STOP_FIELDS,
+        "unreadable_fields",
+        "status",
+        *STOP_LABELS,
+        f"if(status = 'no_key', struct({', '.join(STOP_FIELDS)}), NULL) AS raw",
+        "if(status = 'no_key', 'quarantine', 'stops') AS destination",
+    )

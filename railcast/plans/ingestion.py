@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from railcast.operators.lookups import Lookup
 from railcast.operators.profiling import value_profile
 from railcast.operators.stations import standing_stations
-from railcast.operators.stops import STOP_LABELS, accept_or_quarantine, validate_stops
+from railcast.operators.stops import TYPED_STOP_FIELDS, accept_or_quarantine
 from railcast.operators.uploads import count_bad_features, judge_uploaded_journeys, parse_upload_lines
 from railcast.operators.weather import ReadingStore
-from railcast.session import concurrently
 from railcast.sources.files import write_json
-from railcast.sources.schemas import STOP_FIELDS, WEATHER_MEASURES
+from railcast.sources.schemas import STOP_FIELDS, TRAINING_FIELDS, WEATHER_MEASURES
 from railcast.sources.tables import read_table, write_table
 from railcast.sources.workspace import checkpoint, job_folder, stage
 
@@ -24,19 +23,15 @@ REJECTS_SHOWN = 5
 
 
 def ingest_stop_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Type and validate raw stops, so that nothing downstream has to parse text.
+    """Store raw stops as a typed table by month, and set aside the rows that belong to no journey.
 
-    Rows that belong to a journey go to ``stops``, by month; the others go to ``quarantine`` with their raw text.
-    Returns every stored row with its status and its number of unreadable dates and clocks.
+    The typed table is the folder ``destination=stops``. The other rows go to ``destination=quarantine`` with their
+    raw text. Returns every stored row with its status and its number of unreadable dates and clocks.
     """
-    accepted, quarantined = accept_or_quarantine(read_table(spark, data_dir, "stop_events"))
+    stops = accept_or_quarantine(read_table(spark, data_dir, "stop_events"))
     folder = job_folder(spark, "ingest_stop_events", output_dir)
-    stored, set_aside = concurrently(
-        spark,
-        lambda: write_table(accepted, f"{folder}/stops", partition_by="source_id"),
-        lambda: validate_stops(write_table(quarantined, f"{folder}/quarantine")),
-    )
-    return stored.unionByName(set_aside).drop(*STOP_LABELS)
+    stored = write_table(stops, f"{folder}/ingested_stops", partition_by=["destination", "source_id"])
+    return stored.select(*TYPED_STOP_FIELDS, "unreadable_fields", "status")
 
 
 def profile_stop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +61,17 @@ def upsert_weather_observations(
 def ingest_training_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse uploaded training CSV files, whatever their column order, into one typed table.
 
-    Sound lines go to ``rows``; lines of the wrong width or with a cell that isn't a number go to ``quarantine`` with
-    their file, text, status and bad columns. Returns the lines of both.
+    Sound lines go to the folder ``destination=rows``. Lines of the wrong width or with a cell that isn't a number go
+    to ``destination=quarantine`` with their file, text, status and bad columns. Returns the lines of both.
     """
-    parsed = stage(parse_upload_lines(read_table(spark, data_dir, "training_lines")))
-    folder = job_folder(spark, "ingest_training_csv", output_dir)
-    sound, quarantined = concurrently(
-        spark,
-        lambda: write_table(parsed.where("status = 'ok'").drop("line", "bad_columns"), f"{folder}/rows"),
-        lambda: write_table(parsed.where("status != 'ok'"), f"{folder}/quarantine"),
+    lines = parse_upload_lines(read_table(spark, data_dir, "training_lines")).selectExpr(
+        "* EXCEPT (line)",
+        "if(status = 'ok', NULL, line) AS line",
+        "if(status = 'ok', 'rows', 'quarantine') AS destination",
     )
-    return sound.unionByName(quarantined.drop("line", "bad_columns"))
+    folder = job_folder(spark, "ingest_training_csv", output_dir)
+    stored = write_table(lines, f"{folder}/ingested_lines", partition_by=["destination"])
+    return stored.select("row_order", "file_name", "status", *TRAINING_FIELDS)
 
 
 def sequence_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -42,7 +42,7 @@ def split_by_journey(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = job_folder(spark, "split_by_journey", output_dir)
     split, counted = draw_split(rows), Observation()
     counts = (F.expr(f"count_if(split = '{name}') AS {name}") for name in SPLITS)
-    write_table(split.assign(rows).observe(counted, *counts), f"{folder}/rows", partition_by="split")
+    write_table(split.assign(rows).observe(counted, *counts), f"{folder}/rows", partition_by=["split"])
     write_json(spark, f"{folder}/row_counts.json", counted.get)
     log.info("rows per split: %s", counted.get)
     return split.assign(journey_sizes(rows))
@@ -98,7 +98,7 @@ def prepare_sequence_dataset(spark: SparkSession, data_dir: str, output_dir: str
     journeys = dataset.journeys.selectExpr(
         *SAMPLE_KEY, "n_stops", "split", "cut", "history", "CAST(target AS ARRAY<FLOAT>) AS target"
     )
-    stored = write_table(journeys, f"{folder}/samples", partition_by="split")
+    stored = write_table(journeys, f"{folder}/samples", partition_by=["split"])
     dataset.scale.save(spark, folder)
     record_feature_order(spark, folder)
     summary = [row.asDict() for row in split_summary(stored).collect()]

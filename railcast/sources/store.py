@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from railcast.sources.files import NumberedDocuments, list_names
 from railcast.sources.schemas import Schema, check_schema, ddl
-from railcast.sources.tables import empty_table, restore_partition_column
+from railcast.sources.tables import empty_table, restore_partition_columns
 
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -62,7 +62,7 @@ class PartitionedTable:
         if not paths:
             return empty_table(self._spark, self._schema)
         stored = self._spark.read.schema(ddl(self._schema)).option("basePath", self._data).parquet(*paths)
-        return restore_partition_column(stored, self._partition_by, list(self._schema))
+        return restore_partition_columns(stored, [self._partition_by], self._schema)
 
     def write(self, rows: DataFrame, writer: str, sequence: int = 0, replacing: Iterable[str] = ()) -> None:
         """Add ``rows`` and, in the same commit, retire what the partitions in ``replacing`` held before."""

@@ -42,16 +42,18 @@ def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
     return scan.repartition(cores, *key) if leaves_cores_idle(scan) else scan
 
 
-def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return a reader of it. An existing path is an error, never overwritten."""
-    table.write.parquet(path, partitionBy=partition_by)
+    table.write.partitionBy(*partition_by).parquet(path)
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
-    return restore_partition_column(stored, partition_by, table.columns) if partition_by else stored
+    return restore_partition_columns(stored, partition_by, table.columns)
 
 
-def restore_partition_column(stored: DataFrame, name: str, columns: list[str]) -> DataFrame:
-    """Undo what folder partitioning does to a never-null text column: move it last, and turn '' into null."""
-    return stored.selectExpr(*(f"coalesce({name}, '') AS {name}" if column == name else column for column in columns))
+def restore_partition_columns(stored: DataFrame, partition_by: Sequence[str], columns: Iterable[str]) -> DataFrame:
+    """Undo what folder partitioning does to never-null text columns: move them last, and turn '' into null."""
+    if not partition_by:
+        return stored
+    return stored.selectExpr(*(f"coalesce({name}, '') AS {name}" if name in partition_by else name for name in columns))
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from railcast.functions.times import year_month
 from railcast.sources.schemas import TABLES, ddl
-from railcast.sources.tables import restore_partition_column, table_path
+from railcast.sources.tables import restore_partition_columns, table_path
 
 BatchStep = Callable[[DataFrame, int], None]
 
@@ -53,12 +53,12 @@ def on_cached_batch(apply: BatchStep) -> BatchStep:
     return cached
 
 
-def append_to_table(stream: DataFrame, folder: str) -> DataFrame:
-    """Append the new rows to a Parquet table by month, each exactly once, and return all it holds."""
+def append_to_table(stream: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
+    """Append the new rows to a Parquet table, each exactly once, and return all it holds."""
     path = f"{folder}/data"
-    _catch_up(stream.writeStream.format("parquet").partitionBy("source_id").option("path", path), folder)
+    _catch_up(stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), folder)
     stored = stream.sparkSession.read.schema(stream.schema).parquet(path)
-    return restore_partition_column(stored, "source_id", stream.columns)
+    return restore_partition_columns(stored, partition_by, stream.columns)
 
 
 def month_partition(name: str) -> Column:

@@ -46,4 +46,4 @@ def stream_next_stop_forecasts(
     reports = read_feed(spark, data_dir, "training_rows", files_per_batch).where(unseen).where("remaining_stops > 0")
     forecasts = DelayForecaster.load(spark, saved).forecast(_one_stop_samples(reports, *_REPORTED))
     stream = forecasts.selectExpr(*_REPORTED, "last_delay AS baseline", "forecast[0] AS predicted")
-    return append_to_table(stream, f"{folder}/forecasts")
+    return append_to_table(stream, f"{folder}/forecasts", ["source_id"])

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from railcast.functions.times import parse_date
 from railcast.operators.lookups import join_by_shuffle
-from railcast.operators.stops import accept_or_quarantine, validate_stops
-from railcast.session import concurrently
+from railcast.operators.stops import accept_or_quarantine
 from railcast.sources.schemas import STOP_FIELDS
 from railcast.sources.store import PartitionedTable
 from railcast.sources.workspace import job_folder
@@ -26,15 +25,10 @@ def stream_ingest_stop_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append arriving stop files to the typed table and its quarantine, and return control totals of both."""
-    accepted, quarantined = accept_or_quarantine(read_feed(spark, data_dir, "stop_events", files_per_batch))
+    stops = accept_or_quarantine(read_feed(spark, data_dir, "stop_events", files_per_batch))
     folder = job_folder(spark, "stream_ingest_stop_events", output_dir)
-    stored, set_aside = concurrently(
-        spark,
-        lambda: append_to_table(accepted, f"{folder}/stops"),
-        lambda: validate_stops(append_to_table(quarantined, f"{folder}/quarantine")),
-    )
     return (
-        stored.unionByName(set_aside)
+        append_to_table(stops, folder, partition_by=["destination", "source_id"])
         .groupBy("source_id", "status")
         .agg(
             F.count("*").alias("stored_rows"),

@@ -53,8 +53,8 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_csv_keeps_awkward_text_and_refuses_another_header(spark, tmp_path):
     table = table_of(spark, ("01", 1, ' a,"b"\n'), ("", None, None), ("a/b", -(2**63), "é"))
-    write_csv(table, str(tmp_path / "csv"), partition_by="source_id")
-    assert rows(read_csv(spark, str(tmp_path / "csv"), FIELDS, partition_by="source_id")) == rows(table)
+    write_csv(table, str(tmp_path / "csv"), partition_by=["source_id"])
+    assert rows(read_csv(spark, str(tmp_path / "csv"), FIELDS, partition_by=["source_id"])) == rows(table)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path / "csv"), {"number": "bigint", "value": "string"}).collect()
 
@@ -96,8 +96,9 @@ def test_rows_without_a_journey_are_quarantined_with_their_raw_text(spark, tmp_p
     stops = [*journey(1, "2024-01-05 08:00"), *journey(2, "2024-01-05 08:00", [1], datdep="2024-01-05")]
     data_dir = write_tables(tmp_path / "in", stop_events=stops)
     ingest_stop_events(spark, data_dir, str(tmp_path / "out"))
-    assert spark.read.parquet(str(tmp_path / "out/stops/source_id=202401")).count() == 7
-    assert rows(spark.read.parquet(str(tmp_path / "out/quarantine")), "datdep") == [("2024-01-05",)]
+    stored = tmp_path / "out/ingested_stops"
+    assert spark.read.parquet(f"{stored}/destination=stops/source_id=202401").count() == 7
+    assert rows(spark.read.parquet(f"{stored}/destination=quarantine"), "raw.datdep") == [("2024-01-05",)]
     with pytest.raises(Exception, match="already exists"):
         ingest_stop_events(spark, data_dir, str(tmp_path / "out"))
 
