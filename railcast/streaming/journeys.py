@@ -107,7 +107,7 @@ class ValidJourneys:
             .groupBy(*MONTHLY_ROUTE)
             .agg(F.expr("sum(step) AS joined"), F.expr("sum(if(negative_leg, step, 0)) AS spoiled"))
         )
-        return moves.join(stored, MONTHLY_ROUTE, "left").selectExpr(
+        return join_by_shuffle(moves, stored, MONTHLY_ROUTE, "left").selectExpr(
             *MONTHLY_ROUTE,
             "coalesce(route_journeys, 0) + joined AS route_journeys",
             "coalesce(spoilers, 0) + spoiled AS spoilers",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.functions.times import floor_hour
+from railcast.operators.lookups import Lookup, join_by_shuffle
 from railcast.operators.medians import LATE_SECONDS
 from railcast.operators.months import list_months
 from railcast.operators.stops import type_stops
@@ -77,15 +78,14 @@ def _slot(instant: str) -> str:
 def _episodes(calls: DataFrame) -> DataFrame:
     """Join up slots into episodes. The window sees a station's slots, at most 48 a day, and not its arrivals."""
     in_time = "OVER (PARTITION BY ptcar_id ORDER BY slot)"
-    starts = (
+    starts = Lookup.of(
         calls.groupBy(*_CELL)
         .agg(F.expr("min(first_arrival) AS opens"), F.expr("max(last_arrival) AS closes"))
         .selectExpr("*", f"bigint(opens - lag(closes) {in_time}) <= {EPISODE_GAP_SECONDS} AS continues")
         .selectExpr(*_CELL, f"max(if(continues, NULL, opens)) {in_time} AS first_arrival")
     )
     return (
-        calls.drop("first_arrival")
-        .join(starts, _CELL)
+        starts.join_to(calls.drop("first_arrival"), _CELL, spread_by=["train_no"])
         .groupBy(*_EPISODE_KEY)
         .agg(
             F.expr("max(last_arrival) AS last_arrival"),
@@ -122,13 +122,13 @@ class DelayEpisodes:
         spanned = f"explode(sequence({_slot('first_arrival')}, {_slot('last_arrival')})) AS slot"
         within_reach = calls.selectExpr("ptcar_id", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
         stored = self.episodes.read().selectExpr(*_SPAN_FIELDS, spanned)
-        reopened = checkpoint(stored.join(within_reach, _CELL, "left_semi").drop("slot").distinct())
+        reopened = checkpoint(join_by_shuffle(stored, within_reach, _CELL, "left_semi").drop("slot").distinct())
 
-        cells = calls.select(*_CELL).union(reopened.selectExpr("ptcar_id", spanned)).distinct()
+        cells = Lookup.of(calls.select(*_CELL).union(reopened.selectExpr("ptcar_id", spanned)).distinct())
         slot_start = f"timestampadd(SECOND, slot * {EPISODE_GAP_SECONDS}, {_TIME_ZERO})"
-        months = list_months(cells.withColumn("month", month_partition(slot_start)), "month")
-        rebuilt = _episodes(self.calls.read(months).join(cells, _CELL, "left_semi"))
-        changes = rebuilt.join(reopened.select(*_EPISODE_KEY), _EPISODE_KEY, "full")
+        months = list_months(cells.table.withColumn("month", month_partition(slot_start)), "month")
+        rebuilt = _episodes(cells.join_to(self.calls.read(months), _CELL, "left_semi", spread_by=["train_no"]))
+        changes = join_by_shuffle(rebuilt, reopened.select(*_EPISODE_KEY), _EPISODE_KEY, "full")
         dated = changes.withColumn("month", month_partition("first_arrival"))
         self.episodes.apply(batch_id, dated, delete_where="late_arrivals IS NULL")
 
