@@ -8,10 +8,10 @@ import logging
 from collections.abc import Sequence
 
 from railcast.catalog import Job, jobs
-from railcast.plans.imports import import_station_file, import_stop_files, import_upload_folder
+from railcast.plans.imports import import_station_file, import_stop_files, import_training_files, import_upload_folder
 from railcast.session import build_session
 
-IMPORTS = (import_stop_files, import_station_file, import_upload_folder)
+IMPORTS = (import_stop_files, import_station_file, import_training_files, import_upload_folder)
 
 
 def _add_command(commands: argparse._SubParsersAction, job: Job) -> None:

@@ -27,7 +27,7 @@ from railcast.operators.weather import (
 from railcast.session import concurrently
 from railcast.sources.schemas import STATION_FIELDS
 from railcast.sources.store import PartitionedTable
-from railcast.sources.tables import small_table, write_table
+from railcast.sources.tables import read_checked, small_table
 
 ENRICHED_FIELDS = {
     "row_order": "bigint",
@@ -163,7 +163,13 @@ def _in_journey_order(enriched: DataFrame) -> DataFrame:
 
 def write_enriched(enriched: DataFrame, path: str) -> DataFrame:
     """Write one folder per month, sorted by journey and stop, and return the stored table."""
-    return write_table(_in_journey_order(enriched), path, partition_by=["source_id"])
+    _in_journey_order(enriched).write.partitionBy("source_id").parquet(path)
+    return read_enriched(enriched.sparkSession, path)
+
+
+def read_enriched(spark: SparkSession, path: str) -> DataFrame:
+    """The enriched table at ``path``, with its columns checked."""
+    return read_checked(spark, path, ENRICHED_FIELDS)
 
 
 class EnrichedMonths:

@@ -20,9 +20,10 @@ DELAY = "arrival_delay_seconds"
 MIN_SAMPLE_STOPS = 10
 MIN_HISTORY = 3
 MIN_TARGETS = 5
+GAP = 1
 
 ALONG_SAMPLE = f"PARTITION BY {', '.join(SAMPLE_KEY)} ORDER BY current_stop_number"
-_LAST_CUT = f"n_stops - {MIN_TARGETS + 1}"
+_LAST_CUT = f"n_stops - {MIN_TARGETS + GAP}"
 
 
 def feature_vector(data_type: str = "float") -> Column:
@@ -66,13 +67,13 @@ def before_cut(name: str) -> str:
     return f"slice({name}, 1, cut)"
 
 
-def after_cut(name: str) -> str:
+def after_cut(name: str, gap: int = GAP) -> str:
     """SQL for the part of array ``name`` that is to be forecast."""
-    return f"slice({name}, cut + 2, n_stops)"
+    return f"slice({name}, cut + {gap} + 1, n_stops)"
 
 
-def to_samples(journeys: DataFrame) -> DataFrame:
-    """Split packed and cut journeys at the cut.
+def to_samples(journeys: DataFrame, gap: int = GAP) -> DataFrame:
+    """Split packed and cut journeys at the cut, leaving out ``gap`` stops from there on.
 
     The delays give ``target`` and the ``last_delay`` before the cut, and ``features`` gives ``history``. Every other
     array keeps the positions of the targets, beside their ``horizon`` from 1.
@@ -80,12 +81,12 @@ def to_samples(journeys: DataFrame) -> DataFrame:
     columns = []
     for name, data_type in journeys.dtypes:
         if name == DELAY:
-            columns += [f"get({DELAY}, cut - 1) AS last_delay", f"{after_cut(DELAY)} AS target"]
+            columns += [f"get({DELAY}, cut - 1) AS last_delay", f"{after_cut(DELAY, gap)} AS target"]
         elif name == "features":
             columns.append(f"{before_cut(name)} AS history")
         else:
-            columns.append(f"{after_cut(name)} AS {name}" if data_type.startswith("array") else name)
-    return journeys.selectExpr(*columns, "sequence(1, n_stops - cut - 1) AS horizon")
+            columns.append(f"{after_cut(name, gap)} AS {name}" if data_type.startswith("array") else name)
+    return journeys.selectExpr(*columns, f"sequence(1, n_stops - cut - {gap}) AS horizon")
 
 
 def with_previous_delays(samples: DataFrame) -> DataFrame:

@@ -71,8 +71,11 @@ def latest_readings(readings: DataFrame, measures: Sequence[str] = WEATHER_MEASU
     return latest.withColumns({name: nan_to_null(name) for name in measures})
 
 
-def standing_readings(observations: DataFrame) -> DataFrame:
-    """The reading that stands for each site and full hour."""
+def standing_readings(observations: DataFrame, time_zone: str | None = None) -> DataFrame:
+    """The reading that stands for each site and full hour. Given a ``time_zone``, hours are moved there from UTC."""
+    if time_zone:
+        local_time = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), "obs_time")
+        observations = observations.withColumn("obs_time", local_time)
     return latest_readings(split_readings(observations)[0])
 
 

@@ -14,7 +14,7 @@ from railcast.operators.categories import (
     fit_dictionaries,
     number_labels,
 )
-from railcast.operators.enrichment import EnrichedMonths, enrich, with_calendar, write_enriched
+from railcast.operators.enrichment import EnrichedMonths, enrich, read_enriched, with_calendar, write_enriched
 from railcast.operators.lookups import Lookup, join_by_shuffle
 from railcast.operators.months import ALL_MONTHS, split_off_latest
 from railcast.operators.quality import valid_stops
@@ -26,9 +26,15 @@ from railcast.sources.tables import read_table, write_table
 from railcast.sources.workspace import checkpoint, job_folder
 
 
-def enrich_stop_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the enriched table: every valid stop with its journey, route, stations, weather and typical next delay."""
-    enriched = enrich(read_table(spark, data_dir, "stop_events"), read_surroundings(spark, data_dir))
+def enrich_stop_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rail_time_zone: str | None = None
+) -> DataFrame:
+    """Write the enriched table: every valid stop with its journey, route, stations, weather and typical next delay.
+
+    Stops and readings are matched by their clock times as they are. If readings are in UTC and stops are not, name
+    the stops' zone in ``rail_time_zone``.
+    """
+    enriched = enrich(read_table(spark, data_dir, "stop_events"), read_surroundings(spark, data_dir, rail_time_zone))
     return write_enriched(enriched, f"{job_folder(spark, 'enrich_stop_events', output_dir)}/enriched")
 
 
@@ -47,10 +53,16 @@ def enrich_new_months(spark: SparkSession, data_dir: str, output_dir: str | None
     return delivered.join(store.describe(), "source_id").selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
 
 
-def build_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the enriched table, and from it one all-numeric CSV training table per month, with a column profile."""
+def build_training_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, enriched_dir: str | None = None
+) -> DataFrame:
+    """Turn the enriched table into one all-numeric CSV training table per month, with a profile of its columns.
+
+    The enriched table is written first, unless ``enriched_dir`` names one that exists.
+    """
     folder = job_folder(spark, "build_training_table", output_dir)
-    table = tabulate(enrich_stop_events(spark, data_dir, folder))
+    enriched = read_enriched(spark, enriched_dir) if enriched_dir else enrich_stop_events(spark, data_dir, folder)
+    table = tabulate(enriched)
     write_training_months(table, f"{folder}/training")
     return table
 

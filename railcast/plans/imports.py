@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railcast.operators.months import list_months
 from railcast.operators.ordinals import number_rows
-from railcast.sources.deliveries import list_monthly_files, read_monthly_files, read_station_file, read_text_lines
+from railcast.sources.deliveries import (
+    list_monthly_files,
+    read_monthly_files,
+    read_station_file,
+    read_text_lines,
+    read_training_files,
+)
 from railcast.sources.files import exists
 from railcast.sources.tables import read_table, table_path, write_table
 
 
-def import_stop_files(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """Add the monthly files at ``source`` that ``stop_events`` doesn't hold yet, and return the table."""
-    path = table_path(data_dir, "stop_events")
-    known = list_months(read_table(spark, data_dir, "stop_events")) if exists(spark, path) else []
+def _add_months(spark: SparkSession, data_dir: str, name: str, source: str, read: Callable) -> DataFrame:
+    path = table_path(data_dir, name)
+    known = list_months(read_table(spark, data_dir, name)) if exists(spark, path) else []
     if new := {month: file for month, file in list_monthly_files(spark, source).items() if month not in known}:
-        read_monthly_files(spark, new).write.parquet(path, mode="append")
-    return read_table(spark, data_dir, "stop_events")
+        read(spark, new).write.parquet(path, mode="append")
+    return read_table(spark, data_dir, name)
+
+
+def import_stop_files(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """Add the monthly Parquet files at ``source`` that ``stop_events`` doesn't hold yet, and return the table."""
+    return _add_months(spark, data_dir, "stop_events", source, read_monthly_files)
+
+
+def import_training_files(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """Add the monthly CSV files at ``source`` that ``training_rows`` doesn't hold yet, and return the table."""
+    return _add_months(spark, data_dir, "training_rows", source, read_training_files)
 
 
 def import_station_file(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

@@ -30,12 +30,12 @@ def read_station_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_sites(stations, read_table(spark, data_dir, "weather_sites"))
 
 
-def read_surroundings(spark: SparkSession, data_dir: str) -> Surroundings:
+def read_surroundings(spark: SparkSession, data_dir: str, rail_time_zone: str | None = None) -> Surroundings:
     """Stations, their weather sites and the sites' readings."""
     parts = concurrently(
         spark,
         lambda: read_stations(spark, data_dir),
         lambda: Lookup.of(read_station_sites(spark, data_dir)),
-        lambda: standing_readings(read_table(spark, data_dir, "weather_observations")),
+        lambda: standing_readings(read_table(spark, data_dir, "weather_observations"), rail_time_zone),
     )
     return Surroundings(*parts)

@@ -12,26 +12,29 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railcast.sources.schemas import STATION_FIELDS, STOP_FIELDS, Schema, SchemaError
+from railcast.sources.schemas import STATION_FIELDS, STOP_FIELDS, TRAINING_FIELDS, Schema, SchemaError
 
 # A stop's row_order is its month times this, plus its place in the file. Adding a month renumbers nothing.
 _ROWS_PER_MONTH = 10**12
 
 
-def _read_delivered(spark: SparkSession, path: str, fields: Schema, *leading: str) -> DataFrame:
-    """One Parquet file in the declared types. Names may be in any case, and integers stored as floats with NaN."""
-    table = spark.read.parquet(path)
+def _as_declared(table: DataFrame, path: str, fields: Schema, *leading: str) -> DataFrame:
+    """One file in the declared types. Names may be in any case and order, and integers be floats with NaN."""
     stored = {name.lower(): data_type for name, data_type in table.dtypes}
     if missing := [name for name in fields if name not in stored]:
         raise SchemaError(f"{path} lacks {', '.join(missing)}")
-    values = {name: f"nanvl({name}, NULL)" if stored[name] in ("float", "double") else name for name in fields}
-    return table.selectExpr(*leading, *(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in fields.items()))
+
+    def value(name: str) -> str:
+        is_number_as_text = stored[name] == "string" and fields[name] != "string"
+        return f"nanvl(double({name}), NULL)" if stored[name] in ("float", "double") or is_number_as_text else name
+
+    return table.selectExpr(*leading, *(f"CAST({value(name)} AS {kind}) AS {name}" for name, kind in fields.items()))
 
 
 def list_monthly_files(spark: SparkSession, source: str) -> dict[str, str]:
-    """The Parquet files in a folder or glob, by the month ``YYYYMM`` that each must have in its name."""
+    """The files in a folder or glob, by the month ``YYYYMM`` that each must have in its name."""
     files = {}
-    for path in spark.read.parquet(source).inputFiles():
+    for path in spark.read.format("binaryFile").load(source).inputFiles():
         month = re.search(r"(?<!\d)\d{6}(?!\d)", path.rpartition("/")[2])
         if month is None or month[0] in files:
             raise ValueError(f"{path} doesn't name a month of its own")
@@ -44,13 +47,23 @@ def read_monthly_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     months = []
     for month, path in files.items():
         row_order = f"{int(month) * _ROWS_PER_MONTH}L + _metadata.row_index AS row_order"
-        months.append(_read_delivered(spark, path, STOP_FIELDS, row_order, f"'{month}' AS source_id"))
+        months.append(_as_declared(spark.read.parquet(path), path, STOP_FIELDS, row_order, f"'{month}' AS source_id"))
+    return reduce(DataFrame.union, months)
+
+
+def read_training_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """The training rows in the headed CSV files of ``list_monthly_files``."""
+    months = []
+    for month, path in files.items():
+        table = spark.read.csv(path, header=True, mode="FAILFAST")
+        months.append(_as_declared(table, path, TRAINING_FIELDS, f"'{month}' AS source_id"))
     return reduce(DataFrame.union, months)
 
 
 def read_station_file(spark: SparkSession, path: str) -> DataFrame:
     """The records of the single Parquet file that lists the stations."""
-    return _read_delivered(spark, path, {"ptcar_id": "bigint", **STATION_FIELDS}, "_metadata.row_index AS row_order")
+    fields = {"ptcar_id": "bigint", **STATION_FIELDS}
+    return _as_declared(spark.read.parquet(path), path, fields, "_metadata.row_index AS row_order")
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +24,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_checked(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read Parquet in declared types, after making sure that no column would silently come back as null."""
-    stored = spark.read.parquet(path)
+    declared = spark.read.schema(ddl(schema)).parquet(path)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return declared  # A folder without files is an empty table.
+        raise
     if "source_id" in stored.columns:
         # A folder named source_id=202401 is inferred as a number, but reads correctly as text.
         stored = stored.withColumn("source_id", F.expr("string(source_id)"))
     check_schema(stored, schema, path)
-    return spark.read.schema(ddl(schema)).parquet(path)
+    return declared if declared.columns == list(schema) else restore_partition_columns(declared, ["source_id"], schema)
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:

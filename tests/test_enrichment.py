@@ -16,6 +16,7 @@ from railcast.operators.stops import journey_stops, validate_stops
 from railcast.operators.weather import nearest_sites, site_series, standing_readings
 from railcast.plans.features import build_training_table
 from railcast.plans.weather import attach_stop_weather, station_weather_coverage
+from railcast.sources.schemas import SchemaError
 from tests.comparison import column, rows
 from tests.railway import LINE, NAN, frame, journey, reading, stations, with_first_leg, write_tables
 
@@ -137,6 +138,12 @@ def test_a_mistyped_year_stretches_the_weather_range_without_filling_it(spark, t
     assert rows(station_weather_coverage(spark, data_dir), "hours_needed", "hours_observed") == [(hours, 2)] * 7
 
 
+def test_readings_can_be_moved_to_the_time_zone_of_the_railway(spark):
+    readings = frame(spark, "weather_observations", [reading(1, "2024-01-05 10:00"), reading(1, "2024-07-05 10:00")])
+    hours = rows(standing_readings(readings, "Europe/Brussels"), "obs_time")
+    assert hours == [(datetime(2024, 1, 5, 11),), (datetime(2024, 7, 5, 12),)]
+
+
 def test_labels_are_coded_in_code_point_order(spark):
     labels = ["b", None, "a", "", "B", "\U0001f686", "～"]
     raw = frame(spark, "stop_events", [{"source_id": "202401", "relation": label} for label in labels])
@@ -168,3 +175,8 @@ def test_the_training_table_fills_every_gap_and_is_written_as_monthly_csv(spark,
     header, *lines = part.read_text().splitlines()
     assert (header.split(","), len(lines)) == (list(table.columns[2:]), 7)
     assert rows(spark.read.parquet(str(tmp_path / "out/training/profile")), "non_null") == [(7,)] * 34
+
+    again = build_training_table(spark, data_dir, enriched_dir=str(tmp_path / "out/enriched"))
+    assert again.orderBy("row_order").toPandas().equals(table)
+    with pytest.raises(SchemaError, match="journey_id is missing"):
+        build_training_table(spark, data_dir, enriched_dir=f"{data_dir}/stop_events.parquet")

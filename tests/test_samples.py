@@ -13,7 +13,7 @@ from railcast.operators.batches import batch_at_random, batch_in_order, pad_batc
 from railcast.operators.datasets import midway_samples
 from railcast.operators.metrics import pair_with_targets, regression_metrics
 from railcast.operators.scaling import SCALED_FEATURES, MinMaxScale
-from railcast.operators.sequences import SAMPLE_KEY, cut_at_random
+from railcast.operators.sequences import SAMPLE_KEY, cut_at_random, pack_rows, to_samples
 from railcast.operators.splits import draw_split
 from railcast.plans import samples
 from railcast.sources.schemas import FEATURES
@@ -95,6 +95,13 @@ def test_the_stop_at_the_cut_is_neither_history_nor_target(spark, odd_dir):
         assert sample.history_stations == stops["current_station_id"].tolist()[: sample.cut]
 
 
+@pytest.mark.parametrize("gap, target", [(1, [4, 5, 6, 7, 8, 9]), (0, [3, 4, 5, 6, 7, 8, 9])])
+def test_the_gap_after_the_history_can_be_chosen(spark, gap, target):
+    journeys = pack_rows(frame(spark, "training_rows", training_journey("a", 0, [*range(10)])))
+    sample = to_samples(journeys.selectExpr("*", "3 AS cut"), gap).first()
+    assert (sample.last_delay, sample.target, len(sample.horizon)) == (2, target, len(target))
+
+
 @pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
 def test_the_sequence_dataset_equals_one_made_by_hand(request, spark, tmp_path, data):
     data_dir = request.getfixturevalue(data)

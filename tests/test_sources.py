@@ -9,7 +9,7 @@ import pytest
 
 from railcast.operators.profiling import narrowest_types
 from railcast.plans.exports import combine_training_months, export_training_sample, narrow_column_types
-from railcast.plans.imports import import_station_file, import_stop_files, import_upload_folder
+from railcast.plans.imports import import_station_file, import_stop_files, import_training_files, import_upload_folder
 from railcast.plans.ingestion import ingest_stop_events, sequence_rejects
 from railcast.sources.csv_files import read_csv, write_csv
 from railcast.sources.files import NumberedDocuments, read_json
@@ -77,6 +77,21 @@ def test_monthly_files_keep_their_row_order_and_are_imported_once(spark, tmp_pat
         import_stop_files(spark, data_dir, source)
 
 
+def test_training_files_are_matched_by_column_name(spark, tmp_path):
+    table = pd.DataFrame(training_journey("202307", 4, [12, -3])).drop(columns="source_id")
+    table[table.columns[::-1]].astype(float).to_csv(tmp_path / "train_202307.csv", index=False)
+    imported = import_training_files(spark, str(tmp_path / "tables"), str(tmp_path / "*.csv"))
+    assert rows(imported, order=["current_stop_number"]) == [("202307", *row) for row in table.to_numpy()]
+
+
+def test_an_input_table_may_be_partitioned_by_month_or_have_no_files(spark, small_dir, tmp_path):
+    table = read_table(spark, small_dir, "training_rows")
+    table.write.partitionBy("source_id").parquet(str(tmp_path / "training_rows.parquet"))
+    assert rows(read_table(spark, str(tmp_path), "training_rows")) == rows(table)
+    (tmp_path / "stations.parquet").mkdir()
+    assert read_table(spark, str(tmp_path), "stations").collect() == []
+
+
 def test_station_records_keep_their_row_order(spark, tmp_path):
     pd.DataFrame(stations([5, 1, 5])).to_parquet(tmp_path / "points.parquet")
     assert column(import_station_file(spark, str(tmp_path), str(tmp_path / "points.parquet")), "ptcar_id") == [5, 1, 5]
