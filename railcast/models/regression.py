@@ -201,10 +201,11 @@ def _sum_batch(batch: pa.RecordBatch, inputs: np.ndarray, weights: np.ndarray, s
     errors = np.abs(labels - (design @ weights.T)[example, bands])
     sums = [[len(part), part.sum(), part @ part] for part in (errors[~held_out], errors[held_out])]
 
-    importance = ~held_out / np.maximum(errors, smoothing)
+    importance = 1 / np.maximum(errors, smoothing)
     for band in range(len(weights)):
-        own = bands == band
+        own = (bands == band) & ~held_out
         weight = np.bincount(example[own], importance[own], len(design))
         pull = np.bincount(example[own], importance[own] * labels[own], len(design))
-        sums.append((design.T @ np.column_stack([design * weight[:, None], pull])).ravel())
+        weighted = design[weight > 0] * np.sqrt(weight[weight > 0, None])
+        sums.append(np.column_stack([weighted.T @ weighted, pull @ design]).ravel())
     return np.concatenate(sums)

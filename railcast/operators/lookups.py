@@ -64,7 +64,7 @@ class Lookup:
         return cls(stored, measured.get["size_bytes"])
 
     def select(self, *columns: str) -> Lookup:
-        """Some of the columns, each given as ``name`` or ``name AS alias``."""
+        """Some of the columns, given as SQL expressions that rename or narrow them."""
         return replace(self, table=self.table.selectExpr(*columns))
 
     def where(self, condition: Column | str) -> Lookup:
@@ -84,3 +84,7 @@ class Lookup:
         salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), SALT_BUCKETS))
         copies = self.table.selectExpr("*", f"explode(sequence(0, {SALT_BUCKETS - 1})) AS _salt")
         return join_by_shuffle(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+    def matching(self, facts: DataFrame, on: Sequence[str], spread_by: Sequence[str] = ("row_order",)) -> DataFrame:
+        """The ``facts`` whose key is in the table."""
+        return self.join_to(facts, on, "left_semi", spread_by)

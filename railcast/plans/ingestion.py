@@ -86,7 +86,7 @@ def sequence_rejects(spark: SparkSession, data_dir: str, output_dir: str | None
     first = Lookup.of(rejected.orderBy("first_bad_row").limit(REJECTS_SHOWN))
 
     folder = job_folder(spark, "sequence_rejects", output_dir)
-    bad_lines = first.join_to(lines.where("bad_cells > 0"), ["file_name", "journey_id"], "left_semi")
+    bad_lines = first.matching(lines.where("bad_cells > 0"), ["file_name", "journey_id"])
     write_table(bad_lines, f"{folder}/bad_lines")
     report = {"rejected_journeys": rejected.count(), "first": [row.asDict() for row in first.table.collect()]}
     write_json(spark, f"{folder}/report.json", report)

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at ``path``."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it doesn't exist."""
     file_system, location = hadoop_path(spark, folder)

@@ -2,11 +2,13 @@
 
 Every write goes to a new folder and counts only once a commit document lists it. A job that stops halfway leaves a
 folder that nobody reads, so no file is ever overwritten or deleted. A table has one writer at a time.
+
+A *piece* is what one write added to one partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -17,9 +19,18 @@ from railcast.sources.files import NumberedDocuments, list_names
 from railcast.sources.schemas import Schema, check_schema, ddl
 from railcast.sources.tables import empty_table, restore_partition_columns
 
+Transform = Callable[[DataFrame], DataFrame]
+
+MAX_RECENT_PIECES = 32
+
+_WRITTEN, _COMPACTED = "attempt=write-", "attempt=compaction-"
+_NO_COMMITS = {"pieces": {}, "sequences": {}, "replaced_by": {}}
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
-_NO_COMMITS = {"sequences": {}, "pieces": {}, "replaced_by": {}}
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class PartitionedTable:
@@ -38,8 +49,8 @@ class PartitionedTable:
         self._state = self._commits.read(self.version) if self.version else _NO_COMMITS
 
     def piece_counts(self) -> dict[str, int]:
-        """The partitions that have rows, and how many writes each consists of."""
-        return {value: len(pieces) for value, pieces in self._state["pieces"].items()}
+        """The partitions that have rows, and how many pieces each consists of."""
+        return {value: len(pieces) for value, pieces in self._state["pieces"].items() if pieces}
 
     def replaced_by(self) -> dict[str, str]:
         """The partitions that were ever replaced, even by no rows, and the writer that did so last."""
@@ -56,37 +67,13 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The committed rows of the given partitions, or of all."""
-        pieces = self._state["pieces"]
-        wanted = pieces if partitions is None else partitions
-        paths = [f"{self._data}/{piece}" for value in wanted for piece in pieces.get(value, [])]
-        if not paths:
-            return empty_table(self._spark, self._schema)
-        stored = self._spark.read.schema(ddl(self._schema)).option("basePath", self._data).parquet(*paths)
-        return restore_partition_columns(stored, [self._partition_by], self._schema)
+        return self._read_pieces(self._pieces_of(self._state["pieces"] if partitions is None else partitions))
 
-    def write(self, rows: DataFrame, writer: str, sequence: int = 0, replacing: Iterable[str] = ()) -> None:
+    def write(self, rows: DataFrame, writer: str, sequence: int = 0, replacing: Sequence[str] = ()) -> None:
         """Add ``rows`` and, in the same commit, retire what the partitions in ``replacing`` held before."""
-        if self.has_applied(writer, sequence):
-            return
-        check_schema(rows, self._schema, self._data)
-        attempt = f"attempt=a{uuid4().hex}"
-        rows.selectExpr(*self._schema).write.parquet(f"{self._data}/{attempt}", partitionBy=self._partition_by)
-
-        retired = dict.fromkeys(replacing, writer)
-        pieces = {value: kept for value, kept in self._state["pieces"].items() if value not in retired}
-        for name in list_names(self._spark, f"{self._data}/{attempt}"):
-            column, _, escaped = name.partition("=")
-            if column == self._partition_by:
-                value = "" if escaped == _EMPTY_VALUE else unquote(escaped)
-                pieces[value] = [*pieces.get(value, []), f"{attempt}/{name}"]
-
-        state = {
-            "sequences": {**self._state["sequences"], writer: sequence},
-            "pieces": pieces,
-            "replaced_by": {**self._state["replaced_by"], **retired},
-        }
-        self._commits.write(self.version + 1, state)
-        self.version, self._state = self.version + 1, state
+        if not self.has_applied(writer, sequence):
+            marks = {"sequences": {writer: sequence}, "replaced_by": dict.fromkeys(replacing, writer)}
+            self._commit(rows, _WRITTEN, self._pieces_of(replacing), marks)
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str], writer: str) -> None:
         """Make ``rows`` the whole content of ``partitions``. Without partitions nothing is written."""
@@ -98,12 +85,43 @@ class PartitionedTable:
         missing = [value for value in partitions if value not in self._state["replaced_by"]]
         self.replace_partitions(rows.where(F.col(self._partition_by).isin(missing)), missing, writer)
 
+    def compact(self, max_pieces: int = MAX_RECENT_PIECES, merge: Transform = _unchanged) -> None:
+        """Join the recent pieces of partitions that have gathered ``max_pieces``. No row is rewritten twice."""
+        recent = ([piece for piece in own if piece.startswith(_WRITTEN)] for own in self._state["pieces"].values())
+        crowded = [piece for pieces in recent if len(pieces) >= max_pieces for piece in pieces]
+        if crowded:
+            self._commit(merge(self._read_pieces(crowded)), _COMPACTED, crowded, marks={})
+
+    def _pieces_of(self, partitions: Iterable[str]) -> list[str]:
+        return [piece for value in partitions for piece in self._state["pieces"].get(value, [])]
+
+    def _read_pieces(self, pieces: list[str]) -> DataFrame:
+        if not pieces:
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(ddl(self._schema)).option("basePath", self._data)
+        stored = reader.parquet(*(f"{self._data}/{piece}" for piece in pieces))
+        return restore_partition_columns(stored, [self._partition_by], self._schema)
+
+    def _commit(self, rows: DataFrame, kind: str, retired: list[str], marks: dict[str, dict]) -> None:
+        check_schema(rows, self._schema, self._data)
+        attempt = f"{kind}{uuid4().hex}"
+        rows.selectExpr(*self._schema).write.parquet(f"{self._data}/{attempt}", partitionBy=self._partition_by)
+
+        pieces = {value: sorted(set(own).difference(retired)) for value, own in self._state["pieces"].items()}
+        for name in list_names(self._spark, f"{self._data}/{attempt}"):
+            column, _, escaped = name.partition("=")
+            if column == self._partition_by:
+                pieces.setdefault("" if escaped == _EMPTY_VALUE else unquote(escaped), []).append(f"{attempt}/{name}")
+
+        state = {part: entries | marks.get(part, {}) for part, entries in self._state.items()} | {"pieces": pieces}
+        self._commits.write(self.version + 1, state)
+        self.version, self._state = self.version + 1, state
+
 
 class KeyedTable:
     """A table with one row per key, changed by numbered batches of upserts and deletes.
 
-    A batch writes only its own changes, and readers take each key's latest. Partitions that have gathered
-    ``max_pieces`` batches are rewritten as one piece.
+    A batch writes only its own changes, and readers take each key's latest.
     """
 
     def __init__(
@@ -113,7 +131,7 @@ class KeyedTable:
         schema: Schema,
         key: Sequence[str],
         partition_by: str,
-        max_pieces: int = 32,
+        max_pieces: int = MAX_RECENT_PIECES,
     ) -> None:
         self._log = PartitionedTable(spark, folder, {**schema, "_batch": "bigint", "_deleted": "boolean"}, partition_by)
         self._columns = list(schema)
@@ -124,29 +142,32 @@ class KeyedTable:
         """Whether this batch is already part of the table."""
         return self._log.has_applied("batches", batch_id)
 
-    def read(self, partitions: Sequence[str] | None = None, before_batch: int | None = None) -> DataFrame:
-        """The current rows. A batch that may be a replay passes its id, to see the table as it first did."""
-        return self._latest(partitions, before_batch).drop("_batch", "_deleted")
-
-    def upserts_of(self, batch_id: int, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The rows that the latest batch, which has this id, inserted or updated."""
-        return self._log.read(partitions).where(f"_batch = {batch_id} AND NOT _deleted").drop("_batch", "_deleted")
-
-    def apply(self, batch_id: int, rows: DataFrame, delete_where: str = "false") -> None:
-        """Commit one batch of ``rows`` with distinct keys: deletes where the SQL condition holds, else upserts."""
-        if self.has_applied(batch_id):
-            return
-        crowded = [value for value, pieces in self._log.piece_counts().items() if pieces >= self._max_pieces]
-        if crowded:
-            self._log.write(self._latest(crowded, None), "compaction", batch_id, replacing=crowded)
-        changes = rows.selectExpr(*self._columns, f"{batch_id}L AS _batch", f"{delete_where} AS _deleted")
-        self._log.write(changes, "batches", batch_id)
+    def read(
+        self, partitions: Sequence[str] | None = None, only: Transform = _unchanged, before_batch: int | None = None
+    ) -> DataFrame:
+        """The current rows. A batch that may be a replay passes its id, to see the table as it first did.
 
-    def _latest(self, partitions: Sequence[str] | None, before_batch: int | None) -> DataFrame:
-        changes = self._log.read(partitions)
+        ``only`` picks rows by their key columns, before the shuffle that compares the versions of each key.
+        """
+        changes = only(self._log.read(partitions))
         if before_batch is not None:
             changes = changes.where(f"_batch < {before_batch}")
         if any(pieces > 1 for pieces in self._log.piece_counts().values()):
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_batch"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-        return changes.where("NOT _deleted")
+            changes = self._latest(changes)
+        return changes.where("NOT _deleted").select(*self._columns)
+
+    def upserts(self, partitions: Sequence[str], batch_id: int | None = None) -> DataFrame:
+        """The rows that the latest batch wrote, given its id; or else all that are stored, superseded ones too."""
+        written = self._log.read(partitions).where("NOT _deleted")
+        return (written if batch_id is None else written.where(f"_batch = {batch_id}")).select(*self._columns)
+
+    def apply(self, batch_id: int, rows: DataFrame, delete_where: str = "false") -> None:
+        """Commit one batch of ``rows`` with distinct keys: deletes where the SQL condition holds, else upserts."""
+        if not self.has_applied(batch_id):
+            self._log.compact(self._max_pieces, merge=self._latest)
+            changes = rows.selectExpr(*self._columns, f"{batch_id}L AS _batch", f"{delete_where} AS _deleted")
+            self._log.write(changes, "batches", batch_id)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_batch"))
+        return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

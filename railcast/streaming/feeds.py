@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from railcast.functions.times import year_month
+from railcast.sources.files import is_file
 from railcast.sources.schemas import TABLES, ddl
 from railcast.sources.tables import restore_partition_columns, table_path
 
@@ -24,8 +25,9 @@ _ANY_AGE = "36500d"
 def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Input table ``name`` as a stream of its files, in its declared schema."""
     reader = spark.readStream.schema(ddl(TABLES[name])).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-    # A glob may match a file or a folder, while a plain path would have to be a folder.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    path = table_path(data_dir, name)
+    # A stream follows a folder or a glob, so a single file is given as a glob that matches only itself.
+    return reader.parquet(table_path(data_dir, f"{{{name}}}") if is_file(spark, path) else path)
 
 
 def _catch_up(writer: DataStreamWriter, folder: str) -> None:

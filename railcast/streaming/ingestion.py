@@ -60,6 +60,7 @@ class FirstCopies:
             seen = self.records.read(reach.partitions).where(reach.condition).selectExpr(whole)
             unseen = join_by_shuffle(unseen.selectExpr(whole), seen, ["record"], "left_anti").select("record.*")
         self.records.write(dated(unseen), "feed", batch_id)
+        self.records.compact()
 
 
 def stream_drop_repeated_stops(

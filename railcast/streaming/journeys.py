@@ -13,7 +13,7 @@ from railcast.operators.packing import unpack
 from railcast.operators.quality import MONTHLY_ROUTE, RULES, inspect_journeys
 from railcast.operators.stops import TYPED_STOP_FIELDS, journey_stops
 from railcast.plans.inputs import read_stations
-from railcast.sources.store import KeyedTable
+from railcast.sources.store import KeyedTable, Transform
 from railcast.sources.workspace import checkpoint, job_folder
 from railcast.streaming.feeds import FILES_PER_BATCH, for_each_batch, on_cached_batch, reach_of, read_feed
 
@@ -34,8 +34,10 @@ def _journey_table(spark: SparkSession, folder: str, per_stop: tuple[str, ...],
     return KeyedTable(spark, folder, {**_JOURNEY_FIELDS, **extra, **arrays}, JOURNEY_KEY, "source_id")
 
 
-def _continued_by(stops: DataFrame, journeys: DataFrame) -> DataFrame:
-    return join_by_shuffle(journeys, stops.select(*JOURNEY_KEY).distinct(), JOURNEY_KEY, "left_semi")
+def _continued_by(stops: DataFrame, on_dates: str) -> Transform:
+    """Picks the stored journeys that ``stops`` belong to."""
+    keys = stops.select(*JOURNEY_KEY).distinct()
+    return lambda journeys: join_by_shuffle(journeys.where(on_dates), keys, JOURNEY_KEY, "left_semi")
 
 
 class JourneyProgress:
@@ -46,8 +48,8 @@ class JourneyProgress:
 
     def apply(self, stops: DataFrame, batch_id: int) -> None:
         """Upsert the journeys that ``stops`` belong to."""
-        reach = reach_of(stops, "source_id", "service_date")
-        known = _continued_by(stops, self.journeys.read(reach.partitions).where(reach.condition))
+        months, on_dates = reach_of(stops, "source_id", "service_date")
+        known = self.journeys.read(months, only=_continued_by(stops, on_dates))
         all_stops = stops.unionByName(unpack(known, *stops.columns))
         summaries = (f"{sql} AS {name}" for name, sql in _PROGRESS.items())
         self.journeys.apply(batch_id, pack_journeys(all_stops, _PROGRESS_STOP, *summaries))
@@ -82,20 +84,28 @@ class ValidJourneys:
     def apply(self, stops: DataFrame, batch_id: int) -> None:
         """Bring all three tables up to date. A replay completes those that a stop left behind."""
         months, on_dates = reach_of(stops, "source_id", "service_date")
-        before = checkpoint(_continued_by(stops, self.journeys.read(months, batch_id).where(on_dates)))
+        before = checkpoint(self.journeys.read(months, only=_continued_by(stops, on_dates), before_batch=batch_id))
         all_stops = stops.unionByName(unpack(before, *stops.columns))
         self.journeys.apply(batch_id, inspect_journeys(all_stops, self._stations, _VALIDITY_STOP))
-        after = self.journeys.upserts_of(batch_id, months)
+        after = self.journeys.upserts(months, batch_id)
 
-        tallies = Lookup.of(self._tallies(before, after, self.routes.read(months, batch_id)))
+        tallies = Lookup.of(self._tallies(before, after, self.routes.read(months, before_batch=batch_id)))
         self.routes.apply(batch_id, tallies.table)
 
-        stored = self.journeys.read(months).select(*_JOURNEY_FIELDS)
-        overturned = tallies.where("overturned").join_to(stored, MONTHLY_ROUTE, "left_semi", JOURNEY_KEY)
-        affected = after.select(*_JOURNEY_FIELDS).unionByName(overturned).distinct()
+        affected = after.select(*_JOURNEY_FIELDS)
+        overturned = tallies.where("overturned")
+        if not overturned.table.isEmpty():
+            affected = affected.unionByName(self._journeys_on(overturned, months)).distinct()
         judged = tallies.join_to(affected, MONTHLY_ROUTE, spread_by=JOURNEY_KEY)
         self.valid.apply(batch_id, judged, delete_where="spoilers IS DISTINCT FROM 0")
 
+    def _journeys_on(self, routes: Lookup, months: list[str]) -> DataFrame:
+        """The journeys that are now on ``routes``. Only those that ever were have their versions compared."""
+        ever_on = routes.matching(self.journeys.upserts(months), MONTHLY_ROUTE, spread_by=JOURNEY_KEY)
+        candidates = Lookup.of(ever_on.select(*JOURNEY_KEY).distinct())
+        current = self.journeys.read(months, only=lambda rows: candidates.matching(rows, JOURNEY_KEY, JOURNEY_KEY))
+        return routes.matching(current, MONTHLY_ROUTE, spread_by=JOURNEY_KEY).select(*_JOURNEY_FIELDS)
+
     @staticmethod
     def _tallies(before: DataFrame, after: DataFrame, stored: DataFrame) -> DataFrame:
         """The new counts of the routes that journeys left or joined. Short and unlocated routes are never valid."""

@@ -118,6 +118,7 @@ class DelayEpisodes:
             )
         )
         self.calls.write(calls.withColumn("month", month_partition("first_arrival")), "feed", batch_id)
+        self.calls.compact()
 
         spanned = f"explode(sequence({_slot('first_arrival')}, {_slot('last_arrival')})) AS slot"
         within_reach = calls.selectExpr("ptcar_id", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
@@ -127,7 +128,7 @@ class DelayEpisodes:
         cells = Lookup.of(calls.select(*_CELL).union(reopened.selectExpr("ptcar_id", spanned)).distinct())
         slot_start = f"timestampadd(SECOND, slot * {EPISODE_GAP_SECONDS}, {_TIME_ZERO})"
         months = list_months(cells.table.withColumn("month", month_partition(slot_start)), "month")
-        rebuilt = _episodes(cells.join_to(self.calls.read(months), _CELL, "left_semi", spread_by=["train_no"]))
+        rebuilt = _episodes(cells.matching(self.calls.read(months), _CELL, spread_by=["train_no"]))
         changes = join_by_shuffle(rebuilt, reopened.select(*_EPISODE_KEY), _EPISODE_KEY, "full")
         dated = changes.withColumn("month", month_partition("first_arrival"))
         self.episodes.apply(batch_id, dated, delete_where="late_arrivals IS NULL")

@@ -53,12 +53,17 @@ class StopWeather:
         months, on_days = reach_of(_dated(batch.select("obs_time").distinct()), "month", "day")
         arrived = batch.where("is_reading").select("row_order", *_SITE_HOUR, *_MEASURES)
         hours = Lookup.of(arrived.select(*_SITE_HOUR).distinct())
-        rivals = hours.join_to(self.readings.read(months), _SITE_HOUR, "left_semi").select(*arrived.columns)
-        self.readings.apply(batch_id, _dated(latest_readings(arrived.union(rivals), _MEASURES)))
+
+        def in_hours_read(stored: DataFrame) -> DataFrame:
+            return hours.matching(stored.where(on_days), _SITE_HOUR)
+
+        rivals = self.readings.read(months, only=in_hours_read)
+        merged = latest_readings(arrived.union(rivals.select(*arrived.columns)), _MEASURES)
+        self.readings.apply(batch_id, _dated(merged))
 
         new_stops = batch.where("NOT is_reading").select("row_order", "ptcar_id", "obs_time")
         sited = self._station_sites.join_to(new_stops, ["ptcar_id"]).select("row_order", *_SITE_HOUR)
-        outdated = hours.join_to(self.stops.read(months).where(on_days), _SITE_HOUR, "left_semi")
+        outdated = self.stops.read(months, only=in_hours_read)
         standing = Lookup.of(self.readings.read(months).where(on_days).select(*_SITE_HOUR, *_MEASURES))
         self.stops.apply(batch_id, _dated(standing.join_to(sited.union(outdated.select(*sited.columns)), _SITE_HOUR)))
 

@@ -185,6 +185,15 @@ def test_a_change_counts_once_and_only_when_committed(spark, tmp_path):
     assert rows(reopened().read(), "key") == [(2,), (4,), (5,)]
 
 
+def test_compaction_keeps_every_row_and_rewrites_none_twice(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), FIELDS, "source_id")
+    for key in range(5):
+        table.write(table_of(spark, ("m", key, "x")), "feed", key)
+        table.compact(max_pieces=2)
+    assert (column(table.read(), "key", "key"), table.piece_counts()) == ([0, 1, 2, 3, 4], {"m": 3})
+    assert sum(len(pd.read_parquet(part)) for part in tmp_path.glob("data/*compaction*/*/*.parquet")) == 4
+
+
 def test_a_keyed_table_follows_its_batches_through_compactions(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), FIELDS, ["key"], "source_id", max_pieces=2), {}
     for batch_id in range(6):

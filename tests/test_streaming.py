@@ -8,8 +8,9 @@ from datetime import datetime
 import pytest
 
 from railcast.catalog import jobs, sql_statements
+from railcast.sources.tables import read_table
 from railcast.streaming.forecasts import stream_next_stop_forecasts
-from railcast.streaming.journeys import stream_valid_journeys
+from railcast.streaming.journeys import stream_journey_progress, stream_valid_journeys
 from railcast.streaming.stations import stream_delay_episodes
 from railcast.streaming.weather import stream_stop_weather
 from tests.comparison import assert_same_table, column, rows, run_sql
@@ -69,6 +70,12 @@ def test_shuffled_deliveries_stops_and_replays_leave_no_trace(spark, odd_dir, tm
     assert_same_table(run().toArrow(), run_sql(sql_statements()[name], odd_dir))
 
 
+def test_a_feed_may_have_a_folder_per_month(spark, odd_dir, tmp_path):
+    read_table(spark, odd_dir, "stop_events").write.partitionBy("source_id").parquet(f"{tmp_path}/stop_events.parquet")
+    progress = stream_journey_progress(spark, str(tmp_path), files_per_batch=2)
+    assert_same_table(progress.toArrow(), run_sql(sql_statements()["stream_journey_progress"], odd_dir))
+
+
 def test_a_late_arrival_joins_two_stored_episodes(spark, tmp_path):
     def arrive(*clocks: str):
         instants = (datetime.fromisoformat(clock) for clock in clocks)
