@@ -15,7 +15,7 @@ from railcast.operators.months import list_months
 from railcast.operators.quality import judge_journeys, kept_stops
 from railcast.operators.routes import ROUTE_ID, RouteRegistry, attach_route_ids, number_routes
 from railcast.operators.stations import attach_next_median, attach_next_station, attach_station, station_medians
-from railcast.operators.stops import INSTANTS, STOP_LABELS, journey_stops
+from railcast.operators.stops import INSTANTS, STOP_LABELS, journey_stops, stops_for_grouping
 from railcast.operators.weather import (
     STOP_MEASURES,
     attach_next_weather,
@@ -97,7 +97,7 @@ def enrich(raw: DataFrame, surroundings: Surroundings, registry: RouteRegistry |
     carry = ["ptcar_id", "delay_arr", "real_datetime_arr"]
     journeys, dictionaries = concurrently(
         spark,
-        lambda: judge_journeys(journey_stops(raw), surroundings.stations, carry),
+        lambda: judge_journeys(stops_for_grouping(raw), surroundings.stations, carry),
         lambda: Lookup.of(fit_dictionaries(raw, SERVICE_CODES)),
     )
     ids, series, medians = concurrently(
@@ -115,7 +115,7 @@ def describe_stops(raw: DataFrame, surroundings: Surroundings) -> DataFrame:
 
     There are no ids, codes or medians, and the weather range follows service dates instead of real arrivals.
     """
-    journeys = judge_journeys(journey_stops(raw), surroundings.stations, ["ptcar_id"])
+    journeys = judge_journeys(stops_for_grouping(raw), surroundings.stations, ["ptcar_id"])
     series = weather_series(raw, journeys, surroundings, "service_date", _SERVICE_DAY_HOURS)
     described = _describe(_stops_of(raw, journeys.where("outcome = 'kept'").select(*JOURNEY_KEY)), surroundings, series)
     return described.select("service_date", *(name for name in ENRICHED_FIELDS if name in described.columns))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railcast.functions.times import CLOCK_PATTERN, parse_date, parse_instant
 from railcast.operators.journeys import JOURNEY_KEY
 from railcast.sources.schemas import STOP_FIELDS
+from railcast.sources.tables import leaves_cores_idle
 
 # Each instant has its own date column, so a journey may run past midnight.
 INSTANTS = {
@@ -55,6 +56,11 @@ def journey_stops(raw: DataFrame, shuffle_first: bool = False) -> DataFrame:
     return _with_instants(keyed.repartition(*JOURNEY_KEY) if shuffle_first else keyed)
 
 
+def stops_for_grouping(raw: DataFrame) -> DataFrame:
+    """``journey_stops`` of rows that come straight from files, for a job that goes on to group them by journey."""
+    return journey_stops(raw, shuffle_first=leaves_cores_idle(raw.select("row_order")))
+
+
 def keyless_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that belong to no journey."""
     return _with_service_date(raw).where(f"NOT ({HAS_JOURNEY_KEY})").drop("service_date")

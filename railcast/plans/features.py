@@ -19,8 +19,9 @@ from railcast.operators.lookups import Lookup, join_by_shuffle
 from railcast.operators.months import ALL_MONTHS, split_off_latest
 from railcast.operators.quality import valid_stops
 from railcast.operators.stations import attach_next_station, attach_station
+from railcast.operators.stops import stops_for_grouping
 from railcast.operators.training_table import tabulate, write_training_months
-from railcast.plans.inputs import read_journey_stops, read_stations, read_surroundings
+from railcast.plans.inputs import read_stations, read_surroundings
 from railcast.session import concurrently
 from railcast.sources.tables import read_table, write_table
 from railcast.sources.workspace import checkpoint, job_folder
@@ -71,7 +72,7 @@ def category_dictionaries(spark: SparkSession, data_dir: str, output_dir: str |
     """Store the codes of the eight category columns per month, beside codes that hold across all months."""
     raw, stations = read_table(spark, data_dir, "stop_events"), read_stations(spark, data_dir)
     columns = ("row_order", "source_id", "service_date", "ptcar_id", "next_stop_encoded", "line_no_dep", "line_no_arr")
-    stops = valid_stops(read_journey_stops(spark, data_dir), stations, *columns)
+    stops = valid_stops(stops_for_grouping(raw), stations, *columns)
     stops = with_calendar(attach_next_station(attach_station(stops, stations), stations))
     labels = checkpoint(distinct_labels(raw, SERVICE_CODES).unionByName(distinct_labels(stops, STOP_CODES)))
 

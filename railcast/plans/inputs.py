@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from railcast.operators.enrichment import Surroundings
 from railcast.operators.lookups import Lookup
 from railcast.operators.stations import standing_stations
-from railcast.operators.stops import journey_stops
+from railcast.operators.stops import stops_for_grouping
 from railcast.operators.weather import nearest_sites, standing_readings
 from railcast.session import concurrently
-from railcast.sources.tables import leaves_cores_idle, read_table
+from railcast.sources.tables import read_table
 
 
 def read_journey_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed stops that belong to a journey, for a job that goes on to group them by it."""
-    raw = read_table(spark, data_dir, "stop_events")
-    return journey_stops(raw, shuffle_first=leaves_cores_idle(raw.select("row_order")))
+    return stops_for_grouping(read_table(spark, data_dir, "stop_events"))
 
 
 def read_stations(spark: SparkSession, data_dir: str) -> Lookup:

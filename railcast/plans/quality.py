@@ -9,7 +9,7 @@ from railcast.functions.times import seconds_between
 from railcast.operators.journeys import ALONG_JOURNEY, JOURNEY_KEY
 from railcast.operators.quality import inspect_journeys, judge_journeys, judge_routes, valid_stops
 from railcast.operators.stations import IS_LOCATED, attach_station
-from railcast.operators.stops import journey_stops, keyless_rows
+from railcast.operators.stops import journey_stops, keyless_rows, stops_for_grouping
 from railcast.plans.inputs import read_journey_stops, read_stations
 from railcast.sources.schemas import STOP_FIELDS
 from railcast.sources.tables import read_table
@@ -32,8 +32,8 @@ def remove_invalid_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row of each month: kept, without a journey, or lost to which rule."""
-    journeys = judge_journeys(read_journey_stops(spark, data_dir), read_stations(spark, data_dir))
-    keyless = keyless_rows(read_table(spark, data_dir, "stop_events"))
+    raw = read_table(spark, data_dir, "stop_events")
+    journeys, keyless = judge_journeys(stops_for_grouping(raw), read_stations(spark, data_dir)), keyless_rows(raw)
     outcomes = (
         journeys.selectExpr("source_id", "outcome", "1 AS journeys", "n_stops")
         .unionByName(keyless.selectExpr("source_id", "'no_key' AS outcome", "0 AS journeys", "1 AS n_stops"))
@@ -46,17 +46,13 @@ def rejection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def stations_without_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stations that lack a position, with the journeys and stops that each one costs."""
     listed = read_stations(spark, data_dir).select("ptcar_id", f"{IS_LOCATED} AS located")
-    stops = listed.join_to(read_journey_stops(spark, data_dir), ["ptcar_id"])
-    call = "struct(ptcar_id, if(located IS NULL, 'unlisted', 'no_coordinates') AS reason)"
-    journeys = stops.groupBy(*JOURNEY_KEY).agg(
-        F.expr("count(*) AS n_stops"),
-        F.expr(f"collect_list({call}) FILTER (WHERE ptcar_id IS NOT NULL AND located IS NOT TRUE) AS calls"),
-    )
+    stops = listed.join_to(journey_stops(read_table(spark, data_dir, "stop_events")), ["ptcar_id"])
+    # All of a journey's stops at located stations are counted in one row, whose ptcar_id is null.
+    calls = stops.groupBy(*JOURNEY_KEY, F.expr("if(located, NULL, ptcar_id) AS ptcar_id"), "located").count()
     return (
-        journeys.selectExpr(*JOURNEY_KEY, "n_stops", "inline(calls)")
-        .groupBy(*JOURNEY_KEY, "n_stops", "ptcar_id", "reason")
-        .count()
-        .groupBy("ptcar_id", "reason")
+        calls.selectExpr("*", f"sum(count) OVER (PARTITION BY {', '.join(JOURNEY_KEY)}) AS n_stops")
+        .where("ptcar_id IS NOT NULL")
+        .groupBy("ptcar_id", F.expr("if(located IS NULL, 'unlisted', 'no_coordinates') AS reason"))
         .agg(F.sum("count").alias("stops"), F.count("*").alias("journeys"), F.sum("n_stops").alias("stops_lost"))
     )
 

@@ -11,6 +11,7 @@ from railcast.operators.lookups import Lookup
 from railcast.operators.medians import delay_summary
 from railcast.operators.ordinals import number_rows
 from railcast.operators.quality import judge_journeys, kept_stops, valid_stops
+from railcast.operators.stops import stops_for_grouping
 from railcast.operators.weather import (
     STOP_MEASURES,
     attach_next_weather,
@@ -32,12 +33,12 @@ def _station_spans(spark: SparkSession, data_dir: str, surroundings: Surrounding
 
 def _stops_with_weather(spark: SparkSession, data_dir: str, *columns: str, look_ahead: bool = True) -> DataFrame:
     """Valid stops with ``columns``, their own weather and, with ``look_ahead``, that of the next stop."""
-    surroundings = read_surroundings(spark, data_dir)
+    raw, surroundings = read_table(spark, data_dir, "stop_events"), read_surroundings(spark, data_dir)
     carry = ["row_order", "ptcar_id", "real_datetime_arr", "real_datetime_dep", *columns]
     if look_ahead:
         carry += ["next_stop_encoded", "planned_datetime_arr_next"]
-    journeys = judge_journeys(read_journey_stops(spark, data_dir), surroundings.stations, carry)
-    series = weather_series(read_table(spark, data_dir, "stop_events"), journeys, surroundings)
+    journeys = judge_journeys(stops_for_grouping(raw), surroundings.stations, carry)
+    series = weather_series(raw, journeys, surroundings)
     stops = attach_weather(kept_stops(journeys, "source_id", *carry), surroundings.station_sites, series)
     return attach_next_weather(stops, surroundings.station_sites, series) if look_ahead else stops
 
