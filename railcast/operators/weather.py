@@ -114,7 +114,9 @@ class ReadingStore:
             self.apply(unapplied().where(f"row_order <= {begun}"), sender, begun)
         shares = [part / deliveries for part in range(deliveries)]
         starts, last = unapplied().agg(F.percentile_approx("row_order", shares), F.max("row_order")).first()
-        for end in [] if last is None else [*(start for start in starts[1:] if start < last), last]:
+        if last is None:
+            return
+        for end in [*(start for start in starts[1:] if start < last), last]:
             self.apply(unapplied().where(f"row_order <= {end}"), sender, end)
 
 

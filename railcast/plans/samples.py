@@ -12,6 +12,7 @@ from railcast.operators.datasets import midway_samples, record_feature_order, sp
 from railcast.operators.lookups import join_per_journey
 from railcast.operators.months import split_off_latest
 from railcast.operators.packing import unpack
+from railcast.operators.profiling import require_filled
 from railcast.operators.scaling import SCALED_FEATURES, MinMaxScale
 from railcast.operators.sequences import (
     DELAY,
@@ -26,7 +27,9 @@ from railcast.operators.sequences import (
     with_previous_delays,
 )
 from railcast.operators.splits import SPLITS, draw_split
+from railcast.session import concurrently
 from railcast.sources.files import write_json
+from railcast.sources.schemas import TRAINING_FIELDS
 from railcast.sources.tables import read_table, use_all_cores, write_table
 from railcast.sources.workspace import checkpoint, job_folder
 
@@ -94,7 +97,8 @@ def prepare_sequence_dataset(spark: SparkSession, data_dir: str, output_dir: str
     The scale, the feature order and the size and shape of each split are stored beside them. Journeys too short for
     a sample keep their row, without cut, history and target.
     """
-    dataset = split_dataset(read_table(spark, data_dir, "training_rows"))
+    rows = read_table(spark, data_dir, "training_rows")
+    _, dataset = concurrently(spark, lambda: require_filled(rows, TRAINING_FIELDS), lambda: split_dataset(rows))
     folder = job_folder(spark, "prepare_sequence_dataset", output_dir)
     journeys = dataset.journeys.selectExpr(
         *SAMPLE_KEY, "n_stops", "split", "cut", "history", "CAST(target AS ARRAY<FLOAT>) AS target"

@@ -52,6 +52,7 @@ def station_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per month and station in use how many hours of weather are needed, and how many its site observed."""
     surroundings = read_surroundings(spark, data_dir)
     spans = _station_spans(spark, data_dir, surroundings)
+    # Only observed hours are counted, so no days are needed beyond those that have a reading.
     hours = site_hours(spans, surroundings.readings, days=empty_table(spark, {"day": "date"}))
     observed = hours.where("observed").groupBy("source_id", "site_id").count()
     return (

@@ -1,4 +1,4 @@
-"""A job that is stopped at the worst moment."""
+"""Things that go wrong at the worst moment."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import SparkSession
 
 from railcast.sources import files, workspace
 
@@ -24,3 +25,11 @@ def stopped_before_committing(path_end: str) -> Iterator[None]:
         patch.setattr(files, "write_json", stop_or_write)
         patch.setattr(workspace, "write_json", stop_or_write)
         yield
+
+
+def lose_executors(spark: SparkSession) -> None:
+    """Make all shuffle outputs and cached blocks vanish, as they do with the executor that holds them."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().keySet().toArray():
+        environment.blockManager().removeRdd(cached)

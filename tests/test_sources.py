@@ -11,6 +11,7 @@ from railcast.operators.profiling import narrowest_types
 from railcast.plans.exports import combine_training_months, export_training_sample, narrow_column_types
 from railcast.plans.imports import import_station_file, import_stop_files, import_training_files, import_upload_folder
 from railcast.plans.ingestion import ingest_stop_events, sequence_rejects
+from railcast.plans.samples import prepare_sequence_dataset
 from railcast.sources.csv_files import read_csv, write_csv
 from railcast.sources.files import NumberedDocuments, read_json
 from railcast.sources.schemas import STOP_FIELDS, TRAINING_FIELDS, SchemaError
@@ -137,10 +138,11 @@ def test_exports_are_written_in_position_order(strict_spark, odd_dir, tmp_path):
     assert list(sample[key].itertuples(index=False, name=None)) == rows(combined, *key, order=["position"])[:55]
 
 
-def test_months_are_not_combined_if_one_lacks_a_column(spark, tmp_path):
+@pytest.mark.parametrize("job", [combine_training_months, prepare_sequence_dataset])
+def test_months_are_not_used_together_if_one_lacks_a_column(spark, tmp_path, job):
     table = [*training_journey("202307", 0, [1]), *training_journey("202312", 0, [1], temperature=None)]
     with pytest.raises(SchemaError, match="202312 lacks temperature"):
-        combine_training_months(spark, write_tables(tmp_path, training_rows=table))
+        job(spark, write_tables(tmp_path, training_rows=table))
 
 
 def test_each_column_gets_the_smallest_type_that_holds_it(spark):
