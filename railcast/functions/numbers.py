@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # An ASCII decimal number: sign, digits before the point, digits after it, exponent.
 DECIMAL_PATTERN = r"\A([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\z"
 PLAIN_INTEGER_PATTERN = r"\A-?\d{1,18}+\z"
+TRAILING_ZEROS_PATTERN = r"(?<!0)0++\z"
 LONGEST_BIGINT = 19
 
 
@@ -43,10 +44,9 @@ def parse_whole_number(text: Column) -> Column:
     The digits are shifted as text, because a double would round long values and hide small fractions.
     """
     sign, whole, fraction, exponent = (F.regexp_extract(text, DECIMAL_PATTERN, group) for group in (1, 2, 3, 4))
-    zero = F.lit("0")
-    digits = F.rtrim(F.concat(whole, fraction), zero)
+    digits = F.regexp_replace(F.concat(whole, fraction), TRAILING_ZEROS_PATTERN, "")
     trailing_zeros = F.coalesce(exponent.try_cast("double"), F.lit(0.0)) + F.length(whole) - F.length(digits)
-    shifted = F.concat(sign, digits, F.repeat(zero, trailing_zeros.try_cast("int")))
+    shifted = F.concat(sign, digits, F.repeat(F.lit("0"), trailing_zeros.try_cast("int")))
     return (
         F.when(text.rlike(PLAIN_INTEGER_PATTERN), text.try_cast("long"))
         .when(~text.rlike(DECIMAL_PATTERN), None)
