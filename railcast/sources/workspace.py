@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,17 +42,17 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def stage(table: DataFrame) -> DataFrame:
-    """Compute a large ``table`` once, as Parquet, so that each later pass reads only the columns it needs.
-
-    The new folder that holds it is removed when the application ends.
-    """
-    spark = table.sparkSession
-    folder = f"{shared_folder(spark)}/staged-{uuid4().hex}"
-    stored = write_table(table, folder)
-    file_system, location = hadoop_path(spark, folder)
+def scratch_folder(spark: SparkSession) -> str:
+    """The URI of a new folder in the shared one, which is removed when the application ends."""
+    file_system, location = hadoop_path(spark, f"{shared_folder(spark)}/scratch-{uuid4().hex}")
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return stored
+    return file_system.makeQualified(location).toString()
+
+
+def stage(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute a large ``table`` once, as Parquet, so that each later pass reads only the columns it needs."""
+    return write_table(table, f"{scratch_folder(table.sparkSession)}/staged", partition_by)
 
 
 def run_once(spark: SparkSession, folder: str, step: Callable[[str], object]) -> str:
