@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railcast.llm.embedding_dedup import link_embeddings
 from railcast.llm.exact_dedup import find_copies
+from railcast.llm.jaccard_join import similarity_classes
 from railcast.llm.mixing import Recipe, plan_mix
 from railcast.llm.pieces import PieceModel, encode_documents
+from railcast.llm.pigeonhole import Similarity
 from railcast.llm.pii import find_personal_data
 from railcast.llm.sharding import shuffle_into_shards, write_shards
+from railcast.llm.substring_dedup import remove_repeated_substrings
 from railcast.llm.tables import read_corpus_table
 from railcast.sources.workspace import job_folder
 
@@ -23,11 +27,28 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str, min_cosine: float = 0.93) -> DataFrame:
+    """Group the embeddings of each label that point almost the same way, and keep the first of every group."""
+    linked = link_embeddings(read_corpus_table(spark, data_dir, "embeddings"), min_cosine)
+    return linked.selectExpr("*", "vec_id = component_id AS kept")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document which one stays of those with the same text, white space aside."""
     return find_copies(read_corpus_table(spark, data_dir, "documents"))
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str, min_bytes: int = 50) -> DataFrame:
+    """Cut from each document the passages that an earlier one has, and tell what went and what is left."""
+    return remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents"), min_bytes).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_shards: int = 40) -> DataFrame:
     """Write the documents in random order as shards of equal row count, and list what the files hold."""
     sharded = shuffle_into_shards(read_corpus_table(spark, data_dir, "documents"), n_shards)
@@ -43,6 +64,11 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str, shingle_words: int = 4, percent: int = 85) -> DataFrame:
+    """Group the documents that share most of their word shingles, and count each one's direct links."""
+    return similarity_classes(read_corpus_table(spark, data_dir, "documents"), Similarity(shingle_words, percent))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the spans of personal data in each document, and count its e-mail, IP, card and phone spans."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railcast.session import configured
 from railcast.sources.tables import table_path
@@ -28,3 +29,8 @@ def store(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     with configured(table.sparkSession, _STORE_SETTINGS):
         return stage(table, partition_by)
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` less the rows whose ``doc_id`` is in ``ids``, with its columns in their order."""
+    return docs.alias("docs").join(ids.alias("ids").hint("merge"), F.expr("docs.doc_id = ids.doc_id"), "left_anti")

@@ -56,3 +56,13 @@ def run_corpus_sql(statement: str, data_dir: str) -> pa.Table:
 def runs_python(table: DataFrame) -> bool:
     """Whether the plan of ``table`` hands rows to Python."""
     return bool(re.search("Python|Pandas|InArrow", table._jdf.queryExecution().executedPlan().toString()))
+
+
+def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """The smallest id in each id's component."""
+    groups = {id_: {id_} for id_ in ids}
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            united = groups[a] | groups[b]
+            groups.update(dict.fromkeys(united, united))
+    return {id_: min(group) for id_, group in groups.items()}
