@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railcast.llm.embedding_dedup import link_embeddings
 from railcast.llm.exact_dedup import find_copies
 from railcast.llm.jaccard_join import similarity_classes
+from railcast.llm.lm_scoring import score_documents
 from railcast.llm.mixing import Recipe, plan_mix
 from railcast.llm.pieces import PieceModel, encode_documents
 from railcast.llm.pigeonhole import Similarity
@@ -15,12 +16,17 @@ from railcast.llm.pii import find_personal_data
 from railcast.llm.sharding import shuffle_into_shards, write_shards
 from railcast.llm.substring_dedup import remove_repeated_substrings
 from railcast.llm.tables import read_corpus_table
+from railcast.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
 from railcast.sources.workspace import job_folder
 
 MIX_RECIPE = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 COUNTED_KINDS = ("email", "ip", "card", "phone")
 
 
+def _in_fold(fold: int, n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a training mix of the sources, and tell how many words it takes from each document."""
     plan = plan_mix(read_corpus_table(spark, data_dir, "documents"), MIX_RECIPE)
@@ -69,6 +75,12 @@ def similar_documents(spark: SparkSession, data_dir: str, shingle_words: int = 4
     return similarity_classes(read_corpus_table(spark, data_dir, "documents"), Similarity(shingle_words, percent))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train a language model on six sevenths of the documents, and score how likely it finds each of all."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_documents(docs, _in_fold(2, 7), PieceModel.load(model_path))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the spans of personal data in each document, and count its e-mail, IP, card and phone spans."""
 
@@ -101,3 +113,16 @@ def tokenised(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode each document into SentencePiece ids and decode them again, giving digests of both."""
     return tokenised(read_corpus_table(spark, data_dir, "documents"), model_path).drop("ids")
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The classifier learnt from four fifths of the ``labels``; the other fifth is held out to measure it."""
+    return train_toxicity(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~_in_fold(0, 5)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the labelled documents what is toxic, and score every document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    scores = score_toxicity(docs, toxicity_model(docs, data_dir))
+    return scores.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", predicted)

@@ -9,3 +9,28 @@ SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
 FROM normalised
 WINDOW copies AS (PARTITION BY content)
 """
+
+# All of the language model job but the network's score. The empty token stands for the end of a text.
+WORD_MODEL_SCORES = r"""
+WITH lowered AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text,
+           flatten([[ascii(digit), 0, 0, 0, 0, 0, 0, 0] FOR digit IN split(doc_id::VARCHAR, '')])::BIGINT[] AS steps
+    FROM documents
+), checksummed AS (
+    SELECT doc_id, text, xor(4294967295, list_reduce(
+        list_prepend(4294967295, steps), lambda crc, step: xor(xor(crc, step) >> 1, xor(crc, step) % 2 * 3988292384)
+    )) AS crc32
+    FROM lowered
+), tokens AS (
+    SELECT doc_id, crc32 % 7 = 2 AS held_out,
+           unnest(list_append(regexp_extract_all(text, '[^\x20\x09-\x0D]+'), '')) AS token
+    FROM checksummed
+), counts AS (
+    SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
+       (SELECT coalesce(sum(c), 0) FROM counts)::BIGINT AS train_tokens,
+       sum(log10((coalesce(c, 0) + 1) / (SELECT coalesce(sum(c + 1), 0) + 1 FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token)
+GROUP BY doc_id, held_out
+"""

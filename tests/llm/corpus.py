@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable
+from itertools import combinations
 from pathlib import Path
 
 import duckdb
@@ -66,3 +68,16 @@ def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) ->
             united = groups[a] | groups[b]
             groups.update(dict.fromkeys(united, united))
     return {id_: min(group) for id_, group in groups.items()}
+
+
+def similar_by_brute_force(texts: dict[int, str | None], n: int, percent: int) -> list[tuple]:
+    """Each text's id, number of shingles, component and number of links, from comparing all pairs."""
+    words = {doc_id: words_of(text) for doc_id, text in texts.items()}
+    sets = {id_: {tuple(own[at : at + n]) for at in range(max(len(own) - n + 1, 1))} - {()} for id_, own in words.items()}
+    links = [
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if (shared := len(sets[a] & sets[b])) and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared)
+    ]
+    components, n_links = smallest_reachable(sets, links), Counter(end for link in links for end in link)
+    return [(doc_id, len(sets[doc_id]), components[doc_id], n_links[doc_id]) for doc_id in sorted(sets)]

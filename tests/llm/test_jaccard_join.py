@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +15,7 @@ from railcast.llm.pigeonhole import Signatures, Similarity
 from railcast.llm.queries import similar_documents
 from tests.comparison import rows
 from tests.faults import lose_executors
-from tests.llm.corpus import ODD_TEXTS, documents, prose, smallest_reachable, with_clashing_columns, words_of
-
-
-def brute_force(texts: dict[int, str | None], n: int, percent: int) -> list[tuple]:
-    words = {doc_id: words_of(text) for doc_id, text in texts.items()}
-    sets = {id_: {tuple(own[at : at + n]) for at in range(max(len(own) - n + 1, 1))} - {()} for id_, own in words.items()}
-    links = [
-        (a, b)
-        for a, b in combinations(sets, 2)
-        if (shared := len(sets[a] & sets[b])) and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared)
-    ]
-    components, n_links = smallest_reachable(sets, links), Counter(end for link in links for end in link)
-    return [(doc_id, len(sets[doc_id]), components[doc_id], n_links[doc_id]) for doc_id in sorted(sets)]
+from tests.llm.corpus import ODD_TEXTS, documents, prose, similar_by_brute_force, smallest_reachable, with_clashing_columns
 
 
 def edited(chance: random.Random, text: str) -> str:
@@ -52,7 +38,7 @@ def test_families_around_the_threshold_with_odd_rows(strict_spark, n, percent):
 
     result = similarity_classes(with_clashing_columns(docs), Similarity(n, percent), 100_000, part_shingles=12_000)
     lose_executors(strict_spark)
-    assert rows(result) == brute_force(texts, n, percent)
+    assert rows(result) == similar_by_brute_force(texts, n, percent)
 
 
 def test_depth_goes_to_the_cheapest_segments():
@@ -64,7 +50,7 @@ def test_depth_goes_to_the_cheapest_segments():
 
 def test_the_job_equals_brute_force(spark, small_dir):
     docs = pq.read_table(f"{small_dir}/documents.parquet").to_pydict()
-    assert rows(similar_documents(spark, small_dir)) == brute_force(dict(zip(docs["doc_id"], docs["text"])), 4, 85)
+    assert rows(similar_documents(spark, small_dir)) == similar_by_brute_force(dict(zip(docs["doc_id"], docs["text"])), 4, 85)
 
 
 def test_an_empty_table_stays_empty(spark):
