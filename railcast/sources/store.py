@@ -8,7 +8,9 @@ A *piece* is what one write added to one partition.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -20,6 +22,8 @@ from railcast.sources.schemas import Schema, check_schema, ddl
 from railcast.sources.tables import empty_table, restore_partition_columns
 
 Transform = Callable[[DataFrame], DataFrame]
+# Takes the rows of some pieces, and the partitions that have no other pieces.
+Merge = Callable[[DataFrame, list[str]], DataFrame]
 
 MAX_RECENT_PIECES = 32
 
@@ -33,6 +37,16 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _concatenated(rows: DataFrame, _: list[str]) -> DataFrame:
+    return rows
+
+
+def _generation(piece: str) -> int:
+    """How many compactions the rows of a piece have been through."""
+    compacted = re.match(rf"{_COMPACTED}(\d+)-", piece)
+    return int(compacted[1]) if compacted else 0
+
+
 class PartitionedTable:
     """A table whose partitions are appended to or replaced, each change exactly once.
 
@@ -52,17 +66,13 @@ class PartitionedTable:
         """The partitions that have rows, and how many pieces each consists of."""
         return {value: len(pieces) for value, pieces in self._state["pieces"].items() if pieces}
 
-    def replaced_by(self) -> dict[str, str]:
-        """The partitions that were ever replaced, even by no rows, and the writer that did so last."""
+    def editions(self) -> dict[str, str]:
+        """The partitions that were ever replaced, even by no rows, and the writer or edition that did so last."""
         return dict(self._state["replaced_by"])
 
-    def last_sequence(self, writer: str) -> int | None:
-        """The number of this writer's last change, if it made any."""
-        return self._state["sequences"].get(writer)
-
     def has_applied(self, writer: str, sequence: int = 0) -> bool:
         """Whether this change is already part of the table."""
-        last = self.last_sequence(writer)
+        last = self._state["sequences"].get(writer)
         return last is not None and last >= sequence
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
@@ -85,12 +95,27 @@ class PartitionedTable:
         missing = [value for value in partitions if value not in self._state["replaced_by"]]
         self.replace_partitions(rows.where(F.col(self._partition_by).isin(missing)), missing, writer)
 
-    def compact(self, max_pieces: int = MAX_RECENT_PIECES, merge: Transform = _unchanged) -> None:
-        """Join the recent pieces of partitions that have gathered ``max_pieces``. No row is rewritten twice."""
-        recent = ([piece for piece in own if piece.startswith(_WRITTEN)] for own in self._state["pieces"].values())
-        crowded = [piece for pieces in recent if len(pieces) >= max_pieces for piece in pieces]
-        if crowded:
-            self._commit(merge(self._read_pieces(crowded)), _COMPACTED, crowded, marks={})
+    def refresh(self, editions: Mapping[str, str], rows_of: Callable[[list[str]], DataFrame]) -> None:
+        """Replace the partitions that aren't stored in these ``editions``. Only for those is ``rows_of`` called."""
+        if stale := sorted(value for value, edition in editions.items() if self.editions().get(value) != edition):
+            self._commit(rows_of(stale), _WRITTEN, self._pieces_of(stale), {"replaced_by": dict(editions)})
+
+    def compact(self, max_pieces: int = MAX_RECENT_PIECES, merge: Merge = _concatenated) -> None:
+        """Join ``max_pieces`` pieces of one generation into one of the next, like the digits of a counter.
+
+        A partition's pieces, and the times that a row is rewritten, thus grow with the logarithm of its writes.
+        """
+        due = defaultdict(dict)
+        for value, pieces in self._state["pieces"].items():
+            joined, generation = [], 0
+            while len(peers := [own for own in pieces if _generation(own) == generation]) + bool(joined) >= max(max_pieces, 2):
+                joined, generation = joined + peers, generation + 1
+            if joined:
+                due[generation][value] = joined
+        for generation, by_partition in due.items():
+            retired = [piece for pieces in by_partition.values() for piece in pieces]
+            whole = [value for value, pieces in by_partition.items() if len(pieces) == self.piece_counts()[value]]
+            self._commit(merge(self._read_pieces(retired), whole), f"{_COMPACTED}{generation}-", retired, marks={})
 
     def _pieces_of(self, partitions: Iterable[str]) -> list[str]:
         return [piece for value in partitions for piece in self._state["pieces"].get(value, [])]
@@ -164,10 +189,14 @@ class KeyedTable:
     def apply(self, batch_id: int, rows: DataFrame, delete_where: str = "false") -> None:
         """Commit one batch of ``rows`` with distinct keys: deletes where the SQL condition holds, else upserts."""
         if not self.has_applied(batch_id):
-            self._log.compact(self._max_pieces, merge=self._latest)
+            self._log.compact(self._max_pieces, merge=self._merge)
             changes = rows.selectExpr(*self._columns, f"{batch_id}L AS _batch", f"{delete_where} AS _deleted")
             self._log.write(changes, "batches", batch_id)
 
+    def _merge(self, changes: DataFrame, whole: list[str]) -> DataFrame:
+        """Keep each key's latest change, and a delete only where an older piece may still hold its key."""
+        return self._latest(changes).where(~(F.col("_deleted") & F.col(self._key[0]).isin(whole)))
+
     def _latest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_batch"))
         return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -27,6 +28,18 @@ def stopped_before_committing(path_end: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def unreadable(folder: Path, containing: str) -> Iterator[None]:
+    """Spoil the Parquet files whose path contains this text for the while, so that a job fails if it reads them."""
+    contents = {path: path.read_bytes() for path in folder.rglob("*.parquet") if path.is_file() and containing in str(path)}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def lose_executors(spark: SparkSession) -> None:
     """Make all shuffle outputs and cached blocks vanish, as they do with the executor that holds them."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

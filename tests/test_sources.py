@@ -187,13 +187,22 @@ def test_a_change_counts_once_and_only_when_committed(spark, tmp_path):
     assert rows(reopened().read(), "key") == [(2,), (4,), (5,)]
 
 
-def test_compaction_keeps_every_row_and_rewrites_none_twice(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), FIELDS, "source_id")
-    for key in range(5):
+def test_compaction_keeps_every_row_in_as_many_pieces_as_a_counter_has_ones(spark, tmp_path):
+    table, pieces = PartitionedTable(spark, str(tmp_path), FIELDS, "source_id"), []
+    for key in range(7):
         table.write(table_of(spark, ("m", key, "x")), "feed", key)
         table.compact(max_pieces=2)
-    assert (column(table.read(), "key", "key"), table.piece_counts()) == ([0, 1, 2, 3, 4], {"m": 3})
-    assert sum(len(pd.read_parquet(part)) for part in tmp_path.glob("data/*compaction*/*/*.parquet")) == 4
+        pieces.append(table.piece_counts()["m"])
+    assert (column(table.read(), "key", "key"), pieces) == (list(range(7)), [1, 1, 2, 1, 2, 2, 3])
+    assert sum(len(pd.read_parquet(part)) for part in tmp_path.glob("data/*compaction*/*/*.parquet")) == 2 + 4 + 2
+
+
+def test_a_compaction_of_a_whole_partition_leaves_no_deletes_behind(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), FIELDS, ["key"], "source_id", max_pieces=2)
+    for batch_id, changes in enumerate([[(1, "goes"), (2, "stays")], [(1, None)], [(3, "new")]]):
+        table.apply(batch_id, table_of(spark, *(("m", *change) for change in changes)), "value IS NULL")
+    compacted = pd.concat(map(pd.read_parquet, tmp_path.glob("data/*compaction*/*/*.parquet")))
+    assert compacted.key.tolist() == [2] and column(table.read(), "key", "key") == [2, 3]
 
 
 def test_a_keyed_table_follows_its_batches_through_compactions(spark, tmp_path):
