@@ -1,7 +1,7 @@
 """Connectivity and shortest paths over the links between stations.
 
-Traffic is first reduced to distinct links, whose number depends on the network alone. Each algorithm measures
-what is left: graphs that fit a task are finished there, and larger ones by repeated joins.
+Traffic is first reduced to distinct links, whose number depends on the network alone. The searches over them are
+spread by graph or by origin.
 """
 
 from __future__ import annotations
@@ -14,49 +14,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railcast.operators.lookups import Lookup
-from railcast.sources.workspace import checkpoint
+ORIGIN_BUCKETS = 64
 
-MAX_LINKS_PER_TASK = 200_000
 
-
-def connected_components(links: DataFrame, graph: str, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, graph: str) -> DataFrame:
     """The components of the undirected graphs that column ``graph`` tells apart.
 
     ``links`` has the bigint ends ``a`` and ``b``; a lone node is a link to itself. Each ``node`` gets the lowest node
     of its component as ``component_id``, and the ``component_size``.
     """
-    labels = checkpoint(_label_nodes(links, graph, max_links_per_task))
-    components = labels.groupBy(graph, "label").agg(
-        F.expr("min(node) AS component_id"), F.expr("count(*) AS component_size")
-    )
-    labelled = Lookup.of(components).join_to(labels, [graph, "label"], spread_by=["node"])
-    return labelled.select(graph, "node", "component_id", "component_size")
-
-
-def _label_nodes(links: DataFrame, graph: str, max_links_per_task: int) -> DataFrame:
-    """Give connected nodes the same ``label``, merging nodes into neighbours until every graph fits a task."""
-    links = checkpoint(links.selectExpr(graph, "least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    labels = links.selectExpr(graph, "explode(array(a, b)) AS node").distinct().selectExpr("*", "node AS label")
-    links = links.where("a != b")
-
-    level = 0
-    while not links.groupBy(graph).count().where(f"count > {max_links_per_task}").isEmpty():
-        level += 1
-        # A random choice among itself and its neighbours shrinks even a long line by a steady factor.
-        choices = links.selectExpr(graph, "stack(4, a, a, a, b, b, a, b, b) AS (old, new)")
-        merges = Lookup.of(choices.groupBy(graph, "old").agg(F.expr(f"min_by(new, xxhash64({level}, new)) AS new")))
-        labels = checkpoint(_relabel(labels, merges, graph, "label", "node"))
-        links = _relabel(_relabel(links, merges, graph, "a", "b"), merges, graph, "b", "a").where("a != b")
-        links = checkpoint(links.selectExpr(graph, "least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-    roots = links.groupBy(graph).applyInPandas(_union_find, links.selectExpr(graph, "a AS old", "b AS new").schema)
-    return _relabel(labels, Lookup.of(roots), graph, "label", "node")
-
-
-def _relabel(table: DataFrame, merges: Lookup, graph: str, column: str, spread_by: str) -> DataFrame:
-    merged = merges.select(graph, f"old AS {column}", "new").join_to(table, [graph, column], spread_by=[spread_by])
-    return merged.withColumn(column, F.coalesce("new", column)).drop("new")
+    distinct = links.selectExpr(graph, "least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    rooted = distinct.groupBy(graph).applyInPandas(_union_find, distinct.toDF(graph, "node", "root").schema)
+    component = f"OVER (PARTITION BY {graph}, root)"
+    return rooted.selectExpr(graph, "node", f"min(node) {component} AS component_id", f"count(*) {component} AS component_size")
 
 
 def _union_find(key: tuple, links: pd.DataFrame) -> pd.DataFrame:
@@ -73,33 +43,24 @@ def _union_find(key: tuple, links: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([(*key, node, root(node)) for node in list(parents)])
 
 
-def shortest_paths(links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
+def shortest_paths(links: DataFrame, origin_buckets: int = ORIGIN_BUCKETS) -> DataFrame:
     """The lowest ``cost`` from each ``origin`` to every other reachable ``destination``, and its fewest ``legs``.
 
-    ``links`` has the bigint columns ``origin``, ``destination`` and ``cost``, which is never negative.
+    ``links`` has the bigint columns ``origin``, ``destination`` and ``cost``, which is never negative. Each bucket of
+    origins is searched by one task, to which the shuffle brings a copy of the distinct links.
     """
     cheapest = links.where("origin != destination").groupBy("origin", "destination").agg(F.expr("min(cost) AS cost"))
-    cheapest = Lookup.of(cheapest)
-    if cheapest.table.count() <= max_links_per_task:
-        return _search_from_each_origin(cheapest.table)
-    return _extend_until_stable(cheapest)
+    copies = cheapest.selectExpr("*", f"explode(sequence(0, {origin_buckets - 1})) AS bucket")
+    buckets = copies.withColumn("is_start", F.expr(f"pmod(hash(origin), {origin_buckets}) = bucket")).groupBy("bucket")
+    return buckets.applyInPandas(_search_bucket, "origin bigint, destination bigint, cost bigint, legs int")
 
 
-def _search_from_each_origin(links: DataFrame) -> DataFrame:
-    """Spread the origins over the cluster; every task searches its own copy of the links, whose number is checked."""
-    context = links.sparkSession.sparkContext
+def _search_bucket(links: pd.DataFrame) -> pd.DataFrame:
     outgoing = defaultdict(list)
-    for origin, destination, cost in links.collect():
-        outgoing[origin].append((destination, cost))
-    network = context.broadcast(dict(outgoing))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for origin in batch["origin"].tolist():
-                yield pd.DataFrame(_dijkstra(network.value, origin), columns=["origin", "destination", "cost", "legs"])
-
-    origins = links.select("origin").repartition(context.defaultParallelism, "origin").distinct()
-    return origins.mapInPandas(search, "origin bigint, destination bigint, cost bigint, legs int")
+    for link in links.itertuples():
+        outgoing[link.origin].append((link.destination, link.cost))
+    paths = (path for origin in set(links.origin[links.is_start]) for path in _dijkstra(outgoing, origin))
+    return pd.DataFrame(paths, columns=["origin", "destination", "cost", "legs"])
 
 
 def _dijkstra(outgoing: dict[int, list[tuple[int, int]]], origin: int) -> Iterator[tuple[int, int, int, int]]:
@@ -114,19 +75,3 @@ def _dijkstra(outgoing: dict[int, list[tuple[int, int]]], origin: int) -> Iterat
             yield origin, node, cost, legs
         for neighbour, step in outgoing.get(node, ()):
             heapq.heappush(frontier, (cost + step, legs + 1, neighbour))
-
-
-def _extend_until_stable(links: Lookup) -> DataFrame:
-    """Extend the paths that improved last by one more link, until none improves."""
-    onward = links.select("origin AS destination", "destination AS beyond", "cost AS step")
-    paths = frontier = links.table.selectExpr("*", "1 AS legs")
-    legs = 1
-    while not frontier.isEmpty():
-        legs += 1
-        extended = onward.join_to(frontier, ["destination"], "inner", spread_by=["origin"]).where("origin != beyond")
-        candidates = extended.selectExpr("origin", "beyond AS destination", "cost + step AS cost", "legs + 1 AS legs")
-        rivals = paths.unionByName(candidates).groupBy("origin", "destination")
-        best = rivals.agg(F.expr("min(struct(cost, legs)) AS path"))
-        paths = checkpoint(best.select("origin", "destination", "path.*"))
-        frontier = paths.where(f"legs = {legs}")
-    return paths

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from railcast.functions.times import CLOCK_PATTERN, parse_date, parse_instant
 from railcast.operators.journeys import JOURNEY_KEY
 from railcast.sources.schemas import STOP_FIELDS
-from railcast.sources.tables import leaves_cores_idle
 
 # Each instant has its own date column, so a journey may run past midnight.
 INSTANTS = {
@@ -46,19 +45,14 @@ def type_stops(raw: DataFrame) -> DataFrame:
     return _with_instants(_with_service_date(raw))
 
 
-def journey_stops(raw: DataFrame, shuffle_first: bool = False) -> DataFrame:
-    """The typed stops that belong to a journey.
-
-    With ``shuffle_first`` they are brought together by journey before their instants are parsed. That pays where
-    the text has to be shuffled anyway, or where the files are too few to occupy the cluster.
-    """
-    keyed = _with_service_date(raw).where(HAS_JOURNEY_KEY)
-    return _with_instants(keyed.repartition(*JOURNEY_KEY) if shuffle_first else keyed)
+def journey_stops(raw: DataFrame) -> DataFrame:
+    """The typed stops that belong to a journey."""
+    return _with_instants(_with_service_date(raw).where(HAS_JOURNEY_KEY))
 
 
 def stops_for_grouping(raw: DataFrame) -> DataFrame:
-    """``journey_stops`` of rows that come straight from files, for a job that goes on to group them by journey."""
-    return journey_stops(raw, shuffle_first=leaves_cores_idle(raw.select("row_order")))
+    """``journey_stops`` for a job that groups them by journey. Its shuffle comes first, and spreads the parsing."""
+    return _with_instants(_with_service_date(raw).where(HAS_JOURNEY_KEY).repartition(*JOURNEY_KEY))
 
 
 def keyless_rows(raw: DataFrame) -> DataFrame:

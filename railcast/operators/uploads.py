@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railcast.functions.numbers import parse_double, parse_whole_number
 from railcast.operators.lookups import Lookup
 from railcast.operators.sequences import MIN_SAMPLE_STOPS
 from railcast.sources.schemas import FEATURES, TRAINING_FIELDS
-from railcast.sources.tables import use_all_cores
+from railcast.sources.workspace import stage
+
+UPLOAD_KEY = ["file_name", "journey_id"]
 
 _PARSERS = {
     "bigint": parse_whole_number,
@@ -45,7 +47,7 @@ def _cells_by_column(lines: DataFrame) -> DataFrame:
     headers = Lookup.of(_headers(content))
     in_order = (f"transform({kind}_positions, at -> trim(get(cells, at))) AS {kind}_cells" for kind in _COLUMNS)
     return (
-        headers.join_to(use_all_cores(content, "row_order"), ["file_name"], "inner")
+        headers.join_to(content, ["file_name"], "inner")
         .where("line != header")
         .selectExpr("*", "split(line, ',') AS parts")
         .selectExpr("*", "if(size(parts) = width, parts, NULL) AS cells")
@@ -86,7 +88,7 @@ def judge_uploaded_journeys(counted: DataFrame, min_lines: int = MIN_SAMPLE_STOP
     """One row per journey that is long enough for a sample; a single bad feature cell rejects it."""
     journeys = (
         counted.where("journey_id IS NOT NULL")
-        .groupBy("file_name", "journey_id")
+        .groupBy(*UPLOAD_KEY)
         .agg(
             F.expr("int(count(*)) AS n_lines"),
             F.expr("int(sum(bad_cells)) AS bad_cells"),
@@ -94,3 +96,12 @@ def judge_uploaded_journeys(counted: DataFrame, min_lines: int = MIN_SAMPLE_STOP
         )
     )
     return journeys.where(f"n_lines >= {min_lines}").selectExpr("*", "bad_cells > 0 AS rejected")
+
+
+def uploaded_stops(parsed: DataFrame) -> DataFrame:
+    """The sound lines that name their journey and stop. Of several for one stop, the first counts."""
+    # Parsed once here: pushed below the parsing, each filter would repeat it.
+    lines = stage(parsed.drop("line", "bad_columns"))
+    placed = lines.where("status = 'ok'").dropna(subset=["journey_id", "current_stop_number"]).repartition(*UPLOAD_KEY)
+    turn = F.row_number().over(Window.partitionBy(*UPLOAD_KEY, "current_stop_number").orderBy("row_order"))
+    return placed.withColumn("turn", turn).where("turn = 1").drop("turn", "status")

@@ -67,7 +67,7 @@ def audit_stop_records(spark: SparkSession, data_dir: str) -> DataFrame:
         seconds_between(F.col(f"planned_datetime_{event}"), F.col(f"real_datetime_{event}")) != F.col(f"delay_{event}")
         for event in ("arr", "dep")
     )
-    stops = journey_stops(read_table(spark, data_dir, "stop_events"), shuffle_first=True).withColumns(
+    stops = stops_for_grouping(read_table(spark, data_dir, "stop_events")).withColumns(
         {
             "planned": F.coalesce("planned_datetime_arr", "planned_datetime_dep"),
             "mismatch": arrival_differs | departure_differs,

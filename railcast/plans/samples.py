@@ -30,7 +30,7 @@ from railcast.operators.splits import SPLITS, draw_split
 from railcast.session import concurrently
 from railcast.sources.files import write_json
 from railcast.sources.schemas import TRAINING_FIELDS
-from railcast.sources.tables import read_table, use_all_cores, write_table
+from railcast.sources.tables import read_table, write_table
 from railcast.sources.workspace import checkpoint, job_folder
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ def split_by_journey(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = job_folder(spark, "split_by_journey", output_dir)
     split, counted = draw_split(rows), Observation()
     counts = (F.expr(f"count_if(split = '{name}') AS {name}") for name in SPLITS)
-    assigned = split.assign(use_all_cores(rows, *SAMPLE_KEY)).observe(counted, *counts)
+    assigned = split.assign(rows).observe(counted, *counts)
     write_table(assigned, f"{folder}/rows", partition_by=["split"])
     write_json(spark, f"{folder}/row_counts.json", counted.get)
     log.info("rows per split: %s", counted.get)

@@ -38,17 +38,6 @@ def read_checked(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return declared if declared.columns == list(schema) else restore_partition_columns(declared, ["source_id"], schema)
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a table's files give fewer tasks than the cluster has cores."""
-    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
-
-
-def use_all_cores(scan: DataFrame, *key: str) -> DataFrame:
-    """Spread a table by ``key`` if it ``leaves_cores_idle``. A large table is returned as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if leaves_cores_idle(scan) else scan
-
-
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return a reader of it. An existing path is an error, never overwritten."""
     table.write.partitionBy(*partition_by).parquet(path)

@@ -9,7 +9,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from railcast.operators.graphs import MAX_LINKS_PER_TASK, connected_components, shortest_paths
+from railcast.operators.graphs import connected_components, shortest_paths
 from railcast.operators.lookups import Lookup, broadcast_limit
 from railcast.operators.medians import median_from_counts, value_counts
 from railcast.operators.ordinals import number_rows, number_within
@@ -65,8 +65,7 @@ def test_a_salted_lookup_spreads_a_hot_key_over_all_tasks(strict_spark):
     assert len(per_task) == 3 and max(per_task) < 2000
 
 
-@pytest.mark.parametrize("max_links_per_task", [MAX_LINKS_PER_TASK, 8])
-def test_components_equal_those_found_by_merging_sets(strict_spark, max_links_per_task):
+def test_components_equal_those_found_by_merging_sets(strict_spark):
     draws = random.Random(3)
     graphs = {
         "line": [(node, node + 1) for node in range(40)],
@@ -83,11 +82,11 @@ def test_components_equal_those_found_by_merging_sets(strict_spark, max_links_pe
 
     links = [(name, *link) for name, links in graphs.items() for link in links]
     table = strict_spark.createDataFrame(links, "name string, a bigint, b bigint")
-    assert rows(connected_components(table, "name", max_links_per_task)) == sorted(expected)
+    assert rows(connected_components(table, "name")) == sorted(expected)
 
 
-@pytest.mark.parametrize("max_links_per_task", [MAX_LINKS_PER_TASK, 0])
-def test_shortest_paths_equal_those_of_floyd_warshall(spark, max_links_per_task):
+@pytest.mark.parametrize("origin_buckets", [1, 64])
+def test_shortest_paths_equal_those_of_floyd_warshall(spark, origin_buckets):
     draws = random.Random(4)
     links = [(draws.randrange(12), draws.randrange(12), draws.randrange(4)) for _ in range(30)]
     best = {(a, b): (cost, 1) for a, b, cost in sorted(links, reverse=True)}
@@ -98,4 +97,4 @@ def test_shortest_paths_equal_those_of_floyd_warshall(spark, max_links_per_task)
 
     table = spark.createDataFrame(links, "origin bigint, destination bigint, cost bigint")
     expected = sorted((a, b, *path) for (a, b), path in best.items() if a != b)
-    assert rows(shortest_paths(table, max_links_per_task)) == expected
+    assert rows(shortest_paths(table, origin_buckets)) == expected
