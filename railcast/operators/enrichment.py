@@ -2,32 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.functions.times import minute_of_day, weekday_name
 from railcast.operators.categories import SERVICE_CODES, encode_labels, fit_dictionaries
 from railcast.operators.journeys import JOURNEY_KEY, ROUTE, link_stops, number_journeys, spell_routes
-from railcast.operators.lookups import Lookup, join_per_journey
-from railcast.operators.months import list_months
+from railcast.operators.lookups import Lookup, join_by_shuffle, join_per_journey
+from railcast.operators.months import broadcast_groups, list_months
+from railcast.operators.packing import pack
 from railcast.operators.quality import judge_journeys, kept_stops
+from railcast.operators.redeliveries import corrected_raw, correction_editions
 from railcast.operators.routes import ROUTE_ID, RouteRegistry, attach_route_ids, number_routes
 from railcast.operators.stations import attach_next_median, attach_next_station, attach_station, station_medians
-from railcast.operators.stops import INSTANTS, STOP_LABELS, journey_stops, stops_for_grouping
+from railcast.operators.stops import INSTANTS, STOP_LABELS, stops_for_grouping
 from railcast.operators.weather import (
     STOP_MEASURES,
+    WEATHER_INSTANTS,
     attach_next_weather,
     attach_weather,
-    days_with_stops,
     site_series,
+    travel_days,
     weather_spans,
 )
 from railcast.session import concurrently
 from railcast.sources.schemas import STATION_FIELDS
 from railcast.sources.store import PartitionedTable
 from railcast.sources.tables import read_checked, small_table
+from railcast.sources.workspace import stage
 
 ENRICHED_FIELDS = {
     "row_order": "bigint",
@@ -86,15 +92,15 @@ def with_calendar(stops: DataFrame) -> DataFrame:
     return stops.withColumns({"day_of_week": weekday_name("service_date"), **parts})
 
 
-def enrich(raw: DataFrame, surroundings: Surroundings, registry: RouteRegistry | None = None) -> DataFrame:
-    """Enrich raw stops. Clock columns become minutes since midnight, and ``datdep`` a date.
+def enrich(raw: DataFrame, surroundings: Surroundings, registry: RouteRegistry | None = None) -> list[DataFrame]:
+    """Enrich raw stops, in parts of whole months. Clock columns become minutes since midnight, and ``datdep`` a date.
 
     Codes and ids are assigned before invalid routes are removed; weather ranges and medians see valid stops only.
-    All of these are worked out from a few narrow columns, so the full rows are shuffled just once, by journey.
-    Route ids come from ``registry`` if one is given.
+    All of these are worked out from a few narrow columns, and a part has no more months than its weather can be
+    broadcast for, so the full rows are shuffled just once, by journey. Route ids come from ``registry`` if given.
     """
     spark = raw.sparkSession
-    carry = ["ptcar_id", "delay_arr", "real_datetime_arr"]
+    carry = ["ptcar_id", "delay_arr", *WEATHER_INSTANTS]
     journeys, dictionaries = concurrently(
         spark,
         lambda: judge_journeys(stops_for_grouping(raw), surroundings.stations, carry),
@@ -103,11 +109,18 @@ def enrich(raw: DataFrame, surroundings: Surroundings, registry: RouteRegistry |
     ids, series, medians = concurrently(
         spark,
         lambda: _kept_journey_ids(journeys, registry),
-        lambda: weather_series(raw, journeys, surroundings),
+        lambda: weather_series(journeys, surroundings),
         lambda: Lookup.of(station_medians(kept_stops(journeys, "source_id", "ptcar_id", "delay_arr"))),
     )
-    described = _describe(spell_routes(_stops_of(raw, ids)), surroundings, series)
-    return FittedFeatures(dictionaries, medians).apply(described).selectExpr(*ENRICHED_FIELDS)
+
+    def part(months: Column) -> DataFrame:
+        stops = spell_routes(_stops_of(raw.where(months), ids.where(months)))
+        features = FittedFeatures(dictionaries.where(months), medians.where(months))
+        described = _describe(stops, surroundings, series.where(months), features).selectExpr(*ENRICHED_FIELDS)
+        # Sorting costs nothing where the rows still have the order of the journey window.
+        return described.sortWithinPartitions("source_id", "datdep", "train_no", "row_order")
+
+    return [part(months) for months in broadcast_groups(series, medians, dictionaries)]
 
 
 def describe_stops(raw: DataFrame, surroundings: Surroundings) -> DataFrame:
@@ -115,37 +128,53 @@ def describe_stops(raw: DataFrame, surroundings: Surroundings) -> DataFrame:
 
     There are no ids, codes or medians, and the weather range follows service dates instead of real arrivals.
     """
-    journeys = judge_journeys(stops_for_grouping(raw), surroundings.stations, ["ptcar_id"])
-    series = weather_series(raw, journeys, surroundings, "service_date", _SERVICE_DAY_HOURS)
-    described = _describe(_stops_of(raw, journeys.where("outcome = 'kept'").select(*JOURNEY_KEY)), surroundings, series)
+    journeys = judge_journeys(stops_for_grouping(raw), surroundings.stations, ["ptcar_id", *WEATHER_INSTANTS])
+    series = weather_series(journeys, surroundings, "service_date", _SERVICE_DAY_HOURS)
+    stops = _stops_of(raw, journeys.where("outcome = 'kept'").select(*JOURNEY_KEY))
+    parts = (_describe(stops.where(months), surroundings, series.where(months)) for months in broadcast_groups(series))
+    described = reduce(DataFrame.unionByName, parts)
     return described.select("service_date", *(name for name in ENRICHED_FIELDS if name in described.columns))
 
 
 def weather_series(
-    raw: DataFrame,
-    journeys: DataFrame,
-    surroundings: Surroundings,
-    instant: str = "real_datetime_arr",
-    padding_hours: int = 0,
+    journeys: DataFrame, surroundings: Surroundings, instant: str = "real_datetime_arr", padding_hours: int = 0
 ) -> Lookup:
-    """The sites' hourly series for the judged ``journeys`` of ``raw``, over each month's range of ``instant``."""
+    """The sites' hourly series for judged ``journeys``, over each month's range of ``instant``."""
     stops = kept_stops(journeys, "source_id", "ptcar_id", instant)
     spans = weather_spans(stops, surroundings.station_sites.table, instant, padding_hours)
-    return Lookup.of(site_series(spans, surroundings.readings, days_with_stops(raw)))
+    return Lookup.of(site_series(spans, surroundings.readings, travel_days(journeys)))
 
 
 def _stops_of(raw: DataFrame, journeys: DataFrame) -> DataFrame:
-    return join_per_journey(journey_stops(raw, shuffle_first=True), journeys, JOURNEY_KEY)
+    return join_per_journey(stops_for_grouping(raw), journeys, JOURNEY_KEY)
+
 
+def _describe(
+    valid: DataFrame, surroundings: Surroundings, series: Lookup, features: FittedFeatures | None = None
+) -> DataFrame:
+    def look_up(stops: DataFrame) -> DataFrame:
+        stops = attach_next_station(attach_station(stops, surroundings.stations), surroundings.stations)
+        stops = attach_weather(stops, surroundings.station_sites, series)
+        stops = attach_next_weather(stops, surroundings.station_sites, series)
+        return features.apply(stops) if features else stops
 
-def _describe(valid: DataFrame, surroundings: Surroundings, series: Lookup) -> DataFrame:
-    stops = attach_next_station(attach_station(link_stops(valid), surroundings.stations), surroundings.stations)
-    stops = attach_weather(stops, surroundings.station_sites, series)
-    stops = attach_next_weather(stops, surroundings.station_sites, series)
+    fitted = [features.dictionaries, features.medians] if features else []
+    all_fit = all(lookup.fits for lookup in (surroundings.stations, surroundings.station_sites, series, *fitted))
+    stops = look_up(link_stops(valid)) if all_fit else _look_up_aside(link_stops(valid), look_up)
     minutes = {clock: minute_of_day(clock) for _, clock in INSTANTS.values()}
     return with_calendar(stops).withColumns({**minutes, "datdep": F.col("service_date")})
 
 
+def _look_up_aside(stops: DataFrame, look_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``look_up(stops)`` where that takes shuffles: only the keys go through them, and the results return by journey."""
+    keys = stops.select(*JOURNEY_KEY, "row_order", "ptcar_id", "next_stop_encoded", *WEATHER_INSTANTS, *SERVICE_CODES)
+    found = look_up(keys)
+    added = F.struct(*(name for name in found.columns if name not in keys.columns))
+    by_journey = pack(found.withColumn("found", added), JOURNEY_KEY, "row_order", ["found"])
+    joined = join_by_shuffle(stops, by_journey, JOURNEY_KEY).withColumn("found", F.expr("found[stop_number]"))
+    return joined.select(*stops.columns, "found.*")
+
+
 def _kept_journey_ids(journeys: DataFrame, registry: RouteRegistry | None) -> DataFrame:
     if registry is None:
         route_ids = number_routes(journeys)
@@ -156,15 +185,11 @@ def _kept_journey_ids(journeys: DataFrame, registry: RouteRegistry | None) -> Da
     return number_journeys(routed).where("kept").drop("kept")
 
 
-def _in_journey_order(enriched: DataFrame) -> DataFrame:
-    """Sort by journey and stop. It costs nothing where the rows still have the order of the journey window."""
-    return enriched.sortWithinPartitions("source_id", "datdep", "train_no", "row_order")
-
-
-def write_enriched(enriched: DataFrame, path: str) -> DataFrame:
-    """Write one folder per month, sorted by journey and stop, and return the stored table."""
-    _in_journey_order(enriched).write.partitionBy("source_id").parquet(path)
-    return read_enriched(enriched.sparkSession, path)
+def write_enriched(parts: Sequence[DataFrame], path: str) -> DataFrame:
+    """Write the ``parts`` of ``enrich`` as a new table with one folder per month, and return the stored table."""
+    for number, part in enumerate(parts):
+        part.write.parquet(path, mode="append" if number else "error", partitionBy="source_id")
+    return read_enriched(parts[0].sparkSession, path)
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
@@ -181,8 +206,8 @@ class EnrichedMonths:
         self._registry = RouteRegistry(spark, f"{folder}/routes")
 
     def finished(self) -> dict[str, int]:
-        """The finished months, also those left without a valid stop, and the run that wrote each."""
-        return {month: int(writer.removeprefix("run-")) for month, writer in self.table.replaced_by().items()}
+        """The finished months, also those without a valid stop, and the run that wrote each; 0 for mere corrections."""
+        return {month: int(edition.split("-")[1]) for month, edition in self.table.editions().items()}
 
     def last_run(self) -> int:
         """The number of the last run that wrote anything, or 0."""
@@ -191,13 +216,24 @@ class EnrichedMonths:
     def add_new(self, raw: DataFrame, surroundings: Surroundings, run: int, months_per_commit: int = 12) -> list[str]:
         """Enrich the months of ``raw`` that aren't finished, and return them. A stop loses at most one commit."""
         finished = self.finished()
-        new_months = [month for month in list_months(raw) if month not in finished]
+        new_months = [month for month in list_months(raw) if not finished.get(month)]
         for start in range(0, len(new_months), months_per_commit):
             months = new_months[start : start + months_per_commit]
-            enriched = enrich(raw.where(F.col("source_id").isin(months)), surroundings, self._registry)
-            self.table.replace_partitions(_in_journey_order(enriched), months, f"run-{run}")
+            parts = enrich(raw.where(F.col("source_id").isin(months)), surroundings, self._registry)
+            self.table.replace_partitions(reduce(DataFrame.union, parts), months, f"run-{run}")
         return new_months
 
+    def correct(self, raw: DataFrame, redeliveries: DataFrame, surroundings: Surroundings) -> list[str]:
+        """Enrich anew the months whose corrections have changed, and return all months that have corrections."""
+
+        def enriched(months: list[str]) -> DataFrame:
+            corrected = stage(corrected_raw(raw, redeliveries, months))
+            return reduce(DataFrame.union, enrich(corrected, surroundings, self._registry))
+
+        runs, corrections = self.finished(), correction_editions(redeliveries)
+        self.table.refresh({month: f"run-{runs.get(month, 0)}-{mark}" for month, mark in corrections.items()}, enriched)
+        return sorted(corrections)
+
     def describe(self) -> DataFrame:
         """One row per finished month, with the run that wrote it and control totals of its stored rows."""
         runs = small_table(self._spark, self.finished().items(), {"source_id": "string", "written_by_run": "int"})

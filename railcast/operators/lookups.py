@@ -30,19 +30,22 @@ def join_by_shuffle(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
 
 
 def join_per_journey(rows: DataFrame, journeys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner join to one narrow row per journey. Only those are hashed, so the wide ``rows`` keep their order."""
+    """An inner join to one narrow row per journey. Only those are hashed, so the wide ``rows`` keep their order.
+
+    A task hashes under a hundredth of the bytes that it streams, so partitions sized for the rows bound that table.
+    """
     return rows.join(journeys.hint("shuffle_hash"), list(key))
 
 
-def _row_bytes(table: DataFrame) -> str:
-    """SQL for the bytes a row takes in memory: a word per field, plus its text and nested values."""
+def _size_bytes(table: DataFrame) -> Column:
+    """An aggregate for the bytes that rows take in memory: a word per field, plus its text and nested values."""
     terms = [f"{8 * (len(table.columns) + 1)}L"]
     for name, data_type in table.dtypes:
         if data_type in ("string", "binary"):
             terms.append(f"coalesce(octet_length({name}), 0)")
         elif "<" in data_type:
             terms.append(f"4L * coalesce(octet_length(to_json({name})), 0)")
-    return " + ".join(terms)
+    return F.expr(f"coalesce(sum({' + '.join(terms)}), 0L) AS size_bytes")
 
 
 @dataclass(frozen=True)
@@ -60,16 +63,28 @@ class Lookup:
     def of(cls, table: DataFrame) -> Lookup:
         """Compute ``table`` now, measuring it on the way."""
         measured = Observation()
-        stored = checkpoint(table.observe(measured, F.expr(f"coalesce(sum({_row_bytes(table)}), 0L) AS size_bytes")))
+        stored = checkpoint(table.observe(measured, _size_bytes(table)))
         return cls(stored, measured.get["size_bytes"])
 
+    @property
+    def fits(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size_bytes <= broadcast_limit(self.table.sparkSession)
+
+    def sizes_by(self, column: str) -> dict:
+        """The size in bytes for each value of a ``column`` that has few, such as the month."""
+        return dict(self.table.groupBy(column).agg(_size_bytes(self.table)).collect())
+
     def select(self, *columns: str) -> Lookup:
         """Some of the columns, given as SQL expressions that rename or narrow them."""
         return replace(self, table=self.table.selectExpr(*columns))
 
     def where(self, condition: Column | str) -> Lookup:
-        """Some of the rows."""
-        return replace(self, table=self.table.where(condition))
+        """Some of the rows. They are measured anew if they might be broadcast although the whole can't."""
+        rows = self.table.where(condition)
+        if self.fits or broadcast_limit(rows.sparkSession) < 0:
+            return replace(self, table=rows)
+        return Lookup(rows, rows.agg(_size_bytes(rows)).first().size_bytes)
 
     def join_to(
         self, facts: DataFrame, on: Sequence[str], how: str = "left", spread_by: Sequence[str] = ("row_order",)
@@ -77,10 +92,12 @@ class Lookup:
         """``facts.join(table, on, how)`` for an inner, left, semi or anti join.
 
         ``spread_by`` names columns of ``facts`` that vary within a key. Salting by them instead of at random sends
-        a row to the same task when a lost stage is retried.
+        a row to the same task when a lost stage is retried. Name none for a key that can't be hot.
         """
-        if self.size_bytes <= broadcast_limit(facts.sparkSession):
+        if self.fits:
             return facts.join(F.broadcast(self.table), list(on), how)
+        if not spread_by:
+            return join_by_shuffle(facts, self.table, on, how)
         salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), SALT_BUCKETS))
         copies = self.table.selectExpr("*", f"explode(sequence(0, {SALT_BUCKETS - 1})) AS _salt")
         return join_by_shuffle(salted, copies, [*on, "_salt"], how).drop("_salt")

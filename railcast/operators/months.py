@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railcast.operators.lookups import Lookup, broadcast_limit
+
 # The two scopes of anything that is fitted to the data, as the columns it is grouped by.
 PER_MONTH = ("source_id",)
 ALL_MONTHS = ()
@@ -29,3 +31,27 @@ def split_off_latest(table: DataFrame) -> tuple[DataFrame, DataFrame]:
 def earliest_month(table: DataFrame) -> DataFrame:
     """The rows of the first month."""
     return table.where(F.col("source_id") == F.lit(table.agg(F.min("source_id")).first()[0]))
+
+
+def broadcast_groups(*monthly: Lookup) -> list[Column]:
+    """Filters that divide all months into as few runs as let each of the ``monthly`` lookups be broadcast for a run.
+
+    Months whose share is too large by itself make up one more group.
+    """
+    limit = broadcast_limit(monthly[0].table.sparkSession)
+    sizes = [lookup.sizes_by("source_id") for lookup in monthly if 0 <= limit < lookup.size_bytes]
+
+    def fit(months: list[str]) -> bool:
+        return all(sum(size.get(month, 0) for month in months) <= limit for size in sizes)
+
+    runs, too_large = [[]], []
+    for month in sorted(set().union(*sizes)):
+        if not fit([month]):
+            too_large.append(month)
+        elif fit([*runs[-1], month]):
+            runs[-1].append(month)
+        else:
+            runs.append([month])
+    *listed, _ = [group for group in (*runs, too_large) if group] or [[]]
+    others = ~F.col("source_id").isin([month for group in listed for month in group]) if listed else F.lit(True)
+    return [*(F.col("source_id").isin(group) for group in listed), others]

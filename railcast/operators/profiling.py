@@ -9,8 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railcast.operators.ordinals import number_rows
 from railcast.sources.schemas import SchemaError
 from railcast.sources.tables import write_table
+from railcast.sources.workspace import checkpoint
 
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
@@ -66,6 +68,27 @@ def value_profile(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     )
 
 
+def rank_by_completeness(stops: DataFrame) -> DataFrame:
+    """One row per month of stops with weather: the delay and weather values it lacks, and its rank by their share."""
+    delays = ["delay_arr", "delay_dep"]
+    weather = ["temp", "wpgt", "coco", "temp_next", "wpgt_next", "coco_next"]
+
+    def missing(columns: list[str]) -> str:
+        return " + ".join(f"count_if({name} IS NULL)" for name in columns)
+
+    months = checkpoint(
+        stops.groupBy("source_id")
+        .agg(
+            F.expr("count(*) AS stops"),
+            F.expr(f"{missing(delays)} AS missing_delays"),
+            F.expr(f"{missing(weather)} AS missing_weather"),
+        )
+        .selectExpr("*", f"(missing_delays + missing_weather) / ({len(delays + weather)} * stops) AS missing_share")
+    )
+    ranked, _ = number_rows(months, ["missing_share", "source_id"], "position")
+    return ranked.selectExpr(*months.columns, "int(position + 1) AS completeness_rank")
+
+
 def _without_nan(table: DataFrame) -> DataFrame:
     columns = (f"nanvl({name}, NULL) AS {name}" if kind == "double" else name for name, kind in table.dtypes)
     return table.selectExpr(*columns)

@@ -7,22 +7,28 @@ sites' series. Its size depends on the network and the calendar, not on the traf
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railcast.functions.geo import cells_around, great_circle_km, grid_cell
 from railcast.functions.numbers import nan_to_null
-from railcast.functions.times import floor_hour, parse_date, year_month
-from railcast.operators.lookups import Lookup
+from railcast.functions.times import floor_hour, year_month
+from railcast.operators.lookups import Lookup, join_by_shuffle
 from railcast.operators.months import list_months
 from railcast.sources.schemas import TABLES, WEATHER_MEASURES
 from railcast.sources.store import PartitionedTable
+from railcast.sources.workspace import checkpoint
 
 MAX_SITE_KM = 35.0
 STOP_MEASURES = tuple(name for name in WEATHER_MEASURES if name != "tsun")
 # Rain, peak gust and condition are carried over gaps; missing snow means none.
 CARRIED_MEASURES = ("prcp", "wpgt", "coco")
+# The instants whose hours a stop can need weather for.
+WEATHER_INSTANTS = ("real_datetime_arr", "real_datetime_dep", "planned_datetime_arr_next")
+
+_STANDING, _RECEIPTS, _QUARANTINE = "standing-", "receipts-", "quarantine"
 
 
 def nearest_sites(stations: DataFrame, sites: DataFrame, max_km: float = MAX_SITE_KM) -> DataFrame:
@@ -80,44 +86,50 @@ def standing_readings(observations: DataFrame, time_zone: str | None = None) ->
 
 
 class ReadingStore:
-    """The stored standing readings by calendar month, and a quarantine for those without a site or full hour."""
+    """The stored standing readings by calendar month, and a quarantine for those without a site or full hour.
+
+    Every reading that is merged leaves its ``row_order`` as a receipt, in the same commit. Readings that have one are
+    skipped, so deliveries may overlap, repeat and come in any order.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        fields = TABLES["weather_observations"]
-        stored_fields = {**fields, "versions": "bigint", "obs_month": "string"}
-        self.readings = PartitionedTable(spark, f"{folder}/readings", stored_fields, "obs_month")
-        self.quarantine = PartitionedTable(spark, f"{folder}/quarantine", {**fields, "sender": "string"}, "sender")
+        fields = {**TABLES["weather_observations"], "part": "string"}
+        self._table = PartitionedTable(spark, f"{folder}/readings", {**fields, "versions": "bigint"}, "part")
+
+    def readings(self) -> DataFrame:
+        """The standing reading of each site and hour."""
+        return self._table.read(part for part in self._table.piece_counts() if part.startswith(_STANDING))
+
+    def quarantine(self) -> DataFrame:
+        """The readings that were left out."""
+        return self._table.read([_QUARANTINE])
 
-    def apply(self, delivery: DataFrame, sender: str, sequence: int = 0) -> None:
-        """Merge a sender's delivery with this number, once, rewriting only the months it has readings for."""
+    def apply(self, delivery: DataFrame) -> None:
+        """Merge the readings that are new, reading and rewriting only the months that they belong to."""
         usable, unusable = split_readings(delivery)
-        self.quarantine.write(unusable.withColumn("sender", F.lit(sender)), sender, sequence)
-        if self.readings.has_applied(sender, sequence):
+        filed = _filed(usable, _RECEIPTS).unionByName(unusable.withColumn("part", F.lit(_QUARANTINE)))
+        known = self._table.read(list_months(filed, "part")).select("row_order")
+        new = checkpoint(join_by_shuffle(filed, known, ["row_order"], "left_anti").withColumn("versions", F.lit(1)))
+        if not (parts := list_months(new, "part")):
             return
-        incoming = usable.withColumns({"versions": F.lit(1), "obs_month": year_month("obs_time")})
-        months = list_months(incoming, "obs_month")
-        merged = latest_readings(self.readings.read(months).unionByName(incoming))
-        self.readings.write(merged.withColumn("obs_month", year_month("obs_time")), sender, sequence, months)
 
-    def catch_up(self, observations: DataFrame, deliveries: int) -> None:
-        """Apply what a growing table has gained since the last call, as consecutive ranges of ``row_order``.
+        months = [part.replace(_RECEIPTS, _STANDING) for part in parts if part != _QUARANTINE]
+        incoming, left_out = new.where(F.col("part") != _QUARANTINE), new.where(F.col("part") == _QUARANTINE)
+        merged = _filed(latest_readings(self._table.read(months).unionByName(incoming)), _STANDING)
+        changes = merged.unionByName(left_out).unionByName(incoming.select("row_order", "part"), True)
+        self._table.write(changes, "merge", self._table.version, replacing=months)
 
-        Each range is numbered by its last ``row_order``. One that a stop left half applied is finished first.
-        """
-        sender = "weather_observations"
+    def catch_up(self, observations: DataFrame, deliveries: int) -> None:
+        """Apply a table of readings as so many ranges of ``row_order``, each with a commit of its own."""
+        shares = [part / deliveries for part in range(deliveries)]
+        starts = observations.agg(F.percentile_approx("row_order", shares)).first()[0] or [None]
+        for after, last in pairwise([None, *starts[1:], None]):
+            is_outside = (F.col("row_order") <= F.lit(after)) | (F.col("row_order") > F.lit(last))
+            self.apply(observations.where(~F.coalesce(is_outside, F.lit(False))))
 
-        def unapplied() -> DataFrame:
-            done = self.readings.last_sequence(sender)
-            return observations if done is None else observations.where(f"row_order > {done}")
 
-        if (begun := self.quarantine.last_sequence(sender)) is not None:
-            self.apply(unapplied().where(f"row_order <= {begun}"), sender, begun)
-        shares = [part / deliveries for part in range(deliveries)]
-        starts, last = unapplied().agg(F.percentile_approx("row_order", shares), F.max("row_order")).first()
-        if last is None:
-            return
-        for end in [*(start for start in starts[1:] if start < last), last]:
-            self.apply(unapplied().where(f"row_order <= {end}"), sender, end)
+def _filed(readings: DataFrame, kind: str) -> DataFrame:
+    return readings.withColumn("part", F.concat(F.lit(kind), year_month("obs_time")))
 
 
 def weather_spans(
@@ -138,10 +150,10 @@ def weather_spans(
     return spans.join(station_sites.select("ptcar_id", "site_id"), "ptcar_id", "left")
 
 
-def days_with_stops(raw: DataFrame) -> DataFrame:
-    """Every ``day`` on which a raw stop can need weather."""
-    texts = raw.selectExpr("explode(array(real_date_arr, real_date_dep, planned_date_arr)) AS text").distinct()
-    return texts.select(parse_date("text").alias("day"))
+def travel_days(journeys: DataFrame) -> DataFrame:
+    """Every ``day`` on which journeys that are packed with their ``WEATHER_INSTANTS`` can need weather."""
+    days = f"transform(concat({', '.join(WEATHER_INSTANTS)}), instant -> date(instant))"
+    return journeys.selectExpr(f"explode(array_distinct({days})) AS day")
 
 
 def site_hours(spans: DataFrame, readings: DataFrame, days: DataFrame | None = None) -> DataFrame:

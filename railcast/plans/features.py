@@ -47,8 +47,9 @@ def enrich_new_months(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     raw, surroundings = read_table(spark, data_dir, "stop_events"), read_surroundings(spark, data_dir)
     store = EnrichedMonths(spark, job_folder(spark, "enrich_new_months", output_dir))
-    for run, months in enumerate(split_off_latest(raw), store.last_run() + 1):
-        store.add_new(months, surroundings, run)
+    earlier, latest = split_off_latest(raw)
+    store.add_new(earlier, surroundings, store.last_run() + 1)
+    store.add_new(latest, surroundings, max(store.last_run(), 1) + 1)
     delivered = raw.groupBy("source_id").agg(F.expr("count(*) AS raw_rows"))
     leading = ("source_id", "written_by_run", "raw_rows")
     return delivered.join(store.describe(), "source_id").selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")

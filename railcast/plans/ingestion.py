@@ -50,12 +50,12 @@ def upsert_weather_observations(
 ) -> DataFrame:
     """Merge new weather readings into a stored table with one standing reading per site and hour.
 
-    The readings delivered since the last run are applied in ``deliveries`` consecutive parts, each committed on its
-    own, so that a stop loses at most one of them. Readings without a site or a full hour are quarantined.
+    The readings that no earlier run has seen, whatever their ``row_order``, are applied in ``deliveries`` parts, so
+    that a stop loses at most one of them. Readings without a site or a full hour are quarantined.
     """
     store = ReadingStore(spark, job_folder(spark, "upsert_weather_observations", output_dir))
     store.catch_up(read_table(spark, data_dir, "weather_observations"), deliveries)
-    return store.readings.read().select("site_id", "obs_time", *WEATHER_MEASURES, "versions")
+    return store.readings().select("site_id", "obs_time", *WEATHER_MEASURES, "versions")
 
 
 def ingest_training_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.functions.times import seconds_between
 from railcast.operators.enrichment import Surroundings, weather_series
 from railcast.operators.lookups import Lookup
 from railcast.operators.medians import delay_summary
-from railcast.operators.ordinals import number_rows
+from railcast.operators.months import broadcast_groups
+from railcast.operators.profiling import rank_by_completeness
 from railcast.operators.quality import judge_journeys, kept_stops, valid_stops
 from railcast.operators.stops import stops_for_grouping
 from railcast.operators.weather import (
     STOP_MEASURES,
+    WEATHER_INSTANTS,
     attach_next_weather,
     attach_weather,
     site_hours,
@@ -34,13 +38,16 @@ def _station_spans(spark: SparkSession, data_dir: str, surroundings: Surrounding
 def _stops_with_weather(spark: SparkSession, data_dir: str, *columns: str, look_ahead: bool = True) -> DataFrame:
     """Valid stops with ``columns``, their own weather and, with ``look_ahead``, that of the next stop."""
     raw, surroundings = read_table(spark, data_dir, "stop_events"), read_surroundings(spark, data_dir)
-    carry = ["row_order", "ptcar_id", "real_datetime_arr", "real_datetime_dep", *columns]
-    if look_ahead:
-        carry += ["next_stop_encoded", "planned_datetime_arr_next"]
+    carry = ["row_order", "ptcar_id", "next_stop_encoded", *WEATHER_INSTANTS, *columns]
     journeys = judge_journeys(stops_for_grouping(raw), surroundings.stations, carry)
-    series = weather_series(raw, journeys, surroundings)
-    stops = attach_weather(kept_stops(journeys, "source_id", *carry), surroundings.station_sites, series)
-    return attach_next_weather(stops, surroundings.station_sites, series) if look_ahead else stops
+    sites, all_series = surroundings.station_sites, weather_series(journeys, surroundings)
+
+    def part(months: Column) -> DataFrame:
+        series = all_series.where(months)
+        stops = attach_weather(kept_stops(journeys.where(months), "source_id", *carry), sites, series)
+        return attach_next_weather(stops, sites, series) if look_ahead else stops
+
+    return reduce(DataFrame.unionByName, map(part, broadcast_groups(all_series)))
 
 
 def match_weather_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,21 +104,4 @@ def delay_by_weather_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_months_by_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the months by how few delay and weather values their valid stops lack, to choose months for training."""
-    delays = ["delay_arr", "delay_dep"]
-    weather = ["temp", "wpgt", "coco", "temp_next", "wpgt_next", "coco_next"]
-
-    def missing(columns: list[str]) -> str:
-        return " + ".join(f"count_if({name} IS NULL)" for name in columns)
-
-    months = checkpoint(
-        _stops_with_weather(spark, data_dir, *delays)
-        .groupBy("source_id")
-        .agg(
-            F.expr("count(*) AS stops"),
-            F.expr(f"{missing(delays)} AS missing_delays"),
-            F.expr(f"{missing(weather)} AS missing_weather"),
-        )
-        .selectExpr("*", f"(missing_delays + missing_weather) / ({len(delays + weather)} * stops) AS missing_share")
-    )
-    ranked, _ = number_rows(months, ["missing_share", "source_id"], "position")
-    return ranked.selectExpr(*months.columns, "int(position + 1) AS completeness_rank")
+    return rank_by_completeness(_stops_with_weather(spark, data_dir, "delay_arr", "delay_dep"))

@@ -103,7 +103,7 @@ class ValidJourneys:
         """The journeys that are now on ``routes``. Only those that ever were have their versions compared."""
         ever_on = routes.matching(self.journeys.upserts(months), MONTHLY_ROUTE, spread_by=JOURNEY_KEY)
         candidates = Lookup.of(ever_on.select(*JOURNEY_KEY).distinct())
-        current = self.journeys.read(months, only=lambda rows: candidates.matching(rows, JOURNEY_KEY, JOURNEY_KEY))
+        current = self.journeys.read(months, only=lambda rows: candidates.matching(rows, JOURNEY_KEY, spread_by=()))
         return routes.matching(current, MONTHLY_ROUTE, spread_by=JOURNEY_KEY).select(*_JOURNEY_FIELDS)
 
     @staticmethod
