@@ -75,6 +75,16 @@ def _slot(instant: str) -> str:
     return f"floor(bigint({instant} - {_TIME_ZERO}) / {EPISODE_GAP_SECONDS})"
 
 
+def _months_of(cells: DataFrame) -> list[str]:
+    slot_start = f"timestampadd(SECOND, slot * {EPISODE_GAP_SECONDS}, {_TIME_ZERO})"
+    return list_months(cells.withColumn("month", month_partition(slot_start)), "month")
+
+
+def _in_each_month(episodes: DataFrame) -> DataFrame:
+    firsts = "sequence(trunc(date(first_arrival), 'month'), date(last_arrival), INTERVAL 1 MONTH)"
+    return episodes.selectExpr("*", f"explode({firsts}) AS month").withColumn("month", month_partition("month"))
+
+
 def _episodes(calls: DataFrame) -> DataFrame:
     """Join up slots into episodes. The window sees a station's slots, at most 48 a day, and not its arrivals."""
     in_time = "OVER (PARTITION BY ptcar_id ORDER BY slot)"
@@ -100,7 +110,8 @@ class DelayEpisodes:
     """The stored ``episodes``, and the late ``calls`` they consist of, summed up per station, slot and train.
 
     Arrivals in one slot are never further apart than the gap, so a slot belongs to one episode, and a new arrival
-    can only reach episodes in its own slot and the two beside it.
+    can only reach episodes in its own slot and the two beside it. An episode is stored in every month that it spans,
+    so a batch reads only the months of those slots.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -122,16 +133,21 @@ class DelayEpisodes:
 
         spanned = f"explode(sequence({_slot('first_arrival')}, {_slot('last_arrival')})) AS slot"
         within_reach = calls.selectExpr("ptcar_id", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
-        stored = self.episodes.read().selectExpr(*_SPAN_FIELDS, spanned)
+        stations = Lookup.of(calls.select("ptcar_id").distinct())
+        stored = self.episodes.read(
+            _months_of(within_reach), only=lambda rows: stations.matching(rows, ["ptcar_id"], ["first_arrival"])
+        ).selectExpr(*_SPAN_FIELDS, spanned)
         reopened = checkpoint(join_by_shuffle(stored, within_reach, _CELL, "left_semi").drop("slot").distinct())
 
         cells = Lookup.of(calls.select(*_CELL).union(reopened.selectExpr("ptcar_id", spanned)).distinct())
-        slot_start = f"timestampadd(SECOND, slot * {EPISODE_GAP_SECONDS}, {_TIME_ZERO})"
-        months = list_months(cells.table.withColumn("month", month_partition(slot_start)), "month")
-        rebuilt = _episodes(cells.matching(self.calls.read(months), _CELL, spread_by=["train_no"]))
-        changes = join_by_shuffle(rebuilt, reopened.select(*_EPISODE_KEY), _EPISODE_KEY, "full")
-        dated = changes.withColumn("month", month_partition("first_arrival"))
-        self.episodes.apply(batch_id, dated, delete_where="late_arrivals IS NULL")
+        rebuilt = _episodes(cells.matching(self.calls.read(_months_of(cells.table)), _CELL, spread_by=["train_no"]))
+        key = [*_EPISODE_KEY, "month"]
+        changes = join_by_shuffle(_in_each_month(rebuilt), _in_each_month(reopened).select(*key), key, "full")
+        self.episodes.apply(batch_id, changes, delete_where="late_arrivals IS NULL")
+
+    def read(self) -> DataFrame:
+        """Every episode, once."""
+        return self.episodes.read().where(F.col("month") == month_partition("first_arrival")).select(*_EPISODE_FIELDS)
 
 
 def stream_delay_episodes(
@@ -142,4 +158,4 @@ def stream_delay_episodes(
     spells = DelayEpisodes(spark, folder)
     late = _read_arrivals(spark, data_dir, files_per_batch).where(f"delay_arr >= {LATE_SECONDS}")
     for_each_batch(late, folder, spells.apply)
-    return spells.episodes.read().select(*_EPISODE_FIELDS)
+    return spells.read()

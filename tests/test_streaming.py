@@ -14,7 +14,7 @@ from railcast.streaming.journeys import stream_journey_progress, stream_valid_jo
 from railcast.streaming.stations import stream_delay_episodes
 from railcast.streaming.weather import stream_stop_weather
 from tests.comparison import assert_same_table, column, rows, run_sql
-from tests.faults import stopped_before_committing
+from tests.faults import stopped_before_committing, unreadable
 from tests.railway import (
     LINE,
     journey,
@@ -88,6 +88,18 @@ def test_a_late_arrival_joins_two_stored_episodes(spark, tmp_path):
     assert arrive("2024-01-31 23:45") == [(3, 1), (1, 1)]
 
 
+def test_a_batch_reaches_an_episode_from_last_month_and_reads_no_other_month(spark, tmp_path):
+    def arrive(*clocks: str):
+        stop = {"source_id": "m", "ptcar_no": 1, "train_no": 5, "delay_arr": 360}
+        late = [stop | spelled("real", "arr", datetime.fromisoformat(clock)) for clock in clocks]
+        return stream_delay_episodes(spark, write_tables(tmp_path / "in", stop_events=late), str(tmp_path / "out"))
+
+    arrive("2023-11-15 12:00", "2024-01-31 23:50", "2024-02-01 00:15", "2024-02-01 00:40")
+    with unreadable(tmp_path / "out", "month=2023-11"):
+        episodes = arrive("2024-02-01 01:05")
+    assert rows(episodes, "late_arrivals", order=["first_arrival"]) == [(1,), (4,)]
+
+
 def test_a_route_is_withdrawn_and_restored_as_a_spoiling_journey_grows(strict_spark, tmp_path):
     spoiler = with_first_leg(journey(2, "2024-01-20 08:00", [*LINE, 8]), -30)
     stops = numbered([*journey(1, "2024-01-05 08:00"), *spoiler])
