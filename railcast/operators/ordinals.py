@@ -15,24 +15,39 @@ from pyspark.sql import functions as F
 from railcast.operators.lookups import Lookup
 from railcast.sources.workspace import checkpoint
 
-# monotonically_increasing_id keeps a row's index within its partition in this many low bits.
-_INDEX_BITS = 33
+# monotonically_increasing_id keeps a row's index within its partition in its low 33 bits.
+_INDEX = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
 def _sorted_ranges(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Adds ``_range`` and ``_index``. The checkpoint pins them, as range bounds are sampled anew by each query."""
     ranges = table.repartitionByRange(*order).sortWithinPartitions(*order)
-    index = f"monotonically_increasing_id() & {2**_INDEX_BITS - 1} AS _index"
-    return checkpoint(ranges.selectExpr("*", "spark_partition_id() AS _range", index))
+    return checkpoint(ranges.selectExpr("*", "spark_partition_id() AS _range", f"{_INDEX} AS _index"))
+
+
+def _start_of_range(sizes: dict[int, int]) -> str:
+    """SQL for the total of the ``sizes`` of all ranges before a row's own."""
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    return f"array({', '.join(f'{first}L' for first in starts)})[_range]"
 
 
 def number_rows(table: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """``table`` sorted by ``order`` with the bigint column ``name`` counting from 0, and its number of rows."""
     ranges = _sorted_ranges(table, order)
     sizes = dict(ranges.groupBy("_range").count().collect())
-    starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
-    start = f"array({', '.join(f'{first}L' for first in starts)})[_range]"
-    return ranges.withColumn(name, F.expr(f"{start} + _index")).drop("_range", "_index"), starts[-1]
+    numbered = ranges.withColumn(name, F.expr(f"{_start_of_range(sizes)} + _index"))
+    return numbered.drop("_range", "_index"), sum(sizes.values())
+
+
+def number_groups_and_rows(table: DataFrame, key: Sequence[str], order: str, group_name: str, row_name: str) -> DataFrame:
+    """``table`` sorted by ``key`` and ``order``, with its small groups and its rows counted from 0, in one shuffle."""
+    members = F.expr(f"sort_array(collect_list(struct({order}, struct({', '.join(table.columns)}) AS row))).row")
+    groups = table.repartitionByRange(*key).groupBy(*key).agg(members.alias("_rows")).sortWithinPartitions(*key)
+    rows = groups.selectExpr(f"{_INDEX} AS _group", "_rows").selectExpr("_group", "inline(_rows)")
+    ranges = checkpoint(rows.selectExpr("*", "spark_partition_id() AS _range", f"{_INDEX} AS _index"))
+    sizes = ranges.groupBy("_range").agg(F.max("_group") + 1, F.count("*")).collect()
+    first_group, first_row = (_start_of_range({size[0]: size[place] for size in sizes}) for place in (1, 2))
+    return ranges.selectExpr(f"{first_row} + _index AS {row_name}", f"{first_group} + _group AS {group_name}", *table.columns)
 
 
 def number_within(table: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

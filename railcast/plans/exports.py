@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railcast.operators.lookups import Lookup, join_per_journey
+from railcast.operators.enrichment import ENRICHED_FIELDS, read_enriched
 from railcast.operators.months import earliest_month
-from railcast.operators.ordinals import number_rows
+from railcast.operators.ordinals import number_groups_and_rows, number_rows
 from railcast.operators.profiling import column_profile, narrowest_types, require_filled, write_narrowed
 from railcast.operators.sequences import SAMPLE_KEY
+from railcast.plans.features import enrich_stop_events
 from railcast.session import concurrently
 from railcast.sources.csv_files import write_csv
 from railcast.sources.schemas import TRAINING_FIELDS
@@ -24,35 +26,39 @@ def export_training_sample(
 ) -> DataFrame:
     """Export the first rows of the earliest training month as CSV, with a profile of that month's columns.
 
-    The first rows are found by sorting keys alone; ``limit`` would send that many full rows from every task to one.
+    The sizes of the first journeys tell where the sample ends, so only the journeys up to there are read and sorted.
     """
     month = earliest_month(read_table(spark, data_dir, "training_rows"))
     folder = job_folder(spark, "export_training_sample", output_dir)
-    (positions, _), _ = concurrently(
+    last_journey, _ = concurrently(
         spark,
-        lambda: number_rows(month.select(*_ROW_KEY), _ROW_KEY, "position"),
+        lambda: _journey_of_row(month, sample_rows),
         lambda: write_table(column_profile(month, TRAINING_FIELDS), f"{folder}/profile"),
     )
-    first = Lookup.of(positions.where(f"position < {sample_rows}")).join_to(month, _ROW_KEY, "inner", _ROW_KEY)
-    sample = checkpoint(first.selectExpr("position", *month.columns))
-    write_csv(sample.orderBy("position").selectExpr(*TRAINING_FIELDS), f"{folder}/sample")
+    numbered, _ = number_rows(month.where(F.col("journey_id") <= F.lit(last_journey)), _ROW_KEY, "position")
+    sample = numbered.where(f"position < {sample_rows}").selectExpr("position", *month.columns)
+    write_csv(sample.selectExpr(*TRAINING_FIELDS), f"{folder}/sample")
     return sample
 
 
+def _journey_of_row(month: DataFrame, row_number: int) -> int | None:
+    """The journey that holds this row, counted from 1, or else the last. It is among as many first journeys."""
+    first_journeys = month.groupBy("journey_id").count().orderBy("journey_id").limit(row_number)
+    counted = first_journeys.selectExpr("journey_id", "sum(count) OVER (ORDER BY journey_id) - count AS rows_before")
+    return counted.where(f"rows_before < {row_number}").agg(F.max("journey_id")).first()[0]
+
+
 def combine_training_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all training months as one sorted CSV table.
 
     Each month numbers its journeys from 0, so the export gives every journey a ``global_journey_id`` of its own.
     """
     rows = read_table(spark, data_dir, "training_rows")
-    _, (ids, _) = concurrently(
+    _, combined = concurrently(
         spark,
         lambda: require_filled(rows, TRAINING_FIELDS),
-        lambda: number_rows(rows.select(*SAMPLE_KEY).distinct(), SAMPLE_KEY, "global_journey_id"),
+        lambda: number_groups_and_rows(rows, SAMPLE_KEY, "current_stop_number", "global_journey_id", "position"),
     )
-    identified = join_per_journey(rows, ids, SAMPLE_KEY)
-    numbered, _ = number_rows(identified, ["global_journey_id", "current_stop_number"], "position")
-    combined = numbered.selectExpr("position", "global_journey_id", *rows.columns)
     write_csv(combined, f"{job_folder(spark, 'combine_training_months', output_dir)}/combined")
     return combined
 
@@ -63,3 +69,18 @@ def narrow_column_types(spark: SparkSession, data_dir: str, output_dir: str | No
     types = checkpoint(narrowest_types(rows, TRAINING_FIELDS))
     write_narrowed(rows, types, job_folder(spark, "narrow_column_types", output_dir))
     return types
+
+
+def narrow_enriched_types(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, enriched_dir: str | None = None
+) -> DataFrame:
+    """Store each enriched month with its numeric columns in the smallest types that hold them, and return those types.
+
+    The enriched table is written first, unless ``enriched_dir`` names one that exists.
+    """
+    folder = job_folder(spark, "narrow_enriched_types", output_dir)
+    stops = read_enriched(spark, enriched_dir) if enriched_dir else enrich_stop_events(spark, data_dir, folder)
+    numeric = [name for name, kind in ENRICHED_FIELDS.items() if kind in ("int", "bigint", "double")]
+    types = checkpoint(narrowest_types(stops, numeric))
+    write_narrowed(stops, types, folder)
+    return types

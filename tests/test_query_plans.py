@@ -6,15 +6,21 @@ import re
 
 import pytest
 
-from railcast.operators.enrichment import enrich
+from railcast.operators import ordinals
+from railcast.operators.enrichment import enrich, write_enriched
 from railcast.operators.journeys import link_stops
 from railcast.operators.lookups import Lookup
 from railcast.operators.months import split_off_latest
+from railcast.plans.exports import combine_training_months, export_training_sample
 from railcast.plans.inputs import read_journey_stops, read_station_sites, read_surroundings
 from railcast.plans.reports import worst_journeys_per_day
 from railcast.plans.samples import scale_training_features
+from railcast.sources.schemas import WEATHER_MEASURES
 from railcast.sources.store import KeyedTable
 from railcast.sources.tables import read_table
+from railcast.sources.workspace import checkpoint
+from tests.comparison import rows
+from tests.railway import LINE, journey, stations, write_tables
 
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython")
 
@@ -29,14 +35,50 @@ def plan_of(capsys):
 
 
 def test_full_stop_rows_are_shuffled_and_sorted_once_for_enrichment(spark, small_dir, plan_of):
-    enriched = enrich(read_table(spark, small_dir, "stop_events"), read_surroundings(spark, small_dir))
-    plan = plan_of(enriched.sortWithinPartitions("source_id", "datdep", "train_no", "row_order"))
+    [enriched] = enrich(read_table(spark, small_dir, "stop_events"), read_surroundings(spark, small_dir))
+    plan = plan_of(enriched)
     shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\w+)#\w+, (\w+)#", plan)
     assert shuffled_by == [("source_id", "service_date", "train_no")] * 2
     assert [len(re.findall(rf"- {node} ", plan)) for node in ("Exchange", "Sort", "Window")] == [2, 1, 1]
     assert not UNSCALABLE.search(plan)
 
 
+def wide_shuffles(plan: str) -> int:
+    """How many exchanges of a formatted plan carry a column that only the full stop rows have."""
+    return len(re.findall(r"\) Exchange\nInput .*line_no_dep", plan))
+
+
+def test_two_years_are_enriched_with_one_shuffle_per_write_and_whole_journeys(spark, tmp_path, plan_of):
+    days = [f"{year}-{month:02}-{day:02}" for year in (2022, 2023) for month in range(1, 13) for day in (1, 28)]
+    stops = [stop for day in days for stop in journey(1, f"{day} 08:00")]
+    sites = [{"site_id": station["ptcar_id"], **station} for station in stations(LINE)]
+    data_dir = write_tables(tmp_path, stop_events=stops, stations=stations(), weather_sites=sites)
+    hour = "timestampadd(HOUR, id DIV 7, TIMESTAMP_NTZ '2022-01-01') AS obs_time"
+    measures = (f"1D AS {name}" for name in WEATHER_MEASURES)
+    readings = spark.range(7 * 24 * 730).selectExpr("id AS row_order", "id % 7 + 1 AS site_id", hour, *measures)
+    readings.write.parquet(f"{data_dir}/weather_observations.parquet")
+
+    parts = enrich(read_table(spark, data_dir, "stop_events"), read_surroundings(spark, data_dir))
+    plans = [plan_of(part, "formatted") for part in parts]
+    assert [wide_shuffles(plan) for plan in plans] == [1, 1] and "SortMergeJoin" not in "".join(plans)
+    written = write_enriched(parts, str(tmp_path / "enriched")).selectExpr("datdep", "temp", "input_file_name()")
+    assert rows(written.groupBy(*written.columns).count(), "temp", "count") == [(1.0, 7)] * len(days)
+
+
+def test_full_stop_rows_are_shuffled_once_even_if_nothing_can_be_broadcast(strict_spark, small_dir, plan_of):
+    [enriched] = enrich(read_table(strict_spark, small_dir, "stop_events"), read_surroundings(strict_spark, small_dir))
+    assert wide_shuffles(plan_of(enriched, "formatted")) == 1
+
+
+def test_exports_shuffle_their_rows_once_and_the_sample_reads_few(spark, small_dir, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ordinals, "checkpoint", lambda table: plans.append(plan_of(table, "formatted")) or checkpoint(table))
+    sample = export_training_sample(spark, small_dir, sample_rows=100)
+    combined = combine_training_months(spark, small_dir)
+    assert rows(sample) == rows(combined.where("position < 100").drop("global_journey_id"))
+    assert [plan.count(") Exchange") for plan in plans] == [1, 1] and "LessThanOrEqual(journey_id," in plans[0]
+
+
 def test_columns_that_a_job_doesnt_use_are_not_read(spark, small_dir, plan_of):
     plan = plan_of(link_stops(read_journey_stops(spark, small_dir)).select("next_stop_encoded"), "formatted")
     read = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
@@ -70,6 +112,15 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, plan_of):
         assert join in plan_of(Lookup.of(table).join_to(facts, ["key"]))
 
 
+def test_part_of_a_lookup_has_its_own_size_and_a_cold_key_is_not_salted(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100kb")
+    facts = session.range(10).selectExpr("id AS row_order", "id AS key")
+    lookup = Lookup.of(session.range(10).selectExpr("id AS key", "repeat('x', if(id = 0, 200000, 1)) AS text"))
+    assert "BroadcastHashJoin" in plan_of(lookup.where("key > 0").join_to(facts, ["key"]))
+    assert not re.search("Broadcast|_salt", plan_of(lookup.join_to(facts, ["key"], spread_by=())))
+
+
 def test_a_salted_join_can_be_split_further_at_run_time(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
