@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -20,10 +21,14 @@ _PARTIAL_SUM = "part bigint, vector binary"
 
 @dataclass(frozen=True)
 class StoppingRule:
-    """Stop after ``max_rounds``, or after ``patience`` rounds in a row that didn't lower the validation error."""
+    """Stop after ``max_rounds``, or after ``patience`` rounds in a row that didn't lower the validation error.
+
+    Training also ends with a round that changes the training error by less than the share ``tolerance``.
+    """
 
     max_rounds: int = 70
     patience: int = 10
+    tolerance: float = 0.0
 
     @staticmethod
     def best_round(errors: Sequence[float | None]) -> int:
@@ -35,9 +40,14 @@ class StoppingRule:
         """How many rounds have passed since the best."""
         return len(errors) - cls.best_round(errors) if errors else 0
 
-    def is_met(self, errors: Sequence[float | None]) -> bool:
-        """Whether training ends after the rounds that gave these validation errors."""
-        return len(errors) >= self.max_rounds or self.stalled_rounds(errors) >= self.patience
+    def is_met(self, errors: Sequence[float | None], training_errors: Sequence[float] = ()) -> bool:
+        """Whether training ends after the rounds that gave these validation and training errors."""
+        has_settled = any(abs(old - new) < self.tolerance * old for old, new in pairwise(training_errors))
+        return has_settled or len(errors) >= self.max_rounds or self.stalled_rounds(errors) >= self.patience
+
+
+# For training without validation samples.
+UNTIL_SETTLED = StoppingRule(tolerance=1e-4)
 
 
 class TrainingPasses:
