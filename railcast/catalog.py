@@ -23,6 +23,7 @@ JOB_MODULES = (
     "plans.samples",
     "plans.baselines",
     "plans.forecasting",
+    "plans.scoring",
     "plans.networks",
     "plans.end_to_end",
     "plans.reports",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railcast.models.experiments import save_model
 from railcast.models.forecaster import DelayForecaster
-from railcast.models.history import describe_history
+from railcast.models.history import describe_history, weekend_codes
 from railcast.operators.categories import SERVICE_CODES, STOP_CODES, fit_dictionaries
 from railcast.operators.enrichment import FittedFeatures
 from railcast.operators.journeys import JOURNEY_KEY
@@ -45,9 +45,9 @@ def _numeric_rows(stops: DataFrame, features: FittedFeatures) -> DataFrame:
     return numeric_columns(features.apply(stops), features.dictionaries, FEATURES, keep=[*JOURNEY_KEY, *_CARRIED])
 
 
-def _samples(rows: DataFrame, scale: MinMaxScale) -> DataFrame:
+def _samples(rows: DataFrame, features: FittedFeatures, scale: MinMaxScale) -> DataFrame:
     journeys = pack_rows(scale.apply(rows), ["features", *_CARRIED], key=JOURNEY_KEY)
-    return describe_history(to_samples(cut_midway(journeys)))
+    return describe_history(to_samples(cut_midway(journeys)), weekend_codes(features.dictionaries.table))
 
 
 @dataclass(frozen=True)
@@ -70,12 +70,12 @@ class ForecastBundle:
         features = FittedFeatures(dictionaries, medians)
         rows = _numeric_rows(stops, features)
         scale = MinMaxScale.fit(rows)
-        return cls(features, scale, DelayForecaster.fit(stage(_samples(rows, scale))))
+        return cls(features, scale, DelayForecaster.fit(stage(_samples(rows, features, scale))))
 
     def forecast(self, described: DataFrame) -> DataFrame:
         """One row per stop after the midway cut of each long enough journey. Nothing is fitted."""
         rows = _numeric_rows(described, self.features)
-        forecasts = self.forecaster.forecast(_samples(rows, self.scale))
+        forecasts = self.forecaster.forecast(_samples(rows, self.features, self.scale))
         stops = pair_with_targets(forecasts, *JOURNEY_KEY, *_CARRIED, "horizon", "last_delay AS baseline")
         return stops.drop("actual").withColumnRenamed("delay_arr", "actual").select(*FORECAST_FIELDS)
 

@@ -13,22 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railcast.models.history import INPUT_NAMES
 from railcast.models.regression import Candidate, LinearModel, Settings, train
-from railcast.models.training import StoppingRule
+from railcast.models.training import UNTIL_SETTLED, StoppingRule
 from railcast.sources.files import read_json, write_json
 
 # The farthest horizon of each band but the last, which takes all the rest.
 HORIZON_BANDS = (1, 2, 4, 7, 12, 24)
 
-# Without validation samples there is nothing to stop on; training has levelled off by then.
-FIXED_ROUNDS = StoppingRule(max_rounds=6)
-
 
 def _band_of(horizon: str) -> str:
     cases = " ".join(f"WHEN {horizon} <= {farthest} THEN {band}" for band, farthest in enumerate(HORIZON_BANDS))
     return f"CASE {cases} ELSE {len(HORIZON_BANDS)} END"
 
 
-def train_candidates(samples: DataFrame, candidates: Sequence[Candidate], stopping: StoppingRule) -> None:
+def train_candidates(
+    samples: DataFrame, candidates: Sequence[Candidate], stopping: StoppingRule, names: Sequence[str] = INPUT_NAMES
+) -> None:
     """Train forecasters side by side on the 'train' samples, stopping by the 'validation' ones.
 
     Samples without a ``split`` column are all trained on.
@@ -39,9 +38,10 @@ def train_candidates(samples: DataFrame, candidates: Sequence[Candidate], stoppi
         "inputs",
         "transform(target, delay -> double(delay) - last_delay) AS labels",
         f"transform(horizon, ahead -> {_band_of('ahead')}) AS bands",
+        "last_delay AS offset",
         "split = 'validation' AS held_out" if is_split else "false AS held_out",
     )
-    train(examples, INPUT_NAMES, candidates, stopping)
+    train(examples, names, candidates, stopping)
 
 
 @dataclass(frozen=True)
@@ -51,10 +51,12 @@ class DelayForecaster:
     model: LinearModel | None
 
     @classmethod
-    def fit(cls, samples: DataFrame, settings: Settings = Settings()) -> DelayForecaster:
-        """Train on all of ``samples``."""
+    def fit(
+        cls, samples: DataFrame, settings: Settings = Settings(), names: Sequence[str] = INPUT_NAMES
+    ) -> DelayForecaster:
+        """Train on all of ``samples``, whose inputs have these ``names``, until the error has settled."""
         candidate = Candidate(settings)
-        train_candidates(samples, [candidate], FIXED_ROUNDS)
+        train_candidates(samples, [candidate], UNTIL_SETTLED, names)
         return cls(candidate.model)
 
     def forecast(self, samples: DataFrame) -> DataFrame:

@@ -1,15 +1,18 @@
 """Fixed-width model inputs from a history of any length.
 
 Station ids, line and service codes are left out: their order means nothing, and codes differ between months.
+``code_effects`` turns them into numbers that can be added as further inputs.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from railcast.operators.months import scope_of
 from railcast.sources.schemas import FEATURES
 
 _ARRIVAL, _DEPARTURE, _TYPICAL = "arrival_delay_seconds", "departure_delay_seconds", "median_delay_next_station"
@@ -60,13 +63,15 @@ _INPUTS = {
     "heading_east": "next_station_longitude - current_station_longitude",
     "morning_peak": "departure_hour BETWEEN 6 AND 8",
     "evening_peak": "departure_hour BETWEEN 16 AND 18",
-    # Weekday codes are alphabetical: Saturday is 2 and Sunday 3.
-    "weekend": "day_of_week_encoded IN (2, 3)",
+    "weekend": "array_contains(weekend_codes, day_of_week_encoded)",
     # Condition codes rise with severity: rain starts at 7, snow at 14 and storms at 23.
     **{f"condition_from_{code}": f"weather_condition_code >= {code}" for code in (7, 14, 23)},
 }
 INPUT_NAMES = tuple(_INPUTS)
 
+# Codes number the weekdays that occur alphabetically, so these are Saturday and Sunday where a month has all seven.
+_USUAL_WEEKEND_CODES = [2, 3]
+
 
 def _features_in(sql: str) -> set[str]:
     return {name for name in FEATURES if re.search(rf"\b{name}(_({'|'.join(_SUMMARIES)}))?\b", sql)}
@@ -77,30 +82,47 @@ def inputs_made_from(features: Collection[str]) -> list[str]:
     return [name for name, sql in _INPUTS.items() if _features_in(sql) <= set(features)]
 
 
-def describe_history(samples: DataFrame) -> DataFrame:
-    """Replace the ``history`` matrix by the array ``inputs``, in the order of ``INPUT_NAMES``."""
+def weekend_codes(dictionaries: DataFrame) -> Column:
+    """The codes that ``dictionaries`` give Saturday and Sunday in a sample's month."""
+    days = dictionaries.where("column_name = 'day_of_week' AND label IN ('Saturday', 'Sunday')").collect()
+    if not scope_of(dictionaries):
+        return F.lit([day.code for day in days]).cast("array<int>")
+    codes = (F.when(F.col("source_id") == day.source_id, day.code) for day in days)
+    return F.array_compact(F.array(*codes).cast("array<int>"))
+
+
+def describe_history(samples: DataFrame, weekend: Column | None = None, further: Sequence[str] = ()) -> DataFrame:
+    """Replace the ``history`` matrix by the array ``inputs``: ``INPUT_NAMES``, then the ``further`` latest features.
+
+    Pass the ``weekend_codes`` where the dictionaries of the samples are known.
+    """
     others = [name for name in samples.columns if name != "history"]
     courses = {name: f"transform(history, stop -> stop[{FEATURES.index(name)}])" for name in (_ARRIVAL, _TYPICAL)}
-    parts = samples.selectExpr(
+    weekend = F.lit(_USUAL_WEEKEND_CODES) if weekend is None else weekend
+    parts = samples.withColumn("weekend_codes", weekend).selectExpr(
         f"struct({', '.join(others)}) AS sample",
+        "weekend_codes",
         "size(history) AS known_stops",
         "element_at(history, -1) AS last_stop",
         *(f"{sql} AS {name}" for name, sql in courses.items()),
     )
     named = parts.selectExpr(
         "sample",
+        "weekend_codes",
         "known_stops",
         *(f"last_stop[{index}] AS {name}" for index, name in enumerate(FEATURES)),
         *(f"{sql.format(name)} AS {name}_{summary}" for name in courses for summary, sql in _SUMMARIES.items()),
     )
-    return _with_inputs(named, "sample.*")
+    return _with_inputs(named, ["sample.*"], further)
 
 
 def describe_single_stops(rows: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of each training row, and the inputs of a history that consists of that row alone."""
     summaries = (f"{name} AS {name}_{summary}" for name in (_ARRIVAL, _TYPICAL) for summary in _SUMMARIES)
-    return _with_inputs(rows.selectExpr("*", "1 AS known_stops", *summaries), *columns)
+    named = rows.selectExpr("*", "1 AS known_stops", *summaries)
+    return _with_inputs(named.withColumn("weekend_codes", F.lit(_USUAL_WEEKEND_CODES)), columns)
 
 
-def _with_inputs(named: DataFrame, *columns: str) -> DataFrame:
-    return named.selectExpr(*columns, f"array({', '.join(f'double({sql})' for sql in _INPUTS.values())}) AS inputs")
+def _with_inputs(named: DataFrame, columns: Sequence[str], further: Sequence[str] = ()) -> DataFrame:
+    inputs = ", ".join(f"double({sql})" for sql in (*_INPUTS.values(), *further))
+    return named.selectExpr(*columns, f"array({inputs}) AS inputs")

@@ -22,11 +22,9 @@ from pyspark.sql import functions as F
 from railcast.functions.numbers import double_sql, doubles_sql
 from railcast.models.training import StoppingRule, TrainingPasses
 
-# Learning curves are kept to a hundredth of a second; a smaller gain is no reason to go on training.
-CURVE_DECIMALS = 2
-CURVE_FIELDS = ("train_mae", "train_rmse", "val_mae", "val_rmse")
+CURVE_FIELDS = tuple(f"{split}_{metric}" for split in ("train", "val") for metric in ("mae", "mse", "rmse", "r2"))
 _LARGEST_INPUT = 1e30
-_ERROR_SUMS = 6
+_ERROR_SUMS = 10
 
 
 @dataclass(frozen=True)
@@ -87,7 +85,7 @@ class Candidate:
     curve: list[dict[str, float | None]] = field(default_factory=list)
     model: LinearModel | None = None
     val_mae: float | None = None
-    """The unrounded validation error of ``model``."""
+    """The validation error of ``model``."""
     untrained_mae: float | None = None
     """The validation error of predicting 0, where training starts."""
 
@@ -96,14 +94,18 @@ class Candidate:
         """The validation error of each round so far."""
         return [errors["val_mae"] for errors in self.curve]
 
+    def has_met(self, stopping: StoppingRule) -> bool:
+        """Whether its training is over."""
+        return stopping.is_met(self.validation_errors, [errors["train_mae"] for errors in self.curve])
+
 
 def train(examples: DataFrame, names: Sequence[str], candidates: Sequence[Candidate], stopping: StoppingRule) -> None:
     """Train the candidates, each until it meets the stopping rule. Without training examples they get no model.
 
     ``examples`` has the double arrays ``inputs``, in the order of ``names``, and ``labels``, the array ``bands``,
-    and ``held_out``, which is true for those that only validate.
+    the ``offset`` that turns its labels into targets, and ``held_out``, which is true for those that only validate.
     """
-    with TrainingPasses(examples.select("inputs", "labels", "bands", "held_out")) as passes:
+    with TrainingPasses(examples.select("inputs", "labels", "bands", "offset", "held_out")) as passes:
         scale = _input_scale(passes.rows)
         solvers = [] if scale is None else [_Solver(candidate, names, scale) for candidate in candidates]
         while solvers:
@@ -112,7 +114,7 @@ def train(examples: DataFrame, names: Sequence[str], candidates: Sequence[Candid
             ends = np.cumsum([_sums_size(solver.weights) for solver in solvers])
             for solver, own_sums in zip(solvers, np.split(sums, ends)):
                 solver.advance(own_sums)
-            solvers = [solver for solver in solvers if not stopping.is_met(solver.candidate.validation_errors)]
+            solvers = [solver for solver in solvers if not solver.candidate.has_met(stopping)]
 
 
 def _input_scale(rows: DataFrame) -> np.ndarray | None:
@@ -157,7 +159,7 @@ class _Solver:
 
     def _record(self, errors: dict[str, float | None]) -> None:
         candidate = self.candidate
-        candidate.curve.append({name: error and round(error, CURVE_DECIMALS) for name, error in errors.items()})
+        candidate.curve.append(errors)
         if StoppingRule.best_round(candidate.validation_errors) == len(candidate.curve):
             candidate.model, candidate.val_mae = self._model(), errors["val_mae"]
 
@@ -171,8 +173,10 @@ class _Solver:
 
 def _mean_errors(error_sums: np.ndarray) -> dict[str, float | None]:
     errors = []
-    for count, absolute, squared in error_sums.reshape(2, -1).tolist():
-        errors += [absolute / count, (squared / count) ** 0.5] if count else [None, None]
+    for count, absolute, squared, targets, squared_targets in error_sums.reshape(2, -1).tolist():
+        variation = count and squared_targets - targets**2 / count
+        r2 = 1 - squared / variation if variation > 0 else None
+        errors += [absolute / count, squared / count, (squared / count) ** 0.5, r2] if count else [None] * 4
     return dict(zip(CURVE_FIELDS, errors))
 
 
@@ -191,7 +195,7 @@ def _sum_partition(scale: np.ndarray, models: list[tuple], batches: Iterator[pa.
 
 
 def _sum_batch(batch: pa.RecordBatch, inputs: np.ndarray, weights: np.ndarray, smoothing: float) -> np.ndarray:
-    """Count, absolute and squared error of both splits, then each band's weighted normal equations."""
+    """The count and the sums of errors and targets of both splits, then each band's weighted normal equations."""
     design = np.column_stack([np.ones(len(inputs)), inputs])
     example = np.repeat(np.arange(len(batch)), batch["labels"].value_lengths().to_numpy())
     labels = batch["labels"].flatten().to_numpy()
@@ -199,7 +203,9 @@ def _sum_batch(batch: pa.RecordBatch, inputs: np.ndarray, weights: np.ndarray, s
     held_out = batch["held_out"].to_numpy(zero_copy_only=False)[example]
 
     errors = np.abs(labels - (design @ weights.T)[example, bands])
-    sums = [[len(part), part.sum(), part @ part] for part in (errors[~held_out], errors[held_out])]
+    targets = labels + batch["offset"].to_numpy()[example]
+    terms = np.array([np.ones_like(errors), errors, errors**2, targets, targets**2])
+    sums = [terms @ ~held_out, terms @ held_out]
 
     importance = 1 / np.maximum(errors, smoothing)
     for band in range(len(weights)):

@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.functions.draws import DEFAULT_SEED
 from railcast.operators.scaling import MinMaxScale
 from railcast.operators.sequences import cut_at_random, cut_midway, pack_rows, to_samples
-from railcast.operators.splits import JourneySplit, draw_split
+from railcast.operators.splits import JourneySplit, SplitPlan, draw_split
 from railcast.sources.files import write_json
 from railcast.sources.schemas import FEATURES
 
@@ -25,11 +24,11 @@ class SplitDataset:
     scale: MinMaxScale
 
 
-def split_dataset(rows: DataFrame, carry: Sequence[str] = (), seed: int = DEFAULT_SEED) -> SplitDataset:
+def split_dataset(rows: DataFrame, carry: Sequence[str] = (), plan: SplitPlan = SplitPlan()) -> SplitDataset:
     """Split by journey, scale by the training rows and cut at random. ``carry`` is kept for the targets."""
-    split = draw_split(rows, seed=seed)
+    split = draw_split(rows, plan)
     scale = MinMaxScale.fit(split.assign(rows).where("split = 'train'"))
-    journeys = cut_at_random(pack_rows(scale.apply(rows), ["features", *carry]), seed)
+    journeys = cut_at_random(pack_rows(scale.apply(rows), ["features", *carry]), plan.seed)
     return SplitDataset(split.assign(to_samples(journeys)), split, scale)
 
 

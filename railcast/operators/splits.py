@@ -26,19 +26,26 @@ class JourneySplit:
         return table.withColumn("split", self.name)
 
 
-def draw_split(
-    rows: DataFrame, validation_share: float = 0.1, test_share: float = 0.2, seed: int = DEFAULT_SEED
-) -> JourneySplit:
+@dataclass(frozen=True)
+class SplitPlan:
+    """The shares of journeys that are held out, and the seed of the split and of the cuts."""
+
+    validation_share: float = 0.1
+    test_share: float = 0.2
+    seed: int = DEFAULT_SEED
+
+
+def draw_split(rows: DataFrame, plan: SplitPlan = SplitPlan()) -> JourneySplit:
     """Shuffle the journeys of ``rows`` and divide them; training and validation sizes are rounded down.
 
     Only the keys are sorted, to find the two journeys at which a split ends. Every row can then be placed by
     comparing its own draw with theirs.
     """
-    order = [draw("split", seed, *SAMPLE_KEY).alias("draw"), *SAMPLE_KEY]
+    order = [draw("split", plan.seed, *SAMPLE_KEY).alias("draw"), *SAMPLE_KEY]
     keys = rows.select(*SAMPLE_KEY).distinct().select(*order)
     shuffled, journeys = number_rows(keys, keys.columns, "rank")
-    train = int((1 - validation_share - test_share) * journeys)
-    validation = int(validation_share * journeys)
+    train = int((1 - plan.validation_share - plan.test_share) * journeys)
+    validation = int(plan.validation_share * journeys)
 
     ends = {"train": train - 1, "validation": train + validation - 1}
     last_journeys = {row["rank"]: row for row in shuffled.where(F.col("rank").isin(*ends.values())).collect()}

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.models.bundle import FORECAST_FIELDS, ForecastBundle
+from railcast.models.experiments import train_on_months
+from railcast.models.history import weekend_codes
+from railcast.operators.categories import fit_dictionaries
 from railcast.operators.enrichment import EnrichedMonths, describe_stops
+from railcast.operators.metrics import BASELINE_MAE, pair_with_targets, regression_metrics
 from railcast.operators.months import list_months, split_off_latest
-from railcast.operators.splits import SPLITS
+from railcast.operators.profiling import rank_by_completeness
+from railcast.operators.sequences import MIN_SAMPLE_STOPS
+from railcast.operators.splits import SPLITS, SplitPlan
 from railcast.operators.training_table import count_training_rows, read_training_months, tabulate, write_training_months
+from railcast.plans.features import enrich_stop_events
 from railcast.plans.forecasting import train_and_evaluate
 from railcast.plans.inputs import read_surroundings
 from railcast.session import concurrently
@@ -32,8 +39,11 @@ def raw_stops_to_forecaster(spark: SparkSession, data_dir: str, output_dir: str
     enriched, edition = store.table.read(), f"edition-{store.table.version}"
     training = run_once(spark, f"{folder}/training/{edition}", lambda to: write_training_months(tabulate(enriched), to))
     rows = read_training_months(spark, training)
-    forecaster = run_once(spark, f"{folder}/forecaster/{edition}", lambda to: train_and_evaluate(stage(rows), to))
 
+    def train(to: str) -> None:
+        train_and_evaluate(stage(rows), to, weekend=weekend_codes(fit_dictionaries(enriched, ["day_of_week"])))
+
+    forecaster = run_once(spark, f"{folder}/forecaster/{edition}", train)
     counts = concurrently(spark, raw.count, enriched.count, lambda: count_training_rows(spark, training))
     return spark.read.parquet(f"{forecaster}/metrics").agg(
         *(F.expr(f"{count}L AS {stage}_rows") for stage, count in zip(("raw", "enriched", "numeric"), counts)),
@@ -45,6 +55,39 @@ def raw_stops_to_forecaster(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
+def train_on_chosen_months(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_months: int = 2,
+    validation_share: float = SplitPlan.validation_share,
+    test_share: float = SplitPlan.test_share,
+    seed: int = SplitPlan.seed,
+) -> DataFrame:
+    """Train the forecaster on the enriched months that lack least data, and measure it on each one's test journeys."""
+    folder = job_folder(spark, "train_on_chosen_months", output_dir)
+    enriched = enrich_stop_events(spark, data_dir, folder)
+    ranks, weekend, _ = concurrently(
+        spark,
+        lambda: rank_by_completeness(enriched).selectExpr("*", f"completeness_rank <= {n_months} AS chosen"),
+        lambda: weekend_codes(fit_dictionaries(enriched, ["day_of_week"])),
+        lambda: write_training_months(tabulate(enriched), f"{folder}/training"),
+    )
+    chosen, plan = list_months(ranks.where("chosen")), SplitPlan(validation_share, test_share, seed)
+    rows = stage(read_training_months(spark, f"{folder}/training").where(F.col("source_id").isin(chosen)))
+    forecasts, split, is_trained = train_on_months(rows, f"{folder}/model", chosen, plan, weekend)
+
+    journeys = split.assign(enriched.where("stop_number = 0")).withColumn("is_used", F.col("source_id").isin(chosen))
+    counts = journeys.groupBy("source_id").agg(
+        F.expr("count(*) AS journeys"),
+        F.expr(f"count_if(remaining_stops + 1 >= {MIN_SAMPLE_STOPS}) AS samples"),
+        *(F.expr(f"count_if(is_used AND split = '{name}') AS {name}_journeys") for name in SPLITS),
+    )
+    tested = pair_with_targets(forecasts.where(f"split = 'test' AND {is_trained}"), "source_id", "last_delay")
+    errors = regression_metrics(tested, ["source_id"], BASELINE_MAE).selectExpr("source_id", "mae AS test_mae", "baseline_mae")
+    return ranks.select("source_id", "completeness_rank", "chosen").join(counts, "source_id").join(errors, "source_id", "left")
+
+
 def score_new_raw_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast the valid journeys of the latest raw month from midway, with what was learnt from earlier months.
 

@@ -7,19 +7,30 @@ import logging
 from dataclasses import asdict
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.models.experiments import described_samples, learning_curve, metrics_by_split, save_model, train_and_save
-from railcast.models.forecaster import FIXED_ROUNDS, DelayForecaster, train_candidates
-from railcast.models.history import WEATHER_FEATURES, describe_history, inputs_made_from
+from railcast.models.code_effects import CodeEffects
+from railcast.models.experiments import (
+    described_samples,
+    learning_curve,
+    metrics_by_split,
+    save_model,
+    train_and_save,
+    train_on_months,
+)
+from railcast.models.forecaster import DelayForecaster, train_candidates
+from railcast.models.history import INPUT_NAMES, WEATHER_FEATURES, describe_history, inputs_made_from
+from railcast.models.importance import IMPORTANCE_FIELDS, permutation_importance
 from railcast.models.regression import Candidate
 from railcast.models.search import TRIAL_STOPPING, TRIALS, draw_settings
 from railcast.models.stepwise import TEACHER_FORCING_RATIO, StepwiseForecaster
+from railcast.models.training import UNTIL_SETTLED
 from railcast.operators.datasets import midway_samples, split_dataset
 from railcast.operators.metrics import BASELINE_MAE, pair_with_targets, regression_metrics
 from railcast.operators.months import split_off_latest
 from railcast.operators.sequences import SAMPLE_KEY
+from railcast.operators.splits import SplitPlan
 from railcast.session import concurrently
 from railcast.sources.csv_files import write_csv
 from railcast.sources.files import write_json
@@ -55,22 +66,35 @@ _GAP_FIELDS = {
 }
 
 
-def train_and_evaluate(rows: DataFrame, folder: str) -> DataFrame:
+def train_and_evaluate(
+    rows: DataFrame,
+    folder: str,
+    months: list[str] | None = None,
+    plan: SplitPlan = SplitPlan(),
+    weekend: Column | None = None,
+) -> DataFrame:
     """Train a forecaster on ``rows``, save it in ``folder``, and store and return the saved model's metrics."""
-    dataset = split_dataset(rows)
-    samples = described_samples(dataset)
-    candidate = train_and_save(samples, dataset.scale, f"{folder}/model")
-    forecasts = DelayForecaster.load(rows.sparkSession, f"{folder}/model").forecast(samples)
-    return write_table(metrics_by_split(forecasts, dataset.split, candidate.model is not None), f"{folder}/metrics")
-
-
-def train_and_evaluate_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    experiment = train_on_months(rows, f"{folder}/model", months, plan, weekend)
+    return write_table(metrics_by_split(*experiment), f"{folder}/metrics")
+
+
+def train_and_evaluate_forecaster(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    months: str | None = None,
+    validation_share: float = SplitPlan.validation_share,
+    test_share: float = SplitPlan.test_share,
+    seed: int = SplitPlan.seed,
+) -> DataFrame:
     """Train the delay forecaster and measure it on each split, beside repeating the last known delay.
 
-    Validation journeys only decide when to stop, and test journeys influence nothing.
+    It reads the comma-separated ``months``, or all. Validation journeys only decide when to stop, and test journeys
+    influence nothing.
     """
-    rows = read_table(spark, data_dir, "training_rows")
-    return train_and_evaluate(rows, job_folder(spark, "train_and_evaluate_forecaster", output_dir))
+    rows, plan = read_table(spark, data_dir, "training_rows"), SplitPlan(validation_share, test_share, seed)
+    folder = job_folder(spark, "train_and_evaluate_forecaster", output_dir)
+    return train_and_evaluate(rows, folder, months.split(",") if months else None, plan)
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,9 +133,9 @@ def tune_delay_forecaster(
     finished = [candidate for candidate in candidates if candidate.val_mae is not None]
     best = min(finished, key=lambda candidate: candidate.val_mae, default=None)
 
+    folder = job_folder(spark, "tune_delay_forecaster", output_dir)
+    save_model(spark, f"{folder}/model", DelayForecaster(best and best.model), dataset.scale)
     if best:
-        folder = job_folder(spark, "tune_delay_forecaster", output_dir)
-        save_model(spark, f"{folder}/model", DelayForecaster(best.model), dataset.scale)
         report = {"finished_trials": len(finished), "val_mae": best.val_mae, "settings": asdict(best.settings)}
         write_json(spark, f"{folder}/best_trial.json", report)
         log.info("best trial: %s", report)
@@ -152,7 +176,7 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the backtest without the weather, without the typical delay and with delays alone, to see what helps."""
     earlier, latest = _backtest_samples(spark, data_dir)
     candidates = {name: Candidate(inputs=inputs_made_from(features)) for name, features in FEATURE_SETS.items()}
-    train_candidates(earlier, list(candidates.values()), FIXED_ROUNDS)
+    train_candidates(earlier, list(candidates.values()), UNTIL_SETTLED)
 
     scored = latest if candidates["all"].model else latest.limit(0)
     predictions = (
@@ -170,6 +194,17 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.withColumn("mae_change", F.col("mae") - errors.get("all", 0.0))
 
 
+def forecast_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest a forecaster that takes all features, and rank them by how much shuffling each one raises its error."""
+    earlier, latest = split_off_latest(read_table(spark, data_dir, "training_rows"))
+    effects, further = CodeEffects.fit(earlier), [name for name in FEATURES if name not in INPUT_NAMES]
+    training, scored = (midway_samples(effects.apply(rows), ["features"]) for rows in (earlier, latest))
+    forecaster = DelayForecaster.fit(stage(describe_history(training, further=further)), names=[*INPUT_NAMES, *further])
+    if forecaster.model is None:
+        return empty_table(spark, IMPORTANCE_FIELDS)
+    return permutation_importance(scored, lambda samples: forecaster.forecast(describe_history(samples, further=further)))
+
+
 def teacher_forcing_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much a stepwise forecaster is flattered by being fed true delays instead of its own forecasts."""
     earlier, latest = _backtest_samples(spark, data_dir)

@@ -7,13 +7,15 @@ import json
 import numpy as np
 import pytest
 
-from railcast.models.forecaster import DelayForecaster
-from railcast.models.history import INPUT_NAMES, describe_history, inputs_made_from
+from railcast.models.forecaster import DelayForecaster, train_candidates
+from railcast.models.history import INPUT_NAMES, describe_history, inputs_made_from, weekend_codes
 from railcast.models.regression import Candidate, Settings, train
-from railcast.models.training import StoppingRule, TrainingPasses
+from railcast.models.training import UNTIL_SETTLED, StoppingRule, TrainingPasses
+from railcast.operators.categories import fit_dictionaries
 from railcast.operators.datasets import midway_samples
 from railcast.plans import forecasting, networks
-from railcast.sources.schemas import FEATURES
+from railcast.plans.scoring import score_uploads
+from railcast.sources.schemas import FEATURES, TRAINING_FIELDS
 from tests.comparison import rows
 from tests.railway import frame, training_journey, windy_journeys, write_tables
 
@@ -54,6 +56,7 @@ def test_the_regression_follows_the_median_and_ignores_outliers_and_held_out_row
         "id >= 1500 AS held_out",
         "array(3D * (id % 97) + 7 + if(id % 10 = 0 OR held_out, 50000, 0), -2D * (id % 97)) AS labels",
         "array(0, 1) AS bands",
+        "0 AS offset",
     )
     candidate = Candidate(Settings(ridge=1e-6, smoothing_seconds=0.01, step_size=1.0, bands=2))
     train(examples, ["x", "missing", "constant"], [candidate], StoppingRule(max_rounds=2))
@@ -65,6 +68,24 @@ def test_the_regression_follows_the_median_and_ignores_outliers_and_held_out_row
     np.testing.assert_allclose(unvalidated.model.weights, [[3, 0, 0], [-2, 0, 0]], atol=0.001)
 
 
+def test_training_without_validation_ends_when_its_error_settles(spark, windy_rows):
+    candidate = Candidate()
+    samples = describe_history(midway_samples(frame(spark, "training_rows", windy_rows), ["features"]))
+    train_candidates(samples, [candidate], UNTIL_SETTLED)
+    errors = np.array([errors["train_mae"] for errors in candidate.curve])
+    *earlier, last = np.abs(np.diff(errors)) / errors[:-1]
+    assert last < UNTIL_SETTLED.tolerance <= min(earlier) and len(errors) < UNTIL_SETTLED.max_rounds
+
+
+def test_the_weekend_is_found_through_each_months_dictionary(spark):
+    days = [("a", "Saturday"), ("a", "Tuesday"), ("b", "Friday"), ("b", "Sunday")]
+    dictionaries = fit_dictionaries(spark.createDataFrame(days, "source_id string, day_of_week string"), ["day_of_week"])
+    table = [row for month in "ab" for code in (0, 1) for row in training_journey(month, code, [0] * 10, day_of_week_encoded=code)]
+    samples = describe_history(midway_samples(frame(spark, "training_rows", table), ["features"]), weekend_codes(dictionaries))
+    flags = rows(samples, "inputs", order=["source_id", "journey_id"])
+    assert [inputs[INPUT_NAMES.index("weekend")] for (inputs,) in flags] == [1, 0, 0, 1]
+
+
 def test_inputs_describe_the_stops_before_the_cut(spark):
     table = frame(spark, "training_rows", training_journey("a", 0, [10, 70, 40, *[999] * 7]))
     inputs = dict(zip(INPUT_NAMES, describe_history(midway_samples(table, ["features"])).first().inputs))
@@ -85,7 +106,10 @@ def test_the_forecaster_finds_a_planted_signal_in_held_out_journeys(spark, windy
     assert metrics["test"].mae < 0.3 * metrics["test"].baseline_mae
     assert all(row.mae <= row.rmse == pytest.approx(row.mse**0.5) for row in metrics.values())
     curve = json.loads((tmp_path / "model/learning_curve.json").read_text())
-    assert min(errors["val_mae"] for errors in curve) == pytest.approx(metrics["validation"].mae, abs=0.006)
+    best = min(curve, key=lambda errors: errors["val_mae"])
+    for name in ("mae", "mse", "rmse", "r2"):
+        evaluated = metrics["train"][name], metrics["validation"][name]
+        assert (best[f"train_{name}"], best[f"val_{name}"]) == pytest.approx(evaluated, abs=1e-6)
 
 
 def test_the_learning_curve_ends_ten_rounds_after_its_best(spark, medium_dir):
@@ -144,6 +168,38 @@ def test_ablation_shows_which_features_carry_the_signal(spark, windy_rows, windy
     assert (calm["no_weather"], calm["delays_only"]) == pytest.approx((errors["no_weather"], errors["delays_only"]))
 
 
+def test_importance_finds_the_features_and_codes_that_carry_the_signal(spark, windy_rows, tmp_path):
+    # Service 1 loses ten more seconds per stop than services 0 and 2, which no slope over the codes could express.
+    table = [row | {"train_service_number": row["journey_id"] % 3} for row in windy_rows]
+    for row in table:
+        row["arrival_delay_seconds"] += 10 * row["current_stop_number"] * (row["train_service_number"] == 1)
+    ranked = forecasting.forecast_feature_importance(spark, write_tables(tmp_path, training_rows=table)).collect()
+    increase = {row.feature: row.mae_increase for row in ranked}
+    assert sorted(increase) == sorted(FEATURES) and ranked[0].mae < 0.3 * ranked[0].baseline_mae
+    assert increase["wind_peak_gust"] > increase["train_service_number"] > 3 and increase["temperature"] == 0
+    by_increase = sorted(ranked, key=lambda row: (-row.mae_increase, row.feature))
+    assert [row.importance_rank for row in by_increase] == list(range(1, 32))
+
+
+def test_uploads_are_scored_by_the_tuned_model_without_the_training_table(spark, windy_dir, lone_journey_dir, tmp_path):
+    stops = training_journey("upload", 0, [40 * position for position in range(10)], wind_peak_gust=40.0)
+    stops[9]["arrival_delay_seconds"] = ""
+    uploaded = [*stops, stops[2] | {"arrival_delay_seconds": 9999}, *training_journey("upload", 1, [0] * 9)]
+    lines = [TRAINING_FIELDS, *([str(stop[name]) for name in TRAINING_FIELDS] for stop in uploaded)]
+    data_dir = write_tables(tmp_path / "in", training_lines=[{"file_name": "a.csv", "line": ",".join(line)} for line in lines])
+
+    def scored(training_dir: str, name: str):
+        forecasting.tune_delay_forecaster(spark, training_dir, str(tmp_path / name), trials=2)
+        result = score_uploads(spark, data_dir, str(tmp_path / name / "model"), str(tmp_path / name))
+        assert rows(spark.read.csv(str(tmp_path / name / "forecasts"), result.schema, header=True)) == rows(result)
+        return list(zip(*rows(result, "horizon", "actual", "baseline", "predicted")))
+
+    horizons, actual, baseline, predicted = scored(windy_dir, "tuned")
+    assert (horizons, actual, baseline) == ((1, 2, 3, 4, 5, 6), (160, 200, 240, 280, 320, None), (80,) * 6)
+    assert predicted[:5] == pytest.approx(actual[:5], rel=0.4)
+    assert scored(lone_journey_dir, "untrained")[3] == baseline
+
+
 def test_feeding_true_delays_flatters_a_stepwise_forecaster(spark, windy_dir):
     free, mixed, forced = forecasting.teacher_forcing_gap(spark, windy_dir).orderBy("forcing_ratio").collect()
     assert free.baseline_mae > free.mae > mixed.mae > forced.mae

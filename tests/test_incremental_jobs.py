@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import json
 import random
 from datetime import datetime
 
+import pytest
+
 from railcast.operators.enrichment import EnrichedMonths
 from railcast.operators.journeys import pack_journeys
 from railcast.operators.routes import RouteRegistry
 from railcast.operators.stops import journey_stops
-from railcast.operators.weather import ReadingStore
-from railcast.plans import corrections_sql, features_sql, ingestion_sql, journeys_sql
-from railcast.plans.corrections import merge_redelivered_journeys, refresh_medians_after_redelivery
-from railcast.plans.end_to_end import raw_stops_to_forecaster, score_new_raw_month
+from railcast.operators.weather import ReadingStore, split_readings
+from railcast.plans import corrections, corrections_sql, features_sql, ingestion_sql, journeys_sql
+from railcast.plans.corrections import (
+    merge_redelivered_journeys,
+    reenrich_corrected_months,
+    refresh_medians_after_redelivery,
+)
+from railcast.plans.end_to_end import raw_stops_to_forecaster, score_new_raw_month, train_on_chosen_months
 from railcast.plans.features import enrich_new_months
 from railcast.plans.ingestion import upsert_weather_observations
 from railcast.plans.journeys import upsert_route_registry
-from tests.comparison import assert_same_table, files_under, rows, run_sql
-from tests.faults import stopped_before_committing
-from tests.railway import LONG_LINE, frame, journey, numbered, odd_tables, stations, with_first_leg, write_tables
+from tests.comparison import assert_same_table, column, files_under, rows, run_sql
+from tests.faults import stopped_before_committing, unreadable
+from tests.railway import LINE, LONG_LINE, frame, journey, numbered, odd_tables, stations, with_first_leg, write_tables
 
 
 def drifting_trains(month: str, trains: int) -> list[dict]:
@@ -40,7 +47,8 @@ def test_enrichment_redoes_a_half_written_month_and_nothing_else(spark, odd_dir,
     after_stop = files_under(tmp_path)
     assert "202403" not in EnrichedMonths(spark, str(tmp_path)).finished()
 
-    enrich_new_months(spark, odd_dir, str(tmp_path))
+    restarted = enrich_new_months(spark, odd_dir, str(tmp_path))
+    assert column(restarted, "written_by_run", "source_id") == [1, 1, 1, 2]
     finished = files_under(tmp_path)
     assert after_stop.items() < finished.items()
     assert not any("source_id=202401" in str(path) for path in finished.keys() - after_stop.keys())
@@ -51,6 +59,11 @@ def test_enrichment_redoes_a_half_written_month_and_nothing_else(spark, odd_dir,
     assert files_under(tmp_path) == finished
 
 
+def test_a_single_month_is_the_work_of_the_second_run(spark, tmp_path):
+    described = enrich_new_months(spark, write_network(tmp_path, journey(1, "2024-01-05 08:00")))
+    assert rows(described, "written_by_run", "stops") == [(2, 7)]
+
+
 def test_merging_routes_again_changes_nothing(spark, odd_dir, tmp_path):
     upsert_route_registry(spark, odd_dir, str(tmp_path))
     written = files_under(tmp_path)
@@ -104,16 +117,66 @@ def test_a_correction_that_spoils_a_route_removes_its_stations_from_that_month_o
     data_dir = write_tables(tmp_path / "in", stop_events=stops, stop_redeliveries=correction, stations=stations())
     changes = refresh_medians_after_redelivery(spark, data_dir, str(tmp_path / "out"))
     assert rows(changes.where("changed")) == [("202401", station, 1, 0, 0.0, None, True) for station in range(8, 13)]
-    assert [len(list(tmp_path.rglob(f"source_id={month}"))) for month in ("202401", "202402")] == [2, 1]
-
-
-def test_weather_deliveries_may_come_in_any_order_and_twice(spark, odd_dir, tmp_path):
-    readings, store = numbered(odd_tables()["weather_observations"]), ReadingStore(spark, str(tmp_path))
-    for part in (2, 0, 2, 1, 0):
-        store.apply(frame(spark, "weather_observations", readings[part::3]), f"sender {part}")
-    expected = run_sql(ingestion_sql.UPSERT_WEATHER_OBSERVATIONS, odd_dir)
-    assert_same_table(store.readings.read().select(*expected.column_names).toArrow(), expected)
-    assert store.quarantine.read().count() == len(readings) - sum(expected["versions"].to_pylist())
+    assert [len(list(tmp_path.glob(f"out/medians/**/source_id={month}"))) for month in ("202401", "202402")] == [2, 1]
+
+
+def test_a_further_correction_reads_the_stops_of_its_own_month_only(spark, tmp_path, monkeypatch):
+    data_dir, sent = write_tables(tmp_path / "in", stations=stations()), {"delivered_at": datetime(2024, 4, 1)}
+    stops = frame(spark, "stop_events", [stop for month in (1, 2, 3) for stop in journey(1, f"2024-0{month}-05 08:00")])
+    stops.write.parquet(f"{data_dir}/stop_events.parquet", partitionBy="source_id")
+
+    def correct(month: int):
+        write_tables(tmp_path / "in", stop_redeliveries=journey(1, f"2024-0{month}-05 08:00", delays=[month] * 7, **sent))
+        changes = refresh_medians_after_redelivery(spark, data_dir, str(tmp_path / "out"))
+        return column(changes.where("ptcar_id = 2"), "median_after", "source_id")
+
+    assert correct(2) == [0, 2, 0]
+    # Listing the months opens every file, though for none of its columns.
+    monkeypatch.setattr(corrections, "list_months", lambda _: ["202401", "202402", "202403"])
+    with unreadable(tmp_path / "in", "source_id=202402"), unreadable(tmp_path / "in", "source_id=202403"):
+        assert correct(1) == [1, 2, 0]
+
+
+def test_corrected_months_are_rebuilt_once_and_routes_keep_their_ids(spark, tmp_path):
+    detour, sent = [*LINE, 9], {"delivered_at": datetime(2024, 4, 1)}
+    january = [*journey(2, "2024-01-05 08:00", LONG_LINE), *journey(3, "2024-01-05 09:00", line_no_arr="50")]
+    keyless = journey(None, "2024-01-05 10:00", [1], relation="A")
+    data_dir = write_network(tmp_path / "in", [*january, *keyless, *journey(4, "2024-02-05 08:00", line_no_arr="50")])
+    redelivered = [
+        *journey(2, "2024-01-05 08:00", detour, [60] * 8, line_no_arr="36", **sent),
+        *journey(2, "2024-01-05 08:00", LINE[::-1], delivered_at=datetime(2024, 3, 1)),
+        *journey(1, "2024-01-05 07:00", [5, 6], **sent),
+        *journey(5, "2024-03-05 08:00", LONG_LINE, **sent),
+    ]
+    write_tables(tmp_path / "in", stop_redeliveries=redelivered)
+    output = tmp_path / "out"
+    with stopped_before_committing("stops/commits/2.json"):
+        reenrich_corrected_months(spark, data_dir, str(output))
+    february = files_under(output, "source_id=202402")
+
+    def second_stops():
+        stops = reenrich_corrected_months(spark, data_dir, str(output)).where("stop_number = 1")
+        codes = ("relation_encoded", "arrival_line_encoded")
+        return rows(stops, "train_no", "journey_id", "unique_journey_id", *codes, "median_delay_next_station", "rewritten")
+
+    # The short route of train 1 is rejected, but takes journey 0 and route 2.
+    expected = [(2, 1, 3, 1, 0, 30, True), (3, 2, 1, 1, 1, 30, True), (4, 0, 1, 0, 0, 0, False), (5, 0, 0, 0, -1, 0, True)]
+    assert second_stops() == expected
+    written = files_under(output)
+    assert second_stops() == expected and files_under(output) == written
+    assert files_under(output, "source_id=202402") == february
+
+
+def test_weather_deliveries_may_be_reversed_interleaved_and_repeated(spark, odd_dir, tmp_path):
+    readings, output = numbered(odd_tables()["weather_observations"]), tmp_path / "out"
+    for number, delivery in enumerate([readings[200:], readings[1:250:2], readings[200:], readings[:200:2], []]):
+        before = files_under(output)
+        data_dir = write_tables(tmp_path / f"delivery {number}", weather_observations=delivery)
+        standing = upsert_weather_observations(spark, data_dir, str(output))
+        assert (files_under(output) == before) == (number in (2, 4))
+    assert_same_table(standing.toArrow(), run_sql(ingestion_sql.UPSERT_WEATHER_OBSERVATIONS, odd_dir))
+    _, left_out = split_readings(frame(spark, "weather_observations", readings))
+    assert column(ReadingStore(spark, str(output)).quarantine(), "row_order") == column(left_out, "row_order")
 
 
 def test_a_growing_weather_table_is_followed_across_a_stop(spark, odd_dir, tmp_path):
@@ -127,7 +190,7 @@ def test_a_growing_weather_table_is_followed_across_a_stop(spark, odd_dir, tmp_p
 
     expected = run_sql(ingestion_sql.UPSERT_WEATHER_OBSERVATIONS, odd_dir)
     assert_same_table(upsert_weather_observations(spark, data_dir, output_dir).toArrow(), expected)
-    quarantined = ReadingStore(spark, output_dir).quarantine.read()
+    quarantined = ReadingStore(spark, output_dir).quarantine()
     assert quarantined.count() == len(readings) - sum(expected["versions"].to_pylist())
 
 
@@ -163,3 +226,17 @@ def test_a_new_month_is_scored_from_saved_state_and_its_own_history_alone(spark,
     assert rows(again, "row_order", "predicted") == rows(scored, "row_order", "predicted")
     assert rows(again.select("actual").distinct()) == [(5000,)]
     assert files_under(tmp_path / "out/bundle") == bundle
+
+
+def test_a_month_that_isnt_chosen_changes_nothing(spark, tmp_path):
+    chosen = [*drifting_trains("2024-01", 50), *drifting_trains("2024-03", 39), *journey(99, "2024-03-01 09:00")]
+    patchy = [stop | {"delay_dep": None} for stop in drifting_trains("2024-02", 20)]
+    january, february, march = rows(train_on_chosen_months(spark, write_network(tmp_path / "all", chosen + patchy)))
+    assert february == ("202402", 3, False, 20, 20, 0, 0, 0, None, None)
+    assert (january[:5], march[:5]) == (("202401", 1, True, 50, 50), ("202403", 2, True, 40, 39))
+    assert [a + b for a, b in zip(january[5:8], march[5:8])] == [62, 9, 19] and january[8] < 0.5 * january[9]
+
+    alone = rows(train_on_chosen_months(spark, write_network(tmp_path / "chosen", chosen), str(tmp_path / "out")))
+    assert alone == [pytest.approx(january), pytest.approx(march)]
+    saved = json.loads((tmp_path / "out/model/trained_on.json").read_text())
+    assert saved == {"months": ["202401", "202403"], "validation_share": 0.1, "test_share": 0.2, "seed": 42}

@@ -14,7 +14,7 @@ from railcast.operators.datasets import midway_samples
 from railcast.operators.metrics import pair_with_targets, regression_metrics
 from railcast.operators.scaling import SCALED_FEATURES, MinMaxScale
 from railcast.operators.sequences import SAMPLE_KEY, cut_at_random, pack_rows, to_samples
-from railcast.operators.splits import draw_split
+from railcast.operators.splits import SplitPlan, draw_split
 from railcast.plans import samples
 from railcast.sources.schemas import FEATURES
 from tests.comparison import rows
@@ -48,7 +48,7 @@ def test_a_split_is_unrelated_to_the_key_and_to_how_rows_are_stored(spark, stric
     table, rearranged = keys(spark, 4000), keys(strict_spark, 4000).repartition(5)
     assigned = draw_split(table).assign(table)
     assert rows(assigned) == rows(draw_split(rearranged).assign(rearranged))
-    assert rows(assigned) != rows(draw_split(table, seed=1).assign(table))
+    assert rows(assigned) != rows(draw_split(table, SplitPlan(seed=1)).assign(table))
     correlations = assigned.selectExpr(*(f"corr(int(split = 'train'), int({name}))" for name in SAMPLE_KEY)).first()
     assert np.abs(correlations).max() < 0.05
 
