@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from railcast.operators.months import list_months
 from railcast.operators.ordinals import number_rows
 from railcast.sources.deliveries import (
+    ROWS_PER_FILE,
     list_monthly_files,
     read_monthly_files,
     read_station_file,
@@ -16,25 +18,34 @@ from railcast.sources.deliveries import (
     read_training_files,
 )
 from railcast.sources.files import exists
-from railcast.sources.tables import read_table, table_path, write_table
+from railcast.sources.schemas import STOP_FIELDS, TABLES
+from railcast.sources.tables import empty_table, read_table, table_path, write_table
 
 
 def _add_months(spark: SparkSession, data_dir: str, name: str, source: str, read: Callable) -> DataFrame:
     path = table_path(data_dir, name)
-    known = list_months(read_table(spark, data_dir, name)) if exists(spark, path) else []
+
+    def stored() -> DataFrame:
+        return read_table(spark, data_dir, name) if exists(spark, path) else empty_table(spark, TABLES[name])
+
+    known = list_months(stored())
     if new := {month: file for month, file in list_monthly_files(spark, source).items() if month not in known}:
-        read(spark, new).write.parquet(path, mode="append")
-    return read_table(spark, data_dir, name)
+        read(new, len(known)).write.parquet(path, mode="append", partitionBy="source_id")
+    return stored()
 
 
 def import_stop_files(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """Add the monthly Parquet files at ``source`` that ``stop_events`` doesn't hold yet, and return the table."""
-    return _add_months(spark, data_dir, "stop_events", source, read_monthly_files)
+    """Add the monthly Parquet files at ``source`` that ``stop_events`` doesn't hold yet, as a folder for each.
+
+    Every file must have the raw columns, in any case. Returns the table, with each row's position in its file.
+    """
+    stops = _add_months(spark, data_dir, "stop_events", source, partial(read_monthly_files, spark))
+    return stops.selectExpr("row_order", "source_id", f"row_order % {ROWS_PER_FILE}L AS file_position", *STOP_FIELDS)
 
 
 def import_training_files(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """Add the monthly CSV files at ``source`` that ``training_rows`` doesn't hold yet, and return the table."""
-    return _add_months(spark, data_dir, "training_rows", source, read_training_files)
+    return _add_months(spark, data_dir, "training_rows", source, lambda files, _: read_training_files(spark, files))
 
 
 def import_station_file(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

@@ -11,11 +11,12 @@ from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railcast.sources.schemas import STATION_FIELDS, STOP_FIELDS, TRAINING_FIELDS, Schema, SchemaError
 
-# A stop's row_order is its month times this, plus its place in the file. Adding a month renumbers nothing.
-_ROWS_PER_MONTH = 10**12
+# A stop's row_order is the number of its file times this, plus its place there. Adding a file renumbers nothing.
+ROWS_PER_FILE = 10**12
 
 
 def _as_declared(table: DataFrame, path: str, fields: Schema, *leading: str) -> DataFrame:
@@ -32,22 +33,28 @@ def _as_declared(table: DataFrame, path: str, fields: Schema, *leading: str) ->
 
 
 def list_monthly_files(spark: SparkSession, source: str) -> dict[str, str]:
-    """The files in a folder or glob, by the month ``YYYYMM`` that each must have in its name."""
+    """The files in a folder or glob by their ``source_id``: X in ``stops_X.parquet``, or else a ``YYYYMM`` in the name."""
     files = {}
-    for path in spark.read.format("binaryFile").load(source).inputFiles():
-        month = re.search(r"(?<!\d)\d{6}(?!\d)", path.rpartition("/")[2])
-        if month is None or month[0] in files:
+    for path in map(unquote, spark.read.format("binaryFile").load(source).inputFiles()):
+        name = path.rpartition("/")[2]
+        month = re.fullmatch(r"stops_(.*)\.parquet", name) or re.search(r"(?<!\d)(\d{6})(?!\d)", name)
+        if month is None or month[1] in files:
             raise ValueError(f"{path} doesn't name a month of its own")
-        files[month[0]] = unquote(path)
+        files[month[1]] = path
     return dict(sorted(files.items()))
 
 
-def read_monthly_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
-    """The raw stops of ``list_monthly_files``. Each is read on its own, because stored types differ between months."""
+def read_monthly_files(spark: SparkSession, files: dict[str, str], next_number: int = 0) -> DataFrame:
+    """The raw stops of ``list_monthly_files``. Each is read on its own, because stored types differ between months.
+
+    Files are numbered by their month, so that a late one sorts into place, or from ``next_number`` if some name none.
+    """
+    are_months = all(re.fullmatch("[1-9][0-9]{5}", month) for month in files)
     months = []
-    for month, path in files.items():
-        row_order = f"{int(month) * _ROWS_PER_MONTH}L + _metadata.row_index AS row_order"
-        months.append(_as_declared(spark.read.parquet(path), path, STOP_FIELDS, row_order, f"'{month}' AS source_id"))
+    for number, (month, path) in enumerate(files.items(), next_number):
+        row_order = f"{(int(month) if are_months else number) * ROWS_PER_FILE}L + _metadata.row_index AS row_order"
+        stops = _as_declared(spark.read.parquet(path), path, STOP_FIELDS, row_order)
+        months.append(stops.select("row_order", F.lit(month).alias("source_id"), *STOP_FIELDS))
     return reduce(DataFrame.union, months)
 
 
