@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from importlib.util import find_spec
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -37,18 +38,21 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
-    """Every public function of the job modules that takes a session and a data folder."""
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """Every public function of ``module`` that takes a session and a data folder."""
     found = {}
-    for name in JOB_MODULES:
-        module = import_module(f"railcast.{name}")
-        for job_name, job in vars(module).items():
-            is_own = inspect.isfunction(job) and job.__module__ == module.__name__ and not job_name.startswith("_")
-            if is_own and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]:
-                found[job_name] = job
+    for name, job in vars(module).items():
+        is_own = inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]:
+            found[name] = job
     return found
 
 
+def jobs() -> dict[str, Job]:
+    """The jobs of all job modules."""
+    return {name: job for module in JOB_MODULES for name, job in jobs_of(import_module(f"railcast.{module}")).items()}
+
+
 def sql_statements() -> dict[str, str]:
     """DuckDB SQL for each job whose result can be stated exactly, over views named like the input tables."""
     statements = {}

@@ -33,18 +33,18 @@ def _add_command(commands: argparse._SubParsersAction, job: Job) -> None:
     command.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
+def build_parser(commands: Sequence[Job] = ()) -> argparse.ArgumentParser:
+    """The parser of these ``commands``, or of all railway jobs."""
     parser = argparse.ArgumentParser(prog="railcast", description="Railway punctuality analytics and delay forecasts.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (*IMPORTS, *jobs().values()):
-        _add_command(commands, job)
+    subparsers = parser.add_subparsers(required=True, metavar="JOB")
+    for job in commands or (*IMPORTS, *jobs().values()):
+        _add_command(subparsers, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, commands: Sequence[Job] = ()) -> None:
     """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(commands).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("railcast").setLevel(logging.INFO)
 

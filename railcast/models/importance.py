@@ -48,8 +48,11 @@ def permutation_importance(
     if not scores:
         return small_table(samples.sparkSession, [], IMPORTANCE_FIELDS)
     (_, predictions, baseline_mae, mae), *shuffled = sorted(scores)
-    errors = sorted(((FEATURES[score.swap], score[-1]) for score in shuffled), key=lambda pair: (mae - pair[1], pair[0]))
-    rows = [(name, predictions, baseline_mae, mae, error, error - mae, rank) for rank, (name, error) in enumerate(errors, 1)]
+    errors = {FEATURES[swap]: error for swap, *_, error in shuffled}
+    rows = [
+        (name, predictions, baseline_mae, mae, errors[name], errors[name] - mae, rank)
+        for rank, name in enumerate(sorted(errors, key=lambda name: (mae - errors[name], name)), start=1)
+    ]
     return small_table(samples.sparkSession, rows, IMPORTANCE_FIELDS)
 
 
@@ -58,5 +61,6 @@ def _with_donors(samples: DataFrame, seed: int) -> DataFrame:
     stops = samples.selectExpr(*SAMPLE_KEY, "posexplode(history) AS (position, donors)")
     place = [*SAMPLE_KEY, "position"]
     circle, size = number_rows(stops, [draw("importance", seed, *place), *place], "turn")
-    passed = join_by_shuffle(circle.drop("donors"), circle.selectExpr(f"(turn + 1) % {size} AS turn", "donors"), ["turn"])
+    moved_on = circle.selectExpr(f"(turn + 1) % {size} AS turn", "donors")
+    passed = join_by_shuffle(circle.drop("donors"), moved_on, ["turn"])
     return join_by_shuffle(samples, pack(passed, SAMPLE_KEY, "position", ["donors"]).drop("n_stops"), SAMPLE_KEY)

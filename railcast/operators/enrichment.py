@@ -166,7 +166,7 @@ def _describe(
 
 
 def _look_up_aside(stops: DataFrame, look_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``look_up(stops)`` where that takes shuffles: only the keys go through them, and the results return by journey."""
+    """``look_up(stops)`` where that takes shuffles: only keys go through them, and the results return by journey."""
     keys = stops.select(*JOURNEY_KEY, "row_order", "ptcar_id", "next_stop_encoded", *WEATHER_INSTANTS, *SERVICE_CODES)
     found = look_up(keys)
     added = F.struct(*(name for name in found.columns if name not in keys.columns))

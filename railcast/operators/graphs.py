@@ -26,7 +26,9 @@ def connected_components(links: DataFrame, graph: str) -> DataFrame:
     distinct = links.selectExpr(graph, "least(a, b) AS a", "greatest(a, b) AS b").distinct()
     rooted = distinct.groupBy(graph).applyInPandas(_union_find, distinct.toDF(graph, "node", "root").schema)
     component = f"OVER (PARTITION BY {graph}, root)"
-    return rooted.selectExpr(graph, "node", f"min(node) {component} AS component_id", f"count(*) {component} AS component_size")
+    return rooted.selectExpr(
+        graph, "node", f"min(node) {component} AS component_id", f"count(*) {component} AS component_size"
+    )
 
 
 def _union_find(key: tuple, links: pd.DataFrame) -> pd.DataFrame:

@@ -39,7 +39,9 @@ def number_rows(table: DataFrame, order: Sequence[Column | str], name: str) -> t
     return numbered.drop("_range", "_index"), sum(sizes.values())
 
 
-def number_groups_and_rows(table: DataFrame, key: Sequence[str], order: str, group_name: str, row_name: str) -> DataFrame:
+def number_groups_and_rows(
+    table: DataFrame, key: Sequence[str], order: str, group_name: str, row_name: str
+) -> DataFrame:
     """``table`` sorted by ``key`` and ``order``, with its small groups and its rows counted from 0, in one shuffle."""
     members = F.expr(f"sort_array(collect_list(struct({order}, struct({', '.join(table.columns)}) AS row))).row")
     groups = table.repartitionByRange(*key).groupBy(*key).agg(members.alias("_rows")).sortWithinPartitions(*key)
@@ -47,7 +49,8 @@ def number_groups_and_rows(table: DataFrame, key: Sequence[str], order: str, gro
     ranges = checkpoint(rows.selectExpr("*", "spark_partition_id() AS _range", f"{_INDEX} AS _index"))
     sizes = ranges.groupBy("_range").agg(F.max("_group") + 1, F.count("*")).collect()
     first_group, first_row = (_start_of_range({size[0]: size[place] for size in sizes}) for place in (1, 2))
-    return ranges.selectExpr(f"{first_row} + _index AS {row_name}", f"{first_group} + _group AS {group_name}", *table.columns)
+    numbers = (f"{first_row} + _index AS {row_name}", f"{first_group} + _group AS {group_name}")
+    return ranges.selectExpr(*numbers, *table.columns)
 
 
 def number_within(table: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

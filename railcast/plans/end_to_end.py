@@ -84,8 +84,10 @@ def train_on_chosen_months(
         *(F.expr(f"count_if(is_used AND split = '{name}') AS {name}_journeys") for name in SPLITS),
     )
     tested = pair_with_targets(forecasts.where(f"split = 'test' AND {is_trained}"), "source_id", "last_delay")
-    errors = regression_metrics(tested, ["source_id"], BASELINE_MAE).selectExpr("source_id", "mae AS test_mae", "baseline_mae")
-    return ranks.select("source_id", "completeness_rank", "chosen").join(counts, "source_id").join(errors, "source_id", "left")
+    metrics = regression_metrics(tested, ["source_id"], BASELINE_MAE)
+    errors = metrics.selectExpr("source_id", "mae AS test_mae", "baseline_mae")
+    months = ranks.select("source_id", "completeness_rank", "chosen").join(counts, "source_id")
+    return months.join(errors, "source_id", "left")
 
 
 def score_new_raw_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

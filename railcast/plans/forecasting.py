@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from dataclasses import asdict
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,10 +199,11 @@ def forecast_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
     earlier, latest = split_off_latest(read_table(spark, data_dir, "training_rows"))
     effects, further = CodeEffects.fit(earlier), [name for name in FEATURES if name not in INPUT_NAMES]
     training, scored = (midway_samples(effects.apply(rows), ["features"]) for rows in (earlier, latest))
-    forecaster = DelayForecaster.fit(stage(describe_history(training, further=further)), names=[*INPUT_NAMES, *further])
+    described = partial(describe_history, further=further)
+    forecaster = DelayForecaster.fit(stage(described(training)), names=[*INPUT_NAMES, *further])
     if forecaster.model is None:
         return empty_table(spark, IMPORTANCE_FIELDS)
-    return permutation_importance(scored, lambda samples: forecaster.forecast(describe_history(samples, further=further)))
+    return permutation_importance(scored, lambda shuffled: forecaster.forecast(described(shuffled)))
 
 
 def teacher_forcing_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def _as_declared(table: DataFrame, path: str, fields: Schema, *leading: str) ->
 
 
 def list_monthly_files(spark: SparkSession, source: str) -> dict[str, str]:
-    """The files in a folder or glob by their ``source_id``: X in ``stops_X.parquet``, or else a ``YYYYMM`` in the name."""
+    """The files in a folder or glob by ``source_id``: X in ``stops_X.parquet``, or else a ``YYYYMM`` in the name."""
     files = {}
     for path in map(unquote, spark.read.format("binaryFile").load(source).inputFiles()):
         name = path.rpartition("/")[2]

@@ -108,7 +108,10 @@ class PartitionedTable:
         due = defaultdict(dict)
         for value, pieces in self._state["pieces"].items():
             joined, generation = [], 0
-            while len(peers := [own for own in pieces if _generation(own) == generation]) + bool(joined) >= max(max_pieces, 2):
+            while True:
+                peers = [piece for piece in pieces if _generation(piece) == generation]
+                if not peers or len(peers) + bool(joined) < max_pieces:
+                    break
                 joined, generation = joined + peers, generation + 1
             if joined:
                 due[generation][value] = joined

@@ -31,7 +31,7 @@ def stopped_before_committing(path_end: str) -> Iterator[None]:
 @contextmanager
 def unreadable(folder: Path, containing: str) -> Iterator[None]:
     """Spoil the Parquet files whose path contains this text for the while, so that a job fails if it reads them."""
-    contents = {path: path.read_bytes() for path in folder.rglob("*.parquet") if path.is_file() and containing in str(path)}
+    contents = {path: path.read_bytes() for path in folder.rglob("part-*.parquet") if containing in str(path)}
     assert contents
     for path, content in contents.items():
         path.write_bytes(bytes(len(content)))

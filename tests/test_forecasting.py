@@ -79,9 +79,11 @@ def test_training_without_validation_ends_when_its_error_settles(spark, windy_ro
 
 def test_the_weekend_is_found_through_each_months_dictionary(spark):
     days = [("a", "Saturday"), ("a", "Tuesday"), ("b", "Friday"), ("b", "Sunday")]
-    dictionaries = fit_dictionaries(spark.createDataFrame(days, "source_id string, day_of_week string"), ["day_of_week"])
-    table = [row for month in "ab" for code in (0, 1) for row in training_journey(month, code, [0] * 10, day_of_week_encoded=code)]
-    samples = describe_history(midway_samples(frame(spark, "training_rows", table), ["features"]), weekend_codes(dictionaries))
+    stops = spark.createDataFrame(days, "source_id string, day_of_week string")
+    weekend = weekend_codes(fit_dictionaries(stops, ["day_of_week"]))
+    journeys = [training_journey(month, code, [0] * 10, day_of_week_encoded=code) for month in "ab" for code in (0, 1)]
+    table = frame(spark, "training_rows", [row for journey in journeys for row in journey])
+    samples = describe_history(midway_samples(table, ["features"]), weekend)
     flags = rows(samples, "inputs", order=["source_id", "journey_id"])
     assert [inputs[INPUT_NAMES.index("weekend")] for (inputs,) in flags] == [1, 0, 0, 1]
 
@@ -186,7 +188,8 @@ def test_uploads_are_scored_by_the_tuned_model_without_the_training_table(spark,
     stops[9]["arrival_delay_seconds"] = ""
     uploaded = [*stops, stops[2] | {"arrival_delay_seconds": 9999}, *training_journey("upload", 1, [0] * 9)]
     lines = [TRAINING_FIELDS, *([str(stop[name]) for name in TRAINING_FIELDS] for stop in uploaded)]
-    data_dir = write_tables(tmp_path / "in", training_lines=[{"file_name": "a.csv", "line": ",".join(line)} for line in lines])
+    upload = [{"file_name": "a.csv", "line": ",".join(line)} for line in lines]
+    data_dir = write_tables(tmp_path / "in", training_lines=upload)
 
     def scored(training_dir: str, name: str):
         forecasting.tune_delay_forecaster(spark, training_dir, str(tmp_path / name), trials=2)

@@ -126,7 +126,8 @@ def test_a_further_correction_reads_the_stops_of_its_own_month_only(spark, tmp_p
     stops.write.parquet(f"{data_dir}/stop_events.parquet", partitionBy="source_id")
 
     def correct(month: int):
-        write_tables(tmp_path / "in", stop_redeliveries=journey(1, f"2024-0{month}-05 08:00", delays=[month] * 7, **sent))
+        correction = journey(1, f"2024-0{month}-05 08:00", delays=[month] * 7, **sent)
+        write_tables(tmp_path / "in", stop_redeliveries=correction)
         changes = refresh_medians_after_redelivery(spark, data_dir, str(tmp_path / "out"))
         return column(changes.where("ptcar_id = 2"), "median_after", "source_id")
 
@@ -157,10 +158,16 @@ def test_corrected_months_are_rebuilt_once_and_routes_keep_their_ids(spark, tmp_
     def second_stops():
         stops = reenrich_corrected_months(spark, data_dir, str(output)).where("stop_number = 1")
         codes = ("relation_encoded", "arrival_line_encoded")
-        return rows(stops, "train_no", "journey_id", "unique_journey_id", *codes, "median_delay_next_station", "rewritten")
+        ids = ("train_no", "journey_id", "unique_journey_id")
+        return rows(stops, *ids, *codes, "median_delay_next_station", "rewritten")
 
     # The short route of train 1 is rejected, but takes journey 0 and route 2.
-    expected = [(2, 1, 3, 1, 0, 30, True), (3, 2, 1, 1, 1, 30, True), (4, 0, 1, 0, 0, 0, False), (5, 0, 0, 0, -1, 0, True)]
+    expected = [
+        (2, 1, 3, 1, 0, 30, True),
+        (3, 2, 1, 1, 1, 30, True),
+        (4, 0, 1, 0, 0, 0, False),
+        (5, 0, 0, 0, -1, 0, True),
+    ]
     assert second_stops() == expected
     written = files_under(output)
     assert second_stops() == expected and files_under(output) == written

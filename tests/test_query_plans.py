@@ -72,7 +72,12 @@ def test_full_stop_rows_are_shuffled_once_even_if_nothing_can_be_broadcast(stric
 
 def test_exports_shuffle_their_rows_once_and_the_sample_reads_few(spark, small_dir, plan_of, monkeypatch):
     plans = []
-    monkeypatch.setattr(ordinals, "checkpoint", lambda table: plans.append(plan_of(table, "formatted")) or checkpoint(table))
+
+    def recorded(table):
+        plans.append(plan_of(table, "formatted"))
+        return checkpoint(table)
+
+    monkeypatch.setattr(ordinals, "checkpoint", recorded)
     sample = export_training_sample(spark, small_dir, sample_rows=100)
     combined = combine_training_months(spark, small_dir)
     assert rows(sample) == rows(combined.where("position < 100").drop("global_journey_id"))
