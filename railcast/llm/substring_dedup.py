@@ -39,6 +39,7 @@ MAX_DOCS_PER_ANCHOR = 10_000
 # Says that the windows from `start` on were seen earlier, or share the fate of those from `source` on.
 _MARK = np.dtype([("start", "<i4"), ("n_windows", "<i4"), ("source", "<i4")])
 _SEEN_EARLIER = -1
+_NOBODY = 2**31 - 1
 _PADDING = 0xFF  # Never a byte of UTF-8.
 _HASH_CHUNK = 1 << 15
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
@@ -149,15 +150,11 @@ class _Steps:
         """Sort the suffixes of a range's pieces, and mark every window that a smaller id has too."""
         pieces, senders = unpack(mail, "pieces", self.record)
         firsts, string = _distinct_rows(pieces["symbols"])
-        strings = pieces["symbols"][firsts]
-        classes = window_classes(strings, (strings != _PADDING).sum(axis=1), self.window, self.scratch_uri)
-
         seniority = np.unique(pieces["doc_id"], return_inverse=True)[1].astype(np.int32)
-        of_string = np.full(len(strings), len(pieces), np.int32)
+        of_string = np.full(len(firsts), _NOBODY, np.int32)
         np.minimum.at(of_string, string, seniority)
-        of_class = np.full(classes.max(initial=0) + 2, len(pieces), np.int32)
-        np.minimum.at(of_class, classes[classes >= 0], np.repeat(of_string, (classes >= 0).sum(axis=1)))
-        piece, offset, n_windows = _true_runs(of_class[classes][string] < seniority[:, None])
+        of_window = self._first_holders(pieces["symbols"][firsts], of_string)
+        piece, offset, n_windows = _true_runs(of_window[string] < seniority[:, None])
 
         found = np.rec.fromarrays([pieces["start"][piece] + offset, n_windows, np.full(len(piece), _SEEN_EARLIER)], _MARK)
         own_marks = mail.filter(mail["marks"].is_valid()).drop_columns("pieces")
@@ -191,6 +188,23 @@ class _Steps:
             }
         )
 
+    def _first_holders(self, strings: np.ndarray, holders: np.ndarray) -> np.ndarray:
+        """For each window of these distinct strings, the first of the ``holders`` of all strings that have it."""
+        has_window = strings[:, self.window - 1 :] != _PADDING
+        first_holders = np.where(has_window, holders[:, None], _NOBODY)
+
+        # A string that is alone under its anchor has no window in common with another, so sorting it would tell nothing.
+        anchors = self._cut(strings[:, : self.window].ravel(), self.window * np.arange(len(strings) + 1)).key
+        _, anchor, n_strings = np.unique(anchors, return_inverse=True, return_counts=True)
+        rivals = n_strings[anchor] > 1
+        lengths = has_window[rivals].sum(axis=1) + self.window - 1
+        classes = window_classes(strings[rivals], lengths, self.window, self.scratch_uri)
+
+        of_class = np.full(classes.max(initial=0) + 2, _NOBODY, np.int32)
+        np.minimum.at(of_class, classes.ravel(), first_holders[rivals].ravel())
+        first_holders[rivals] = of_class[classes]
+        return first_holders
+
     def _cut(self, data: np.ndarray, bounds: np.ndarray) -> _Pieces:
         """All windows that lie within one document, as pieces keyed by their anchor."""
         n_windows = max(len(data) - self.window + 1, 0)
