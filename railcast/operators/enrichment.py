@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from railcast.functions.times import minute_of_day, weekday_name
 from railcast.operators.categories import SERVICE_CODES, encode_labels, fit_dictionaries
 from railcast.operators.journeys import JOURNEY_KEY, ROUTE, link_stops, number_journeys, spell_routes
-from railcast.operators.lookups import Lookup, join_by_shuffle, join_per_journey
+from railcast.operators.lookups import Lookup, join_by_shuffle
 from railcast.operators.months import broadcast_groups, list_months
 from railcast.operators.packing import pack
 from railcast.operators.quality import judge_journeys, kept_stops
@@ -108,7 +108,7 @@ def enrich(raw: DataFrame, surroundings: Surroundings, registry: RouteRegistry |
     )
     ids, series, medians = concurrently(
         spark,
-        lambda: _kept_journey_ids(journeys, registry),
+        lambda: Lookup.of(_kept_journey_ids(journeys, registry)),
         lambda: weather_series(journeys, surroundings),
         lambda: Lookup.of(station_medians(kept_stops(journeys, "source_id", "ptcar_id", "delay_arr"))),
     )
@@ -130,7 +130,7 @@ def describe_stops(raw: DataFrame, surroundings: Surroundings) -> DataFrame:
     """
     journeys = judge_journeys(stops_for_grouping(raw), surroundings.stations, ["ptcar_id", *WEATHER_INSTANTS])
     series = weather_series(journeys, surroundings, "service_date", _SERVICE_DAY_HOURS)
-    stops = _stops_of(raw, journeys.where("outcome = 'kept'").select(*JOURNEY_KEY))
+    stops = _stops_of(raw, Lookup.of(journeys.where("outcome = 'kept'").select(*JOURNEY_KEY)))
     parts = (_describe(stops.where(months), surroundings, series.where(months)) for months in broadcast_groups(series))
     described = reduce(DataFrame.unionByName, parts)
     return described.select("service_date", *(name for name in ENRICHED_FIELDS if name in described.columns))
@@ -145,8 +145,8 @@ def weather_series(
     return Lookup.of(site_series(spans, surroundings.readings, travel_days(journeys)))
 
 
-def _stops_of(raw: DataFrame, journeys: DataFrame) -> DataFrame:
-    return join_per_journey(stops_for_grouping(raw), journeys, JOURNEY_KEY)
+def _stops_of(raw: DataFrame, journeys: Lookup) -> DataFrame:
+    return journeys.join_in_place(stops_for_grouping(raw), JOURNEY_KEY)
 
 
 def _describe(

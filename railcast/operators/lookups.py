@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from railcast.sources.workspace import checkpoint
 
 SALT_BUCKETS = 16
+MAX_HASHED_BYTES_PER_TASK = 64 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -29,14 +30,6 @@ def join_by_shuffle(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
     return left.join(right.hint("merge"), list(on), how)
 
 
-def join_per_journey(rows: DataFrame, journeys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner join to one narrow row per journey. Only those are hashed, so the wide ``rows`` keep their order.
-
-    A task hashes under a hundredth of the bytes that it streams, so partitions sized for the rows bound that table.
-    """
-    return rows.join(journeys.hint("shuffle_hash"), list(key))
-
-
 def _size_bytes(table: DataFrame) -> Column:
     """An aggregate for the bytes that rows take in memory: a word per field, plus its text and nested values."""
     terms = [f"{8 * (len(table.columns) + 1)}L"]
@@ -102,6 +95,15 @@ class Lookup:
         copies = self.table.selectExpr("*", f"explode(sequence(0, {SALT_BUCKETS - 1})) AS _salt")
         return join_by_shuffle(salted, copies, [*on, "_salt"], how).drop("_salt")
 
+    def join_in_place(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+        """An inner join for wide ``facts`` that are shuffled by this evenly spread key anyway.
+
+        They are spared a sort if each task can hash its measured share of the table, as a hash table can't spill.
+        """
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        strategy = "shuffle_hash" if self.size_bytes <= tasks * MAX_HASHED_BYTES_PER_TASK else "merge"
+        return facts.join(self.table.hint(strategy), list(on))
+
     def matching(self, facts: DataFrame, on: Sequence[str], spread_by: Sequence[str] = ("row_order",)) -> DataFrame:
         """The ``facts`` whose key is in the table."""
         return self.join_to(facts, on, "left_semi", spread_by)

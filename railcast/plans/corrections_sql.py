@@ -1,7 +1,9 @@
 """The results of the correction jobs, in DuckDB SQL."""
 
-from railcast.plans.inputs_sql import TYPED, VALID, journey_rows, typed_rows, valid_rows
+from railcast.plans.features_sql import BUILD_TRAINING_TABLE, ENRICH_STOP_EVENTS
+from railcast.plans.inputs_sql import ROUTE_IDS, STOPS, TYPED, VALID, journey_rows, typed_rows, valid_rows
 from railcast.plans.typical_delays_sql import median_rows
+from railcast.sources.schemas import STOP_FIELDS
 
 _MERGED = f"""
 sent AS (
@@ -29,3 +31,25 @@ SELECT source_id, ptcar_id, coalesce(b.stops, 0) AS stops_before, coalesce(a.sto
     b.median_delay IS DISTINCT FROM a.median_delay AS changed
 FROM ({median_rows('valid')}) b FULL JOIN ({median_rows('valid_after')}) a USING (source_id, ptcar_id)
 """
+
+REENRICH_CORRECTED_MONTHS = f"""
+WITH {STOPS}, {ROUTE_IDS}, {_MERGED},
+corrected AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY outcome, row_order) AS row_order, source_id, {', '.join(STOP_FIELDS)}
+    FROM merged WHERE outcome = 'kept' OR service_date IS NOT NULL AND train_no IS NOT NULL),
+all_route_ids AS (
+    FROM route_ids
+    UNION ALL
+    SELECT journey_route_encoded,
+        (SELECT count(*) FROM route_ids) + row_number() OVER (ORDER BY min((source_id, journey_id))) - 1
+    FROM merged_stops ANTI JOIN route_ids USING (journey_route_encoded) GROUP BY journey_route_encoded),
+rebuilt AS (
+    WITH stop_events AS (FROM corrected)
+    SELECT e.* EXCLUDE (unique_journey_id), arrival_line_encoded
+    FROM ({ENRICH_STOP_EVENTS}) e JOIN ({BUILD_TRAINING_TABLE}) USING (row_order))
+SELECT source_id, datdep, train_no, stop_number, journey_id, unique_journey_id, ptcar_id, next_stop_encoded,
+    delay_arr, delay_dep, relation_encoded, arrival_line_encoded, planned_time_to_next_stop,
+    temp, wpgt, coco, temp_next, wpgt_next, coco_next, median_delay_next_station,
+    source_id IN (SELECT source_id FROM merged_stops WHERE outcome != 'kept') AS rewritten
+FROM rebuilt JOIN all_route_ids USING (journey_route_encoded)
+"""

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from railcast.functions.routes import route_text
 from railcast.operators.journeys import JOURNEY_KEY, ROUTE, link_stops, number_journeys, pack_journeys
-from railcast.operators.lookups import join_per_journey
+from railcast.operators.lookups import join_by_shuffle
 from railcast.operators.months import split_off_latest
 from railcast.operators.routes import ROUTE_ID, RouteRegistry, attach_route_ids, number_routes
-from railcast.operators.stops import journey_stops
+from railcast.operators.stops import journey_stops, stops_for_grouping
 from railcast.plans.inputs import read_journey_stops
 from railcast.session import concurrently
 from railcast.sources.tables import read_table
@@ -19,9 +19,9 @@ from railcast.sources.workspace import job_folder, stage
 
 def rebuild_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number journeys and their stops, and give each stop the next one and the planned minutes to it."""
-    stops = read_journey_stops(spark, data_dir)
-    ids = number_journeys(stops.select(*JOURNEY_KEY).distinct())
-    return join_per_journey(link_stops(stops), ids, JOURNEY_KEY).select(
+    raw = read_table(spark, data_dir, "stop_events")
+    ids = number_journeys(journey_stops(raw).select(*JOURNEY_KEY).distinct())
+    return join_by_shuffle(link_stops(stops_for_grouping(raw)), ids, JOURNEY_KEY).select(
         "row_order",
         "source_id",
         "journey_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from railcast.operators.batches import batch_at_random, batch_in_order, pad_batches
 from railcast.operators.datasets import midway_samples, record_feature_order, split_dataset, split_summary
-from railcast.operators.lookups import join_per_journey
+from railcast.operators.lookups import join_by_shuffle
 from railcast.operators.months import split_off_latest
 from railcast.operators.packing import unpack
 from railcast.operators.profiling import require_filled
@@ -127,7 +127,7 @@ def assign_sample_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def pad_sequence_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the samples, cut midway, into rectangular batches: longest history first, padded with zeros."""
     samples = midway_samples(read_table(spark, data_dir, "training_rows"), ["features"])
-    return pad_batches(join_per_journey(samples, batch_in_order(samples.select(*SAMPLE_KEY)), SAMPLE_KEY))
+    return pad_batches(join_by_shuffle(samples, batch_in_order(samples.select(*SAMPLE_KEY)), SAMPLE_KEY))
 
 
 def summarize_history(spark: SparkSession, data_dir: str) -> DataFrame:
