@@ -103,8 +103,10 @@ class Network:
             np.add.at(totals, batch.text, self.evaluate(batch))
         return totals
 
-    def trained(self, windows: Windows, n_steps: int, rates: tuple[float, float], random: np.random.Generator) -> Network:
-        """The network after one pass over ``windows``, in steps of Adam whose rate goes from the first to the second."""
+    def trained(
+        self, windows: Windows, n_steps: int, rates: tuple[float, float], random: np.random.Generator
+    ) -> Network:
+        """The network after one pass over ``windows``, in steps of Adam that go from the first rate to the second."""
         network = replace(self, weights=self.weights.copy())
         gradient, mean, square = (np.zeros_like(self.weights) for _ in range(3))
         batches = np.array_split(random.permutation(len(windows.text)), min(n_steps, len(windows.text)))

@@ -47,7 +47,9 @@ class Blocks:
         blocks = self.table.groupBy("block")
         return blocks.applyInArrow(lambda key, docs: step(key[0].as_py(), docs.sort_by(_ORDER)), schema)
 
-    def receive(self, replies: DataFrame, step: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def receive(
+        self, replies: DataFrame, step: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
         """The rows that ``step(block number, documents, replies)`` makes of each block."""
         both = self.table.groupBy("block").cogroup(replies.groupBy("to"))
         return both.applyInArrow(lambda key, docs, mail: step(key[0].as_py(), docs.sort_by(_ORDER), mail), schema)
@@ -77,7 +79,9 @@ def address(sender: int, to: np.ndarray, **payload: np.ndarray | tuple[np.ndarra
     return pa.table({"to": receivers, "sender": np.full_like(receivers, sender), **packed})
 
 
-def unpack(mail: pa.Table, name: str, dtype: np.typing.DTypeLike, per_item: str = "sender") -> tuple[np.ndarray, np.ndarray]:
+def unpack(
+    mail: pa.Table, name: str, dtype: np.typing.DTypeLike, per_item: str = "sender"
+) -> tuple[np.ndarray, np.ndarray]:
     """All items of one payload, and for each the value that its row has in column ``per_item``."""
     items, bounds = from_binary(mail[name], dtype)
     return items, np.repeat(mail[per_item].to_numpy(), np.diff(bounds))

@@ -145,9 +145,11 @@ class _Search:
 
     def _descend(self, points: pa.RecordBatch, depth: int, n_trees: int) -> pa.RecordBatch:
         offsets = (_unit_vectors(points) - _matrix(points["centre"])).astype(np.float32)
-        margins = np.minimum(self.forest.spill * self.link_distance, _MAX_RELATIVE_MARGIN * np.linalg.norm(offsets, axis=1))
+        widest_margins = _MAX_RELATIVE_MARGIN * np.linalg.norm(offsets, axis=1)
+        margins = np.minimum(self.forest.spill * self.link_distance, widest_margins)
         trees = np.arange(n_trees if depth else 1)
-        row, node = np.repeat(np.arange(len(points)), len(trees)), scramble(points["node"].to_numpy()[:, None] ^ trees).ravel()
+        row = np.repeat(np.arange(len(points)), len(trees))
+        node = scramble(points["node"].to_numpy()[:, None] ^ trees).ravel()
         for _ in range(depth):
             side = np.einsum("ij,ij->i", offsets[row], _directions(node, offsets.shape[1]))
             goes_left, goes_right = side <= margins[row], side > -margins[row]

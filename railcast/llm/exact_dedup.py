@@ -100,7 +100,7 @@ class DigestIndex:
             self.texts.unionByName(_with_id_in(texts, admitted).distinct()),
             _filters_of(outcome),
         )
-        verdicts = judged.selectExpr("doc_id", "keep_id", "coalesce(group_size, 1) AS group_size", "kept", "text_sha256")
+        verdicts = judged.select("doc_id", "keep_id", "group_size", "kept", "text_sha256").fillna(1, ["group_size"])
         return verdicts, grown
 
     def delete(self, ids: DataFrame) -> DigestIndex:

@@ -73,7 +73,9 @@ class LanguageModel:
         return (of_symbols + sums(self.log_share.take(ids), bounds)) / math.log(10)
 
 
-def score_documents(docs: DataFrame, held_out: Column, pieces: PieceModel, training: Training = Training()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column, pieces: PieceModel, training: Training = Training()
+) -> DataFrame:
     """Learn from the documents that aren't ``held_out``, and score all.
 
     A text's tokens are its words, with A to Z in lower case, and one end. Each row gives its ``doc_id``, ``held_out``,
@@ -89,7 +91,8 @@ def score_documents(docs: DataFrame, held_out: Column, pieces: PieceModel, train
     )
     tokenised = _tokenise(Blocks.of(texts, training.block_bytes), pieces)
     tokenised = tokenised.withColumn("lot", draw("language model", training.seed, "doc_id", "log_counts"))
-    tokenised = store(tokenised.selectExpr("*", f"if(held_out, 'none', string(pmod(lot, {training.n_rounds}))) AS turn"), ["turn"])
+    turn = f"if(held_out, 'none', string(pmod(lot, {training.n_rounds}))) AS turn"
+    tokenised = store(tokenised.selectExpr("*", turn), partition_by=["turn"])
     model = _train(tokenised, pieces, training)
     id_type = _id_type(pieces)
 
@@ -103,8 +106,10 @@ def score_documents(docs: DataFrame, held_out: Column, pieces: PieceModel, train
         "count_if(NOT held_out)", "coalesce(sum(if(held_out, 0, n_words)), 0)", "coalesce(sum(n_distinct), 0)"
     ).first()
     n_tokens, n_distinct = n_words + n_ends, n_distinct_words + (n_ends > 0)
-    scored = tokenised.drop("n_distinct", "lot", "turn").mapInArrow(score, f"{_WORD_STATISTICS}, score double, n_subwords bigint")
-    base_score = F.col("log_counts") + math.log10(n_ends + 1) - F.expr("n_words + 1") * math.log10(n_tokens + n_distinct + 1)
+    schema = f"{_WORD_STATISTICS}, score double, n_subwords bigint"
+    scored = tokenised.drop("n_distinct", "lot", "turn").mapInArrow(score, schema)
+    log_total = math.log10(n_tokens + n_distinct + 1)
+    base_score = F.col("log_counts") + math.log10(n_ends + 1) - F.expr("n_words + 1") * log_total
     return scored.withColumn("base_score", base_score).selectExpr(
         "doc_id",
         "held_out",

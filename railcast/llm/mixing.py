@@ -72,7 +72,9 @@ def _identity() -> Column:
 
 def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size")
-    sizes = store(docs.select(_identity(), F.struct(F.col("source").cast("string").alias("source")).alias("origin"), size))
+    # Inside a struct, the null source is a key like any other.
+    origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
+    sizes = store(docs.select(_identity(), origin, size))
     sources = store(sizes.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")))
 
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_EXACT)

@@ -107,7 +107,8 @@ class PieceModel:
     def encode(self, texts: pa.Array, add_begin: bool = False, add_end: bool = False) -> pa.ListArray:
         """The piece ids of each of the never-null ``texts``."""
         spaced = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
-        data, text_bounds = flat_bytes(pc.if_else(pc.equal(spaced, ""), "", pc.binary_join_element_wise("", spaced, " ")))
+        prefixed = pc.if_else(pc.equal(spaced, ""), "", pc.binary_join_element_wise("", spaced, " "))
+        data, text_bounds = flat_bytes(prefixed)
         is_space = data == ord(" ")
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[1:-1] = is_space[1:] & ~is_space[:-1]
@@ -242,7 +243,7 @@ def encode_documents(
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """``encoded`` with ``text`` in place of ``ids``. Null lists and null ids spell nothing; an unknown id is an error."""
+    """``encoded`` with ``text`` in place of ``ids``. Null lists and ids spell nothing; an unknown id is an error."""
     return _convert_column(encoded, "ids", lambda ids: [model.decode(ids)], {"text": "string"})
 
 

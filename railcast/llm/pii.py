@@ -52,7 +52,8 @@ def passes_mod_97(account: Column) -> Column:
     """Whether an account number of capitals and digits has valid ISO 7064 check digits in places 3 and 4."""
     rotated = F.split(F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4))), "")
     values = F.transform(rotated, lambda symbol: F.conv(symbol, 36, 10).cast("int"))
-    return F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value > 9, 100).otherwise(10) + value) % 97) == 1
+    rest = F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value > 9, 100).otherwise(10) + value) % 97)
+    return rest == 1
 
 
 def _is_card(span: Column) -> Column:
@@ -171,7 +172,8 @@ def _confirmed_spans(text: Column, recogniser: Recogniser, rank: int) -> Column:
     """The text is cut into matches and the gaps around them, which give each match its position and its context."""
 
     def span(gaps: Column, match: Column, place: Column, end: Column) -> Column:
-        around = F.concat_ws(" ", F.right(gaps[place], F.lit(CHARS_BEFORE)), F.left(gaps[place + 1], F.lit(CHARS_AFTER)))
+        before, after = F.right(gaps[place], F.lit(CHARS_BEFORE)), F.left(gaps[place + 1], F.lit(CHARS_AFTER))
+        around = F.concat_ws(" ", before, after)
         score = (
             recogniser.score
             + CONTEXT_BONUS * _mentions(around, recogniser.context)

@@ -144,7 +144,8 @@ class _Steps:
         records = np.rec.fromarrays([doc_id_at(pieces.start), pieces.start, self._symbols(data, pieces)], self.record)
         marks = np.concatenate([piece_marks, window_marks])
         sent = address(block, range_of(pieces.key, self.census.n_ranges), pieces=records)
-        return pa.concat_tables([sent, address(block, np.full(len(marks), block), marks=marks)], promote_options="default")
+        to_itself = address(block, np.full(len(marks), block), marks=marks)
+        return pa.concat_tables([sent, to_itself], promote_options="default")
 
     def mark_repeats(self, key_range: int, mail: pa.Table) -> pa.Table:
         """Sort the suffixes of a range's pieces, and mark every window that a smaller id has too."""
@@ -156,7 +157,8 @@ class _Steps:
         of_window = self._first_holders(pieces["symbols"][firsts], of_string)
         piece, offset, n_windows = _true_runs(of_window[string] < seniority[:, None])
 
-        found = np.rec.fromarrays([pieces["start"][piece] + offset, n_windows, np.full(len(piece), _SEEN_EARLIER)], _MARK)
+        starts = pieces["start"][piece] + offset
+        found = np.rec.fromarrays([starts, n_windows, np.full(len(piece), _SEEN_EARLIER)], _MARK)
         own_marks = mail.filter(mail["marks"].is_valid()).drop_columns("pieces")
         return pa.concat_tables([address(key_range, senders[piece], marks=found), own_marks])
 
@@ -193,7 +195,7 @@ class _Steps:
         has_window = strings[:, self.window - 1 :] != _PADDING
         first_holders = np.where(has_window, holders[:, None], _NOBODY)
 
-        # A string that is alone under its anchor has no window in common with another, so sorting it would tell nothing.
+        # A string that is alone under its anchor shares no window with another, so sorting it would tell nothing.
         anchors = self._cut(strings[:, : self.window].ravel(), self.window * np.arange(len(strings) + 1)).key
         _, anchor, n_strings = np.unique(anchors, return_inverse=True, return_counts=True)
         rivals = n_strings[anchor] > 1

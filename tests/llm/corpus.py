@@ -73,7 +73,10 @@ def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) ->
 def similar_by_brute_force(texts: dict[int, str | None], n: int, percent: int) -> list[tuple]:
     """Each text's id, number of shingles, component and number of links, from comparing all pairs."""
     words = {doc_id: words_of(text) for doc_id, text in texts.items()}
-    sets = {id_: {tuple(own[at : at + n]) for at in range(max(len(own) - n + 1, 1))} - {()} for id_, own in words.items()}
+    sets = {
+        doc_id: {tuple(own[at : at + n]) for at in range(max(len(own) - n + 1, 1))} - {()}
+        for doc_id, own in words.items()
+    }
     links = [
         (a, b)
         for a, b in combinations(sets, 2)

@@ -36,7 +36,8 @@ def test_every_stage_takes_effect_and_a_rerun_repeats_none(spark, small_dir, tmp
 
     copies = Counter(tables[3]["doc_id"].to_pylist())
     sizes = {doc_id: len(words_of(text)) for doc_id, text in dissimilar.items()}
-    assert max(copies.values()) == 2 and 1.4 < sum(sizes[doc_id] for doc_id in copies.elements()) / sum(sizes.values()) < 1.6
+    volume = sum(sizes[doc_id] for doc_id in copies.elements()) / sum(sizes.values())
+    assert max(copies.values()) == 2 and 1.4 < volume < 1.6
     assert Counter(row.doc_id for row in encoded) == copies and all(row.n_tokens == len(row.ids) for row in encoded)
 
     written = files_under(tmp_path / "run")

@@ -30,8 +30,9 @@ def linked(spark, vectors: np.ndarray, labels: np.ndarray, forest: Forest) -> li
 def test_deep_trees_recall_pairs_at_the_threshold_and_invent_none(spark):
     chance = np.random.default_rng(1)
     originals = chance.normal(size=(1000, 64))
-    vectors, labels = np.vstack([originals, originals + 0.38 * chance.normal(size=originals.shape)]), np.zeros(2000, int)
-    found, expected = np.array(linked(spark, vectors, labels, Forest(leaf_size=16))), np.array(brute_force(vectors, labels))
+    vectors = np.vstack([originals, originals + 0.38 * chance.normal(size=originals.shape)])
+    labels = np.zeros(len(vectors), int)
+    found, expected = np.array([linked(spark, vectors, labels, Forest(leaf_size=16)), brute_force(vectors, labels)])
     assert 1000 < expected[:, 1].sum() < 2000
     assert (found[:, 1] <= expected[:, 1]).all() and found[:, 1].sum() >= 0.99 * expected[:, 1].sum()
 
@@ -39,7 +40,8 @@ def test_deep_trees_recall_pairs_at_the_threshold_and_invent_none(spark):
 def test_a_hot_cluster_and_hot_copies_are_counted_exactly_in_tiles(strict_spark):
     chance = np.random.default_rng(2)
     hot = chance.normal(size=32)
-    vectors = np.vstack([chance.normal(size=(600, 32)), hot + 0.1 * chance.normal(size=(300, 32)), np.tile(-hot, (600, 1))])
+    cluster, copies = hot + 0.1 * chance.normal(size=(300, 32)), np.tile(-hot, (600, 1))
+    vectors = np.vstack([chance.normal(size=(600, 32)), cluster, copies])
     labels = np.arange(len(vectors)) % 2
     assert linked(strict_spark, vectors, labels, Forest(leaf_size=32, tile_size=50)) == brute_force(vectors, labels)
 
@@ -49,7 +51,8 @@ def test_odd_vectors_link_with_nothing_and_chains_unite(spark):
         return [length * math.cos(math.radians(degrees)), length * math.sin(math.radians(degrees))]
 
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
-    records = [(1, at(0), 7), (1, at(0), 7), (2, at(21, 1e200), 7), (3, at(42, 1e-200), 7), (4, at(64), 7), (None, at(0), 7)]
+    records = [(1, at(0), 7), (1, at(0), 7), (None, at(0), 7)]
+    records += [(2, at(21, 1e200), 7), (3, at(42, 1e-200), 7), (4, at(64), 7)]
     records += [(5, at(0), 8), (6, at(0), None), (7, at(0), None), (8, [1.0, 0.0, 0.0], 7)]
     records += [(vec_id, vector, 7) for vec_id, vector in enumerate(odd, start=9)]
     found = rows(link_embeddings(with_clashing_columns(documents(spark, records, SCHEMA)), 0.93))

@@ -9,13 +9,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from railcast.llm.arrays import ranges
 from railcast.llm.components import connected_components
 from railcast.llm.jaccard_join import drop_near_copies, similarity_classes
 from railcast.llm.pigeonhole import Signatures, Similarity
 from railcast.llm.queries import similar_documents
 from tests.comparison import rows
 from tests.faults import lose_executors
-from tests.llm.corpus import ODD_TEXTS, documents, prose, similar_by_brute_force, smallest_reachable, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    similar_by_brute_force,
+    smallest_reachable,
+    with_clashing_columns,
+)
 
 
 def edited(chance: random.Random, text: str) -> str:
@@ -43,14 +51,15 @@ def test_families_around_the_threshold_with_odd_rows(strict_spark, n, percent):
 
 def test_depth_goes_to_the_cheapest_segments():
     signatures = Signatures.of(pa.array([prose(random.Random(1), 100)]), Similarity(4, 85))
-    cost = np.where(np.arange(len(signatures.subset)) < 10, 0, 1000)
+    cost = np.where(ranges(0, signatures.n_segments) < 7, 1000, 0)
     depth = signatures.allocate(cost, cost)
-    assert depth.sum() == signatures.total_depth.sum() and depth.max() == 2 and not depth[10:].any()
+    assert depth.sum() == signatures.total_depth.sum() and depth.max() == 2 and depth @ cost == 0
 
 
 def test_the_job_equals_brute_force(spark, small_dir):
     docs = pq.read_table(f"{small_dir}/documents.parquet").to_pydict()
-    assert rows(similar_documents(spark, small_dir)) == similar_by_brute_force(dict(zip(docs["doc_id"], docs["text"])), 4, 85)
+    expected = similar_by_brute_force(dict(zip(docs["doc_id"], docs["text"])), 4, 85)
+    assert rows(similar_documents(spark, small_dir)) == expected
 
 
 def test_an_empty_table_stays_empty(spark):

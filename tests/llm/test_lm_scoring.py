@@ -16,7 +16,7 @@ from railcast.llm.pieces import PieceModel
 from railcast.llm.queries import language_model_scores
 from railcast.llm.queries_sql import WORD_MODEL_SCORES
 from tests.comparison import assert_same_table, rows
-from tests.llm.corpus import documents, prose, run_corpus_sql, with_clashing_columns
+from tests.llm.corpus import documents, prose, run_corpus_sql, with_clashing_columns, words_of
 
 SMALL = Architecture(width=4, window=6, overlap=2, n_classes=3)
 
@@ -47,7 +47,8 @@ def test_all_continuations_add_up_to_the_probability_of_their_prefix(length):
     model = LanguageModel.untrained(np.array([0, 5, 9, 1, 7, 0, 2, 3]), 2, Training(SMALL, n_symbols=4))
     model = replace(model, network=perturbed(model.network))
     prefix = np.random.default_rng(length).integers(8, size=length)
-    longer = model.log10_probabilities(np.concatenate([[*prefix, id_] for id_ in range(8)]), np.arange(9) * (length + 1))
+    continuations = np.concatenate([[*prefix, id_] for id_ in range(8)])
+    longer = model.log10_probabilities(continuations, np.arange(9) * (length + 1))
     assert math.log10((10**longer).sum()) == pytest.approx(model.log10_probabilities(prefix, np.array([0, length]))[0])
 
 
@@ -81,12 +82,13 @@ def test_odd_rows_are_scored_whole(spark):
     # Training has a and b twice and three ends: 7 tokens of 3 kinds.
     chances = [3 * 4 / 11**2, 3 * 3 * 4 / 11**3, 3 * 3 * 4 / 11**3, 4 / 11, 4 / 11, 3 * 1 * 4 / 11**3]
     assert [row[5] for row in scored[:-1]] == pytest.approx(np.log10(chances))
-    assert [row[2:5] for row in scored] == [(n, known, 7) for n, known in zip([2, 3, 3, 1, 1, 3, 50_001], [2, 3, 3, 1, 1, 2, 1])]
+    assert [row[2:4] for row in scored] == [(2, 2), (3, 3), (3, 3), (1, 1), (1, 1), (3, 2), (50_001, 1)]
+    assert {row[4] for row in scored} == {7}
     assert all(-math.inf < row[6] < 0 for row in scored) and scored[3][6] == scored[4][6] and scored[-1][7] > 50_000
 
 
-@pytest.mark.parametrize("records", [[], [(1, "a b")]])
+@pytest.mark.parametrize("records", [[], [(1, None)], [(1, "a b")]])
 def test_without_training_rows_the_model_is_uniform(spark, records):
     scored = score_documents(documents(spark, records), F.lit(True), PieceModel.load(), Training(n_rounds=1))
-    expected = [(0, 0, pytest.approx(3 * math.log10(1 / 32_000)))] * len(records)
+    expected = [(0, 0, pytest.approx((len(words_of(text)) + 1) * math.log10(1 / 32_000))) for _, text in records]
     assert rows(scored, "n_known", "base_score", "score") == expected

@@ -48,7 +48,7 @@ def test_exactly_the_equal_windows_share_a_class(tmp_path, chunk_entries):
     lengths = chance.integers(0, 13, len(strings))
     classes = window_classes(strings, lengths, 5, str(tmp_path), chunk_entries)
     assert ((classes >= 0) == (np.arange(8) + 5 <= lengths[:, None])).all()
-    pairs = {(classes[row, start], strings[row, start : start + 5].tobytes()) for row, start in np.argwhere(classes >= 0)}
+    pairs = {(classes[row, at], strings[row, at : at + 5].tobytes()) for row, at in np.argwhere(classes >= 0)}
     assert len(pairs) == len(dict(pairs)) == len({window for _, window in pairs})
     assert list(tmp_path.iterdir()) == []
 

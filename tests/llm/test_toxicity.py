@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -63,6 +64,13 @@ def test_gapped_and_padded_insults_are_caught(model):
     assert (scores >= 0.5).tolist() == [True] * 6 + [False] * 3
 
 
+def test_a_score_depends_on_no_other_text_of_its_batch_or_of_earlier_ones(model):
+    texts = pa.array(["", "ba dimwit. keli", "keli compose", "?"])
+    alone = [replace(model).scores(texts[row : row + 1])[0] for row in range(len(texts))]
+    assert model.scores(texts[:0]).size == 0
+    assert model.scores(texts).tolist() == model.scores(texts).tolist() == pytest.approx(alone)
+
+
 def test_odd_rows_are_scored_whole_and_pass_unchanged(spark, model):
     long = prose(random.Random(2), 50_000)
     clean = [(None, "ba"), (0, None), *enumerate([*ODD_TEXTS, long, "x" * 200_000])]
