@@ -55,17 +55,15 @@ def similarity_classes(
     filled = sets.where("n_shingles > 0")
     classes = store(filled.groupBy("digest", "n_shingles").agg(F.expr("min(doc_id) AS id"), F.expr("count(*) AS weight")))
 
-    def members(classes: DataFrame) -> DataFrame:
-        return join_salted(filled.drop("n_shingles"), classes, "digest", "weight", "doc_id")
-
-    stand_ins = members(classes).where("doc_id != id").selectExpr("doc_id", "string(NULL) AS text")
-    entries = _meet_in_lists(Blocks.of(texts.unionByName(store(stand_ins)), block_bytes), similarity)
+    marks = classes.selectExpr("id AS doc_id", "string(NULL) AS text")
+    entries = _meet_in_lists(Blocks.of(texts.unionByName(marks), block_bytes), similarity)
     visits = _plan_tiles(entries, classes, part_shingles)
     tiles = join_by_shuffle(visits, texts.withColumnRenamed("doc_id", "id"), ["id"]).groupBy("low", "high")
     reports = tiles.applyInArrow(lambda tile: _verify(tile, similarity), TILE_REPORT)
 
-    linked = members(with_components(classes, reports)).select("doc_id", "n_shingles", "component_id", "n_links")
-    return linked.union(sets.where("n_shingles = 0").selectExpr("doc_id", "n_shingles", "doc_id", "0L"))
+    linked = join_salted(filled.drop("n_shingles"), with_components(classes, reports), "digest", "weight", "doc_id")
+    alone = sets.where("n_shingles = 0").selectExpr("doc_id", "n_shingles", "doc_id", "0L")
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links").union(alone)
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -89,10 +87,8 @@ class _Lists:
     census: Census
 
     def signatures(self, docs: pa.Table) -> tuple[np.ndarray, Signatures]:
-        """The ids and signatures of a block's sets. A null text marks an id for which another one stands in."""
-        ids = docs["doc_id"].to_numpy()
-        is_last = starts_run(ids[::-1])[::-1]
-        docs = docs.filter(is_last).drop_null()
+        """The ids and signatures of the documents that stand for their class. A row without text follows each."""
+        docs = docs.take(np.flatnonzero(docs["text"].is_null()) - 1)
         return docs["doc_id"].to_numpy(), Signatures.of(docs["text"], self.similarity)
 
     def keys(self, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +132,7 @@ def _meet_in_lists(blocks: Blocks, similarity: Similarity) -> DataFrame:
     summary = entries.groupBy("list").agg(
         F.expr("count(*) AS length"), F.expr("min(id) AS first_id"), F.expr("any(probes) AND any(is_posted) AS is_hit")
     )
-    return store(join_salted(entries, store(summary.where("is_hit AND length > 1").drop("is_hit")), "list", "length", "id"))
+    return store(join_salted(entries, summary.where("is_hit AND length > 1").drop("is_hit"), "list", "length", "id"))
 
 
 def _plan_tiles(entries: DataFrame, classes: DataFrame, part_shingles: int) -> DataFrame:
@@ -153,7 +149,7 @@ def _plan_tiles(entries: DataFrame, classes: DataFrame, part_shingles: int) -> D
     sides = placed.groupBy("list", "length", F.col("part").alias("other")).agg(
         F.expr("any(probes) AS other_probes"), F.expr("any(is_posted) AS other_is_posted")
     )
-    met = join_salted(placed.drop("length"), store(sides), "list", "length", "id")
+    met = join_salted(placed.drop("length"), sides, "list", "length", "id")
     met = met.where("probes AND other_is_posted OR is_posted AND other_probes")
     return met.selectExpr("id", "weight", "part", "least(part, other) AS low", "greatest(part, other) AS high").distinct()
 
