@@ -23,6 +23,8 @@ from railcast.operators.lookups import join_by_shuffle
 from railcast.sources.files import read_json, write_json
 from railcast.sources.tables import empty_table
 
+BUCKET_KEYS = 1_000_000
+
 # Every run of white space but a lone space, which needs no replacing.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 _PROBE_KEYS = 1 << 16
@@ -40,7 +42,7 @@ class DigestIndex:
     """The live documents of a corpus, none of them a copy of another. Changes return a new index.
 
     ``digests`` has each one's ``doc_id``, ``text_sha256`` and filter ``key``, ``texts`` its content, and ``filters``
-    one row per bucket. A task holds the keys of one bucket, so choose a bucket for every few million documents.
+    one row per bucket. A task holds the keys of one bucket at a time.
     """
 
     n_buckets: int
@@ -49,10 +51,10 @@ class DigestIndex:
     filters: DataFrame
 
     @classmethod
-    def empty(cls, spark: SparkSession, n_buckets: int | None = None) -> DigestIndex:
-        """An index without documents; by default with four buckets per shuffle partition."""
+    def empty(cls, spark: SparkSession, capacity: int = 0) -> DigestIndex:
+        """An index without documents, with enough buckets for ``capacity`` of them and for all shuffle partitions."""
         return cls(
-            n_buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions")),
+            max(capacity // BUCKET_KEYS, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))),
             empty_table(spark, {"doc_id": "bigint", "text_sha256": "string", "key": "bigint"}),
             empty_table(spark, {"doc_id": "bigint", "text": "string"}),
             empty_table(spark, {"bucket": "int", "cuckoo": "binary"}),
@@ -124,7 +126,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     an id yields to every copy that has one. Repeated rows count in ``group_size`` and get the same verdict. An empty
     table gives no verdicts, and other columns are ignored.
     """
-    verdicts, _ = DigestIndex.empty(docs.sparkSession).insert(docs)
+    verdicts, _ = DigestIndex.empty(docs.sparkSession, capacity=docs.count()).insert(docs)
     return verdicts
 
 

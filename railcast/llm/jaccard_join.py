@@ -53,7 +53,8 @@ def similarity_classes(
     )
     sets = store(described.groupBy("doc_id").agg(F.expr("max((n_shingles, digest)) AS set")).select("doc_id", "set.*"))
     filled = sets.where("n_shingles > 0")
-    classes = store(filled.groupBy("digest", "n_shingles").agg(F.expr("min(doc_id) AS id"), F.expr("count(*) AS weight")))
+    equal_sets = filled.groupBy("digest", "n_shingles")
+    classes = store(equal_sets.agg(F.expr("min(doc_id) AS id"), F.expr("count(*) AS weight")))
 
     marks = classes.selectExpr("id AS doc_id", "string(NULL) AS text")
     entries = _meet_in_lists(Blocks.of(texts.unionByName(marks), block_bytes), similarity)
@@ -108,7 +109,9 @@ class _Lists:
         id_of, is_indexed = (np.repeat(values, signed.n_segments) for values in (ids[signed.text], signed.is_indexed))
         deletion, segment = signed.deletion[n_smaller > 0], signed.segment[n_smaller > 0]
 
-        def listed(key: np.ndarray, id_: np.ndarray, probes: np.ndarray | bool, is_posted: np.ndarray | bool) -> pa.Table:
+        def listed(
+            key: np.ndarray, id_: np.ndarray, probes: np.ndarray | bool, is_posted: np.ndarray | bool
+        ) -> pa.Table:
             probes, is_posted = np.broadcast_arrays(probes, is_posted)
             columns = {"list": key.view(np.int64), "id": id_, "probes": probes, "is_posted": is_posted}
             return pa.table({name: values[probes | is_posted] for name, values in columns.items()})
@@ -140,7 +143,8 @@ def _plan_tiles(entries: DataFrame, classes: DataFrame, part_shingles: int) -> D
     homes = entries.groupBy("id").agg(F.min("first_id").alias("home"))
     homes = store(join_by_shuffle(homes, classes.select("id", "n_shingles", "weight"), ["id"]))
     sizes = homes.groupBy("home").agg(
-        F.expr("count(*) AS n_sets"), F.expr(f"sum(greatest(n_shingles, {_MIN_LOAD})) div {part_shingles} + 1 AS n_parts")
+        F.expr("count(*) AS n_sets"),
+        F.expr(f"sum(greatest(n_shingles, {_MIN_LOAD})) div {part_shingles} + 1 AS n_parts"),
     )
     parts = join_salted(homes, sizes, "home", "n_sets", "id")
     parts = parts.selectExpr("id", "weight", "xxhash64(home, pmod(xxhash64(id), n_parts)) AS part")
@@ -151,7 +155,8 @@ def _plan_tiles(entries: DataFrame, classes: DataFrame, part_shingles: int) -> D
     )
     met = join_salted(placed.drop("length"), sides, "list", "length", "id")
     met = met.where("probes AND other_is_posted OR is_posted AND other_probes")
-    return met.selectExpr("id", "weight", "part", "least(part, other) AS low", "greatest(part, other) AS high").distinct()
+    visits = met.selectExpr("id", "weight", "part", "least(part, other) AS low", "greatest(part, other) AS high")
+    return visits.distinct()
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:

@@ -34,3 +34,38 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out
 """
+
+SIMILAR_DOCUMENTS = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER along, lead(word, 2) OVER along, lead(word, 3) OVER along) AS shingle
+    FROM placed
+    WINDOW along AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 3, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS n_shared
+    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
+    GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT shared.doc_id, other
+    FROM shared JOIN sizes a USING (doc_id) JOIN sizes b ON b.doc_id = other
+    WHERE 100 * n_shared >= 85 * (a.n_shingles + b.n_shingles - n_shared)
+), reachable AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION
+    SELECT reachable.doc_id, other FROM reachable JOIN links ON links.doc_id = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id,
+       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+FROM sizes JOIN reachable USING (doc_id)
+GROUP BY sizes.doc_id, n_shingles
+"""

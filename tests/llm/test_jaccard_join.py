@@ -14,12 +14,14 @@ from railcast.llm.components import connected_components
 from railcast.llm.jaccard_join import drop_near_copies, similarity_classes
 from railcast.llm.pigeonhole import Signatures, Similarity
 from railcast.llm.queries import similar_documents
-from tests.comparison import rows
+from railcast.llm.queries_sql import SIMILAR_DOCUMENTS
+from tests.comparison import assert_same_table, rows
 from tests.faults import lose_executors
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
     prose,
+    run_corpus_sql,
     similar_by_brute_force,
     smallest_reachable,
     with_clashing_columns,
@@ -56,10 +58,11 @@ def test_depth_goes_to_the_cheapest_segments():
     assert depth.sum() == signatures.total_depth.sum() and depth.max() == 2 and depth @ cost == 0
 
 
-def test_the_job_equals_brute_force(spark, small_dir):
+def test_the_job_equals_brute_force_and_its_sql(spark, small_dir):
     docs = pq.read_table(f"{small_dir}/documents.parquet").to_pydict()
-    expected = similar_by_brute_force(dict(zip(docs["doc_id"], docs["text"])), 4, 85)
-    assert rows(similar_documents(spark, small_dir)) == expected
+    result = similar_documents(spark, small_dir)
+    assert rows(result) == similar_by_brute_force(dict(zip(docs["doc_id"], docs["text"])), 4, 85)
+    assert_same_table(result.toArrow(), run_corpus_sql(SIMILAR_DOCUMENTS, small_dir))
 
 
 def test_an_empty_table_stays_empty(spark):
