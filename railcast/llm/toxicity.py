@@ -12,8 +12,8 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,7 @@ _MAX_LEARNT_WORD = 64
 _DISGUISED_SHARE = 0.1
 
 _SLICE_BYTES = 8 << 20
+_MEMO_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -102,6 +103,25 @@ class _Sentences:
         return pc.binary_join(pa.LargeListArray.from_arrays(bounds_of(lengths), words), " ")
 
 
+class _Memo:
+    """The responses of the words met so far, up to a fixed size. Most words of a batch were in earlier ones too."""
+
+    def __init__(self) -> None:
+        self._words, self._responses = pa.array([], pa.string()), np.empty(0)
+
+    def recall(self, words: pa.Array, respond: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+        """The responses of distinct ``words``; only for new ones is ``respond`` called."""
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        responses = np.full(len(words), np.nan)
+        responses[places[places >= 0]] = self._responses[places >= 0]
+        new = np.flatnonzero(np.isnan(responses))
+        responses[new] = respond(words.take(new))
+        if self._words.nbytes < _MEMO_BYTES:
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._responses = np.append(self._responses, responses[new])
+        return responses
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The machine, as a coefficient per landmark and a bias, and the logistic ``calibration`` of its evidence."""
@@ -110,6 +130,7 @@ class ToxicityModel:
     coefficients: np.ndarray
     bias: float = -1.0
     calibration: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0, -5.0)
+    _memo: _Memo = field(default_factory=_Memo, init=False, repr=False)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
@@ -135,7 +156,7 @@ class ToxicityModel:
         return owners_of(n_worst), sentences.spell(worst)
 
     def _margins(self, sentences: _Sentences) -> np.ndarray:
-        responses = self.landmarks.respond(sentences.vocabulary, self.coefficients)
+        responses = self._memo.recall(sentences.vocabulary, lambda new: self.landmarks.respond(new, self.coefficients))
         return self.bias + sums(responses[sentences.word], sentences.bounds)
 
 
@@ -185,9 +206,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    # The landmarks bound the model's size. As a broadcast it stays in each worker, with its memo, from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model))
+
     def score(texts: pa.Array) -> pa.Array:
         parts = in_slices([pa.record_batch({"text": texts})], "text", _SLICE_BYTES)
-        return pa.array(np.concatenate([model.scores(part["text"]) for part in parts]))
+        return pa.array(np.concatenate([shared.value.scores(part["text"]) for part in parts]))
 
     return docs.select(F.struct("*").alias("record"), F.arrow_udf(score, "double")(whole_text()).alias("score"))
 
