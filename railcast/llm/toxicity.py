@@ -44,6 +44,7 @@ _DISGUISED_SHARE = 0.1
 
 _SLICE_BYTES = 8 << 20
 _MEMO_BYTES = 16 << 20
+_SAMPLED_PER_TASK = 800
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,8 @@ class _Sentences:
         is_edge[token_bounds] = True
         edges = np.flatnonzero(is_edge)
         n_stretches = -(-np.diff(edges) // MAX_SENTENCE_WORDS)
-        bounds = np.append(np.repeat(edges[:-1], n_stretches) + MAX_SENTENCE_WORDS * ranges(0, n_stretches), len(tokens))
+        starts = np.repeat(edges[:-1], n_stretches) + MAX_SENTENCE_WORDS * ranges(0, n_stretches)
+        bounds = np.append(starts, len(tokens))
         entries = np.sort(owners_of(np.diff(bounds)) << 32 | words.indices.to_numpy()[tokens.indices])
         entries = entries[starts_run(entries)]
         set_bounds = np.searchsorted(entries, np.arange(len(bounds)) << 32)
@@ -137,7 +139,7 @@ class ToxicityModel:
         return logistic(self.evidence(texts) @ np.array(self.calibration[:-1]) + self.calibration[-1]).round(12)
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Per text: how far its two worst sentences exceed a clean one, and the logs of all excess and of its length."""
+        """Per text: how far its two worst sentences exceed a clean one, and the logs of all excess and its length."""
         sentences = _Sentences.of(texts)
         excess = np.maximum(self._margins(sentences) + 1, 0)
         ranked, place = excess[sentences.ranked(excess)], ranges(0, np.diff(sentences.text_bounds))
@@ -160,7 +162,9 @@ class ToxicityModel:
         return self.bias + sums(responses[sentences.word], sentences.bounds)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()
+) -> ToxicityModel:
     """Fit the classifier to the documents that ``labels`` marks as ``toxic`` 1 or 0. Only their texts are its input.
 
     Labels that are null or have no document are ignored, and a document with several is toxic if one says so. Without
@@ -195,7 +199,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id`` and, as ``score``, the probability that its text is toxic.
 
     Each row is scored by itself and in full, so ids may be null or repeated and equal texts get equal scores. A null
-    text counts as empty, and scores like one without a toxic word. An empty table stays empty; other columns are ignored.
+    text counts as empty, and scores like one without a toxic word. An empty table stays empty, and other columns are
+    ignored.
     """
     return _with_scores(docs.select("doc_id", "text"), model).select("record.doc_id", "score")
 
@@ -229,7 +234,8 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, training: ToxicityTraining)
         for label in (True, False)
     )
     chosen = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
-    return store(chosen.withColumn("text", whole_text()).repartition(training.max_documents // 400 + 1, "doc_id").distinct())
+    n_tasks = 2 * training.max_documents // _SAMPLED_PER_TASK + 1
+    return store(chosen.withColumn("text", whole_text()).repartition(n_tasks, "doc_id").distinct())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -299,9 +305,11 @@ def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
             disguised = pa.array(map(_disguised, toxic["text"].to_pylist()), pa.string())
             for docs, texts, share in ((batch, batch["text"], 1), (toxic, disguised, _DISGUISED_SHARE)):
                 evidence = pa.array(list(model.evidence(texts)), pa.list_(pa.float64()))
-                yield pa.record_batch({"toxic": docs["toxic"], "weight": pc.multiply(docs["weight"], share), "evidence": evidence})
+                weights = pc.multiply(docs["weight"], share)
+                yield pa.record_batch({"toxic": docs["toxic"], "weight": weights, "evidence": evidence})
 
-    weighed = sample.select("text", "toxic", "weight").mapInArrow(weigh, "toxic boolean, weight double, evidence array<double>")
+    schema = "toxic boolean, weight double, evidence array<double>"
+    weighed = sample.select("text", "toxic", "weight").mapInArrow(weigh, schema)
     is_toxic, weights, evidence = map(np.array, zip(*sorted(weighed.collect())))
     return replace(model, calibration=tuple(fit_logistic(evidence, is_toxic, weights / weights.mean())))
 
