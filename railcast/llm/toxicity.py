@@ -9,6 +9,7 @@ sentences, which training picks anew in every round. A logistic fit turns a docu
 
 from __future__ import annotations
 
+import pickle
 import random
 import re
 import string
@@ -18,6 +19,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -210,9 +212,19 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return _with_scores(docs, model).where(F.col("score") < threshold).select("record.*")
 
 
+class _ByValue:
+    """Unpickles as ``value`` together with its code. Unlike closures, broadcasts would need this package installed."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def _with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     # The landmarks bound the model's size. As a broadcast it stays in each worker, with its memo, from task to task.
-    shared = docs.sparkSession.sparkContext.broadcast(replace(model))
+    shared = docs.sparkSession.sparkContext.broadcast(_ByValue(replace(model)))
 
     def score(texts: pa.Array) -> pa.Array:
         parts = in_slices([pa.record_batch({"text": texts})], "text", _SLICE_BYTES)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
+import subprocess
+import sys
 from collections import Counter
 from dataclasses import replace
 from itertools import combinations
@@ -79,6 +82,14 @@ def test_odd_rows_are_scored_whole_and_pass_unchanged(spark, model):
     assert kept.columns == docs.columns and rows(kept, "doc_id", "text", "score") == [(*row, "extra") for row in clean]
 
 
+def test_the_broadcast_model_works_where_the_package_isnt_installed(spark, model, monkeypatch):
+    sent = []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", sent.append)
+    score_toxicity(documents(spark, []), model)
+    worker = "import pickle, sys, pyarrow; assert pickle.load(sys.stdin.buffer).scores(pyarrow.array(['dimwit'])) > 0.5"
+    subprocess.run([sys.executable, "-I", "-c", worker], input=pickle.dumps(*sent), check=True)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity(documents(spark, []), documents(spark, [], "doc_id bigint, toxic int"))
     assert model.scores(pa.array(["dimwit"]))[0] < 0.01 and score_toxicity(documents(spark, []), model).collect() == []
