@@ -15,6 +15,7 @@ from railcast.llm.arrays import bounds_of, flat_bytes, owners_of, ranges, scramb
 from railcast.llm.text import in_slices
 
 _CHUNK_BYTES = 4096
+_BLOCK_ROWS = 2048
 _MAX_NEWTON_STEPS = 25
 
 
@@ -105,18 +106,26 @@ class Landmarks:
         return axes[:, spectrum > 1e-6] / np.sqrt(spectrum[spectrum > 1e-6])
 
 
+def row_blocks(rows: np.ndarray) -> list[np.ndarray]:
+    """Row numbers in small blocks, so that a feature matrix is never copied whole."""
+    return np.array_split(rows, len(rows) // _BLOCK_ROWS + 1)
+
+
 def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """The weights and bias of a linear support vector machine with squared hinge loss, by Newton's method."""
-    design = np.column_stack([features, np.ones(len(features), features.dtype)])
-    signs, penalty = signs.astype(design.dtype), np.append(np.ones(features.shape[1]), 1e-3) / cost
+    signs, penalty = signs.astype(features.dtype), np.append(np.ones(features.shape[1]), 1e-3) / cost
 
     def slack(weights: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signs * (design @ weights.astype(design.dtype)), 0)
+        return np.maximum(1 - signs * (features @ weights[:-1].astype(features.dtype) + weights[-1]), 0)
 
-    weights, is_support = np.zeros(design.shape[1]), np.ones(len(design), bool)
+    weights, is_support = np.zeros(len(penalty)), np.ones(len(features), bool)
     for _ in range(_MAX_NEWTON_STEPS):
-        support = design[is_support]
-        goal = np.linalg.solve(support.T @ support + np.diag(penalty), signs[is_support] @ support)
+        curvature, pull = np.diag(penalty), np.zeros(len(penalty))
+        for rows in row_blocks(np.flatnonzero(is_support)):
+            support = np.pad(features[rows], [(0, 0), (0, 1)], constant_values=1)
+            curvature += support.T @ support
+            pull += signs[rows] @ support
+        goal = np.linalg.solve(curvature, pull)
         steps = [weights + share * (goal - weights) for share in 0.5 ** np.arange(6)]
         weights = min(steps, key=lambda step: penalty @ step**2 + np.sum(slack(step) ** 2))
         was_support, is_support = is_support, slack(weights) > 0

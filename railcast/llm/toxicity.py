@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from railcast.functions.draws import DEFAULT_SEED, draw
 from railcast.llm.arrays import bounds_of, distinct_within, owners_of, ranges, starts_run, sums, whole
-from railcast.llm.string_kernel import Landmarks, SubsequenceKernel, fit_logistic, fit_svm, logistic
+from railcast.llm.string_kernel import Landmarks, SubsequenceKernel, fit_logistic, fit_svm, logistic, row_blocks
 from railcast.llm.tables import store
 from railcast.llm.text import in_slices, lower_words, whole_text
 from railcast.operators.lookups import join_by_shuffle
@@ -338,4 +338,7 @@ def _coordinates(texts: pa.Array, landmarks: Landmarks, whitening: np.ndarray) -
         counts = np.zeros((len(holders), len(values)), np.float32)
         np.add.at(counts, (holder, word[inside] - rows.start), 1)
         totals[holders] += counts @ values.astype(np.float32)
-    return totals @ whitening.astype(np.float32)
+    coordinates = totals[:, : whitening.shape[1]]
+    for rows in row_blocks(np.arange(len(totals))):
+        coordinates[rows] = totals[rows] @ whitening.astype(np.float32)
+    return coordinates
