@@ -2,6 +2,9 @@
 
 It is kept small so that training can afford to read the whole corpus. Its output is factored into a class of symbols
 and a symbol of that class, so each position costs a few dozen logits and not the whole vocabulary's.
+
+Every softmax takes ``(1 + x / 32) ** 32`` for ``exp(x)``: five squarings of a *root* cost a fraction of an exponential.
+The powers are divided by their own sum and differentiated as they are, so probabilities and gradients are exact.
 """
 
 from __future__ import annotations
@@ -16,8 +19,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from railcast.llm.arrays import bounds_of, owners_of, ranges
 
-_MAX_AFFINITY = 25
-_SCORING_WINDOWS = 512
+_SQUARINGS = 5
+_DEGREE = 2**_SQUARINGS
+
+# The powers of roots within these limits, and their sums, are positive and finite in single precision.
+_ROOT_LIMITS = (0.2, 4.0)
+
+# Attention works on so few windows at a time that its arrays stay in the processor's cache.
+_ATTENTION_WINDOWS = 50
+_SCORING_WINDOWS = 1500
 
 
 @dataclass(frozen=True)
@@ -61,6 +71,78 @@ class _Layers(NamedTuple):
     symbol_bias: np.ndarray
 
 
+def _raised(roots: np.ndarray) -> np.ndarray:
+    """The powers of ``roots``, which are first brought within their limits in place."""
+    powers = np.square(roots.clip(*_ROOT_LIMITS, out=roots))
+    for _ in range(_SQUARINGS - 1):
+        np.square(powers, out=powers)
+    return powers
+
+
+class _Attention:
+    """Masked attention over a batch of windows: the ``states`` of their targets, and what their gradient needs.
+
+    Affinities have a row for each place in the window and a column for each target, so that sums run along long rows.
+    The ``prior`` is laid out likewise. It weighs places by their distance, and is zero for those that come later.
+    """
+
+    def __init__(self, layers: _Layers, prior: np.ndarray, inputs: np.ndarray, stride: int) -> None:
+        self._layers, self._stride = layers, stride
+        self._context = layers.embedding.take(inputs, axis=0)
+        self._current = self._context[:, -stride:].reshape(len(inputs) * stride, -1)
+        self._queries = self._current @ (layers.query_key / _DEGREE)
+        self._roots = self._compare(self._queries)
+        self._roots += 1
+        self._shares = _raised(self._roots)
+        self._shares *= prior[:, : len(self._current)]
+        self._shares *= 1 / self._shares.sum(axis=0)
+        self._attended = self._blend(self._shares)
+
+        self.states = self._current @ layers.direct
+        self.states += self._attended @ layers.value
+        self._damping = np.abs(self.states)
+        self._damping += 1
+        self.states /= self._damping
+        self.states += self._current
+
+    def backward(self, d_states: np.ndarray, slopes: _Layers, d_prior: np.ndarray, d_context: np.ndarray) -> None:
+        """Add to the ``slopes`` and to those of the prior's logarithm, and fill the gradient of the embedded inputs."""
+        layers, batched = self._layers, (len(self._context), self._stride, -1)
+        d_update = d_states / np.square(self._damping)
+        slopes.direct[:] += self._current.T @ d_update
+        slopes.value[:] += self._attended.T @ d_update
+        d_attended = d_update @ layers.value.T
+
+        d_affinity = self._compare(d_attended)
+        d_affinity -= np.einsum("ij,ij->i", d_attended, self._attended)
+        d_affinity *= self._shares
+        d_prior[:, : len(d_states)] += d_affinity
+        d_affinity /= self._roots
+        d_queries = self._blend(d_affinity)
+        slopes.query_key[:] += self._current.T @ d_queries
+
+        np.matmul(self._by_window(self._shares), d_attended.reshape(batched), out=d_context)
+        d_context += self._by_window(d_affinity) @ (self._queries * _DEGREE).reshape(batched)
+        d_current = d_update @ layers.direct.T
+        d_current += d_queries @ layers.query_key.T
+        d_current += d_states
+        d_context[:, -self._stride :] += d_current.reshape(batched)
+
+    def _by_window(self, affinities: np.ndarray) -> np.ndarray:
+        return affinities.reshape(len(affinities), -1, self._stride).transpose(1, 0, 2)
+
+    def _compare(self, vectors: np.ndarray) -> np.ndarray:
+        """The product of each target's vector with every input of its window."""
+        n_windows, window, width = self._context.shape
+        products = np.empty((window, len(vectors)), vectors.dtype)
+        np.matmul(self._context, vectors.reshape(n_windows, -1, width).mT, out=self._by_window(products))
+        return products
+
+    def _blend(self, affinities: np.ndarray) -> np.ndarray:
+        """For each target, the inputs of its window summed with these weights."""
+        return (self._by_window(affinities).mT @ self._context).reshape(self._current.shape)
+
+
 @dataclass(frozen=True)
 class Network:
     """Weights over symbols that are numbered class by class. The ``end`` symbol also stands before every text."""
@@ -82,7 +164,9 @@ class Network:
         layers, class_counts = network._layers(weights), np.add.reduceat(counts, network.class_bounds[:-1])
         layers.distance[:] = -np.log1p(np.arange(architecture.window))
         layers.class_out[:] = layers.symbol_out[:] = 0
-        layers.class_bias[:], layers.symbol_bias[:] = np.log(class_counts), np.log(counts)
+        class_sizes = np.diff(network.class_bounds)
+        layers.class_bias[:] = np.log(class_counts / class_counts.mean())
+        layers.symbol_bias[:] = np.log(counts / np.repeat(class_counts / class_sizes, class_sizes))
         return replace(network, weights=weights)
 
     def windows(self, symbols: np.ndarray, bounds: np.ndarray) -> Windows:
@@ -122,80 +206,79 @@ class Network:
         """The log-probability of each window's targets. Fills ``gradient``, if given, for the negative of their sum."""
         layers, shape = self._layers(self.weights), self.architecture
         inputs = windows.symbols[:, :-1].astype(np.int64)
-        flat, batched = (-1, shape.width), (-1, shape.stride, shape.width)
-        distance = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
-
-        context = layers.embedding.take(inputs, axis=0)
-        keys = context.transpose(0, 2, 1).copy()
-        current = context[:, shape.overlap :].reshape(flat)
-        queries = (current @ layers.query_key).reshape(batched)
-        attention = queries @ keys
-        np.exp(attention.clip(-_MAX_AFFINITY, _MAX_AFFINITY, out=attention), out=attention)
-        attention *= np.exp(layers.distance)[distance] * (distance >= 0)
-        # Multiplying by a matrix of ones sums each row and spreads the sum, far faster than broadcasting short rows.
-        scale = 1 / (attention.reshape(-1, shape.window) @ np.ones((shape.window, shape.width), attention.dtype))
-        attended = (attention @ context).reshape(flat) * scale
-        update = np.tanh(current @ layers.direct + attended @ layers.value)
-
-        slopes = None if gradient is None else self._layers(gradient)
-        totals, d_state = self._predict(windows, current + update, slopes)
-        if slopes is None:
-            return totals
-
-        d_update = d_state * (1 - update * update)
-        slopes.direct[:], slopes.value[:] = current.T @ d_update, attended.T @ d_update
-        d_attended = (d_update @ layers.value.T) * scale
-        d_affinity = d_attended.reshape(batched) @ keys
-        d_total = (d_attended * attended) @ np.ones((shape.width, shape.window), attention.dtype)
-        d_affinity -= d_total.reshape(attention.shape)
-        d_affinity *= attention
-        slopes.distance[:] = np.bincount(np.maximum(distance, 0).ravel(), d_affinity.sum(axis=0).ravel())
-        d_queries = (d_affinity @ context).reshape(flat)
-        slopes.query_key[:] = current.T @ d_queries
-
-        d_context = attention.transpose(0, 2, 1) @ d_attended.reshape(batched)
-        d_context += d_affinity.transpose(0, 2, 1) @ queries
-        d_state += d_update @ layers.direct.T + d_queries @ layers.query_key.T
-        d_context[:, shape.overlap :] += d_state.reshape(batched)
-        for axis, d_axis in enumerate(d_context.reshape(flat).T.astype(np.float64, order="C")):
-            slopes.embedding[:, axis] = np.bincount(inputs.ravel(), d_axis, len(slopes.embedding))
+        distance = np.arange(shape.overlap, shape.window) - np.arange(shape.window)[:, None]
+        prior = np.tile(np.exp(layers.distance)[distance] * (distance >= 0), _ATTENTION_WINDOWS)
+        batches = [slice(first, first + _ATTENTION_WINDOWS) for first in range(0, len(inputs), _ATTENTION_WINDOWS)]
+        passes = (_Attention(layers, prior, inputs[batch], shape.stride) for batch in batches)
+        if gradient is None:
+            return self._predict(layers, windows, np.concatenate([done.states for done in passes]), None)[0]
+
+        gradient[:] = 0
+        slopes, passes = self._layers(gradient), list(passes)
+        totals, d_states = self._predict(layers, windows, np.concatenate([done.states for done in passes]), slopes)
+        d_states = d_states.reshape(len(inputs), -1)
+        d_prior, d_context = np.zeros_like(prior), np.empty((*inputs.shape, shape.width), gradient.dtype)
+        for batch, done in zip(batches, passes):
+            done.backward(d_states[batch].reshape(-1, shape.width), slopes, d_prior, d_context[batch])
+        d_prior = d_prior.reshape(shape.window, -1, shape.stride).sum(axis=1)
+        slopes.distance[:] = np.bincount(np.maximum(distance, 0).ravel(), d_prior.ravel())
+        _add_rows(slopes.embedding, inputs.ravel(), d_context.reshape(-1, shape.width))
         return totals
 
-    def _predict(self, windows: Windows, states: np.ndarray, slopes: _Layers | None) -> tuple[np.ndarray, np.ndarray]:
-        """The two-step softmax: log-probabilities per window and, with ``slopes`` to fill, the states' gradient."""
-        layers, stride = self._layers(self.weights), self.architecture.stride
+    def _predict(
+        self, layers: _Layers, windows: Windows, states: np.ndarray, slopes: _Layers | None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The two-step softmax: log-probabilities per window and, with ``slopes`` to fill, the states' gradient.
+
+        Targets are sorted by class. One product then gives them the roots of all classes and of their class's symbols.
+        """
+        stride, n_classes = self.architecture.stride, len(self.class_bounds) - 1
         targets = windows.symbols[:, -stride:].ravel()
-        classes = owners_of(np.diff(self.class_bounds)).astype(np.int16).take(targets)
-        n_classes = len(self.class_bounds) - 1
+        classes = owners_of(np.diff(self.class_bounds)).astype(np.min_scalar_type(n_classes)).take(targets)
         classes[(np.arange(stride) >= windows.n_targets[:, None]).ravel()] = n_classes
-        row_bounds = bounds_of(np.bincount(classes, minlength=n_classes)[:n_classes]).tolist()
-        order = np.argsort(classes, kind="stable")[: row_bounds[-1]]
-        state, targets = states.take(order, axis=0), targets[order]
-        scores, d_state = np.zeros(len(order)), np.zeros_like(state)
-
-        def choose(kind: str, options: slice, rows: slice, chosen: np.ndarray) -> None:
-            out, bias = (getattr(layers, f"{kind}_{part}")[options] for part in ("out", "bias"))
-            logits = out @ state[rows].T
-            logits += bias[:, None]
-            logits -= logits.max(axis=0)
-            places = chosen.astype(np.int64) * len(chosen) + np.arange(len(chosen))
-            picked = logits.take(places)
-            total = np.exp(logits, out=logits).sum(axis=0)
-            scores[rows] += picked - np.log(total)
-            if slopes is not None:
-                logits *= 1 / total
-                logits.ravel()[places] -= 1
-                getattr(slopes, f"{kind}_out")[options] = logits @ state[rows]
-                getattr(slopes, f"{kind}_bias")[options] = logits.sum(axis=1)
-                d_state[rows] += logits.T @ out
-
-        choose("class", slice(None), slice(None), classes[order])
-        for members, rows in zip(pairwise(self.class_bounds.tolist()), pairwise(row_bounds)):
-            choose("symbol", slice(*members), slice(*rows), targets[slice(*rows)] - members[0])
-        d_states = np.zeros_like(states)
-        if slopes is not None:
-            d_states[order] = d_state
-        return np.bincount(order // stride, scores, len(windows.text)), d_states
+        n_rows = np.bincount(classes, minlength=n_classes)[:n_classes]
+        order = np.argsort(classes, kind="stable")
+        states, scored = states.take(order, axis=0), order[: n_rows.sum()]
+        option = targets[scored] + np.repeat(n_classes - self.class_bounds[:-1], n_rows)
+        places = option * np.repeat(n_rows, n_rows) + ranges(0, n_rows)
+
+        class_out, symbol_out = layers.class_out / _DEGREE, layers.symbol_out / _DEGREE
+        class_roots, symbol_roots = np.exp(layers.class_bias / _DEGREE), np.exp(layers.symbol_bias / _DEGREE)
+        chosen, totals = np.empty((2, 2, len(scored)), states.dtype)
+        for number, (members, rows) in enumerate(zip(_slices(self.class_bounds), _slices(bounds_of(n_rows)))):
+            state, place = states[rows], places[rows]
+            out = np.concatenate([class_out, symbol_out[members]])
+            roots = out @ state.T
+            roots += np.concatenate([class_roots, symbol_roots[members]])[:, None]
+            powers = _raised(roots)
+            of_classes, of_symbols = powers[:n_classes], powers[n_classes:]
+            chosen[0, rows], chosen[1, rows] = powers[number], powers.take(place)
+            class_total = np.add.reduce(of_classes, out=totals[0, rows])
+            symbol_total = np.add.reduce(of_symbols, out=totals[1, rows])
+            if slopes is None:
+                continue
+            of_classes *= 1 / class_total
+            of_symbols *= 1 / symbol_total
+            powers[number] -= 1
+            powers.ravel()[place] -= 1
+            d_logits = np.divide(powers, roots, out=powers)
+            d_out, d_bias = d_logits @ state, d_logits @ np.ones_like(class_total)
+            slopes.class_out[:] += d_out[:n_classes]
+            slopes.class_bias[:] += d_bias[:n_classes]
+            slopes.symbol_out[members], slopes.symbol_bias[members] = d_out[n_classes:], d_bias[n_classes:]
+            # A class's states have served by now, and give way to their gradient.
+            np.matmul(d_logits.T, out * _DEGREE, out=state)
+
+        chances = np.divide(chosen, totals, dtype=np.float64)
+        scores = np.bincount(scored // stride, np.log(chances[0] * chances[1]), len(windows.text))
+        if slopes is None:
+            return scores, None
+        slopes.class_bias[:] *= class_roots
+        slopes.symbol_bias[:] *= symbol_roots
+        states[len(scored) :] = 0
+        unsorted = np.empty_like(order)
+        unsorted[order] = np.arange(len(order))
+        return scores, states.take(unsorted, axis=0)
 
     def _shapes(self) -> list[tuple[int, ...]]:
         width, n_classes, n_symbols = self.architecture.width, len(self.class_bounds) - 1, int(self.class_bounds[-1])
@@ -204,5 +287,18 @@ class Network:
 
     def _layers(self, flat: np.ndarray) -> _Layers:
         shapes = self._shapes()
-        parts = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes[:-1]]))
-        return _Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
+        parts = _slices(bounds_of([math.prod(shape) for shape in shapes]))
+        return _Layers(*(flat[part].reshape(shape) for part, shape in zip(parts, shapes)))
+
+
+def _slices(bounds: np.ndarray) -> list[slice]:
+    return [slice(*ends) for ends in pairwise(bounds.tolist())]
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add ``values`` to these ``rows`` of ``table``, which may repeat. Read as complex, two columns go at once."""
+    if table.shape[1] % 2 == 0:
+        pairs = np.result_type(table, np.complex64)
+        table, values = table.view(pairs), values.view(pairs)
+    for column, addends in zip(table.T, values.T):
+        np.add.at(column, rows, addends)

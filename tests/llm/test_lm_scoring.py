@@ -25,9 +25,9 @@ def perturbed(network: Network) -> Network:
     return replace(network, weights=network.weights + np.random.default_rng(1).normal(0, 0.3, len(network.weights)))
 
 
-@pytest.fixture
-def network():
-    return perturbed(Network.untrained(SMALL, np.arange(9, 0, -1), end=3, seed=1))
+@pytest.fixture(params=[SMALL, replace(SMALL, width=3)], ids=["even width", "odd width"])
+def network(request):
+    return perturbed(Network.untrained(request.param, np.arange(9, 0, -1), end=3, seed=1))
 
 
 def test_the_gradient_equals_finite_differences(network):
@@ -41,6 +41,22 @@ def test_the_gradient_equals_finite_differences(network):
     np.testing.assert_allclose(gradient, np.subtract(*np.transpose(nudged)) / 2e-6, atol=1e-6)
 
 
+def test_many_windows_together_give_what_they_give_one_by_one(network):
+    windows = network.windows(np.random.default_rng(3).integers(9, size=700), np.array([0, 1, 333, 700]))
+    together, alone = np.zeros_like(network.weights), np.zeros((len(windows.text), len(network.weights)))
+    scores = [network.evaluate(windows.take([row]), gradient)[0] for row, gradient in enumerate(alone)]
+    np.testing.assert_allclose(network.evaluate(windows, together), scores)
+    np.testing.assert_allclose(together, alone.sum(axis=0), atol=1e-9)
+
+
+def test_huge_embeddings_give_finite_scores_and_gradients(network):
+    weights = network.weights.astype(np.float32)
+    weights[: 9 * network.architecture.width] *= 1000
+    windows, gradient = network.windows(np.arange(90) % 9, np.array([0, 90])), np.zeros_like(weights)
+    scores = replace(network, weights=weights).evaluate(windows, gradient)
+    assert np.isfinite(scores).all() and (scores <= 0).all() and np.isfinite(gradient).all()
+
+
 @pytest.mark.parametrize("length", [0, 3, 4, 5, 11])
 def test_all_continuations_add_up_to_the_probability_of_their_prefix(length):
     """So attention is causal, no text sees its neighbour, and each id is scored once, also across windows."""
