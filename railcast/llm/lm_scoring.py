@@ -196,8 +196,10 @@ def _train(tokenised: DataFrame, pieces: PieceModel, training: Training) -> Lang
     counts = _add_up(counted, n_ids)
     model = LanguageModel.untrained(counts, pieces.end_id, training)
     n_shards = max(2, math.ceil(counts.sum() / training.n_rounds / training.shard_subwords))
+    shard = F.expr(f"int(pmod(lot >> 16, {n_shards})) AS shard")
     for turn in range(training.n_rounds):
-        shards = tokenised.where(f"turn = '{turn}'").selectExpr("lot", "ids", f"pmod(lot >> 16, {n_shards}) AS shard")
+        # One task per shard: hashing would give some tasks several, and the next turn waits for the slowest.
+        shards = tokenised.where(f"turn = '{turn}'").select("lot", "ids", shard).repartitionById(n_shards, "shard")
         model = replace(model, network=_train_round(shards, model, id_type, turn, training))
     return model
 
