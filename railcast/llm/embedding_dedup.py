@@ -4,6 +4,9 @@ Each tree halves the vectors again and again by random hyperplanes. A vector clo
 so that few near pairs are torn apart, and the many trees make up for those that are. Vectors are compared exactly
 within leaves, and the links are united into components.
 
+Planes pass through the label's centre, so a pair is torn more often the nearer it is to the centre and the deeper the
+trees are. Each vector therefore enters as many trees as its own distance from the centre asks for at that depth.
+
 A node's plane follows from its id, so the trees are never stored and every task walks them by itself.
 """
 
@@ -12,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +33,22 @@ from railcast.operators.lookups import join_by_shuffle
 # However near a vector is to its node's centre, it spills at no more than a third of the splits.
 _MAX_RELATIVE_MARGIN = 0.4
 
+# The distances from the centre for which trees are counted. A vector goes by the next lower one.
+_RADII = np.append(0, np.geomspace(1e-3, 2, 255))
+
+_NORMAL_QUANTILES = np.array([NormalDist().inv_cdf((byte + 0.5) / 256) for byte in range(256)], np.float32)
+_TREES_AT_ONCE = 12
+_LEAVES_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class Forest:
     """The shape of the search.
 
-    A split overlaps by ``spill`` times the largest distance of a link. With the defaults, a pair right at a cosine of
-    0.93 survives a split 94 times in 100, which keeps its recall above 0.9 up to a billion vectors per label. A leaf
-    of over ``tile_size`` vectors is split again around its own centre; what is still larger is compared in tiles.
+    A split overlaps by ``spill`` times the largest distance of a link. A vector enters at least ``n_trees`` trees, and
+    as many more as give a pair right at the threshold the chance ``recall`` of sharing a leaf. Vectors for which
+    ``max_trees`` aren't enough also share one leaf of their own, so no link among them is missed. Every leaf is
+    compared exactly, in tiles if it has over ``tile_size`` vectors.
     """
 
     n_trees: int = 12
@@ -44,6 +56,8 @@ class Forest:
     spill: float = 0.25
     tile_size: int = 1024
     seed: int = DEFAULT_SEED
+    recall: float = 0.95
+    max_trees: int = 128
 
 
 def link_embeddings(embeddings: DataFrame, min_cosine: float, forest: Forest = Forest()) -> DataFrame:
@@ -82,12 +96,7 @@ class _Search:
     def grow(self, points: DataFrame) -> DataFrame:
         """The ``id`` of each vector with every leaf ``node`` that it reaches, and the leaf's ``n_points``."""
         roots = points.withColumn("node", draw("forest", self.forest.seed, "label", "width"))
-        leaves = _with_node_sizes(self._split(roots, self.forest.n_trees))
-        is_crowded = F.col("n_points") > self.forest.tile_size
-        if leaves.where(is_crowded).isEmpty():
-            return leaves
-        crowded = store(join_by_shuffle(leaves.where(is_crowded).select("id", "node"), points, ["id"]))
-        return leaves.where(~is_crowded).unionByName(_with_node_sizes(self._split(crowded, 1)))
+        return _with_node_sizes(self._split(roots)).where("n_points > 1")
 
     def plan_tiles(self, points: DataFrame, leaves: DataFrame) -> DataFrame:
         """A row with its vector for each tile of a point: one per leaf, or one per part of a crowded leaf."""
@@ -109,16 +118,38 @@ class _Search:
         rows, columns = is_link.any(axis=1), is_link.any(axis=0)
         left, right, is_link = left[rows], right[columns], is_link[rows][:, columns]
 
-        leaves = whole(tile["leaves"]).take(np.append(left, right))
-        leaf, holder = leaves.flatten().to_numpy(), owners_of(leaves.value_lengths().to_numpy())
-        is_earlier = leaf < tile["node"][0].as_py()
-        earlier, number = np.unique(leaf[is_earlier], return_inverse=True)
-        incidence = np.zeros((len(leaves), len(earlier)), np.float32)
-        incidence[holder[is_earlier], number] = 1
-        a, b = np.nonzero(is_link & (incidence[: len(left)] @ incidence[len(left) :].T == 0))
+        a, b = np.nonzero(is_link & ~_share_earlier_leaf(tile, left, right))
         return report_tile(tile, left[a], right[b])
 
-    def _split(self, points: DataFrame, n_trees: int) -> DataFrame:
+    def trees_needed(self, depth: int) -> np.ndarray:
+        """For each of ``_RADII``, the trees in which a vector meets any partner that is no farther from the centre.
+
+        The numbers never rise with the radius, so that partner enters all those trees too.
+        """
+        outer = _RADII[1:, None, None]
+        distance = np.minimum(self.link_distance, 2 * outer)
+        least = np.minimum(np.abs(outer - distance), outer)
+        inner = np.maximum(least + (outer - least) * np.linspace(0, 1, 9)[:, None], 1e-9)
+        between = np.arccos(np.clip((outer**2 + inner**2 - distance**2) / (2 * outer * inner), -1, 1))
+
+        # Within the pair's plane, a direction has an even angle and is longer than t with the chance exp(-t * t / 2).
+        angles = (np.arange(256) + 0.5) * np.pi / 256
+        sides = outer * np.sin(angles), inner * np.sin(angles - between)
+        clear = [np.exp(-((self._margins(radius) / side) ** 2) / 2) for radius, side in zip((outer, inner), sides)]
+        torn = (np.minimum(*clear) * (angles < between)).mean(axis=2)
+        both_spill = 1 - np.maximum(*clear).mean(axis=2)
+
+        meets = np.ones_like(torn)
+        for _ in range(depth):
+            meets = (1 - torn) * meets + both_spill * meets * (1 - meets)
+        needed = math.log1p(-self.forest.recall) / np.log1p(-meets.min(axis=1).clip(1e-12, 1 - 1e-12))
+        needed = np.maximum.accumulate(np.ceil(needed)[::-1])[::-1]
+        return np.append(np.inf, needed)
+
+    def _margins(self, radii: np.ndarray) -> np.ndarray:
+        return np.minimum(self.forest.spill * self.link_distance, _MAX_RELATIVE_MARGIN * radii)
+
+    def _split(self, points: DataFrame) -> DataFrame:
         """Grow trees under each ``node``, as deep as its size asks, with planes through its centre.
 
         A node whose vectors lie within linking distance of their centre stays whole: splits would only cut links.
@@ -136,26 +167,55 @@ class _Search:
         placed = join_salted(points, store(nodes.selectExpr("*", depth)), "node", "n_points", "id")
 
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            needed = {}
             for batch in in_slices(batches, "embedding", 1 << 14):
                 shapes = np.column_stack([batch["width"], batch["depth"]])
                 for shape in np.unique(shapes, axis=0):
-                    yield self._descend(batch.filter((shapes == shape).all(axis=1)), shape[1], n_trees)
+                    if (depth := shape[1]) not in needed:
+                        needed[depth] = self.trees_needed(depth)
+                    yield from self._descend(batch.filter((shapes == shape).all(axis=1)), depth, needed[depth])
 
         return placed.drop("label").mapInArrow(descend, "id bigint, node bigint")
 
-    def _descend(self, points: pa.RecordBatch, depth: int, n_trees: int) -> pa.RecordBatch:
+    def _descend(self, points: pa.RecordBatch, depth: int, needed: np.ndarray) -> Iterator[pa.RecordBatch]:
+        at_root = pa.record_batch({"id": points["id"], "node": points["node"]})
+        if depth == 0:
+            yield at_root
+            return
         offsets = (_unit_vectors(points) - _matrix(points["centre"])).astype(np.float32)
-        widest_margins = _MAX_RELATIVE_MARGIN * np.linalg.norm(offsets, axis=1)
-        margins = np.minimum(self.forest.spill * self.link_distance, widest_margins)
-        trees = np.arange(n_trees if depth else 1)
-        row = np.repeat(np.arange(len(points)), len(trees))
-        node = scramble(points["node"].to_numpy()[:, None] ^ trees).ravel()
-        for _ in range(depth):
-            side = np.einsum("ij,ij->i", offsets[row], _directions(node, offsets.shape[1]))
-            goes_left, goes_right = side <= margins[row], side > -margins[row]
-            row = np.append(row[goes_left], row[goes_right])
-            node = scramble(np.append(node[goes_left] - 1, node[goes_right] - 2))
-        return pa.record_batch({"id": points["id"].take(row), "node": node.view(np.int64)})
+        radii = np.linalg.norm(offsets, axis=1)
+        wanted = needed[np.searchsorted(_RADII, radii, side="right") - 1]
+        # The root itself is the leaf of the vectors that the trees can't be trusted to bring together.
+        yield at_root.filter(wanted > self.forest.max_trees)
+
+        n_trees = np.maximum(np.minimum(wanted, self.forest.max_trees), self.forest.n_trees)
+        margins, roots = self._margins(radii), points["node"].to_numpy()
+        for first in range(0, int(n_trees.max()), _TREES_AT_ONCE):
+            row, tree = np.nonzero(first + np.arange(_TREES_AT_ONCE) < n_trees[:, None])
+            node = scramble(roots[row] ^ (first + tree))
+            for _ in range(depth):
+                side = np.einsum("ij,ij->i", offsets[row], _directions(node, offsets.shape[1]))
+                goes_left, goes_right = side <= margins[row], side > -margins[row]
+                row = np.append(row[goes_left], row[goes_right])
+                node = scramble(np.append(node[goes_left] - 1, node[goes_right] - 2))
+            yield pa.record_batch({"id": points["id"].take(row), "node": node.view(np.int64)})
+
+
+def _share_earlier_leaf(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs of these rows also meet in a leaf with a smaller id than the tile's."""
+    members = np.union1d(left, right)
+    leaves = whole(tile["leaves"]).take(members)
+    leaf, holder = leaves.flatten().to_numpy(), members[owners_of(leaves.value_lengths().to_numpy())]
+    distinct, number, n_holders = np.unique(leaf, return_inverse=True, return_counts=True)
+    matters = (distinct < tile["node"][0].as_py()) & (n_holders > 1)
+    holder, column = holder[matters[number]], (np.cumsum(matters) - 1)[number[matters[number]]]
+    shares, n_columns = np.zeros((len(left), len(right)), bool), np.count_nonzero(matters)
+    for first in range(0, n_columns, _LEAVES_AT_ONCE):
+        inside = (first <= column) & (column < first + _LEAVES_AT_ONCE)
+        incidence = np.zeros((len(tile), min(_LEAVES_AT_ONCE, n_columns - first)), np.float32)
+        incidence[holder[inside], column[inside] - first] = 1
+        shares |= incidence[left] @ incidence[right].T > 0
+    return shares
 
 
 def _with_node_sizes(placements: DataFrame) -> DataFrame:
@@ -165,9 +225,9 @@ def _with_node_sizes(placements: DataFrame) -> DataFrame:
 
 
 def _directions(nodes: np.ndarray, width: int) -> np.ndarray:
-    """Each node's random direction, with components of variance 1 taken from the bytes of hashes of its id."""
+    """Each node's random direction, with standard normal components taken from the bytes of hashes of its id."""
     hashes = scramble(nodes[:, None] + np.arange(-(-width // 8), dtype=np.uint64) + 2**32)
-    return (hashes.view(np.int8)[:, :width] + np.float32(0.5)) * np.float32(math.sqrt(3) / 128)
+    return _NORMAL_QUANTILES[hashes.view(np.uint8)[:, :width]]
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

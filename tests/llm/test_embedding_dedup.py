@@ -37,6 +37,30 @@ def test_deep_trees_recall_pairs_at_the_threshold_and_invent_none(spark):
     assert (found[:, 1] <= expected[:, 1]).all() and found[:, 1].sum() >= 0.99 * expected[:, 1].sum()
 
 
+def concentrated_label(n_pairs: int) -> np.ndarray:
+    """Pairs right at the threshold with a cosine of about 0.9 to all others, and a few evenly spread vectors."""
+    chance = np.random.default_rng(3)
+    first, across = np.linalg.qr(chance.normal(size=(n_pairs, 255, 2))).Q.transpose(2, 0, 1)
+    offsets = np.vstack([first, 0.301 * first + math.sqrt(1 - 0.301**2) * across])
+    pairs = np.column_stack([np.full(len(offsets), math.sqrt(0.9)), math.sqrt(0.1) * offsets])
+    return np.vstack([pairs, chance.normal(size=(n_pairs // 10, 256))])
+
+
+def test_deep_trees_recall_pairs_in_a_label_with_a_common_direction(spark):
+    vectors = concentrated_label(300)
+    labels = np.zeros(len(vectors), int)
+    found, expected = np.array([linked(spark, vectors, labels, Forest(leaf_size=2)), brute_force(vectors, labels)])
+    assert expected[:, 1].sum() >= 600
+    assert (found[:, 1] <= expected[:, 1]).all() and found[:, 1].sum() >= 0.92 * expected[:, 1].sum()
+
+
+def test_vectors_that_need_too_many_trees_and_crowded_leaves_are_compared_exactly(spark):
+    vectors = concentrated_label(100)
+    labels = np.zeros(len(vectors), int)
+    forest = Forest(n_trees=2, leaf_size=16, tile_size=20, max_trees=2)
+    assert linked(spark, vectors, labels, forest) == brute_force(vectors, labels)
+
+
 def test_a_hot_cluster_and_hot_copies_are_counted_exactly_in_tiles(strict_spark):
     chance = np.random.default_rng(2)
     hot = chance.normal(size=32)
