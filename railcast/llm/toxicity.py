@@ -2,6 +2,7 @@
 
 The kernel of two sentences is the sum of the ``SubsequenceKernel`` over their words, approximated through Nyström
 landmarks. A sentence's margin is therefore a sum over its words, and scoring compares each distinct word just once.
+White space doesn't hide a word: neighbouring tokens that may be its fragments are also read joined, as one more word.
 
 Labels come per document. Every sentence of a clean one is clean, and a toxic one lends its label to its worst
 sentences, which training picks anew in every round. A logistic fit turns a document's margins into a probability.
@@ -35,6 +36,9 @@ THRESHOLD = 0.5
 # Text without punctuation is read in stretches of this many words.
 MAX_SENTENCE_WORDS = 32
 
+# So many tokens in a row, each of at most so many characters, may be a word that is spelt out.
+_MIN_SPELT_TOKENS, _MAX_SPELT_LENGTH = 3, 2
+
 # A document lends its label to one sentence per so many words, up to a limit.
 _WORDS_PER_WITNESS, _MAX_WITNESSES = 100, 4
 
@@ -66,6 +70,56 @@ class ToxicityTraining:
     seed: int = DEFAULT_SEED
 
 
+@dataclass(frozen=True)
+class _Joiner:
+    """Finds words that white space has cut up: runs of short tokens, and any tokens that together spell a suspect."""
+
+    suspects: pa.Array
+    beginnings: pa.Array
+    fragments: pa.Array
+
+    @classmethod
+    def of(cls, suspects: pa.Array) -> _Joiner:
+        beginnings = {word[: end + 1] for word in suspects.to_pylist() for end in range(len(word))}
+        fragments = {beginning[start:] for beginning in beginnings for start in range(1, len(beginning))}
+        return cls(suspects, pa.array(sorted(beginnings), pa.string()), pa.array(sorted(fragments), pa.string()))
+
+    def join(self, vocabulary: pa.Array, word: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The token at which each joined word starts, and its spelling. None crosses the sentence ``edges``."""
+        lengths = pc.utf8_length(vocabulary).to_numpy()
+        places = np.flatnonzero((lengths > 0)[word])
+        word, continues = word[places], np.ones(len(places) + 1, bool)
+        continues[np.searchsorted(places, edges)] = False
+
+        # Each length has runs of its own, so that a short word beside single letters doesn't blur what they spell.
+        starts, spellings = [], []
+        for longest in range(1, _MAX_SPELT_LENGTH + 1):
+            is_short = (lengths <= longest)[word]
+            is_tied = np.pad(is_short[:-1] & is_short[1:] & continues[1:-1], 1)
+            first, last = np.flatnonzero(is_tied[:-1] != is_tied[1:]).reshape(-1, 2).T
+            is_run = last - first + 1 >= _MIN_SPELT_TOKENS
+            first, n_tokens = first[is_run], (last - first + 1)[is_run]
+            runs = pa.LargeListArray.from_arrays(bounds_of(n_tokens), vocabulary.take(word[ranges(first, n_tokens)]))
+            starts.append(first)
+            spellings.append(pc.binary_join(runs, ""))
+
+        continues[:-1] &= _is_in(vocabulary, self.fragments)[word]
+        first = last = np.flatnonzero(_is_in(vocabulary, self.beginnings)[word] & continues[1:])
+        spelt = vocabulary.take(word[first])
+        while len(first):
+            last = last + 1
+            spelt = pc.binary_join_element_wise(spelt, vocabulary.take(word[last]), "")
+            is_suspect, goes_on = _is_in(spelt, self.suspects), _is_in(spelt, self.beginnings) & continues[last + 1]
+            starts.append(first[is_suspect])
+            spellings.append(spelt.filter(is_suspect))
+            first, last, spelt = first[goes_on], last[goes_on], spelt.filter(goes_on)
+        return places[np.concatenate(starts)], pa.concat_arrays(spellings)
+
+
+def _is_in(words: pa.Array, known: pa.Array) -> np.ndarray:
+    return pc.is_in(words, known).to_numpy(zero_copy_only=False)
+
+
 @dataclass(frozen=True)
 class _Sentences:
     """Sentences as places in a ``vocabulary`` of lower-case words without punctuation.
@@ -79,7 +133,7 @@ class _Sentences:
     text_bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> _Sentences:
+    def of(cls, texts: pa.Array, joiner: _Joiner | None = None) -> _Sentences:
         tokens, token_bounds = lower_words(pc.replace_substring(texts, "\n", ". "))
         tokens = tokens.dictionary_encode()
         words = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"[^\pL\pN]+", "").dictionary_encode()
@@ -91,10 +145,17 @@ class _Sentences:
         n_stretches = -(-np.diff(edges) // MAX_SENTENCE_WORDS)
         starts = np.repeat(edges[:-1], n_stretches) + MAX_SENTENCE_WORDS * ranges(0, n_stretches)
         bounds = np.append(starts, len(tokens))
-        entries = np.sort(owners_of(np.diff(bounds)) << 32 | words.indices.to_numpy()[tokens.indices])
+        vocabulary, word = words.dictionary, words.indices.to_numpy()[tokens.indices]
+        sentence = owners_of(np.diff(bounds))
+        if joiner is not None:
+            first, joined = joiner.join(vocabulary, word, edges)
+            extended = pa.concat_arrays([vocabulary, joined]).dictionary_encode()
+            word = np.append(word, extended.indices.to_numpy()[len(vocabulary) :])
+            vocabulary, sentence = extended.dictionary, np.append(sentence, sentence[first])
+        entries = np.sort(sentence << 32 | word)
         entries = entries[starts_run(entries)]
         set_bounds = np.searchsorted(entries, np.arange(len(bounds)) << 32)
-        return cls(words.dictionary, entries & 0xFFFFFFFF, set_bounds, np.searchsorted(bounds, token_bounds))
+        return cls(vocabulary, entries & 0xFFFFFFFF, set_bounds, np.searchsorted(bounds, token_bounds))
 
     def ranked(self, margins: np.ndarray) -> np.ndarray:
         """The sentences text by text, each text's from the highest margin down."""
@@ -135,6 +196,10 @@ class ToxicityModel:
     bias: float = -1.0
     calibration: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0, -5.0)
     _memo: _Memo = field(default_factory=_Memo, init=False, repr=False)
+    _joiner: _Joiner = field(init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "_joiner", _Joiner.of(self.landmarks.words.filter(self.coefficients > 0)))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
@@ -142,7 +207,7 @@ class ToxicityModel:
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Per text: how far its two worst sentences exceed a clean one, and the logs of all excess and its length."""
-        sentences = _Sentences.of(texts)
+        sentences = _Sentences.of(texts, self._joiner)
         excess = np.maximum(self._margins(sentences) + 1, 0)
         ranked, place = excess[sentences.ranked(excess)], ranges(0, np.diff(sentences.text_bounds))
         worst, second, total = (
@@ -153,7 +218,7 @@ class ToxicityModel:
 
     def worst_sentences(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """The few sentences with the highest margins in each text, and which text each is from."""
-        sentences = _Sentences.of(texts)
+        sentences = _Sentences.of(texts, self._joiner)
         n_words = np.diff(sentences.bounds[sentences.text_bounds])
         n_worst = np.minimum(-(-n_words // _WORDS_PER_WITNESS), _MAX_WITNESSES)
         worst = sentences.ranked(self._margins(sentences))[ranges(sentences.text_bounds[:-1], n_worst)]

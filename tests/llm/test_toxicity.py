@@ -67,6 +67,15 @@ def test_gapped_and_padded_insults_are_caught(model):
     assert (scores >= 0.5).tolist() == [True] * 6 + [False] * 3
 
 
+def test_insults_cut_up_by_white_space_are_caught(model):
+    # These disguised spellings are made up for the test.
+    toxic = ["d i m w i t", "dim wit", "nin com poop", "blo\tckh  ead", "a d i m w i t o", "b l o c k x h e a d"]
+    toxic += ["d - i - m - w - i - t", "keli " * 27 + "d i m w i t"]
+    clean = ["c o m p o s e", "wi th", "a b c d e f", "di. mw. it"]
+    scores = model.scores(pa.array([f"keli mo {words} zanba" for words in toxic + clean]))
+    assert (scores >= 0.5).tolist() == [True] * len(toxic) + [False] * len(clean)
+
+
 def test_a_score_depends_on_no_other_text_of_its_batch_or_of_earlier_ones(model):
     texts = pa.array(["", "ba dimwit. keli", "keli compose", "?"])
     alone = [replace(model).scores(texts[row : row + 1])[0] for row in range(len(texts))]
