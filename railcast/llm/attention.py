@@ -35,8 +35,8 @@ class Architecture:
     """The size of the network. Of a ``window`` of positions, the first ``overlap`` only give context to the others."""
 
     width: int = 16
-    window: int = 24
-    overlap: int = 4
+    window: int = 44
+    overlap: int = 24
     n_classes: int = 32
 
     @property

@@ -34,12 +34,12 @@ _WEIGHT_UNIT = 2.0**-24
 class Training:
     """How the model is fitted.
 
-    The ``n_symbols`` most frequent subwords get weights of their own. All others share one symbol, and are told apart
-    within it by their counts.
+    Every subword that occurs in training gets weights of its own, unless ``n_symbols`` asks for the most frequent only.
+    All others share one symbol, and are told apart within it by their counts.
     """
 
     architecture: Architecture = Architecture()
-    n_symbols: int = 4096
+    n_symbols: int | None = None
     n_rounds: int = 4
     shard_subwords: int = 2_000_000
     steps_per_round: int = 200
@@ -59,7 +59,7 @@ class LanguageModel:
     @classmethod
     def untrained(cls, counts: np.ndarray, end_id: int, training: Training) -> LanguageModel:
         """The model that knows nothing but the ``counts`` of the ids."""
-        frequent = np.argsort(-counts, kind="stable")[: min(training.n_symbols, np.count_nonzero(counts))]
+        frequent = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)][: training.n_symbols]
         symbol_of = np.full(len(counts), len(frequent), np.int32)
         symbol_of[frequent] = np.arange(len(frequent))
         smoothed = counts + 1 / len(counts)

@@ -68,6 +68,23 @@ def test_all_continuations_add_up_to_the_probability_of_their_prefix(length):
     assert math.log10((10**longer).sum()) == pytest.approx(model.log10_probabilities(prefix, np.array([0, length]))[0])
 
 
+def test_the_order_of_the_rarest_subwords_matters():
+    counts = np.append(np.arange(31_000, 0, -1), np.zeros(1000, int))
+    model = LanguageModel.untrained(counts, 2, Training())
+    model = replace(model, network=perturbed(model.network))
+    ids = np.array([5, 30_000, 7, 30_999, 2, 5, 30_999, 7, 30_000, 2])
+    in_order, swapped = model.log10_probabilities(ids, np.array([0, 5, 10]))
+    assert in_order != pytest.approx(swapped)
+    assert len(set(model.symbol_of[counts > 0])) == 31_000
+
+
+def test_every_target_sees_the_two_dozen_subwords_before_it():
+    network = Network.untrained(Architecture(), np.arange(200, 0, -1), end=0, seed=1)
+    for row in network.windows(np.arange(1, 121), np.array([0, 120])).symbols.tolist():
+        context, first_target = row[: -network.architecture.stride], row[-network.architecture.stride]
+        assert set(range(max(first_target - 24, 1), first_target)) <= set(context)
+
+
 def test_the_job_has_the_word_model_of_its_sql_and_generalises(spark, small_dir):
     scored = language_model_scores(spark, small_dir).toArrow()
     assert_same_table(scored.drop_columns(["score", "n_subwords"]), run_corpus_sql(WORD_MODEL_SCORES, small_dir))
