@@ -1,20 +1,16 @@
 """Connectivity and shortest paths over the links between stations.
 
 Traffic is first reduced to distinct links, whose number depends on the network alone. The searches over them are
-spread by graph or by origin.
+repeated joins, so no task has to hold a whole graph.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ORIGIN_BUCKETS = 64
+from railcast.operators.lookups import Lookup
+from railcast.sources.workspace import checkpoint, stage
 
 
 def connected_components(links: DataFrame, graph: str) -> DataFrame:
@@ -23,57 +19,56 @@ def connected_components(links: DataFrame, graph: str) -> DataFrame:
     ``links`` has the bigint ends ``a`` and ``b``; a lone node is a link to itself. Each ``node`` gets the lowest node
     of its component as ``component_id``, and the ``component_size``.
     """
-    distinct = links.selectExpr(graph, "least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    rooted = distinct.groupBy(graph).applyInPandas(_union_find, distinct.toDF(graph, "node", "root").schema)
-    component = f"OVER (PARTITION BY {graph}, root)"
-    return rooted.selectExpr(
-        graph, "node", f"min(node) {component} AS component_id", f"count(*) {component} AS component_size"
+    # Inside a struct, a null graph joins like any other.
+    labels = _label_nodes(links.selectExpr(f"struct({graph}) AS graph", "a", "b"))
+    components = labels.groupBy("graph", "label").agg(
+        F.expr("min(node) AS component_id"), F.expr("count(*) AS component_size")
     )
+    labelled = Lookup.of(components).join_to(labels, ["graph", "label"], spread_by=["node"])
+    return labelled.select("graph.*", "node", "component_id", "component_size")
+
+
+def _label_nodes(links: DataFrame) -> DataFrame:
+    """Give connected nodes the same ``label``, merging nodes into neighbours until no link is left."""
+    links = _distinct_links(links)
+    labels = links.selectExpr("graph", "explode(array(a, b)) AS node").distinct().selectExpr("*", "node AS label")
+    links, level = links.where("a != b"), 0
+    while not links.isEmpty():
+        level += 1
+        # A random choice among itself and its neighbours shrinks even a long line by a steady factor.
+        choices = links.selectExpr("graph", "stack(4, a, a, a, b, b, a, b, b) AS (old, new)")
+        merges = Lookup.of(choices.groupBy("graph", "old").agg(F.expr(f"min_by(new, xxhash64({level}, new)) AS new")))
+        labels = checkpoint(_relabel(labels, merges, "label", "node"))
+        links = _distinct_links(_relabel(_relabel(links, merges, "a", "b"), merges, "b", "a").where("a != b"))
+    return labels
 
 
-def _union_find(key: tuple, links: pd.DataFrame) -> pd.DataFrame:
-    parents: dict[int, int] = {}
+def _distinct_links(links: DataFrame) -> DataFrame:
+    return stage(links.selectExpr("graph", "least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
 
-    for a, b in zip(links["a"].tolist(), links["b"].tolist()):
-        parents[root(a)] = root(b)
-    return pd.DataFrame([(*key, node, root(node)) for node in list(parents)])
+def _relabel(table: DataFrame, merges: Lookup, column: str, spread_by: str) -> DataFrame:
+    merged = merges.select("graph", f"old AS {column}", "new").join_to(table, ["graph", column], spread_by=[spread_by])
+    return merged.withColumn(column, F.coalesce("new", column)).drop("new")
 
 
-def shortest_paths(links: DataFrame, origin_buckets: int = ORIGIN_BUCKETS) -> DataFrame:
+def shortest_paths(links: DataFrame) -> DataFrame:
     """The lowest ``cost`` from each ``origin`` to every other reachable ``destination``, and its fewest ``legs``.
 
-    ``links`` has the bigint columns ``origin``, ``destination`` and ``cost``, which is never negative. Each bucket of
-    origins is searched by one task, to which the shuffle brings a copy of the distinct links.
+    ``links`` has the bigint columns ``origin``, ``destination`` and ``cost``, which is never negative. The paths that
+    improved last are extended by one more link, until none improves.
     """
     cheapest = links.where("origin != destination").groupBy("origin", "destination").agg(F.expr("min(cost) AS cost"))
-    copies = cheapest.selectExpr("*", f"explode(sequence(0, {origin_buckets - 1})) AS bucket")
-    buckets = copies.withColumn("is_start", F.expr(f"pmod(hash(origin), {origin_buckets}) = bucket")).groupBy("bucket")
-    return buckets.applyInPandas(_search_bucket, "origin bigint, destination bigint, cost bigint, legs int")
-
-
-def _search_bucket(links: pd.DataFrame) -> pd.DataFrame:
-    outgoing = defaultdict(list)
-    for link in links.itertuples():
-        outgoing[link.origin].append((link.destination, link.cost))
-    paths = (path for origin in set(links.origin[links.is_start]) for path in _dijkstra(outgoing, origin))
-    return pd.DataFrame(paths, columns=["origin", "destination", "cost", "legs"])
-
-
-def _dijkstra(outgoing: dict[int, list[tuple[int, int]]], origin: int) -> Iterator[tuple[int, int, int, int]]:
-    settled = set()
-    frontier = [(0, 0, origin)]
-    while frontier:
-        cost, legs, node = heapq.heappop(frontier)
-        if node in settled:
-            continue
-        settled.add(node)
-        if node != origin:
-            yield origin, node, cost, legs
-        for neighbour, step in outgoing.get(node, ()):
-            heapq.heappush(frontier, (cost + step, legs + 1, neighbour))
+    direct = Lookup.of(cheapest)
+    onward = direct.select("origin AS destination", "destination AS beyond", "cost AS step")
+    paths = frontier = direct.table.selectExpr("*", "1 AS legs")
+    legs = 1
+    while not frontier.isEmpty():
+        legs += 1
+        extended = onward.join_to(frontier, ["destination"], "inner", spread_by=["origin"]).where("origin != beyond")
+        candidates = extended.selectExpr("origin", "beyond AS destination", "cost + step AS cost", "legs + 1 AS legs")
+        rivals = paths.unionByName(candidates).groupBy("origin", "destination")
+        best = rivals.agg(F.expr("min(struct(cost, legs)) AS path"))
+        paths = checkpoint(best.select("origin", "destination", "path.*"))
+        frontier = paths.where(f"legs = {legs}")
+    return paths

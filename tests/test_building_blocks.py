@@ -85,8 +85,20 @@ def test_components_equal_those_found_by_merging_sets(strict_spark):
     assert rows(connected_components(table, "name")) == sorted(expected)
 
 
-@pytest.mark.parametrize("origin_buckets", [1, 64])
-def test_shortest_paths_equal_those_of_floyd_warshall(spark, origin_buckets):
+def test_no_graph_is_gathered_into_one_group(spark, capsys):
+    line = spark.range(4).selectExpr("string(NULL) AS name", "id AS a", "id + 1 AS b")
+    components = connected_components(line, "name")
+    paths = shortest_paths(line.selectExpr("a AS origin", "b AS destination", "2L AS cost"))
+    assert rows(components) == [(None, node, 0, 5) for node in range(5)]
+    assert rows(paths) == [(a, b, 2 * (b - a), b - a) for a in range(5) for b in range(a + 1, 5)]
+    for result in (components, paths):
+        result.explain()
+        assert "FlatMapGroups" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("session", ["spark", "strict_spark"])
+def test_shortest_paths_equal_those_of_floyd_warshall(request, session):
+    spark = request.getfixturevalue(session)
     draws = random.Random(4)
     links = [(draws.randrange(12), draws.randrange(12), draws.randrange(4)) for _ in range(30)]
     best = {(a, b): (cost, 1) for a, b, cost in sorted(links, reverse=True)}
@@ -97,4 +109,4 @@ def test_shortest_paths_equal_those_of_floyd_warshall(spark, origin_buckets):
 
     table = spark.createDataFrame(links, "origin bigint, destination bigint, cost bigint")
     expected = sorted((a, b, *path) for (a, b), path in best.items() if a != b)
-    assert rows(shortest_paths(table, origin_buckets)) == expected
+    assert rows(shortest_paths(table)) == expected
