@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railcast.llm.byte_pairs import BytePairEncoder
+from railcast.llm.conversation_repair import repair_conversations
 from railcast.llm.embedding_dedup import link_embeddings
 from railcast.llm.exact_dedup import find_copies
 from railcast.llm.jaccard_join import similarity_classes
+from railcast.llm.lexical_search import LexicalIndex
 from railcast.llm.lm_scoring import score_documents
 from railcast.llm.mixing import Recipe, plan_mix
+from railcast.llm.packing import Packing, pack_documents
 from railcast.llm.pieces import PieceModel, encode_documents
 from railcast.llm.pigeonhole import Similarity
 from railcast.llm.pii import find_personal_data
@@ -126,3 +130,35 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     scores = score_toxicity(docs, toxicity_model(docs, data_dir))
     return scores.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", predicted)
+
+
+def ranked_search(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """Find for each benchmark item the documents that match it best, to see where it has leaked into the corpus."""
+    items = read_corpus_table(spark, data_dir, "benchmark").selectExpr("item_id AS query_id", "text")
+    index = LexicalIndex.of(read_corpus_table(spark, data_dir, "documents")).with_pairs(items)
+    return index.search(items, k).withColumnRenamed("query_id", "item_id")
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the conversations with their structure repaired, and report the faults and edits of each."""
+    repairs = repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+    repairs.turns().write.parquet(f"{job_folder(spark, 'repaired_conversations', output_dir)}/conversations")
+    return repairs.report()
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, sequence_length: int = 2048, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Pack all tokens into sequences that each mirror the mix of sources, and list the pieces that they hold."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sequences = pack_documents(docs, BytePairEncoder(tokenizer_path), Packing(sequence_length))
+    return sequences.selectExpr("sequence_id", "ids", "inline(pieces)").selectExpr(
+        "doc_id",
+        "start",
+        "length",
+        "crc32(substring(ids, 4 * offset + 1, 4 * length)) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "source",
+    )

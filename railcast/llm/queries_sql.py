@@ -69,3 +69,34 @@ SELECT doc_id, n_shingles, min(reached) AS component_id,
 FROM sizes JOIN reachable USING (doc_id)
 GROUP BY sizes.doc_id, n_shingles
 """
+
+RANKED_SEARCH = r"""
+WITH texts AS (
+    SELECT true AS is_document, doc_id AS id, text FROM documents UNION ALL SELECT false, item_id, text FROM benchmark
+), counts AS MATERIALIZED (
+    SELECT is_document, id, term, count(*) AS tf
+    FROM (
+        SELECT is_document, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+        )) AS term
+        FROM texts
+    )
+    GROUP BY ALL
+), lengths AS (
+    SELECT id, 50 + 50 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS m
+    FROM counts WHERE is_document GROUP BY id
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts WHERE is_document GROUP BY term
+), scores AS (
+    SELECT item.id AS item_id, doc.id AS doc_id,
+           sum(w * (1000000000 * doc.tf // (1000 * doc.tf + 20 * m)))::BIGINT AS score
+    FROM counts item JOIN counts doc USING (term) JOIN weights USING (term) JOIN lengths ON lengths.id = doc.id
+    WHERE doc.is_document AND NOT item.is_document
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 50
+"""

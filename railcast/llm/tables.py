@@ -18,7 +18,7 @@ _STORE_SETTINGS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic) or ``embeddings`` (vec_id, embedding, label)."""
+    """One of the tables that README.md describes, such as ``documents`` (doc_id, text, source)."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from railcast.llm.arrays import as_binary, bounds_of, flat_bytes, starts_run
 
 WORD = r"[^\x20\x09-\x0D]+"
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def whole_text() -> Column:
@@ -33,7 +34,16 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iter
 def lower_words(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """All matches of ``WORD`` with A to Z in lower case, and the bounds of each text's words among them."""
     data, bounds = flat_bytes(pc.ascii_lower(texts))
-    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    return _runs(data, bounds, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+
+
+def lower_terms(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """``lower_words`` for the matches of ``TERM``."""
+    data, bounds = flat_bytes(pc.ascii_lower(texts))
+    return _runs(data, bounds, (data >= 0x80) | (data - ord("a") < 26) | (data - ord("0") < 10))
+
+
+def _runs(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     is_edge = np.append(starts_run(in_word), True)
     is_edge[bounds] = True
     edges = np.flatnonzero(is_edge)

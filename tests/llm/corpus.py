@@ -50,7 +50,7 @@ def with_clashing_columns(table: DataFrame) -> DataFrame:
 def run_corpus_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of ``statement`` in DuckDB, over the corpus tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "benchmark"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir, f'{name}.parquet')}'")
         return pa.table(connection.sql(statement))
 
