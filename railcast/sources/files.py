@@ -35,6 +35,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path. An existing one is an error, never overwritten."""
+    file_system, location = hadoop_path(spark, path)
+    if exists(spark, target) or not file_system.rename(location, hadoop_path(spark, target)[1]):
+        raise FileExistsError(target)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The document stored at ``path``."""
     file_system, location = hadoop_path(spark, path)

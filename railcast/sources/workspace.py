@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return file_system.makeQualified(location).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new ``scratch_folder`` that is removed as soon as the enclosed steps are done with it."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, location = hadoop_path(spark, folder)
+        file_system.delete(location, True)
+
+
 def stage(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a large ``table`` once, as Parquet, so that each later pass reads only the columns it needs."""
     return write_table(table, f"{scratch_folder(table.sparkSession)}/staged", partition_by)
