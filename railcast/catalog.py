@@ -24,6 +24,7 @@ JOB_MODULES = (
     "plans.samples",
     "plans.baselines",
     "plans.forecasting",
+    "plans.families",
     "plans.scoring",
     "plans.networks",
     "plans.end_to_end",

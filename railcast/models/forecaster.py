@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railcast.models.history import INPUT_NAMES
 from railcast.models.regression import Candidate, LinearModel, Settings, train
 from railcast.models.training import UNTIL_SETTLED, StoppingRule
+from railcast.operators.metrics import pair_with_targets
 from railcast.sources.files import read_json, write_json
 
 # The farthest horizon of each band but the last, which takes all the rest.
@@ -67,6 +68,10 @@ class DelayForecaster:
         forecast = f"transform(horizon, ahead -> last_delay + {change}) AS forecast"
         return self.model.predict(samples, "_changes").selectExpr(*samples.columns, forecast)
 
+    def predict(self, samples: DataFrame, *columns: str) -> DataFrame:
+        """One row per target with ``columns``, ``actual`` and ``predicted``."""
+        return pair_with_targets(self.forecast(samples), *columns)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the forecaster in ``folder``."""
         write_json(spark, f"{folder}/forecaster.json", self.model and asdict(self.model))

@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railcast.functions.numbers import double_sql, doubles_sql
-from railcast.models.training import StoppingRule, TrainingPasses
+from railcast.models.training import StoppingRule, TrainingPasses, mean_errors
 
-CURVE_FIELDS = tuple(f"{split}_{metric}" for split in ("train", "val") for metric in ("mae", "mse", "rmse", "r2"))
 _LARGEST_INPUT = 1e30
 _ERROR_SUMS = 10
 
@@ -146,7 +145,7 @@ class _Solver:
 
     def advance(self, sums: np.ndarray) -> None:
         """Record the errors of the current coefficients and solve for the next."""
-        errors = _mean_errors(sums[:_ERROR_SUMS])
+        errors = mean_errors(sums[:_ERROR_SUMS])
         if self._solved:
             self._record(errors)
         else:
@@ -171,15 +170,6 @@ class _Solver:
         return LinearModel(self._names, self._scale[:3].T.tolist(), intercepts.tolist(), slopes.tolist())
 
 
-def _mean_errors(error_sums: np.ndarray) -> dict[str, float | None]:
-    errors = []
-    for count, absolute, squared, targets, squared_targets in error_sums.reshape(2, -1).tolist():
-        variation = count and squared_targets - targets**2 / count
-        r2 = 1 - squared / variation if variation > 0 else None
-        errors += [absolute / count, squared / count, (squared / count) ** 0.5, r2] if count else [None] * 4
-    return dict(zip(CURVE_FIELDS, errors))
-
-
 def _sums_size(weights: np.ndarray) -> int:
     return _ERROR_SUMS + weights.size * (weights.shape[1] + 1)
 

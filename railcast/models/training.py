@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 from math import ceil
 
 import numpy as np
@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 
 Summarize = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 
+CURVE_FIELDS = tuple(f"{split}_{metric}" for split in ("train", "val") for metric in ("mae", "mse", "rmse", "r2"))
+PARTIAL_SUM = "owner bigint, part bigint, vector binary"
+
 _MOST_VECTORS_AT_ONCE = 16
 _MOST_BYTES_AT_ONCE = 2**28
-_PARTIAL_SUM = "part bigint, vector binary"
 
 
 @dataclass(frozen=True)
@@ -63,28 +65,48 @@ class TrainingPasses:
     def __exit__(self, *_: object) -> None:
         self.rows.unpersist()
 
-    def total(self, summarize: Summarize, where: str = "true", vector_bytes: int = 1) -> np.ndarray:
-        """The sum of the vectors that ``summarize`` makes of each partition's rows that meet the SQL condition.
-
-        The sum is taken in a tree and in a fixed order: a rerun gives the same digits, and no process receives more
-        than a few vectors, the fewer the more ``vector_bytes`` each has.
-        """
-        fan_in = max(2, min(_MOST_VECTORS_AT_ONCE, _MOST_BYTES_AT_ONCE // vector_bytes))
+    def total(self, summarize: Summarize) -> np.ndarray:
+        """The sum of the vectors that ``summarize`` makes of each partition's rows."""
 
         def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vector = summarize(batches).astype(np.float64).tobytes()
-            yield pa.record_batch({"part": [TaskContext.get().partitionId()], "vector": [vector]})
+            yield partial_sum(0, TaskContext.get().partitionId(), summarize(batches))
+
+        return add_up_in_tree(self.rows.mapInArrow(of_partition, PARTIAL_SUM), 1, self._partitions)[0]
 
-        def of_group(parts: pa.Table) -> pa.Table:
-            vector = _add_up(parts.sort_by("part")["vector"].to_pylist()).tobytes()
-            return pa.table({"part": [parts["parent"][0].as_py()], "vector": [vector]})
 
-        sums, remaining = self.rows.where(where).mapInArrow(of_partition, _PARTIAL_SUM), self._partitions
-        while remaining > fan_in:
-            groups = sums.selectExpr("*", f"part DIV {fan_in} AS parent").groupBy("parent")
-            sums, remaining = groups.applyInArrow(of_group, _PARTIAL_SUM), ceil(remaining / fan_in)
-        return _add_up([vector for _, vector in sorted(sums.collect())])
+def partial_sum(owner: int, part: int, vector: np.ndarray) -> pa.RecordBatch:
+    """A row of ``PARTIAL_SUM``."""
+    return pa.record_batch({"owner": [owner], "part": [part], "vector": [vector.astype(np.float64).tobytes()]})
+
+
+def add_up_in_tree(sums: DataFrame, n_owners: int, n_parts: int, vector_bytes: int = 1) -> list[np.ndarray]:
+    """The total of each owner's partial ``sums``, whose parts are numbered from 0.
+
+    It is taken in a tree and in a fixed order: a rerun gives the same digits, and no process receives more than a few
+    vectors per owner, the fewer the more ``vector_bytes`` each has.
+    """
+    fan_in = max(2, min(_MOST_VECTORS_AT_ONCE, _MOST_BYTES_AT_ONCE // vector_bytes))
+
+    def of_group(key: tuple, parts: pa.Table) -> pa.Table:
+        vector = _add_up(parts.sort_by("part")["vector"].to_pylist())
+        return pa.table(partial_sum(*(number.as_py() for number in key), vector))
+
+    while n_parts > fan_in or n_parts > 1 and n_owners * n_parts * vector_bytes > _MOST_BYTES_AT_ONCE:
+        groups = sums.selectExpr("*", f"part DIV {fan_in} AS parent").groupBy("owner", "parent")
+        sums, n_parts = groups.applyInArrow(of_group, PARTIAL_SUM), ceil(n_parts / fan_in)
+    by_owner = groupby(sorted(sums.collect()), lambda row: row.owner)
+    return [_add_up([row.vector for row in rows]) for _, rows in by_owner]
 
 
 def _add_up(vectors: list[bytes]) -> np.ndarray:
     return sum(np.frombuffer(vector) for vector in vectors)
+
+
+def mean_errors(error_sums: np.ndarray) -> dict[str, float | None]:
+    """``CURVE_FIELDS`` from each split's count and sums of absolute and squared errors, targets and their squares."""
+    errors = []
+    for count, absolute, squared, targets, squared_targets in error_sums.reshape(2, -1).tolist():
+        variation = count and squared_targets - targets**2 / count
+        r2 = 1 - squared / variation if variation > 0 else None
+        errors += [absolute / count, squared / count, (squared / count) ** 0.5, r2] if count else [None] * 4
+    return dict(zip(CURVE_FIELDS, errors))

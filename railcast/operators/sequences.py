@@ -26,9 +26,9 @@ ALONG_SAMPLE = f"PARTITION BY {', '.join(SAMPLE_KEY)} ORDER BY current_stop_numb
 _LAST_CUT = f"n_stops - {MIN_TARGETS + GAP}"
 
 
-def feature_vector(data_type: str = "float") -> Column:
-    """A row's features as one array, in the order of ``FEATURES``."""
-    return F.expr(f"array({', '.join(f'{data_type}({name})' for name in FEATURES)})")
+def feature_vector(data_type: str = "float", features: Sequence[str] = FEATURES) -> Column:
+    """A row's ``features`` as one array, in their order."""
+    return F.expr(f"array({', '.join(f'{data_type}({name})' for name in features)})")
 
 
 def journey_sizes(rows: DataFrame) -> DataFrame:
@@ -36,9 +36,12 @@ def journey_sizes(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SAMPLE_KEY).agg(F.expr("int(count(*)) AS n_stops"))
 
 
-def pack_rows(rows: DataFrame, columns: Iterable[str] = (), key: Sequence[str] = SAMPLE_KEY) -> DataFrame:
+def pack_rows(
+    rows: DataFrame, columns: Iterable[str] = (), key: Sequence[str] = SAMPLE_KEY, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """One row per journey with its delays and other ``columns`` as arrays; ``features`` gives the feature matrix."""
-    return pack(rows.withColumn("features", feature_vector()), key, "current_stop_number", [DELAY, *columns])
+    with_vectors = rows.withColumn("features", feature_vector(features=features))
+    return pack(with_vectors, key, "current_stop_number", [DELAY, *columns])
 
 
 def long_enough(journeys: DataFrame, min_stops: int = MIN_SAMPLE_STOPS) -> DataFrame:
