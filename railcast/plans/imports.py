@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railcast.operators.months import list_months
 from railcast.operators.ordinals import number_rows
@@ -18,6 +19,7 @@ from railcast.sources.deliveries import (
     read_training_files,
 )
 from railcast.sources.files import exists
+from railcast.sources.monthly_imports import MonthlyImports, number_sources
 from railcast.sources.schemas import STOP_FIELDS, TABLES
 from railcast.sources.tables import empty_table, read_table, table_path, write_table
 
@@ -28,24 +30,29 @@ def _add_months(spark: SparkSession, data_dir: str, name: str, source: str, read
     def stored() -> DataFrame:
         return read_table(spark, data_dir, name) if exists(spark, path) else empty_table(spark, TABLES[name])
 
-    known = list_months(stored())
-    if new := {month: file for month, file in list_monthly_files(spark, source).items() if month not in known}:
-        read(new, len(known)).write.parquet(path, mode="append", partitionBy="source_id")
+    def unrecorded() -> dict[str, int]:
+        if "row_order" not in TABLES[name]:
+            return number_sources(list_months(stored()), {})
+        return dict(stored().groupBy("source_id").agg(F.expr(f"max(row_order) DIV {ROWS_PER_FILE}")).collect())
+
+    MonthlyImports(spark, path).add(list_monthly_files(spark, source), partial(read, spark), unrecorded)
     return stored()
 
 
 def import_stop_files(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """Add the monthly Parquet files at ``source`` that ``stop_events`` doesn't hold yet, as a folder for each.
 
-    Every file must have the raw columns, in any case. Returns the table, with each row's position in its file.
+    Every file must have the raw columns, in any case. ``row_order`` follows the sources' names, in whatever order they
+    are imported, and an import that was stopped is made good by the next. Returns the table, with each row's position
+    in its file.
     """
-    stops = _add_months(spark, data_dir, "stop_events", source, partial(read_monthly_files, spark))
+    stops = _add_months(spark, data_dir, "stop_events", source, read_monthly_files)
     return stops.selectExpr("row_order", "source_id", f"row_order % {ROWS_PER_FILE}L AS file_position", *STOP_FIELDS)
 
 
 def import_training_files(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """Add the monthly CSV files at ``source`` that ``training_rows`` doesn't hold yet, and return the table."""
-    return _add_months(spark, data_dir, "training_rows", source, lambda files, _: read_training_files(spark, files))
+    return _add_months(spark, data_dir, "training_rows", source, read_training_files)
 
 
 def import_station_file(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

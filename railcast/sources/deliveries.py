@@ -7,20 +7,36 @@ has no such order, which is why it is written down as ``row_order`` here.
 from __future__ import annotations
 
 import re
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railcast.session import concurrently
 from railcast.sources.schemas import STATION_FIELDS, STOP_FIELDS, TRAINING_FIELDS, Schema, SchemaError
+from railcast.sources.tables import small_table
 
 # A stop's row_order is the number of its file times this, plus its place there. Adding a file renumbers nothing.
 ROWS_PER_FILE = 10**12
 
+_SCHEMAS_AT_ONCE = 16
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+class MonthlyFile(NamedTuple):
+    """A delivered file, and the number that places it among all others."""
+
+    uri: str
+    source_id: str
+    number: int
+
 
 def _as_declared(table: DataFrame, path: str, fields: Schema, *leading: str) -> DataFrame:
-    """One file in the declared types. Names may be in any case and order, and integers be floats with NaN."""
+    """Like files in the declared types. Names may be in any case and order, and integers be floats with NaN."""
     stored = {name.lower(): data_type for name, data_type in table.dtypes}
     if missing := [name for name in fields if name not in stored]:
         raise SchemaError(f"{path} lacks {', '.join(missing)}")
@@ -33,10 +49,10 @@ def _as_declared(table: DataFrame, path: str, fields: Schema, *leading: str) ->
 
 
 def list_monthly_files(spark: SparkSession, source: str) -> dict[str, str]:
-    """The files in a folder or glob by ``source_id``: X in ``stops_X.parquet``, or else a ``YYYYMM`` in the name."""
+    """The URIs in a folder or glob by ``source_id``: X in ``stops_X.parquet``, or else a ``YYYYMM`` in the name."""
     files = {}
-    for path in map(unquote, spark.read.format("binaryFile").load(source).inputFiles()):
-        name = path.rpartition("/")[2]
+    for path in spark.read.format("binaryFile").load(source).inputFiles():
+        name = unquote(path.rpartition("/")[2])
         month = re.fullmatch(r"stops_(.*)\.parquet", name) or re.search(r"(?<!\d)(\d{6})(?!\d)", name)
         if month is None or month[1] in files:
             raise ValueError(f"{path} doesn't name a month of its own")
@@ -44,27 +60,43 @@ def list_monthly_files(spark: SparkSession, source: str) -> dict[str, str]:
     return dict(sorted(files.items()))
 
 
-def read_monthly_files(spark: SparkSession, files: dict[str, str], next_number: int = 0) -> DataFrame:
-    """The raw stops of ``list_monthly_files``. Each is read on its own, because stored types differ between months.
+def _read_by_schema(
+    spark: SparkSession, files: Sequence[MonthlyFile], load: Callable[..., DataFrame], fields: Schema, *extra: str
+) -> DataFrame:
+    """The declared ``fields`` and SQL ``extra`` of the rows of all ``files``, with their ``source_id`` and ``number``.
 
-    Files are numbered by their month, so that a late one sorts into place, or from ``next_number`` if some name none.
+    Stored columns and types differ between months, so there is one scan for each schema, however many files have it.
     """
-    are_months = all(re.fullmatch("[1-9][0-9]{5}", month) for month in files)
-    months = []
-    for number, (month, path) in enumerate(files.items(), next_number):
-        row_order = f"{(int(month) if are_months else number) * ROWS_PER_FILE}L + _metadata.row_index AS row_order"
-        stops = _as_declared(spark.read.parquet(path), path, STOP_FIELDS, row_order)
-        months.append(stops.select("row_order", F.lit(month).alias("source_id"), *STOP_FIELDS))
-    return reduce(DataFrame.union, months)
-
-
-def read_training_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
-    """The training rows in the headed CSV files of ``list_monthly_files``."""
-    months = []
-    for month, path in files.items():
-        table = spark.read.csv(path, header=True, mode="FAILFAST")
-        months.append(_as_declared(table, path, TRAINING_FIELDS, f"'{month}' AS source_id"))
-    return reduce(DataFrame.union, months)
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file.uri)) for file in files]
+    alike = defaultdict(list)
+    for path, rows in zip(paths, concurrently(spark, *(partial(load, at) for at in paths), at_most=_SCHEMAS_AT_ONCE)):
+        alike[rows.schema.toDDL()].append(path)
+    leading = ("_metadata.file_name", *extra)
+    scans = (_as_declared(load(own, schema), own[0], fields, *leading) for schema, own in alike.items())
+
+    # A row per file, of which there are a dozen a year.
+    names = [(file.uri.rpartition("/")[2], file.source_id, file.number) for file in files]
+    sources = small_table(spark, names, {"file_name": "string", "source_id": "string", "number": "bigint"})
+    return reduce(DataFrame.union, scans).join(F.broadcast(sources), "file_name")
+
+
+def read_monthly_files(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
+    """The raw stops in Parquet ``files``, with a ``row_order`` that follows the files' numbers."""
+
+    def load(paths: str | list[str], schema: str | None = None) -> DataFrame:
+        return spark.read.load(paths, "parquet", schema)
+
+    stops = _read_by_schema(spark, files, load, STOP_FIELDS, "_metadata.row_index AS place")
+    return stops.selectExpr(f"number * {ROWS_PER_FILE} + place AS row_order", "source_id", *STOP_FIELDS)
+
+
+def read_training_files(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
+    """The training rows in headed CSV ``files``."""
+
+    def load(paths: str | list[str], schema: str | None = None) -> DataFrame:
+        return spark.read.csv(paths, schema, header=True, mode="FAILFAST")
+
+    return _read_by_schema(spark, files, load, TRAINING_FIELDS).select("source_id", *TRAINING_FIELDS)
 
 
 def read_station_file(spark: SparkSession, path: str) -> DataFrame:
