@@ -19,7 +19,7 @@ from railcast.operators.quality import judge_journeys, kept_stops
 from railcast.operators.redeliveries import corrected_raw, correction_editions
 from railcast.operators.routes import ROUTE_ID, RouteRegistry, attach_route_ids, number_routes
 from railcast.operators.stations import attach_next_median, attach_next_station, attach_station, station_medians
-from railcast.operators.stops import INSTANTS, STOP_LABELS, stops_for_grouping
+from railcast.operators.stops import INSTANTS, STOP_LABELS, Stops, stops_for_grouping
 from railcast.operators.weather import (
     STOP_MEASURES,
     WEATHER_INSTANTS,
@@ -92,19 +92,23 @@ def with_calendar(stops: DataFrame) -> DataFrame:
     return stops.withColumns({"day_of_week": weekday_name("service_date"), **parts})
 
 
-def enrich(raw: DataFrame, surroundings: Surroundings, registry: RouteRegistry | None = None) -> list[DataFrame]:
+def enrich(
+    raw: DataFrame | Stops, surroundings: Surroundings, registry: RouteRegistry | None = None
+) -> list[DataFrame]:
     """Enrich raw stops, in parts of whole months. Clock columns become minutes since midnight, and ``datdep`` a date.
 
     Codes and ids are assigned before invalid routes are removed; weather ranges and medians see valid stops only.
     All of these are worked out from a few narrow columns, and a part has no more months than its weather can be
-    broadcast for, so the full rows are shuffled just once, by journey. Route ids come from ``registry`` if given.
+    broadcast for. So only the full rows of valid journeys are shuffled, just once, and bucketed stops not at all.
+    Route ids come from ``registry`` if given.
     """
-    spark = raw.sparkSession
+    given = raw if isinstance(raw, Stops) else Stops(raw)
+    spark = given.raw.sparkSession
     carry = ["ptcar_id", "delay_arr", *WEATHER_INSTANTS]
     journeys, dictionaries = concurrently(
         spark,
-        lambda: judge_journeys(stops_for_grouping(raw), surroundings.stations, carry),
-        lambda: Lookup.of(fit_dictionaries(raw, SERVICE_CODES)),
+        lambda: judge_journeys(given.by_journey(), surroundings.stations, carry),
+        lambda: Lookup.of(fit_dictionaries(given.raw, SERVICE_CODES)),
     )
     ids, series, medians = concurrently(
         spark,
@@ -114,7 +118,7 @@ def enrich(raw: DataFrame, surroundings: Surroundings, registry: RouteRegistry |
     )
 
     def part(months: Column) -> DataFrame:
-        stops = spell_routes(_stops_of(raw.where(months), ids.where(months)))
+        stops = spell_routes(given.where(months).of_journeys(ids.where(months)))
         features = FittedFeatures(dictionaries.where(months), medians.where(months))
         described = _describe(stops, surroundings, series.where(months), features).selectExpr(*ENRICHED_FIELDS)
         # Sorting costs nothing where the rows still have the order of the journey window.
@@ -130,7 +134,7 @@ def describe_stops(raw: DataFrame, surroundings: Surroundings) -> DataFrame:
     """
     journeys = judge_journeys(stops_for_grouping(raw), surroundings.stations, ["ptcar_id", *WEATHER_INSTANTS])
     series = weather_series(journeys, surroundings, "service_date", _SERVICE_DAY_HOURS)
-    stops = _stops_of(raw, Lookup.of(journeys.where("outcome = 'kept'").select(*JOURNEY_KEY)))
+    stops = Stops(raw).of_journeys(Lookup.of(journeys.where("outcome = 'kept'").select(*JOURNEY_KEY)))
     parts = (_describe(stops.where(months), surroundings, series.where(months)) for months in broadcast_groups(series))
     described = reduce(DataFrame.unionByName, parts)
     return described.select("service_date", *(name for name in ENRICHED_FIELDS if name in described.columns))
@@ -145,10 +149,6 @@ def weather_series(
     return Lookup.of(site_series(spans, surroundings.readings, travel_days(journeys)))
 
 
-def _stops_of(raw: DataFrame, journeys: Lookup) -> DataFrame:
-    return journeys.join_in_place(stops_for_grouping(raw), JOURNEY_KEY)
-
-
 def _describe(
     valid: DataFrame, surroundings: Surroundings, series: Lookup, features: FittedFeatures | None = None
 ) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railcast.functions.times import CLOCK_PATTERN, parse_date, parse_instant
+from railcast.operators.bloom import likely_matching
 from railcast.operators.journeys import JOURNEY_KEY
+from railcast.operators.lookups import Lookup
 from railcast.sources.schemas import STOP_FIELDS
 
 # Each instant has its own date column, so a journey may run past midnight.
@@ -55,6 +59,30 @@ def stops_for_grouping(raw: DataFrame) -> DataFrame:
     return _with_instants(_with_service_date(raw).where(HAS_JOURNEY_KEY).repartition(*JOURNEY_KEY))
 
 
+@dataclass(frozen=True)
+class Stops:
+    """The ``raw`` rows as delivered, which each pass parses and brings together by journey anew."""
+
+    raw: DataFrame
+
+    def where(self, condition: Column) -> Stops:
+        """Some of the rows, by a condition on their raw columns."""
+        return Stops(self.raw.where(condition))
+
+    def journey_keys(self) -> DataFrame:
+        """One row per journey."""
+        return journey_stops(self.raw).select(*JOURNEY_KEY).distinct()
+
+    def by_journey(self) -> DataFrame:
+        """The typed stops, each journey's in one partition."""
+        return stops_for_grouping(self.raw)
+
+    def of_journeys(self, journeys: Lookup) -> DataFrame:
+        """``by_journey`` joined to some ``journeys``. A Bloom filter keeps nearly all others out of the shuffle."""
+        likely = likely_matching(_with_service_date(self.raw).where(HAS_JOURNEY_KEY), journeys, JOURNEY_KEY)
+        return journeys.join_in_place(_with_instants(likely.repartition(*JOURNEY_KEY)), JOURNEY_KEY)
+
+
 def keyless_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that belong to no journey."""
     return _with_service_date(raw).where(f"NOT ({HAS_JOURNEY_KEY})").drop("service_date")

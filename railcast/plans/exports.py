@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.operators.enrichment import ENRICHED_FIELDS, read_enriched
+from railcast.operators.lookups import join_by_shuffle
 from railcast.operators.months import earliest_month
+from railcast.operators.ordered_files import sorted_writer, with_stored_position
 from railcast.operators.ordinals import number_groups_and_rows, number_rows
 from railcast.operators.profiling import column_profile, narrowest_types, require_filled, write_narrowed
 from railcast.operators.sequences import SAMPLE_KEY
+from railcast.operators.training_table import tabulate
 from railcast.plans.features import enrich_stop_events
 from railcast.session import concurrently
-from railcast.sources.csv_files import write_csv
-from railcast.sources.schemas import TRAINING_FIELDS
+from railcast.sources.csv_files import read_csv, write_csv
+from railcast.sources.schemas import TABLES, TRAINING_FIELDS
 from railcast.sources.tables import read_table, write_table
 from railcast.sources.workspace import checkpoint, job_folder
 
@@ -63,6 +66,31 @@ def combine_training_months(spark: SparkSession, data_dir: str, output_dir: str
     return combined
 
 
+def export_sorted_months(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, enriched_dir: str | None = None, n_files: int = 0
+) -> DataFrame:
+    """Publish each month's enriched table and training CSV in journey and stop order, from first row to last.
+
+    The enriched table is written first, unless ``enriched_dir`` names one that exists. Returns both outputs as they
+    read back, side by side by their position in the files.
+    """
+    folder = job_folder(spark, "export_sorted_months", output_dir)
+    stops = read_enriched(spark, enriched_dir) if enriched_dir else enrich_stop_events(spark, data_dir, folder)
+
+    def as_parquet(path: str) -> DataFrame:
+        sorted_writer(stops, "journey_id", "stop_number", n_files).parquet(path)
+        return with_stored_position(read_enriched(spark, path), ["row_order", "journey_id", "stop_number", "delay_arr"])
+
+    def as_csv(path: str) -> DataFrame:
+        rows = tabulate(stops).select(*TABLES["training_rows"])
+        sorted_writer(rows, "journey_id", "current_stop_number", n_files).csv(path, header=True)
+        shown = ["journey_id AS csv_journey_id", "current_stop_number", "arrival_delay_seconds"]
+        return with_stored_position(read_csv(spark, path, TABLES["training_rows"], ["source_id"]), shown)
+
+    outputs = concurrently(spark, lambda: as_parquet(f"{folder}/parquet"), lambda: as_csv(f"{folder}/csv"))
+    return join_by_shuffle(*outputs, ["source_id", "position"], "full")
+
+
 def narrow_column_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each training month as Parquet in the smallest types that hold its values, and return those types."""
     rows = read_table(spark, data_dir, "training_rows")

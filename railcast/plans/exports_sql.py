@@ -1,5 +1,10 @@
 """The results of the export jobs, in DuckDB SQL."""
 
+from collections.abc import Sequence
+
+from railcast.operators.enrichment import ENRICHED_FIELDS
+from railcast.plans.features_sql import ENRICH_STOP_EVENTS
+from railcast.plans.inputs_sql import VALID
 from railcast.sources.schemas import TRAINING_FIELDS
 
 EXPORT_TRAINING_SAMPLE = """
@@ -14,11 +19,21 @@ SELECT row_number() OVER (ORDER BY source_id, journey_id, current_stop_number) -
 FROM training_rows
 """
 
-NARROW_COLUMN_TYPES = f"""
+EXPORT_SORTED_MONTHS = f"""
+WITH {VALID}
+SELECT source_id, row_number() OVER (PARTITION BY source_id ORDER BY journey_id, stop_number) - 1 AS position,
+    row_order, journey_id, stop_number, delay_arr,
+    journey_id AS csv_journey_id, stop_number AS current_stop_number, coalesce(delay_arr, 0) AS arrival_delay_seconds
+FROM valid
+"""
+
+
+def _narrowest_types(table: str, columns: Sequence[str]) -> str:
+    return f"""
 WITH cells AS (
-    SELECT source_id, unnest({list(TRAINING_FIELDS)}) AS column_name,
-        nullif(unnest([{', '.join(f'{name}::DOUBLE' for name in TRAINING_FIELDS)}]), 'NaN') AS number
-    FROM training_rows)
+    SELECT source_id, unnest({list(columns)}) AS column_name,
+        nullif(unnest([{', '.join(f'{name}::DOUBLE' for name in columns)}]), 'NaN') AS number
+    FROM {table})
 SELECT source_id, column_name, min(number) AS min_value, max(number) AS max_value, CASE
     WHEN bool_and(number = floor(number)) IS NOT TRUE THEN 'double'
     WHEN min_value >= -(2 ** 7) AND max_value < 2 ** 7 THEN 'tinyint'
@@ -28,3 +43,10 @@ SELECT source_id, column_name, min(number) AS min_value, max(number) AS max_valu
     ELSE 'double' END AS narrow_type
 FROM cells GROUP BY source_id, column_name
 """
+
+
+NARROW_COLUMN_TYPES = _narrowest_types("training_rows", list(TRAINING_FIELDS))
+
+NARROW_ENRICHED_TYPES = _narrowest_types(
+    f"({ENRICH_STOP_EVENTS})", [name for name, kind in ENRICHED_FIELDS.items() if kind in ("int", "bigint", "double")]
+)

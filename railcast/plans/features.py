@@ -21,24 +21,36 @@ from railcast.operators.quality import valid_stops
 from railcast.operators.stations import attach_next_station, attach_station
 from railcast.operators.stops import stops_for_grouping
 from railcast.operators.training_table import tabulate, write_training_months
-from railcast.plans.inputs import read_stations, read_surroundings
+from railcast.plans.inputs import read_stations, read_stops, read_surroundings
+from railcast.plans.journeys import bucket_stops_by_journey
 from railcast.session import concurrently
 from railcast.sources.tables import read_table, write_table
 from railcast.sources.workspace import checkpoint, job_folder
 
 
 def enrich_stop_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rail_time_zone: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rail_time_zone: str | None = None,
+    stops_dir: str | None = None,
 ) -> DataFrame:
     """Write the enriched table: every valid stop with its journey, route, stations, weather and typical next delay.
 
     Stops and readings are matched by their clock times as they are. If readings are in UTC and stops are not, name
     the stops' zone in ``rail_time_zone``.
     """
-    enriched = enrich(read_table(spark, data_dir, "stop_events"), read_surroundings(spark, data_dir, rail_time_zone))
+    enriched = enrich(read_stops(spark, data_dir, stops_dir), read_surroundings(spark, data_dir, rail_time_zone))
     return write_enriched(enriched, f"{job_folder(spark, 'enrich_stop_events', output_dir)}/enriched")
 
 
+def enrich_bucketed_stops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the stops by journey for later jobs, and write the enriched table from there without shuffling them."""
+    folder = job_folder(spark, "enrich_bucketed_stops", output_dir)
+    bucket_stops_by_journey(spark, data_dir, f"{folder}/stops")
+    return enrich_stop_events(spark, data_dir, folder, stops_dir=f"{folder}/stops")
+
+
 def enrich_new_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enrich only the months that the stored table lacks, and describe every month it holds.
 

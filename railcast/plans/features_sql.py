@@ -41,6 +41,8 @@ LEFT JOIN station n ON n.ptcar_id = next_stop_encoded
 LEFT JOIN medians m ON m.source_id = v.source_id AND m.ptcar_id = next_stop_encoded
 """
 
+ENRICH_BUCKETED_STOPS = ENRICH_STOP_EVENTS
+
 ENRICH_NEW_MONTHS = f"""
 SELECT source_id, CASE WHEN source_id = (SELECT max(source_id) FROM stop_events) THEN 2 ELSE 1 END AS written_by_run,
     raw_rows, count(row_order) AS stops, count(DISTINCT journey_id) AS journeys,

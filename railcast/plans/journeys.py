@@ -6,22 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.functions.routes import route_text
+from railcast.operators.bucketed_stops import BucketedStops
+from railcast.operators.headways import LEG, leg_runs, with_run_ahead
 from railcast.operators.journeys import JOURNEY_KEY, ROUTE, link_stops, number_journeys, pack_journeys
 from railcast.operators.lookups import join_by_shuffle
 from railcast.operators.months import split_off_latest
 from railcast.operators.routes import ROUTE_ID, RouteRegistry, attach_route_ids, number_routes
-from railcast.operators.stops import journey_stops, stops_for_grouping
-from railcast.plans.inputs import read_journey_stops
+from railcast.operators.stops import journey_stops
+from railcast.plans.inputs import read_journey_stops, read_stops
 from railcast.session import concurrently
 from railcast.sources.tables import read_table
 from railcast.sources.workspace import job_folder, stage
 
 
-def rebuild_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_stops_by_journey(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_buckets: int = 0
+) -> DataFrame:
+    """Store the stops parsed, bucketed by journey and sorted, and return control totals of each stored month.
+
+    Jobs that are given ``output_dir`` as their ``stops_dir`` then neither parse nor shuffle the stops.
+    """
+    folder = job_folder(spark, "bucket_stops_by_journey", output_dir)
+    stored = BucketedStops.write(read_table(spark, data_dir, "stop_events"), folder, n_buckets)
+    journeys = stored.by_journey().groupBy(*JOURNEY_KEY).count()
+    in_journeys = journeys.groupBy("source_id").agg(
+        F.expr("sum(count) AS stops"), F.expr("count(*) AS journeys"), F.expr("max(count) AS longest_journey")
+    )
+    months = stored.raw.groupBy("source_id").agg(F.expr("count(*) AS raw_rows"))
+    return months.join(in_journeys, "source_id", "left").fillna(0)
+
+
+def rebuild_journeys(spark: SparkSession, data_dir: str, stops_dir: str | None = None) -> DataFrame:
     """Number journeys and their stops, and give each stop the next one and the planned minutes to it."""
-    raw = read_table(spark, data_dir, "stop_events")
-    ids = number_journeys(journey_stops(raw).select(*JOURNEY_KEY).distinct())
-    return join_by_shuffle(link_stops(stops_for_grouping(raw)), ids, JOURNEY_KEY).select(
+    stops = read_stops(spark, data_dir, stops_dir)
+    ids = number_journeys(stops.journey_keys())
+    return join_by_shuffle(link_stops(stops.by_journey()), ids, JOURNEY_KEY).select(
         "row_order",
         "source_id",
         "journey_id",
@@ -82,3 +101,19 @@ def route_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
             "size(array_except(stations, usual.stations)) AS stations_added",
         )
     )
+
+
+def preceding_train_delay(spark: SparkSession, data_dir: str, stops_dir: str | None = None) -> DataFrame:
+    """Give each departure the other train that ran the same leg just before it, with the headway and its delays.
+
+    Delays spread from train to train, so this is a forecast feature. The arrival delay of the train ahead is therefore
+    given only if it had arrived by then.
+    """
+    return with_run_ahead(leg_runs(read_stops(spark, data_dir, stops_dir).by_journey())).selectExpr(
+        "row_order",
+        *LEG,
+        "delay_dep",
+        *(f"ahead.{name} AS ahead_{name}" for name in ("row_order", "train_no", "delay_dep")),
+        "bigint(departure - ahead.departure) AS headway_seconds",
+        "if(ahead.arrival < departure, ahead.delay_arr, NULL) AS ahead_delay_arr",
+    )
