@@ -1,56 +1,32 @@
 """Parquet tables that change between runs, for jobs that must survive a stop at any moment.
 
-Every write goes to a new folder and counts only once a commit document lists it. A job that stops halfway leaves a
+Every write goes to a new folder and counts only once a commit marker lists it. A job that stops halfway leaves a
 folder that nobody reads, so no file is ever overwritten or deleted. A table has one writer at a time.
-
-A *piece* is what one write added to one partition.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.sources.files import NumberedDocuments, list_names
 from railcast.sources.schemas import Schema, check_schema, ddl
 from railcast.sources.tables import empty_table, restore_partition_columns
 
-Transform = Callable[[DataFrame], DataFrame]
-# Takes the rows of some pieces, and the partitions that have no other pieces.
-Merge = Callable[[DataFrame, list[str]], DataFrame]
-
-MAX_RECENT_PIECES = 32
-
-_WRITTEN, _COMPACTED = "attempt=write-", "attempt=compaction-"
 _NO_COMMITS = {"pieces": {}, "sequences": {}, "replaced_by": {}}
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
-def _concatenated(rows: DataFrame, _: list[str]) -> DataFrame:
-    return rows
-
-
-def _generation(piece: str) -> int:
-    """How many compactions the rows of a piece have been through."""
-    compacted = re.match(rf"{_COMPACTED}(\d+)-", piece)
-    return int(compacted[1]) if compacted else 0
-
-
 class PartitionedTable:
     """A table whose partitions are appended to or replaced, each change exactly once.
 
-    A change is identified by its ``writer`` and that writer's rising ``sequence``; repeating one does nothing.
+    A change is identified by its ``writer`` and that writer's rising ``sequence``; repeating one does nothing. A
+    *piece* is the folder that one change added to one partition.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: Schema, partition_by: str) -> None:
@@ -77,13 +53,19 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The committed rows of the given partitions, or of all."""
-        return self._read_pieces(self._pieces_of(self._state["pieces"] if partitions is None else partitions))
+        stored = self._state["pieces"]
+        pieces = [piece for value in (stored if partitions is None else partitions) for piece in stored.get(value, [])]
+        if not pieces:
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(ddl(self._schema)).option("basePath", self._data)
+        rows = reader.parquet(*(f"{self._data}/{piece}" for piece in pieces))
+        return restore_partition_columns(rows, [self._partition_by], self._schema)
 
     def write(self, rows: DataFrame, writer: str, sequence: int = 0, replacing: Sequence[str] = ()) -> None:
         """Add ``rows`` and, in the same commit, retire what the partitions in ``replacing`` held before."""
         if not self.has_applied(writer, sequence):
             marks = {"sequences": {writer: sequence}, "replaced_by": dict.fromkeys(replacing, writer)}
-            self._commit(rows, _WRITTEN, self._pieces_of(replacing), marks)
+            self._commit(rows, replacing, marks)
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str], writer: str) -> None:
         """Make ``rows`` the whole content of ``partitions``. Without partitions nothing is written."""
@@ -98,44 +80,14 @@ class PartitionedTable:
     def refresh(self, editions: Mapping[str, str], rows_of: Callable[[list[str]], DataFrame]) -> None:
         """Replace the partitions that aren't stored in these ``editions``. Only for those is ``rows_of`` called."""
         if stale := sorted(value for value, edition in editions.items() if self.editions().get(value) != edition):
-            self._commit(rows_of(stale), _WRITTEN, self._pieces_of(stale), {"replaced_by": dict(editions)})
-
-    def compact(self, max_pieces: int = MAX_RECENT_PIECES, merge: Merge = _concatenated) -> None:
-        """Join ``max_pieces`` pieces of one generation into one of the next, like the digits of a counter.
-
-        A partition's pieces, and the times that a row is rewritten, thus grow with the logarithm of its writes.
-        """
-        due = defaultdict(dict)
-        for value, pieces in self._state["pieces"].items():
-            joined, generation = [], 0
-            while True:
-                peers = [piece for piece in pieces if _generation(piece) == generation]
-                if not peers or len(peers) + bool(joined) < max_pieces:
-                    break
-                joined, generation = joined + peers, generation + 1
-            if joined:
-                due[generation][value] = joined
-        for generation, by_partition in due.items():
-            retired = [piece for pieces in by_partition.values() for piece in pieces]
-            whole = [value for value, pieces in by_partition.items() if len(pieces) == self.piece_counts()[value]]
-            self._commit(merge(self._read_pieces(retired), whole), f"{_COMPACTED}{generation}-", retired, marks={})
-
-    def _pieces_of(self, partitions: Iterable[str]) -> list[str]:
-        return [piece for value in partitions for piece in self._state["pieces"].get(value, [])]
-
-    def _read_pieces(self, pieces: list[str]) -> DataFrame:
-        if not pieces:
-            return empty_table(self._spark, self._schema)
-        reader = self._spark.read.schema(ddl(self._schema)).option("basePath", self._data)
-        stored = reader.parquet(*(f"{self._data}/{piece}" for piece in pieces))
-        return restore_partition_columns(stored, [self._partition_by], self._schema)
+            self._commit(rows_of(stale), stale, {"replaced_by": dict(editions)})
 
-    def _commit(self, rows: DataFrame, kind: str, retired: list[str], marks: dict[str, dict]) -> None:
+    def _commit(self, rows: DataFrame, replacing: Sequence[str], marks: dict[str, dict]) -> None:
         check_schema(rows, self._schema, self._data)
-        attempt = f"{kind}{uuid4().hex}"
+        attempt = f"attempt=write-{uuid4().hex}"
         rows.selectExpr(*self._schema).write.parquet(f"{self._data}/{attempt}", partitionBy=self._partition_by)
 
-        pieces = {value: sorted(set(own).difference(retired)) for value, own in self._state["pieces"].items()}
+        pieces = {value: list(own) for value, own in self._state["pieces"].items() if value not in replacing}
         for name in list_names(self._spark, f"{self._data}/{attempt}"):
             column, _, escaped = name.partition("=")
             if column == self._partition_by:
@@ -144,62 +96,3 @@ class PartitionedTable:
         state = {part: entries | marks.get(part, {}) for part, entries in self._state.items()} | {"pieces": pieces}
         self._commits.write(self.version + 1, state)
         self.version, self._state = self.version + 1, state
-
-
-class KeyedTable:
-    """A table with one row per key, changed by numbered batches of upserts and deletes.
-
-    A batch writes only its own changes, and readers take each key's latest.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: Schema,
-        key: Sequence[str],
-        partition_by: str,
-        max_pieces: int = MAX_RECENT_PIECES,
-    ) -> None:
-        self._log = PartitionedTable(spark, folder, {**schema, "_batch": "bigint", "_deleted": "boolean"}, partition_by)
-        self._columns = list(schema)
-        self._key = list(dict.fromkeys([partition_by, *key]))
-        self._max_pieces = max_pieces
-
-    def has_applied(self, batch_id: int) -> bool:
-        """Whether this batch is already part of the table."""
-        return self._log.has_applied("batches", batch_id)
-
-    def read(
-        self, partitions: Sequence[str] | None = None, only: Transform = _unchanged, before_batch: int | None = None
-    ) -> DataFrame:
-        """The current rows. A batch that may be a replay passes its id, to see the table as it first did.
-
-        ``only`` picks rows by their key columns, before the shuffle that compares the versions of each key.
-        """
-        changes = only(self._log.read(partitions))
-        if before_batch is not None:
-            changes = changes.where(f"_batch < {before_batch}")
-        if any(pieces > 1 for pieces in self._log.piece_counts().values()):
-            changes = self._latest(changes)
-        return changes.where("NOT _deleted").select(*self._columns)
-
-    def upserts(self, partitions: Sequence[str], batch_id: int | None = None) -> DataFrame:
-        """The rows that the latest batch wrote, given its id; or else all that are stored, superseded ones too."""
-        written = self._log.read(partitions).where("NOT _deleted")
-        return (written if batch_id is None else written.where(f"_batch = {batch_id}")).select(*self._columns)
-
-    def apply(self, batch_id: int, rows: DataFrame, delete_where: str = "false") -> None:
-        """Commit one batch of ``rows`` with distinct keys: deletes where the SQL condition holds, else upserts."""
-        if not self.has_applied(batch_id):
-            self._log.compact(self._max_pieces, merge=self._merge)
-            changes = rows.selectExpr(*self._columns, f"{batch_id}L AS _batch", f"{delete_where} AS _deleted")
-            self._log.write(changes, "batches", batch_id)
-
-    def _merge(self, changes: DataFrame, whole: list[str]) -> DataFrame:
-        """Keep each key's latest change, and a delete only where an older piece may still hold its key."""
-        return self._latest(changes).where(~(F.col("_deleted") & F.col(self._key[0]).isin(whole)))
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_batch"))
-        return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

@@ -9,16 +9,9 @@ from railcast.functions.times import parse_date
 from railcast.operators.lookups import join_by_shuffle
 from railcast.operators.stops import accept_or_quarantine
 from railcast.sources.schemas import STOP_FIELDS
-from railcast.sources.store import PartitionedTable
 from railcast.sources.workspace import job_folder
-from railcast.streaming.feeds import (
-    FILES_PER_BATCH,
-    append_to_table,
-    for_each_batch,
-    month_partition,
-    reach_of,
-    read_feed,
-)
+from railcast.streaming.daily import DailyTable, list_days, with_day
+from railcast.streaming.feeds import FILES_PER_BATCH, append_to_table, for_each_batch, read_feed
 
 
 def stream_ingest_stop_events(
@@ -43,24 +36,18 @@ class FirstCopies:
     """The stored records, each once. The table itself is the memory of what has been seen."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        fields = {**STOP_FIELDS, "service_date": "date", "service_month": "string"}
-        self.records = PartitionedTable(spark, f"{folder}/records", fields, "service_month")
+        self.records = DailyTable(spark, f"{folder}/records", STOP_FIELDS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch's unseen records. Copies share their date, so only stored rows of its dates are compared."""
 
         def dated(records: DataFrame) -> DataFrame:
-            parsed = records.withColumn("service_date", parse_date("datdep"))
-            return parsed.withColumn("service_month", month_partition("service_date"))
+            return with_day(records.withColumn("service_date", parse_date("datdep")), "service_date")
 
-        unseen = batch.distinct()
-        if self.records.version:
-            reach = reach_of(dated(batch.select("datdep").distinct()), "service_month", "service_date")
-            whole = f"struct({', '.join(STOP_FIELDS)}) AS record"
-            seen = self.records.read(reach.partitions).where(reach.condition).selectExpr(whole)
-            unseen = join_by_shuffle(unseen.selectExpr(whole), seen, ["record"], "left_anti").select("record.*")
-        self.records.write(dated(unseen), "feed", batch_id)
-        self.records.compact()
+        whole = f"struct({', '.join(STOP_FIELDS)}) AS record"
+        seen = self.records.read(list_days(dated(batch.select("datdep").distinct()))).selectExpr(whole)
+        unseen = join_by_shuffle(batch.distinct().selectExpr(whole), seen, ["record"], "left_anti")
+        self.records.write(batch_id, dated(unseen.select("record.*")))
 
 
 def stream_drop_repeated_stops(

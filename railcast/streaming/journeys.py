@@ -1,25 +1,28 @@
-"""Live state of journeys. Each stored journey keeps its stops, so that a late one can take its place among them."""
+"""Live state of journeys.
 
-from __future__ import annotations
+A journey's stops so far are Spark's streaming state for its key, so that a late one can take its place among them. No
+watermark evicts them, because a stop counts however late it comes. Each batch yields the journeys that it changed.
+"""
 
-from collections.abc import Mapping
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.operators.journeys import JOURNEY_KEY, ROUTE, pack_journeys
-from railcast.operators.lookups import Lookup, join_by_shuffle
-from railcast.operators.packing import unpack
+from railcast.operators.lookups import Lookup
+from railcast.operators.months import list_months
 from railcast.operators.quality import MONTHLY_ROUTE, RULES, inspect_journeys
 from railcast.operators.stops import TYPED_STOP_FIELDS, journey_stops
 from railcast.plans.inputs import read_stations
-from railcast.sources.store import KeyedTable, Transform
-from railcast.sources.workspace import checkpoint, job_folder
-from railcast.streaming.feeds import FILES_PER_BATCH, for_each_batch, on_cached_batch, reach_of, read_feed
+from railcast.sources.store import PartitionedTable
+from railcast.sources.workspace import job_folder
+from railcast.streaming.daily import DailyTable, list_days, with_day
+from railcast.streaming.feeds import FILES_PER_BATCH, for_each_batch, read_feed
 
 _JOURNEY_FIELDS = {**{name: TYPED_STOP_FIELDS[name] for name in JOURNEY_KEY}, "n_stops": "int", ROUTE: "string"}
-_PROGRESS_STOP = ("row_order", "ptcar_id", "delay_arr", "delay_dep")
-_VALIDITY_STOP = ("row_order", "ptcar_id", "planned_datetime_arr", "planned_datetime_dep")
+_TALLY_KEY = [*MONTHLY_ROUTE, "day"]
+_TALLY_FIELDS = dict.fromkeys(_TALLY_KEY, "string") | dict.fromkeys(("journeys", "spoilers", "overturned_in"), "bigint")
 
 _DELAY = "coalesce(delay_dep, delay_arr)"
 _PROGRESS = {
@@ -29,114 +32,72 @@ _PROGRESS = {
 }
 
 
-def _journey_table(spark: SparkSession, folder: str, per_stop: tuple[str, ...], extra: Mapping[str, str]) -> KeyedTable:
-    arrays = {name: f"array<{TYPED_STOP_FIELDS[name]}>" for name in per_stop}
-    return KeyedTable(spark, folder, {**_JOURNEY_FIELDS, **extra, **arrays}, JOURNEY_KEY, "source_id")
-
-
-def _continued_by(stops: DataFrame, on_dates: str) -> Transform:
-    """Picks the stored journeys that ``stops`` belong to."""
-    keys = stops.select(*JOURNEY_KEY).distinct()
-    return lambda journeys: join_by_shuffle(journeys.where(on_dates), keys, JOURNEY_KEY, "left_semi")
-
-
-class JourneyProgress:
-    """The stored progress of every journey."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.journeys = _journey_table(spark, f"{folder}/journeys", _PROGRESS_STOP, dict.fromkeys(_PROGRESS, "bigint"))
-
-    def apply(self, stops: DataFrame, batch_id: int) -> None:
-        """Upsert the journeys that ``stops`` belong to."""
-        months, on_dates = reach_of(stops, "source_id", "service_date")
-        known = self.journeys.read(months, only=_continued_by(stops, on_dates))
-        all_stops = stops.unionByName(unpack(known, *stops.columns))
-        summaries = (f"{sql} AS {name}" for name, sql in _PROGRESS.items())
-        self.journeys.apply(batch_id, pack_journeys(all_stops, _PROGRESS_STOP, *summaries))
-
-
 def stream_journey_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the live state of every journey: its route so far, where the train is and its last known delay."""
     folder = job_folder(spark, "stream_journey_progress", output_dir)
-    progress = JourneyProgress(spark, folder)
+    stored = DailyTable(spark, f"{folder}/journeys", _JOURNEY_FIELDS | dict.fromkeys(_PROGRESS, "bigint"))
     stops = journey_stops(read_feed(spark, data_dir, "stop_events", files_per_batch))
-    for_each_batch(stops.select(*JOURNEY_KEY, *_PROGRESS_STOP), folder, on_cached_batch(progress.apply))
-    journeys = progress.journeys.read()
-    return journeys.selectExpr(*JOURNEY_KEY, "n_stops AS stops_seen", f"{ROUTE} AS route_so_far", *_PROGRESS)
+    progress = pack_journeys(stops, (), *(f"{sql} AS {name}" for name, sql in _PROGRESS.items()))
+    changes = with_day(progress, "service_date")
+    for_each_batch(changes, folder, lambda journeys, batch_id: stored.upsert(batch_id, journeys, JOURNEY_KEY))
+    return stored.read().selectExpr(*JOURNEY_KEY, "n_stops AS stops_seen", f"{ROUTE} AS route_so_far", *_PROGRESS)
 
 
 class ValidJourneys:
-    """Three stored tables: all ``journeys``, a tally of each month's ``routes``, and the ``valid`` journeys.
+    """Three stored tables: all ``journeys``, ``tallies`` of them by route and day, and the ``valid`` journeys.
 
-    A batch moves its journeys between routes in the tally. Other journeys are looked at again only where that
-    changes the verdict on their route.
+    Each follows from the one before, so a replay completes those that a stop left behind. Days that a batch has no
+    stops for are looked at again only if it overturns the verdict on one of their routes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, stations: Lookup) -> None:
-        tally = {"source_id": "string", ROUTE: "string", "route_journeys": "bigint", "spoilers": "bigint"}
-        self.journeys = _journey_table(spark, f"{folder}/journeys", _VALIDITY_STOP, dict.fromkeys(RULES, "boolean"))
-        self.routes = KeyedTable(spark, f"{folder}/routes", tally, MONTHLY_ROUTE, "source_id")
-        self.valid = _journey_table(spark, f"{folder}/valid", (), {})
-        self._stations = stations
-
-    def apply(self, stops: DataFrame, batch_id: int) -> None:
-        """Bring all three tables up to date. A replay completes those that a stop left behind."""
-        months, on_dates = reach_of(stops, "source_id", "service_date")
-        before = checkpoint(self.journeys.read(months, only=_continued_by(stops, on_dates), before_batch=batch_id))
-        all_stops = stops.unionByName(unpack(before, *stops.columns))
-        self.journeys.apply(batch_id, inspect_journeys(all_stops, self._stations, _VALIDITY_STOP))
-        after = self.journeys.upserts(months, batch_id)
-
-        tallies = Lookup.of(self._tallies(before, after, self.routes.read(months, before_batch=batch_id)))
-        self.routes.apply(batch_id, tallies.table)
-
-        affected = after.select(*_JOURNEY_FIELDS)
-        overturned = tallies.where("overturned")
-        if not overturned.table.isEmpty():
-            affected = affected.unionByName(self._journeys_on(overturned, months)).distinct()
-        judged = tallies.join_to(affected, MONTHLY_ROUTE, spread_by=JOURNEY_KEY)
-        self.valid.apply(batch_id, judged, delete_where="spoilers IS DISTINCT FROM 0")
-
-    def _journeys_on(self, routes: Lookup, months: list[str]) -> DataFrame:
-        """The journeys that are now on ``routes``. Only those that ever were have their versions compared."""
-        ever_on = routes.matching(self.journeys.upserts(months), MONTHLY_ROUTE, spread_by=JOURNEY_KEY)
-        candidates = Lookup.of(ever_on.select(*JOURNEY_KEY).distinct())
-        current = self.journeys.read(months, only=lambda rows: candidates.matching(rows, JOURNEY_KEY, spread_by=()))
-        return routes.matching(current, MONTHLY_ROUTE, spread_by=JOURNEY_KEY).select(*_JOURNEY_FIELDS)
-
-    @staticmethod
-    def _tallies(before: DataFrame, after: DataFrame, stored: DataFrame) -> DataFrame:
-        """The new counts of the routes that journeys left or joined. Short and unlocated routes are never valid."""
-        columns = (*MONTHLY_ROUTE, *RULES)
-        moves = (
-            after.selectExpr(*columns, "1 AS step")
-            .union(before.selectExpr(*columns, "-1 AS step"))
-            .where("NOT too_short AND NOT missing_coordinates")
-            .groupBy(*MONTHLY_ROUTE)
-            .agg(F.expr("sum(step) AS joined"), F.expr("sum(if(negative_leg, step, 0)) AS spoiled"))
-        )
-        return join_by_shuffle(moves, stored, MONTHLY_ROUTE, "left").selectExpr(
-            *MONTHLY_ROUTE,
-            "coalesce(route_journeys, 0) + joined AS route_journeys",
-            "coalesce(spoilers, 0) + spoiled AS spoilers",
-            "(spoilers = 0) != (spoilers + spoiled = 0) AS overturned",
-        )
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.journeys = DailyTable(spark, f"{folder}/journeys", _JOURNEY_FIELDS | dict.fromkeys(RULES, "boolean"))
+        self.tallies = PartitionedTable(spark, f"{folder}/tallies", _TALLY_FIELDS, "source_id")
+        self.valid = DailyTable(spark, f"{folder}/valid", _JOURNEY_FIELDS)
+
+    def apply(self, changed: DataFrame, batch_id: int) -> None:
+        """Bring all three tables up to date with the ``changed`` journeys."""
+        days = self.journeys.upsert(batch_id, changed, JOURNEY_KEY)
+        months = list_months(self.journeys.read(days))
+        self.tallies.write(self._recounted(days, months, batch_id), "feed", batch_id, replacing=months)
+
+        days = sorted({*days, *list_days(self.tallies.read(months).where(f"overturned_in = {batch_id}"))})
+        journeys = self.journeys.read(days)
+        valid = self._valid_routes(list_months(journeys)).matching(journeys, MONTHLY_ROUTE, spread_by=JOURNEY_KEY)
+        self.valid.write(batch_id, valid, replacing=days)
 
     def read(self) -> DataFrame:
         """The valid journeys, each with the number of journeys on its route that month."""
-        counts = self.routes.read().where("spoilers = 0 AND route_journeys > 0")
-        counted = Lookup.of(counts).join_to(self.valid.read(), MONTHLY_ROUTE, spread_by=JOURNEY_KEY)
+        counted = self._valid_routes().join_to(self.valid.read(), MONTHLY_ROUTE, spread_by=JOURNEY_KEY)
         return counted.select(*_JOURNEY_FIELDS, "route_journeys")
 
+    def _recounted(self, days: list[str], months: list[str], batch_id: int) -> DataFrame:
+        """The tallies of ``months`` with ``days`` counted anew. Short and unlocated routes are never valid."""
+        is_kept = (~F.col("day").isin(days)).cast("int")
+        before = self.tallies.read(months).withColumn("weight", is_kept).selectExpr(
+            *_TALLY_KEY, "weight * journeys AS journeys", "weight * spoilers AS spoilers", "spoilers AS spoilers_before"
+        )
+        now = self.journeys.read(days).where("NOT too_short AND NOT missing_coordinates")
+        counts = before.union(now.selectExpr(*_TALLY_KEY, "1L", "bigint(negative_leg)", "0L"))
+        tallies = counts.groupBy(*_TALLY_KEY).sum().toDF(*counts.columns)
+        of_route = f"OVER (PARTITION BY {', '.join(MONTHLY_ROUTE)})"
+        is_overturned = f"(sum(spoilers) {of_route} = 0) != (sum(spoilers_before) {of_route} = 0)"
+        return tallies.selectExpr("*", f"if({is_overturned}, {batch_id}L, NULL) AS overturned_in").where("journeys > 0")
+
+    def _valid_routes(self, months: list[str] | None = None) -> Lookup:
+        totals = F.expr("sum(journeys) AS route_journeys"), F.expr("sum(spoilers) AS spoilers")
+        return Lookup.of(self.tallies.read(months).groupBy(*MONTHLY_ROUTE).agg(*totals).where("spoilers = 0"))
+
 
 def stream_valid_journeys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the set of valid journeys current, withdrawing a whole route when one of its journeys spoils it."""
     folder = job_folder(spark, "stream_valid_journeys", output_dir)
-    validity = ValidJourneys(spark, folder, read_stations(spark, data_dir))
+    validity = ValidJourneys(spark, folder)
     stops = journey_stops(read_feed(spark, data_dir, "stop_events", files_per_batch))
-    for_each_batch(stops.select(*JOURNEY_KEY, *_VALIDITY_STOP), folder, on_cached_batch(validity.apply))
+    changes = with_day(inspect_journeys(stops, read_stations(spark, data_dir)), "service_date")
+    for_each_batch(changes, folder, validity.apply)
     return validity.read()

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from railcast.functions.times import floor_hour
 from railcast.operators.lookups import Lookup, join_by_shuffle
 from railcast.operators.medians import LATE_SECONDS
-from railcast.operators.months import list_months
 from railcast.operators.stops import type_stops
-from railcast.sources.store import KeyedTable, PartitionedTable
 from railcast.sources.workspace import checkpoint, job_folder
-from railcast.streaming.feeds import FILES_PER_BATCH, for_each_batch, month_partition, read_feed
+from railcast.streaming.daily import DailyTable, list_days, with_day
+from railcast.streaming.feeds import FILES_PER_BATCH, for_each_batch, read_feed
 
 EPISODE_GAP_SECONDS = 30 * 60
 
@@ -27,7 +26,6 @@ _HOUR_FIELDS = {
 _SPAN_FIELDS = {"ptcar_id": "bigint", "first_arrival": "timestamp_ntz", "last_arrival": "timestamp_ntz"}
 _EPISODE_FIELDS = {**_SPAN_FIELDS, "late_arrivals": "bigint", "trains": "bigint", "max_delay": "bigint"}
 _CALL_FIELDS = {**_SPAN_FIELDS, **dict.fromkeys(("slot", "train_no", "late_arrivals", "max_delay"), "bigint")}
-_MONTH = {"month": "string"}
 _EPISODE_KEY = ["ptcar_id", "first_arrival"]
 _CELL = ["ptcar_id", "slot"]
 _TIME_ZERO = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -47,7 +45,7 @@ def stream_station_hourly_delay(
     The running sums are Spark's streaming state, which grows with stations and hours but not with traffic.
     """
     folder = job_folder(spark, "stream_station_hourly_delay", output_dir)
-    hours = KeyedTable(spark, f"{folder}/hours", {**_HOUR_FIELDS, **_MONTH}, ["ptcar_id", "hour_start"], "month")
+    hours = DailyTable(spark, f"{folder}/hours", _HOUR_FIELDS)
     figures = (
         _read_arrivals(spark, data_dir, files_per_batch)
         .groupBy("ptcar_id", floor_hour("real_datetime_arr").alias("hour_start"))
@@ -57,16 +55,9 @@ def stream_station_hourly_delay(
             F.expr("avg(delay_arr) AS mean_delay"),
             F.expr("max(delay_arr) AS max_delay"),
         )
-        .withColumn("month", month_partition("hour_start"))
     )
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if hours.has_applied(batch_id):
-            # Spark saves a batch's state only as its rows are read, so a replay must read them too.
-            changed.count()
-        hours.apply(batch_id, changed)
-
-    for_each_batch(figures, folder, upsert)
+    changes = with_day(figures, "hour_start")
+    for_each_batch(changes, folder, lambda rows, batch_id: hours.upsert(batch_id, rows, ["ptcar_id", "hour_start"]))
     return hours.read().select(*_HOUR_FIELDS)
 
 
@@ -75,14 +66,13 @@ def _slot(instant: str) -> str:
     return f"floor(bigint({instant} - {_TIME_ZERO}) / {EPISODE_GAP_SECONDS})"
 
 
-def _months_of(cells: DataFrame) -> list[str]:
-    slot_start = f"timestampadd(SECOND, slot * {EPISODE_GAP_SECONDS}, {_TIME_ZERO})"
-    return list_months(cells.withColumn("month", month_partition(slot_start)), "month")
+def _days_of(cells: DataFrame) -> list[str]:
+    return list_days(with_day(cells, f"timestampadd(SECOND, slot * {EPISODE_GAP_SECONDS}, {_TIME_ZERO})"))
 
 
-def _in_each_month(episodes: DataFrame) -> DataFrame:
-    firsts = "sequence(trunc(date(first_arrival), 'month'), date(last_arrival), INTERVAL 1 MONTH)"
-    return episodes.selectExpr("*", f"explode({firsts}) AS month").withColumn("month", month_partition("month"))
+def _on_each_day(episodes: DataFrame) -> DataFrame:
+    dates = "explode(sequence(date(first_arrival), date(last_arrival))) AS day"
+    return with_day(episodes.selectExpr("*", dates), "day")
 
 
 def _episodes(calls: DataFrame) -> DataFrame:
@@ -110,13 +100,13 @@ class DelayEpisodes:
     """The stored ``episodes``, and the late ``calls`` they consist of, summed up per station, slot and train.
 
     Arrivals in one slot are never further apart than the gap, so a slot belongs to one episode, and a new arrival
-    can only reach episodes in its own slot and the two beside it. An episode is stored in every month that it spans,
-    so a batch reads only the months of those slots.
+    can only reach episodes in its own slot and the two beside it. An episode is stored on every day that it spans,
+    so a batch finds them on the days of those slots.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.calls = PartitionedTable(spark, f"{folder}/calls", {**_CALL_FIELDS, **_MONTH}, "month")
-        self.episodes = KeyedTable(spark, f"{folder}/episodes", {**_EPISODE_FIELDS, **_MONTH}, _EPISODE_KEY, "month")
+        self.calls = DailyTable(spark, f"{folder}/calls", _CALL_FIELDS)
+        self.episodes = DailyTable(spark, f"{folder}/episodes", _EPISODE_FIELDS)
 
     def apply(self, late: DataFrame, batch_id: int) -> None:
         """Rebuild the episodes within reach of new late arrivals, and delete those that were merged into others."""
@@ -128,26 +118,22 @@ class DelayEpisodes:
                 F.expr("max(delay_arr) AS max_delay"),
             )
         )
-        self.calls.write(calls.withColumn("month", month_partition("first_arrival")), "feed", batch_id)
-        self.calls.compact()
+        self.calls.write(batch_id, with_day(calls, "first_arrival"))
 
         spanned = f"explode(sequence({_slot('first_arrival')}, {_slot('last_arrival')})) AS slot"
         within_reach = calls.selectExpr("ptcar_id", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
-        stations = Lookup.of(calls.select("ptcar_id").distinct())
-        stored = self.episodes.read(
-            _months_of(within_reach), only=lambda rows: stations.matching(rows, ["ptcar_id"], ["first_arrival"])
-        ).selectExpr(*_SPAN_FIELDS, spanned)
+        stored = self.episodes.read(_days_of(within_reach)).selectExpr(*_SPAN_FIELDS, spanned)
         reopened = checkpoint(join_by_shuffle(stored, within_reach, _CELL, "left_semi").drop("slot").distinct())
 
         cells = Lookup.of(calls.select(*_CELL).union(reopened.selectExpr("ptcar_id", spanned)).distinct())
-        rebuilt = _episodes(cells.matching(self.calls.read(_months_of(cells.table)), _CELL, spread_by=["train_no"]))
-        key = [*_EPISODE_KEY, "month"]
-        changes = join_by_shuffle(_in_each_month(rebuilt), _in_each_month(reopened).select(*key), key, "full")
-        self.episodes.apply(batch_id, changes, delete_where="late_arrivals IS NULL")
+        days = _days_of(cells.table)
+        rebuilt = _episodes(cells.matching(self.calls.read(days), _CELL, spread_by=["train_no"]))
+        untouched = join_by_shuffle(self.episodes.read(days), reopened, _EPISODE_KEY, "left_anti")
+        self.episodes.write(batch_id, _on_each_day(rebuilt).unionByName(untouched), replacing=days)
 
     def read(self) -> DataFrame:
         """Every episode, once."""
-        return self.episodes.read().where(F.col("month") == month_partition("first_arrival")).select(*_EPISODE_FIELDS)
+        return self.episodes.read().where("day = string(date(first_arrival))").select(*_EPISODE_FIELDS)
 
 
 def stream_delay_episodes(

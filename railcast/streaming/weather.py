@@ -7,22 +7,14 @@ feeds therefore run as one stream into two stored tables, and whichever side com
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railcast.operators.lookups import Lookup
 from railcast.operators.stops import type_stops
 from railcast.operators.weather import latest_readings, split_readings, with_weather_hour
 from railcast.plans.inputs import read_station_sites
-from railcast.sources.store import KeyedTable
 from railcast.sources.workspace import job_folder
-from railcast.streaming.feeds import (
-    FILES_PER_BATCH,
-    for_each_batch,
-    month_partition,
-    on_cached_batch,
-    reach_of,
-    read_feed,
-)
+from railcast.streaming.daily import DailyTable, list_days, with_day
+from railcast.streaming.feeds import FILES_PER_BATCH, for_each_batch, on_cached_batch, read_feed
 
 _MEASURES = ("temp", "wpgt", "coco")
 _SITE_HOUR = ["site_id", "obs_time"]
@@ -31,41 +23,28 @@ _FIELDS = {
     "site_id": "bigint",
     "obs_time": "timestamp_ntz",
     **dict.fromkeys(_MEASURES, "double"),
-    "day": "date",
-    "month": "string",
 }
 
 
-def _dated(table: DataFrame) -> DataFrame:
-    return table.withColumns({"day": F.expr("date(obs_time)"), "month": month_partition("obs_time")})
-
-
 class StopWeather:
-    """The standing ``readings`` and the ``stops`` with their weather, both by the month of their hour."""
+    """The standing ``readings`` and the ``stops`` with their weather, both by the day of their hour."""
 
     def __init__(self, spark: SparkSession, folder: str, station_sites: Lookup) -> None:
-        self.readings = KeyedTable(spark, f"{folder}/readings", _FIELDS, ["day", *_SITE_HOUR], "month")
-        self.stops = KeyedTable(spark, f"{folder}/stops", _FIELDS, ["day", *_SITE_HOUR, "row_order"], "month")
+        self.readings = DailyTable(spark, f"{folder}/readings", _FIELDS)
+        self.stops = DailyTable(spark, f"{folder}/stops", _FIELDS)
         self._station_sites = station_sites.select("ptcar_id", "site_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in the batch's readings, then give weather to its stops and to stored stops of the hours just read."""
-        months, on_days = reach_of(_dated(batch.select("obs_time").distinct()), "month", "day")
-        arrived = batch.where("is_reading").select("row_order", *_SITE_HOUR, *_MEASURES)
-        hours = Lookup.of(arrived.select(*_SITE_HOUR).distinct())
-
-        def in_hours_read(stored: DataFrame) -> DataFrame:
-            return hours.matching(stored.where(on_days), _SITE_HOUR)
-
-        rivals = self.readings.read(months, only=in_hours_read)
-        merged = latest_readings(arrived.union(rivals.select(*arrived.columns)), _MEASURES)
-        self.readings.apply(batch_id, _dated(merged))
-
-        new_stops = batch.where("NOT is_reading").select("row_order", "ptcar_id", "obs_time")
-        sited = self._station_sites.join_to(new_stops, ["ptcar_id"]).select("row_order", *_SITE_HOUR)
-        outdated = self.stops.read(months, only=in_hours_read)
-        standing = Lookup.of(self.readings.read(months).where(on_days).select(*_SITE_HOUR, *_MEASURES))
-        self.stops.apply(batch_id, _dated(standing.join_to(sited.union(outdated.select(*sited.columns)), _SITE_HOUR)))
+        """Take in the batch's readings, then give weather to its stops and to stored stops of the days just read."""
+        arrived, new_stops = (with_day(batch, "obs_time").where(kind) for kind in ("is_reading", "NOT is_reading"))
+        days_read = list_days(arrived)
+        rivals = arrived.select(*_FIELDS).union(self.readings.read(days_read).select(*_FIELDS))
+        self.readings.write(batch_id, with_day(latest_readings(rivals, _MEASURES), "obs_time"), replacing=days_read)
+
+        sited = self._station_sites.join_to(new_stops.drop("site_id"), ["ptcar_id"])
+        unpaired = self.stops.read(days_read).drop(*_MEASURES).union(sited.select("row_order", *_SITE_HOUR, "day"))
+        standing = Lookup.of(self.readings.read({*days_read, *list_days(new_stops)}).select(*_SITE_HOUR, *_MEASURES))
+        self.stops.write(batch_id, standing.join_to(unpaired, _SITE_HOUR), replacing=days_read)
 
 
 def stream_stop_weather(

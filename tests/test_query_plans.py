@@ -16,7 +16,6 @@ from railcast.plans.inputs import read_journey_stops, read_station_sites, read_s
 from railcast.plans.reports import worst_journeys_per_day
 from railcast.plans.samples import scale_training_features
 from railcast.sources.schemas import WEATHER_MEASURES
-from railcast.sources.store import KeyedTable
 from railcast.sources.tables import read_table
 from railcast.sources.workspace import checkpoint
 from tests.comparison import rows
@@ -136,13 +135,3 @@ def test_a_salted_join_can_be_split_further_at_run_time(spark, plan_of):
     joined = Lookup.of(session.range(2).selectExpr("id AS key")).join_to(facts, ["key"], "inner")
     assert joined.toArrow().num_rows == 100_000
     assert "skew=true" in plan_of(joined)
-
-
-def test_a_keyed_table_compares_versions_only_for_the_keys_asked_for(spark, tmp_path, plan_of):
-    table = KeyedTable(spark, str(tmp_path), {"month": "string", "row_order": "bigint"}, ["row_order"], "month")
-    for batch_id in range(2):
-        table.apply(batch_id, spark.range(100).selectExpr("'m' AS month", "id AS row_order"))
-    wanted = Lookup.of(spark.range(5).toDF("row_order"))
-    found = table.read(only=lambda rows: wanted.matching(rows, ["row_order"])).where("row_order > 2")
-    assert re.search("Exchange hashpartitioning.*BroadcastHashJoin", plan_of(found), re.DOTALL)
-    assert "GreaterThan(row_order,2)" in plan_of(found, "formatted")

@@ -15,11 +15,13 @@ from railcast.plans.samples import prepare_sequence_dataset
 from railcast.sources.csv_files import read_csv, write_csv
 from railcast.sources.files import NumberedDocuments, read_json
 from railcast.sources.schemas import STOP_FIELDS, TRAINING_FIELDS, SchemaError
-from railcast.sources.store import KeyedTable, PartitionedTable
+from railcast.sources.store import PartitionedTable
 from railcast.sources.tables import read_table
 from railcast.sources.workspace import shared_folder
+from railcast.streaming import daily
+from railcast.streaming.daily import DailyTable
 from tests.comparison import column, rows
-from tests.faults import stopped_before_committing
+from tests.faults import stopped_before_committing, unreadable
 from tests.railway import NAN, journey, stations, training_journey, write_tables
 
 FIELDS = {"source_id": "string", "key": "bigint", "value": "string"}
@@ -187,30 +189,23 @@ def test_a_change_counts_once_and_only_when_committed(spark, tmp_path):
     assert rows(reopened().read(), "key") == [(2,), (4,), (5,)]
 
 
-def test_compaction_keeps_every_row_in_as_many_pieces_as_a_counter_has_ones(spark, tmp_path):
-    table, pieces = PartitionedTable(spark, str(tmp_path), FIELDS, "source_id"), []
-    for key in range(7):
-        table.write(table_of(spark, ("m", key, "x")), "feed", key)
-        table.compact(max_pieces=2)
-        pieces.append(table.piece_counts()["m"])
-    assert (column(table.read(), "key", "key"), pieces) == (list(range(7)), [1, 1, 2, 1, 2, 2, 3])
-    assert sum(len(pd.read_parquet(part)) for part in tmp_path.glob("data/*compaction*/*/*.parquet")) == 2 + 4 + 2
-
-
-def test_a_compaction_of_a_whole_partition_leaves_no_deletes_behind(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), FIELDS, ["key"], "source_id", max_pieces=2)
-    for batch_id, changes in enumerate([[(1, "goes"), (2, "stays")], [(1, None)], [(3, "new")]]):
-        table.apply(batch_id, table_of(spark, *(("m", *change) for change in changes)), "value IS NULL")
-    compacted = pd.concat(map(pd.read_parquet, tmp_path.glob("data/*compaction*/*/*.parquet")))
-    assert compacted.key.tolist() == [2] and column(table.read(), "key", "key") == [2, 3]
-
-
-def test_a_keyed_table_follows_its_batches_through_compactions(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), FIELDS, ["key"], "source_id", max_pieces=2), {}
-    for batch_id in range(6):
-        before = sorted(expected.items())
-        changes = {batch_id % 3: f"batch {batch_id}", (batch_id + 1) % 3: None, 10 + batch_id: "new"}
-        table.apply(batch_id, table_of(spark, *(("m", *change) for change in changes.items())), "value IS NULL")
-        expected = {key: value for key, value in (expected | changes).items() if value}
-        assert rows(table.read(), "key", "value") == sorted(expected.items())
-        assert rows(table.read(before_batch=batch_id), "key", "value") == before
+def test_a_day_with_many_appends_is_written_anew(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(daily, "MAX_APPENDS", 2)
+    table, n_files = DailyTable(spark, str(tmp_path), {"key": "bigint"}), []
+    for key in range(5):
+        table.write(key, spark.range(1).selectExpr(f"{key}L AS key", "'2024-01-05' AS day"))
+        n_files.append(len(table.read().inputFiles()))
+    assert (column(table.read(), "key", "key"), n_files) == (list(range(5)), [1, 2, 1, 2, 1])
+
+
+def test_upserts_follow_their_batches_once_and_leave_other_days_alone(spark, tmp_path):
+    def upsert(batch_id: int, *cells) -> list[str]:
+        changed = table_of(spark, *cells).withColumnRenamed("source_id", "day")
+        return table.upsert(batch_id, changed, ["key"])
+
+    table = DailyTable(spark, str(tmp_path), {"key": "bigint", "value": "string"})
+    assert upsert(0, ("mon", 1, "old"), ("tue", 2, "old"), ("tue", 3, "old")) == ["mon", "tue"]
+    with unreadable(tmp_path, "day=mon"):
+        upsert(1, ("tue", 2, "new"), ("wed", 4, "new"))
+    upsert(1, ("tue", 2, "replayed"))
+    assert rows(table.read(), "key", "value") == [(1, "old"), (2, "new"), (3, "old"), (4, "new")]

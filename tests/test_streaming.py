@@ -76,6 +76,20 @@ def test_a_feed_may_have_a_folder_per_month(spark, odd_dir, tmp_path):
     assert_same_table(progress.toArrow(), run_sql(sql_statements()["stream_journey_progress"], odd_dir))
 
 
+def test_a_journey_goes_on_from_streaming_state_and_no_other_day_is_read(spark, tmp_path):
+    stops = numbered([*journey(1, "2024-01-05 08:00"), *journey(2, "2024-01-06 08:00", [4, None, 6], [1, 2, 3])])
+
+    def arrive(part: list[dict]):
+        return stream_journey_progress(spark, write_tables(tmp_path / "in", stop_events=part), str(tmp_path / "out"))
+
+    arrive([*stops[:8], stops[9]])
+    with unreadable(tmp_path / "out", "day=2024-01-05"):
+        progress = arrive([stops[8]])
+    assert rows(progress, "route_so_far", "last_known_delay") == [("1->2->3->4->5->6->7", 0), ("4->None->6", 3)]
+    state = spark.read.format("statestore").load(str(tmp_path / "out/progress"))
+    assert rows(state.select("key.train_no")) == [(1,), (2,)]
+
+
 def test_a_late_arrival_joins_two_stored_episodes(spark, tmp_path):
     def arrive(*clocks: str):
         instants = (datetime.fromisoformat(clock) for clock in clocks)
@@ -95,7 +109,7 @@ def test_a_batch_reaches_an_episode_from_last_month_and_reads_no_other_month(spa
         return stream_delay_episodes(spark, write_tables(tmp_path / "in", stop_events=late), str(tmp_path / "out"))
 
     arrive("2023-11-15 12:00", "2024-01-31 23:50", "2024-02-01 00:15", "2024-02-01 00:40")
-    with unreadable(tmp_path / "out", "month=2023-11"):
+    with unreadable(tmp_path / "out", "day=2023-11"):
         episodes = arrive("2024-02-01 01:05")
     assert rows(episodes, "late_arrivals", order=["first_arrival"]) == [(1,), (4,)]
 
