@@ -24,10 +24,11 @@ from railcast.functions.draws import DEFAULT_SEED, draw_fraction
 from railcast.llm.arrays import as_binary, bounds_of, from_binary, ranges, whole
 from railcast.llm.byte_pairs import BytePairEncoder
 from railcast.llm.round_robin import DeficitRoundRobin
-from railcast.llm.tables import store
+from railcast.llm.tables import buckets_by, store_in_buckets
 from railcast.llm.text import in_slices, whole_text
 from railcast.llm.workers import kept_in_workers
 from railcast.operators.lookups import Lookup
+from railcast.sources.buckets import Buckets
 
 _SLICE_BYTES = 8 << 20
 _LANES_PER_PARTITION = 8
@@ -74,8 +75,8 @@ def pack_documents(docs: DataFrame, encoder: BytePairEncoder, packing: Packing =
     sequence, and other columns are ignored.
     """
     docs = docs.select("doc_id", F.col("source").cast("string"), whole_text().alias("text"))
-    sources = _sources_with_queues(docs, packing)
-    lined_up = _line_up(docs, sources, encoder, packing)
+    sources, layout = _sources_with_queues(docs, packing), buckets_by(docs.sparkSession, "queue", "lane")
+    lined_up = store_in_buckets(_line_up(docs, sources, encoder, packing, layout), layout)
 
     earlier_lanes = Window.partitionBy("queue").orderBy("lane")
     totals = lined_up.groupBy("queue", "lane").agg(F.sum("doc_tokens").alias("size"))
@@ -83,7 +84,7 @@ def pack_documents(docs: DataFrame, encoder: BytePairEncoder, packing: Packing =
     sizes = dict(lanes.table.groupBy("queue").sum("size").collect())
     schedule = _Schedule.of(packing, sources, sizes, encoder.id_type)
 
-    placed = lanes.join_to(lined_up, ["queue", "lane"], "inner", spread_by=())
+    placed = lanes.join_in_place(lined_up, layout.key, layout.count)
     placed = placed.selectExpr("doc_id", "source", "doc_tokens", "queue", "lane_start + place AS place", "ids")
     origin = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, source string, doc_tokens bigint, start bigint"
     parts = placed.mapInArrow(schedule.route, f"{origin}, queue int, place bigint, stretch bigint, ids binary")
@@ -99,7 +100,9 @@ def _sources_with_queues(docs: DataFrame, packing: Packing) -> list[str | None]:
     return list(dict.fromkeys([*named, *(row.source for row in largest)]))
 
 
-def _line_up(docs: DataFrame, sources: list[str | None], encoder: BytePairEncoder, packing: Packing) -> DataFrame:
+def _line_up(
+    docs: DataFrame, sources: list[str | None], encoder: BytePairEncoder, packing: Packing, layout: Buckets
+) -> DataFrame:
     """Each document's ``ids`` and ``queue``, the ``lane`` that is its random part of it, and its ``place`` there."""
     shared = kept_in_workers(docs.sparkSession, encoder)
 
@@ -115,10 +118,10 @@ def _line_up(docs: DataFrame, sources: list[str | None], encoder: BytePairEncode
     drawn = docs.withColumns({"queue": queue, "draw": draw_fraction("packing", packing.seed, "doc_id", "text")})
     schema = drawn.selectExpr("* EXCEPT (text)", "bigint(NULL) AS doc_tokens", "binary(NULL) AS ids").schema
 
-    n_lanes = _LANES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    encoded = drawn.mapInArrow(encode, schema).withColumn("lane", F.floor(F.col("draw") * n_lanes))
+    n_lanes = _LANES_PER_PARTITION * layout.count
+    encoded = layout.divide(drawn.mapInArrow(encode, schema).withColumn("lane", F.floor(F.col("draw") * n_lanes)))
     so_far = "PARTITION BY queue, lane ORDER BY draw, doc_id, source ROWS UNBOUNDED PRECEDING"
-    return store(encoded.selectExpr("* EXCEPT (draw)", f"sum(doc_tokens) OVER ({so_far}) - doc_tokens AS place"))
+    return encoded.selectExpr("* EXCEPT (draw)", f"sum(doc_tokens) OVER ({so_far}) - doc_tokens AS place")
 
 
 @dataclass(frozen=True)

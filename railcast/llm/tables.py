@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.session import configured
+from railcast.sources.buckets import MAX_BUCKETS, Buckets
 from railcast.sources.tables import table_path
-from railcast.sources.workspace import stage
+from railcast.sources.workspace import scratch_folder, stage
 
 _STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -31,6 +32,17 @@ def store(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         return stage(table, partition_by)
 
 
+def buckets_by(spark: SparkSession, *key: str) -> Buckets:
+    """A layout with as many buckets as the session's shuffles have partitions."""
+    return Buckets(key, key, min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS))
+
+
+def store_in_buckets(divided: DataFrame, layout: Buckets) -> DataFrame:
+    """``store`` for a wide table that will be joined on its layout's key, and then needn't move again."""
+    with configured(divided.sparkSession, _STORE_SETTINGS):
+        return layout.write(divided, f"{scratch_folder(divided.sparkSession)}/buckets")
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` less the rows whose ``doc_id`` is in ``ids``, with its columns in their order."""
     return docs.alias("docs").join(ids.alias("ids").hint("merge"), F.expr("docs.doc_id = ids.doc_id"), "left_anti")
