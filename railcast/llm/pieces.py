@@ -1,17 +1,21 @@
 """Encoding and decoding with a SentencePiece BPE vocabulary, by merge rounds over flat NumPy arrays.
 
-No piece reaches across the start of a word, so the distinct words of a batch are merged side by side: each round finds
-every word's best pair by a segmented minimum, merges them all at once, and compacts the array. The sentencepiece
-library only reads the model file.
+Texts are cut into *words* wherever no piece reaches across, and the distinct words of a batch are merged side by side:
+each round finds every word's best pair by a segmented minimum, merges them all at once, and compacts the array. The
+sentencepiece library only reads the model file.
+
+Rounds would cost a long word the square of its length, so it is merged in short stretches. A sequence of pieces is a
+word's encoding exactly if every two neighbours are the encoding of their own characters. Where that fails at a seam,
+the pieces around it go through the rounds again.
 """
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,16 +23,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
-from railcast.llm.arrays import as_binary, bounds_of, flat_bytes, ranges
+from railcast.llm.arrays import as_binary, bounds_of, flat_bytes, owners_of, ranges, starts_run, sums
 from railcast.llm.text import in_slices, whole_text
 
 SPACE_MARK = "▁"
 SLICE_BYTES = 4 << 20
-
-# A word takes a round per merge, so a rare longer one, such as a ruler of dashes, is merged from a heap instead.
-MAX_ROUND_SYMBOLS = 256
+STRETCH_CHARACTERS = 32
 
 _NO_PAIR = 2**30
 _CODE_POINTS = 0x110000
@@ -45,10 +46,12 @@ class PieceModel:
     """The tables of a BPE model with byte fallback, whose only normalisation is a space before the text.
 
     A symbol is a piece id or, for a character without a piece, its code point plus the size of the vocabulary.
+    ``parts_bytes`` tells for every two bytes whether a text can be cut between them.
     """
 
     surfaces: pa.Array
     opens_word: np.ndarray
+    parts_bytes: np.ndarray
     char_ids: np.ndarray
     chars: pd.Index
     pairs: pd.Index
@@ -61,6 +64,8 @@ class PieceModel:
     @classmethod
     def load(cls, path: str | None = None) -> PieceModel:
         """Read a model file on the machine that starts the application. Another kind of model is a ``ValueError``."""
+        from sentencepiece import SentencePieceProcessor
+
         library = SentencePieceProcessor(model_file=path or default_model_path())
         size = library.get_piece_size()
         special = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
@@ -82,9 +87,13 @@ class PieceModel:
         left, right, merged = np.array([split for split in splits if None not in split]).T
         _, ranks = np.unique([-library.get_score(piece) for piece in range(size)], return_inverse=True)
         chars = {ord(spelling): piece for spelling, piece in ids.items() if len(spelling) == 1}
+        parts_bytes = np.ones((256, 256), bool)
+        parts_bytes[:, 0x80:0xC0] = False
+        parts_bytes[*zip(*{pair for spelling in ids for pair in pairwise(spelling.encode())})] = False
         model = cls(
             surfaces=pa.array([surfaces.get(piece, b"") for piece in range(size)]),
             opens_word=np.isin(np.arange(size), [piece for spelling, piece in ids.items() if spelling[0] == " "]),
+            parts_bytes=parts_bytes.ravel(),
             char_ids=np.array(list(chars.values())),
             chars=pd.Index(list(chars)),
             pairs=pd.Index(left * (size + _CODE_POINTS) + right),
@@ -94,9 +103,8 @@ class PieceModel:
             begin_id=library.bos_id(),
             end_id=library.eos_id(),
         )
-        spans_words = any(" " in spelling.lstrip(" ") for spelling in ids)
-        if spans_words or model.encode(pa.array([_PROBE])).to_pylist() != [library.encode(_PROBE)]:
-            raise ValueError(f"{path} is not a word-bounded BPE model with byte fallback and identity normalisation.")
+        if model.encode(pa.array([_PROBE])).to_pylist() != [library.encode(_PROBE)]:
+            raise ValueError(f"{path} is not a BPE model with byte fallback and identity normalisation.")
         return model
 
     @property
@@ -109,9 +117,8 @@ class PieceModel:
         spaced = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
         prefixed = pc.if_else(pc.equal(spaced, ""), "", pc.binary_join_element_wise("", spaced, " "))
         data, text_bounds = flat_bytes(prefixed)
-        is_space = data == ord(" ")
         is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_edge[1:-1] = self.parts_bytes.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_edge[text_bounds] = True
         edges = np.flatnonzero(is_edge)
 
@@ -148,15 +155,8 @@ class PieceModel:
         points = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4").astype(np.int64)
         known = self.chars.get_indexer(points)
         symbols = np.where(known >= 0, self.char_ids[known], self.size + points)
-        lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
-        bounds = bounds_of(lengths)
-
-        # Each word's pieces are written over the start of its characters; the rest of them stays at -1.
-        pieces = np.full(len(symbols), -1)
-        is_short = lengths <= MAX_ROUND_SYMBOLS
-        self._merge_in_rounds(symbols[np.repeat(is_short, lengths)], lengths[is_short], bounds[:-1][is_short], pieces)
-        for word in np.flatnonzero(~is_short):
-            pieces[bounds[word] : bounds[word + 1]] = self._merge_from_heap(symbols[bounds[word] : bounds[word + 1]])
+        bounds = bounds_of(pc.utf8_length(words).to_numpy())
+        pieces = self._merge_words(symbols, bounds)
         kept = np.flatnonzero(pieces >= 0)
         return self._fall_back_to_bytes(pieces[kept], np.searchsorted(kept, bounds))
 
@@ -164,47 +164,65 @@ class PieceModel:
         """Places in the pair tables; -1, which ranks as ``_NO_PAIR``, where two symbols make no piece."""
         return self.pairs.get_indexer(left * (self.size + _CODE_POINTS) + right)
 
-    def _merge_in_rounds(self, symbols: np.ndarray, lengths: np.ndarray, homes: np.ndarray, pieces: np.ndarray) -> None:
-        """Merge until no pair remains, and write each word into ``pieces`` from its place in ``homes`` on."""
+    def _merge_words(self, characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Each piece in the place of its first character, and -1 in all other places."""
+        n_stretches = -(-np.diff(bounds) // STRETCH_CHARACTERS)
+        seams = np.repeat(bounds[:-1], n_stretches) + STRETCH_CHARACTERS * ranges(0, n_stretches)
+        pieces, reach = self._merge_in_rounds(characters, np.diff(seams, append=len(characters))), 2
+        while len(seams := seams[bounds[np.searchsorted(bounds, seams)] != seams]):
+            edges = np.append(np.flatnonzero(pieces >= 0), len(characters))
+            at = np.searchsorted(edges, seams)
+            widths = edges[at + 1] - edges[at - 1]
+            around = ranges(edges[at - 1], widths)
+            at = at[sums(self._merge_in_rounds(characters[around], widths) != pieces[around], bounds_of(widths)) > 0]
+
+            word = np.searchsorted(bounds, edges[at])
+            starts = np.maximum(edges.take(at - reach, mode="clip"), bounds[word - 1])
+            ends = np.minimum(edges.take(at + reach, mode="clip"), bounds[word])
+            is_apart = starts >= np.append(0, ends)[:-1]
+            starts, ends = starts[is_apart], ends[np.roll(is_apart, -1)]
+            around = ranges(starts, ends - starts)
+            pieces[around] = self._merge_in_rounds(characters[around], ends - starts)
+            seams, reach = np.union1d(starts, ends), 2 * reach
+        return pieces
+
+    def _merge_in_rounds(self, characters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Merge each run of characters until no pair remains."""
+        symbols, places, pieces = characters.copy(), np.arange(len(characters)), np.full(len(characters), -1)
         pair = self._find_pairs(symbols, np.roll(symbols, -1))
         while len(lengths):
             bounds = bounds_of(lengths)
             pair[bounds[1:] - 1] = -1
-            # With the position in the low bits, the minimum is the leftmost of a word's best pairs.
-            best = np.minimum.reduceat(self.pair_ranks[pair] << 32 | np.arange(len(pair)), bounds[:-1])
-            is_open = best >> 32 != _NO_PAIR
-            stays = np.repeat(is_open, lengths)
-            pieces[ranges(homes[~is_open], lengths[~is_open])] = symbols[~stays]
+            ranks, word = self.pair_ranks[pair], owners_of(lengths)
+            best = np.minimum.reduceat(ranks, bounds[:-1])
+            is_open = best != _NO_PAIR
+            stays = is_open[word]
+            pieces[places[~stays]] = symbols[~stays]
 
-            at = best[is_open] & 0xFFFFFFFF
+            at = self._next_merges(symbols, pair, word, np.flatnonzero(stays & (ranks == best[word])))
             symbols[at] = self.pair_pieces[pair[at]]
             stays[at + 1] = False
-            symbols, pair, lengths, homes = symbols[stays], pair[stays], lengths[is_open] - 1, homes[is_open]
-            at += bounds_of(lengths)[:-1] - bounds[:-1][is_open]
+            kept = np.flatnonzero(stays)
+            lengths = (lengths - np.bincount(word[at], minlength=len(lengths)))[is_open]
+            symbols, pair, places, at = symbols[kept], pair[kept], places[kept], np.searchsorted(kept, at)
             for left in (at - 1, at):
                 pair[left] = self._find_pairs(symbols[left], symbols.take(left + 1, mode="wrap"))
-
-    def _merge_from_heap(self, word: np.ndarray) -> list[int]:
-        """The same merges in the same order for one word; -1 stands where a symbol was absorbed."""
-        symbols, end = word.tolist(), len(word)
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-        pair = [*self._find_pairs(word[:-1], word[1:]).tolist(), -1]
-        agenda = [(self.pair_ranks.item(found), at, found) for at, found in enumerate(pair) if found >= 0]
-        heapq.heapify(agenda)
-        while agenda:
-            _, at, found = heapq.heappop(agenda)
-            if pair[at] != found:
-                continue
-            absorbed = after[at]
-            symbols[at], symbols[absorbed], pair[at], pair[absorbed] = self.pair_pieces.item(found), -1, -1, -1
-            after[at], before[after[absorbed]] = after[absorbed], at
-            for left in (before[at], at):
-                if left >= 0 and after[left] < end:
-                    key = symbols[left] * (self.size + _CODE_POINTS) + symbols[after[left]]
-                    pair[left] = self.pairs.get_loc(key) if key in self.pairs else -1
-                    if pair[left] >= 0:
-                        heapq.heappush(agenda, (self.pair_ranks.item(pair[left]), left, pair[left]))
-        return symbols
+        return pieces
+
+    def _next_merges(self, symbols: np.ndarray, pair: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Of each word's best pairs, the leftmost and all that would follow it before a merge makes one as good."""
+        run_starts = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
+        at = at[(at - run_starts) & 1 == 0]
+        is_leftmost = starts_run(word[at])
+        followed = np.flatnonzero(~is_leftmost[1:])
+        here, before = at[followed], at[followed - 1]
+        merged = self.pair_pieces[pair[here]]
+        left = np.where(before == here - 2, self.pair_pieces[pair[before]], symbols[here - 1])
+        new_ranks = self.pair_ranks[[self._find_pairs(left, merged), self._find_pairs(merged, symbols[here + 2])]]
+        n_overtaking = np.zeros(len(at), np.int64)
+        n_overtaking[followed + 1] = new_ranks.min(axis=0) <= self.pair_ranks[pair[here]]
+        n_overtaking = np.cumsum(n_overtaking)
+        return at[n_overtaking == np.maximum.accumulate(n_overtaking * is_leftmost)]
 
     def _fall_back_to_bytes(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         is_char = symbols >= self.size
@@ -231,7 +249,8 @@ def encode_documents(
     """``docs`` with the piece ``ids`` in place of ``text``; with ``and_back``, also with these ids ``decoded``.
 
     Null and empty texts have no pieces but the begin and end ids asked for. Each row is encoded by itself and in full,
-    so ids may be null or repeated. Other columns pass through, unless they have the name of a new one.
+    however long, so ids may be null or repeated. An empty table stays empty. Other columns pass through, unless they
+    have the name of a new one.
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:

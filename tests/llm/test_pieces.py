@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from railcast.llm.pieces import PieceModel, decode_documents, default_model_path, encode_documents
 from railcast.llm.queries import piece_round_trip
 from tests.comparison import rows
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +47,16 @@ def test_very_long_words_and_runs_of_spaces(model, library):
     assert_same_as_library(model, library, [letters, f"before {letters} after", *runs])
 
 
+def test_texts_without_spaces_and_with_periods_that_cross_every_seam(model, library):
+    chance = random.Random(2)
+    words = prose(chance, 3000).split()
+    texts = [glue.join(words) for glue in ("", "\n", ",")] + ["".join(chance.choices("日本語です。привет", k=9000))]
+    for _ in range(1500):
+        units = ("".join(chance.choices("ahe=-*. ", k=chance.randint(1, 3))) for _ in range(chance.randint(1, 4)))
+        texts.append("".join(unit * chance.randint(1, 90) for unit in units))
+    assert_same_as_library(model, library, texts)
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 300) | st.sampled_from([1, 2, 35, 172, 198, 28705]), max_size=8), max_size=4))
 def test_any_ids_are_decoded_as_by_the_library(model, library, id_lists):
