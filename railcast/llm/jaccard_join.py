@@ -3,8 +3,10 @@
 1. Documents with equal sets are reduced to one.
 2. A census counts the ``pigeonhole`` signatures of the whole corpus. Each set then probes the shortest inverted lists
    that still guarantee to find its partners; most sets find enough empty ones and are done.
-3. Sets that met in a list are packed into parts of bounded size. Two parts that share a list make a tile, in which
-   one task counts the shared shingles of all pairs. So pairs are never rows, and a hot list is many tasks' work.
+3. The members of long lists are compared with a few pivots, which connects a group of near copies at linear cost.
+4. The sets are packed into parts of bounded size. Two parts make a tile if they share a list in which they aren't yet
+   connected, and one task counts the shared shingles of its pairs. So pairs are never rows, and no link that could
+   change a component is lost.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from railcast.llm.arrays import owners_of, starts_run
 from railcast.llm.blocks import BLOCK_BYTES, Blocks, Census
-from railcast.llm.components import TILE_REPORT, report_tile, tile_sides, with_components
+from railcast.llm.components import TILE_REPORT, connected_components, report_tile, tile_sides, with_components
 from railcast.llm.pigeonhole import Signatures, Similarity
 from railcast.llm.skew import join_salted
 from railcast.llm.tables import store, without_ids
@@ -33,6 +36,7 @@ PART_SHINGLES = 400_000
 # A set weighs at least this much in its part, which bounds the side of a tile as well as its shingles.
 _MIN_LOAD = 400
 _SLAB_SHINGLES = 2048
+_PIVOTS_PER_SET = 3
 
 
 def similarity_classes(
@@ -40,8 +44,11 @@ def similarity_classes(
     similarity: Similarity = Similarity(),
     block_bytes: int = BLOCK_BYTES,
     part_shingles: int = PART_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
-    """For each document: ``n_shingles``, ``n_links`` to similar others, and the smallest id that links lead to.
+    """For each document: ``n_shingles``, and as ``component_id`` the smallest id that links to similar ones lead to.
+
+    ``count_links`` adds ``n_links``, which takes every pair of a group of near copies to be compared.
 
     No link is missed and none is false, whatever the two size settings. A null or wordless text has an empty set and
     no links, and long texts are compared whole. A ``doc_id`` names one text: repeated rows count once and get one
@@ -58,13 +65,16 @@ def similarity_classes(
 
     marks = classes.selectExpr("id AS doc_id", "string(NULL) AS text")
     entries = _meet_in_lists(Blocks.of(texts.unionByName(marks), block_bytes), similarity)
-    visits = _plan_tiles(entries, classes, part_shingles)
-    tiles = join_by_shuffle(visits, texts.withColumnRenamed("doc_id", "id"), ["id"]).groupBy("low", "high")
-    reports = tiles.applyInArrow(lambda tile: _verify(tile, similarity), TILE_REPORT)
+    tiling = _Tiling(texts.withColumnRenamed("doc_id", "id"), classes, similarity, part_shingles)
+    stars = None if count_links else tiling.connect_crowds(entries)
+    reports = tiling.verify(tiling.plan(entries, stars))
+    if stars is not None:
+        reports = reports.union(stars.selectExpr("id", "0L", "component_id"))
 
     linked = join_salted(filled.drop("n_shingles"), with_components(classes, reports), "digest", "weight", "doc_id")
     alone = sets.where("n_shingles = 0").selectExpr("doc_id", "n_shingles", "doc_id", "0L")
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links").union(alone)
+    results = linked.select("doc_id", "n_shingles", "component_id", "n_links").union(alone)
+    return results if count_links else results.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -138,25 +148,89 @@ def _meet_in_lists(blocks: Blocks, similarity: Similarity) -> DataFrame:
     return store(join_salted(entries, summary.where("is_hit AND length > 1").drop("is_hit"), "list", "length", "id"))
 
 
-def _plan_tiles(entries: DataFrame, classes: DataFrame, part_shingles: int) -> DataFrame:
-    """A row for each set in each tile where it shares a list with the other side. A set is in one part only."""
-    homes = entries.groupBy("id").agg(F.min("first_id").alias("home"))
-    homes = store(join_by_shuffle(homes, classes.select("id", "n_shingles", "weight"), ["id"]))
-    sizes = homes.groupBy("home").agg(
-        F.expr("count(*) AS n_sets"),
-        F.expr(f"sum(greatest(n_shingles, {_MIN_LOAD})) div {part_shingles} + 1 AS n_parts"),
-    )
-    parts = join_salted(homes, sizes, "home", "n_sets", "id")
-    parts = parts.selectExpr("id", "weight", "xxhash64(home, pmod(xxhash64(id), n_parts)) AS part")
+@dataclass(frozen=True)
+class _Tiling:
+    """Decides which sets meet in which tile. A *visit* is a set in the tile of its ``part`` and another."""
 
-    placed = store(join_by_shuffle(entries.drop("first_id"), parts, ["id"]))
-    sides = placed.groupBy("list", "length", F.col("part").alias("other")).agg(
-        F.expr("any(probes) AS other_probes"), F.expr("any(is_posted) AS other_is_posted")
-    )
-    met = join_salted(placed.drop("length"), sides, "list", "length", "id")
-    met = met.where("probes AND other_is_posted OR is_posted AND other_probes")
-    visits = met.selectExpr("id", "weight", "part", "least(part, other) AS low", "greatest(part, other) AS high")
-    return visits.distinct()
+    texts: DataFrame
+    classes: DataFrame
+    similarity: Similarity
+    part_shingles: int
+
+    def verify(self, visits: DataFrame) -> DataFrame:
+        """The reports of the tiles."""
+        similarity, tiles = self.similarity, join_by_shuffle(visits, self.texts, ["id"]).groupBy("low", "high")
+        return tiles.applyInArrow(lambda tile: _verify(tile, similarity), TILE_REPORT)
+
+    def connect_crowds(self, entries: DataFrame) -> DataFrame | None:
+        """The components, or *stars*, that come of comparing sets with a random pivot of each of their longest lists.
+
+        New pivots are drawn for those not yet connected with theirs, as long as their number falls fast. Without long
+        lists there are no stars.
+        """
+        crowd = self.part_shingles // _MIN_LOAD // 4
+        crowded, stars, n_before = entries.where(F.col("length") > crowd).select("list", "length", "id"), None, inf
+        for attempt in count():
+            members = _with_stars(crowded, stars).withColumn("star", F.coalesce("star", "id"))
+            drawn = F.expr(f"min_by((id, star), xxhash64(list, id, {attempt})) AS pivot")
+            pivots = members.groupBy("list", "length").agg(drawn)
+            paired = join_salted(members.drop("length"), pivots, "list", "length", "id")
+            longest_first = "row_number() OVER (PARTITION BY id ORDER BY length DESC, list) AS choice"
+            trials = paired.where("star != pivot.star").selectExpr("id", "pivot.id AS home", longest_first)
+            trials = store(trials.where(f"choice <= {_PIVOTS_PER_SET}").select("id", "home").distinct())
+            if not crowd < (n_trials := trials.count()) < 0.75 * n_before:
+                return stars
+
+            parts = store(self._in_parts(trials))
+            sides = "stack(2, id, part, home, xxhash64(home)) AS (id, part)"
+            visits = parts.selectExpr(sides, "1L AS weight", "xxhash64(home) AS low", "part AS high").distinct()
+            links = self.verify(visits).selectExpr("id AS a", "root AS b")
+            stars, n_before = connected_components(store(links if stars is None else links.union(stars))), n_trials
+
+    def plan(self, entries: DataFrame, stars: DataFrame | None) -> DataFrame:
+        """The visits that bring together all who share a list, unless both are in its largest star."""
+        entries = _without_settled_lists(entries, stars)
+        # A star has parts of its own, which then needn't meet each other.
+        homes = entries.groupBy("id").agg(F.expr("coalesce(~min(star), min(first_id)) AS home"))
+        placed = store(join_by_shuffle(entries.drop("first_id", "star"), self._in_parts(homes).drop("home"), ["id"]))
+        sides = placed.groupBy("list", "length", "is_major", F.col("part").alias("other")).agg(
+            F.expr("any(probes) AS other_probes"), F.expr("any(is_posted) AS other_is_posted")
+        )
+        # The largest star's members read a list under a second key, where only the others are entered.
+        sides = sides.withColumn("list", F.expr("explode(if(is_major, array(list), array(list, list ^ 1)))"))
+        readers = placed.withColumn("list", F.expr("if(is_major, list ^ 1, list)")).drop("length", "is_major")
+        met = join_salted(readers, sides, "list", "length", "id")
+        met = met.where("probes AND other_is_posted OR is_posted AND other_probes")
+        visits = met.selectExpr("id", "weight", "part", "least(part, other) AS low", "greatest(part, other) AS high")
+        return visits.distinct()
+
+    def _in_parts(self, homes: DataFrame) -> DataFrame:
+        """Divide the sets of each ``home`` into parts of about ``part_shingles``."""
+        homes = store(join_by_shuffle(homes, self.classes.select("id", "n_shingles", "weight"), ["id"]))
+        sizes = homes.groupBy("home").agg(
+            F.expr("count(*) AS n_sets"),
+            F.expr(f"sum(greatest(n_shingles, {_MIN_LOAD})) div {self.part_shingles} + 1 AS n_parts"),
+        )
+        parts = join_salted(homes, sizes, "home", "n_sets", "id")
+        return parts.selectExpr("id", "weight", "home", "xxhash64(home, pmod(xxhash64(id), n_parts)) AS part")
+
+
+def _with_stars(entries: DataFrame, stars: DataFrame | None) -> DataFrame:
+    """Add the component that each set is known to be in, as ``star``; null if it has no link yet."""
+    if stars is None:
+        return entries.withColumn("star", F.expr("bigint(NULL)"))
+    return join_by_shuffle(entries, stars.selectExpr("id", "component_id AS star"), ["id"], "left")
+
+
+def _without_settled_lists(entries: DataFrame, stars: DataFrame | None) -> DataFrame:
+    """The entries of the lists that hold more than one star. An entry ``is_major`` if its star is the largest there."""
+    starred = _with_stars(entries, stars)
+    if stars is None:
+        return starred.withColumn("is_major", F.lit(False))
+    counts = starred.where("star IS NOT NULL").groupBy("list", F.col("length").alias("n_members"), "star").count()
+    majors = store(counts.groupBy("list", "n_members").agg(F.expr("max((count, star)) AS major")))
+    open_lists = join_salted(starred, majors, "list", "n_members", "id", "left").where("NOT major.count <=> length")
+    return open_lists.select(*starred.columns, F.expr("(star = major.star) IS TRUE AS is_major"))
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:

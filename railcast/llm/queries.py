@@ -75,7 +75,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def similar_documents(spark: SparkSession, data_dir: str, shingle_words: int = 4, percent: int = 85) -> DataFrame:
-    """Group the documents that share most of their word shingles, and count each one's direct links."""
+    """Group the documents that share most of their word shingles."""
     return similarity_classes(read_corpus_table(spark, data_dir, "documents"), Similarity(shingle_words, percent))
 
 

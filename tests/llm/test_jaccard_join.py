@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from railcast.llm import jaccard_join
 from railcast.llm.arrays import ranges
 from railcast.llm.components import connected_components
 from railcast.llm.jaccard_join import drop_near_copies, similarity_classes
@@ -36,8 +37,8 @@ def edited(chance: random.Random, text: str) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize(("n", "percent"), [(4, 85), (1, 50)])
-def test_families_around_the_threshold_with_odd_rows(strict_spark, n, percent):
+@pytest.mark.parametrize(("n", "percent", "count_links"), [(4, 85, True), (1, 50, True), (4, 85, False)])
+def test_families_around_the_threshold_with_odd_rows(strict_spark, n, percent, count_links):
     chance = random.Random(n)
     originals = [prose(chance, length) for length in range(1, 130, 3)]
     texts = [edited(chance, text) for text in [*originals * 8, *[originals[25]] * 120]]
@@ -46,9 +47,27 @@ def test_families_around_the_threshold_with_odd_rows(strict_spark, n, percent):
     texts = dict(zip(chance.sample(range(-1000, 1000), len(texts)), texts))
     docs = documents(strict_spark, [*texts.items(), *list(texts.items())[:50], (None, "hot copy")])
 
-    result = similarity_classes(with_clashing_columns(docs), Similarity(n, percent), 100_000, part_shingles=12_000)
+    result = similarity_classes(with_clashing_columns(docs), Similarity(n, percent), 100_000, 12_000, count_links)
     lose_executors(strict_spark)
-    assert rows(result) == similar_by_brute_force(texts, n, percent)
+    assert rows(result) == [row[: 3 + count_links] for row in similar_by_brute_force(texts, n, percent)]
+
+
+def test_four_times_the_near_copies_visit_four_times_as_many_tiles(spark, monkeypatch):
+    chance, n_visits, verify = random.Random(5), [], jaccard_join._Tiling.verify
+    template = prose(chance, 150).split()
+
+    def counted(tiling, visits):
+        n_visits[-1] += visits.count()
+        return verify(tiling, visits)
+
+    monkeypatch.setattr(jaccard_join._Tiling, "verify", counted)
+    for n_copies in (500, 2000):
+        n_visits.append(0)
+        texts = [" ".join(template[:110]) + " " + prose(chance, 40)]
+        texts += [" ".join([*template[: id_ % 150], f"new{id_}", *template[id_ % 150 :]]) for id_ in range(n_copies)]
+        result = similarity_classes(documents(spark, enumerate(texts)), Similarity(4, 85), part_shingles=40_000)
+        assert rows(result.groupBy("component_id").count()) == [(0, 1), (1, n_copies)]
+    assert n_visits[1] < min(4.5 * n_visits[0], 5 * 2000)
 
 
 def test_depth_goes_to_the_cheapest_segments():
@@ -61,7 +80,7 @@ def test_depth_goes_to_the_cheapest_segments():
 def test_the_job_equals_brute_force_and_its_sql(spark, small_dir):
     docs = pq.read_table(f"{small_dir}/documents.parquet").to_pydict()
     result = similar_documents(spark, small_dir)
-    assert rows(result) == similar_by_brute_force(dict(zip(docs["doc_id"], docs["text"])), 4, 85)
+    assert rows(result) == [row[:3] for row in similar_by_brute_force(dict(zip(docs["doc_id"], docs["text"])), 4, 85)]
     assert_same_table(result.toArrow(), run_corpus_sql(SIMILAR_DOCUMENTS, small_dir))
 
 
