@@ -11,55 +11,55 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from railcast.llm.arrays import bounds_of, flat_bytes, owners_of, ranges, scramble, starts_run
-from railcast.llm.text import in_slices
+from railcast.llm.arrays import bounds_of, flat_bytes, ranges, scramble, starts_run, sums
 
-_CHUNK_BYTES = 4096
+_WORDS_AT_ONCE = 128
+_SIEVE_BITS = 20
 _BLOCK_ROWS = 2048
 _MAX_NEWTON_STEPS = 25
 
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """Compares words by their common subsequences of ``length`` characters, the edges of a word counting as such.
+    """Compares short strings by all their common subsequences of ``length`` characters.
 
-    A subsequence may skip up to ``max_gaps`` characters, and loses the factor ``decay`` for each, so a word stays
-    similar when characters are put in or left out. The normalised value is raised to ``degree``, which keeps the
-    faint likeness of many unrelated words from adding up.
+    A subsequence loses the factor ``decay`` for each character that it skips, so a word stays similar when any number
+    of characters are put in. The product of two words is divided by their norms to the power ``normalisation``; below
+    1, a word dilutes less what it contains.
     """
 
-    length: int = 4
-    max_gaps: int = 2
-    decay: float = 0.8
-    degree: int = 2
+    length: int = 5
+    decay: float = 0.9
+    normalisation: float = 0.6
 
-    def expand(self, words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Chunk by chunk, the words' unit vectors: their rows, and the word, subsequence and value of each entry."""
-        marked, first = pa.record_batch({"word": pc.binary_join_element_wise("", words, "", " ")}), 0
-        for chunk in in_slices([marked], "word", _CHUNK_BYTES):
-            yield slice(first, first + chunk.num_rows), *self._expand(chunk["word"])
-            first += chunk.num_rows
+    def expand(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For a few words of one length at a time: their rows and scales, and their subsequences' hashes and weights.
 
-    def _expand(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        Hashes have a row for each choice of places and a column for each word. Too short a word has no subsequence.
+        """
         points = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
         lengths = pc.utf8_length(words).to_numpy()
-        word = owners_of(lengths)
-        room = bounds_of(lengths)[word + 1] - np.arange(len(points))
-        span = self.length + self.max_gaps
-        codes = scramble(np.pad(points, (0, span)) + (np.arange(self.length)[:, None] << 32)).astype(np.uint32)
-
-        # One integer holds an occurrence's word, subsequence hash and gaps, so a sort brings equal ones together.
-        occurrences = []
-        for offsets in combinations(range(1, span), self.length - 1):
-            hashes = sum(code[offset : offset + len(points)] for code, offset in zip(codes, (0, *offsets)))
-            packed = word << 40 | hashes.astype(np.int64) << 8 | offsets[-1] + 1 - self.length
-            occurrences.append(packed[room > offsets[-1]])
-        occurrences = np.sort(np.concatenate(occurrences))
-        is_first = starts_run(occurrences >> 8)
-        values = np.bincount(np.cumsum(is_first) - 1, (self.decay ** np.arange(span))[occurrences & 0xFF])
-        entries = occurrences[is_first]
-        word = entries >> 40
-        return word, entries >> 8 & 0xFFFFFFFF, values / np.sqrt(np.bincount(word, values * values))[word]
+        starts = bounds_of(lengths)
+        for width in np.unique(lengths[lengths >= self.length]):
+            choices = np.array(list(combinations(range(width), self.length)))
+            weights = self.decay ** (np.ptp(choices, axis=1) + 1 - self.length)
+            alike = np.flatnonzero(lengths == width)
+            for rows in np.array_split(alike, len(alike) // _WORDS_AT_ONCE + 1):
+                letters = points[starts[rows] + np.arange(width)[:, None]]
+                codes = scramble(letters + (np.arange(self.length)[:, None, None] << 32))
+                hashes = codes[0][choices[:, 0]]
+                for step in range(1, self.length):
+                    hashes += codes[step][choices[:, step]]
+                yield rows, self._squared_norms(letters) ** (-self.normalisation / 2), hashes, weights
+
+    def _squared_norms(self, letters: np.ndarray) -> np.ndarray:
+        """The product of each column's word with itself, by the kernel's recurrence over the places of a last match."""
+        distances = np.subtract.outer(*[np.arange(len(letters))] * 2)
+        carry, same = np.tril(self.decay ** (distances - 1.0), -1), letters[:, None] == letters
+        matches = same.astype(np.float64)
+        for _ in range(1, self.length):
+            matches = same * np.tensordot(carry, carry @ matches, 1)
+        return matches.sum(axis=(0, 1))
 
 
 @dataclass(frozen=True)
@@ -68,6 +68,7 @@ class Landmarks:
 
     kernel: SubsequenceKernel
     words: pa.Array
+    sieve: np.ndarray
     subsequences: pd.Index
     bounds: np.ndarray
     holders: np.ndarray
@@ -75,34 +76,51 @@ class Landmarks:
 
     @classmethod
     def of(cls, words: pa.Array, kernel: SubsequenceKernel) -> Landmarks:
-        """Index at least one word."""
-        entries = [(rows.start + word, *rest) for rows, word, *rest in kernel.expand(words)]
-        holders, subsequences, values = map(np.concatenate, zip(*entries))
-        order = np.argsort(subsequences, kind="stable")
-        distinct, counts = np.unique(subsequences, return_counts=True)
-        return cls(kernel, words, pd.Index(distinct), bounds_of(counts), holders[order], values[order])
-
-    def compare(self, words: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
-        """Chunk by chunk, some rows of ``words`` and their kernel values with every landmark."""
+        """Index words, of which at least one must have a subsequence."""
+        entries = [
+            [part.ravel() for part in np.broadcast_arrays(rows, hashes, weights[:, None] * scales)]
+            for rows, scales, hashes, weights in kernel.expand(words)
+        ]
+        holders, hashes, values = map(np.concatenate, zip(*entries))
+        order = np.lexsort([holders, hashes])
+        firsts = np.flatnonzero(starts_run(hashes[order]) | starts_run(holders[order]))
+        distinct, counts = np.unique(hashes[order[firsts]], return_counts=True)
+        sieve = np.zeros(2**_SIEVE_BITS, bool)
+        sieve[distinct >> 64 - _SIEVE_BITS] = True
+        values = np.add.reduceat(values[order], firsts)
+        return cls(kernel, words, sieve, pd.Index(distinct), bounds_of(counts), holders[order[firsts]], values)
+
+    def compare(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some rows of ``words`` at a time, and their kernel values with every landmark. Rows left out have zeros."""
         n_landmarks = len(self.words)
-        for rows, word, subsequence, value in self.kernel.expand(words):
-            place = self.subsequences.get_indexer(subsequence)
-            shared = np.flatnonzero(place >= 0)
-            first = self.bounds[place[shared]]
-            n_holders = self.bounds[place[shared] + 1] - first
-            entry, posting = np.repeat(shared, n_holders), ranges(first, n_holders)
-            products = np.zeros((rows.stop - rows.start) * n_landmarks)
-            np.add.at(products, word[entry] * n_landmarks + self.holders[posting], value[entry] * self.values[posting])
-            products **= self.kernel.degree
-            yield rows, products.reshape(-1, n_landmarks)
+        for rows, word, place, weights in self._matches(words):
+            n_holders = self.bounds[place + 1] - self.bounds[place]
+            posting = ranges(self.bounds[place], n_holders)
+            cells = np.repeat(word * n_landmarks, n_holders) + self.holders.take(posting)
+            terms = np.repeat(weights, n_holders) * self.values.take(posting)
+            yield rows, np.bincount(cells, terms, len(rows) * n_landmarks).reshape(-1, n_landmarks)
 
     def respond(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
         """For each word, the sum of its kernel values weighted by the landmarks' ``coefficients``."""
-        return np.concatenate([np.empty(0), *(values @ coefficients for _, values in self.compare(words))])
+        worth, responses = sums(self.values * coefficients[self.holders], self.bounds), np.zeros(len(words))
+        for rows, word, place, weights in self._matches(words):
+            responses[rows] = np.bincount(word, weights * worth[place], len(rows))
+        return responses
+
+    def _matches(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Some rows at a time, and the word, place in the index and weight of each subsequence that a landmark has."""
+        for rows, scales, hashes, weights in self.kernel.expand(words):
+            likely = np.flatnonzero(self.sieve.take((hashes >> 64 - _SIEVE_BITS).view(np.int64)))
+            place = self.subsequences.get_indexer(hashes.take(likely))
+            choice, word = np.divmod(likely[place >= 0], len(rows))
+            yield rows, word, place[place >= 0], weights[choice] * scales[word]
 
     def whitening(self) -> np.ndarray:
         """The Nyström map, from kernel values with the landmarks to coordinates whose products are kernel values."""
-        spectrum, axes = np.linalg.eigh(np.vstack([values for _, values in self.compare(self.words)]))
+        gram = np.zeros((len(self.words), len(self.words)))
+        for rows, values in self.compare(self.words):
+            gram[rows] = values
+        spectrum, axes = np.linalg.eigh(gram)
         return axes[:, spectrum > 1e-6] / np.sqrt(spectrum[spectrum > 1e-6])
 
 
@@ -137,7 +155,7 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.nd
 def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The coefficients, intercept last, of a mildly penalised logistic regression with weighted rows."""
     design = np.column_stack([features, np.ones(len(features))])
-    penalty = np.diag(np.append(np.full(features.shape[1], 0.5), 1e-2))
+    penalty = np.diag(np.append(np.full(features.shape[1], 0.2), 1e-2))
     coefficients = np.zeros(design.shape[1])
     for _ in range(_MAX_NEWTON_STEPS):
         chances = logistic(design @ coefficients)

@@ -1,8 +1,8 @@
 """Toxicity scores from a support vector machine on sentences, with a subsequence string kernel.
 
-The kernel of two sentences is the sum of the ``SubsequenceKernel`` over their words, approximated through Nyström
-landmarks. A sentence's margin is therefore a sum over its words, and scoring compares each distinct word just once.
-White space doesn't hide a word: neighbouring tokens that may be its fragments are also read joined, as one more word.
+The kernel of two sentences is the sum of the ``SubsequenceKernel`` over their windows (see ``sentences``), approximated
+through Nyström landmarks. A sentence's margin is therefore a sum over its windows, and scoring compares each distinct
+window just once.
 
 Labels come per document. Every sentence of a clean one is clean, and a toxic one lends its label to its worst
 sentences, which training picks anew in every round. A logistic fit turns a document's margins into a probability.
@@ -10,46 +10,43 @@ sentences, which training picks anew in every round. A logistic fit turns a docu
 
 from __future__ import annotations
 
-import pickle
 import random
 import re
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railcast.functions.draws import DEFAULT_SEED, draw
-from railcast.llm.arrays import bounds_of, distinct_within, owners_of, ranges, starts_run, sums, whole
+from railcast.llm.arrays import bounds_of, distinct_within, owners_of, ranges, sums
+from railcast.llm.sentences import MAX_SENTENCE_WINDOWS, WINDOW, Joiner, Sentences, substrings
 from railcast.llm.string_kernel import Landmarks, SubsequenceKernel, fit_logistic, fit_svm, logistic, row_blocks
 from railcast.llm.tables import store
-from railcast.llm.text import in_slices, lower_words, whole_text
+from railcast.llm.text import in_slices, whole_text
+from railcast.llm.workers import Memo, kept_in_workers
 from railcast.operators.lookups import join_by_shuffle
 
 THRESHOLD = 0.5
 
-# Text without punctuation is read in stretches of this many words.
-MAX_SENTENCE_WORDS = 32
-
-# So many tokens in a row, each of at most so many characters, may be a word that is spelt out.
-_MIN_SPELT_TOKENS, _MAX_SPELT_LENGTH = 3, 2
-
 # A document lends its label to one sentence per so many words, up to a limit.
 _WORDS_PER_WITNESS, _MAX_WITNESSES = 100, 4
 
-# Longer words are scored like any other, but neither they nor their sentences are collected to learn from.
-_MAX_LEARNT_WORD = 64
+# Landmarks are whole windows or their substrings of these lengths, which the forms of a word have in common.
+_STEM_LENGTHS = (5, 6, 8)
+
+# Toxic examples are also shown with this many letters slipped into each word.
+_INSERTIONS = (1, 2)
 
 # Probabilities are fitted as if this share of toxic documents came again in disguise.
 _DISGUISED_SHARE = 0.1
 
 _SLICE_BYTES = 8 << 20
-_MEMO_BYTES = 16 << 20
 _SAMPLED_PER_TASK = 800
 
 
@@ -58,175 +55,58 @@ class ToxicityTraining:
     """How the classifier is fitted.
 
     It learns from a random sample of at most ``max_documents`` per label, of which a few sentences each are collected.
-    Its landmarks are chosen among the ``max_words`` words that most of the sampled documents have.
+    Its landmarks are chosen among all windows of the sampled documents.
     """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
     max_documents: int = 2000
-    max_words: int = 100_000
     n_landmarks: int = 768
     n_rounds: int = 2
-    cost: float = 1.0
+    cost: float = 0.2
     seed: int = DEFAULT_SEED
 
 
-@dataclass(frozen=True)
-class _Joiner:
-    """Finds words that white space has cut up: runs of short tokens, and any tokens that together spell a suspect."""
-
-    suspects: pa.Array
-    beginnings: pa.Array
-    fragments: pa.Array
-
-    @classmethod
-    def of(cls, suspects: pa.Array) -> _Joiner:
-        beginnings = {word[: end + 1] for word in suspects.to_pylist() for end in range(len(word))}
-        fragments = {beginning[start:] for beginning in beginnings for start in range(1, len(beginning))}
-        return cls(suspects, pa.array(sorted(beginnings), pa.string()), pa.array(sorted(fragments), pa.string()))
-
-    def join(self, vocabulary: pa.Array, word: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        """The token at which each joined word starts, and its spelling. None crosses the sentence ``edges``."""
-        lengths = pc.utf8_length(vocabulary).to_numpy()
-        places = np.flatnonzero((lengths > 0)[word])
-        word, continues = word[places], np.ones(len(places) + 1, bool)
-        continues[np.searchsorted(places, edges)] = False
-
-        # Each length has runs of its own, so that a short word beside single letters doesn't blur what they spell.
-        starts, spellings = [], []
-        for longest in range(1, _MAX_SPELT_LENGTH + 1):
-            is_short = (lengths <= longest)[word]
-            is_tied = np.pad(is_short[:-1] & is_short[1:] & continues[1:-1], 1)
-            first, last = np.flatnonzero(is_tied[:-1] != is_tied[1:]).reshape(-1, 2).T
-            is_run = last - first + 1 >= _MIN_SPELT_TOKENS
-            first, n_tokens = first[is_run], (last - first + 1)[is_run]
-            runs = pa.LargeListArray.from_arrays(bounds_of(n_tokens), vocabulary.take(word[ranges(first, n_tokens)]))
-            starts.append(first)
-            spellings.append(pc.binary_join(runs, ""))
-
-        continues[:-1] &= _is_in(vocabulary, self.fragments)[word]
-        first = last = np.flatnonzero(_is_in(vocabulary, self.beginnings)[word] & continues[1:])
-        spelt = vocabulary.take(word[first])
-        while len(first):
-            last = last + 1
-            spelt = pc.binary_join_element_wise(spelt, vocabulary.take(word[last]), "")
-            is_suspect, goes_on = _is_in(spelt, self.suspects), _is_in(spelt, self.beginnings) & continues[last + 1]
-            starts.append(first[is_suspect])
-            spellings.append(spelt.filter(is_suspect))
-            first, last, spelt = first[goes_on], last[goes_on], spelt.filter(goes_on)
-        return places[np.concatenate(starts)], pa.concat_arrays(spellings)
-
-
-def _is_in(words: pa.Array, known: pa.Array) -> np.ndarray:
-    return pc.is_in(words, known).to_numpy(zero_copy_only=False)
-
-
-@dataclass(frozen=True)
-class _Sentences:
-    """Sentences as places in a ``vocabulary`` of lower-case words without punctuation.
-
-    A word counts once per sentence, so that repeating a faintly suspect one adds up to nothing.
-    """
-
-    vocabulary: pa.Array
-    word: np.ndarray
-    bounds: np.ndarray
-    text_bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, joiner: _Joiner | None = None) -> _Sentences:
-        tokens, token_bounds = lower_words(pc.replace_substring(texts, "\n", ". "))
-        tokens = tokens.dictionary_encode()
-        words = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"[^\pL\pN]+", "").dictionary_encode()
-        closes = pc.match_substring_regex(tokens.dictionary, "[.!?]$").to_numpy(zero_copy_only=False)
-
-        is_edge = np.append(True, closes[tokens.indices])
-        is_edge[token_bounds] = True
-        edges = np.flatnonzero(is_edge)
-        n_stretches = -(-np.diff(edges) // MAX_SENTENCE_WORDS)
-        starts = np.repeat(edges[:-1], n_stretches) + MAX_SENTENCE_WORDS * ranges(0, n_stretches)
-        bounds = np.append(starts, len(tokens))
-        vocabulary, word = words.dictionary, words.indices.to_numpy()[tokens.indices]
-        sentence = owners_of(np.diff(bounds))
-        if joiner is not None:
-            first, joined = joiner.join(vocabulary, word, edges)
-            extended = pa.concat_arrays([vocabulary, joined]).dictionary_encode()
-            word = np.append(word, extended.indices.to_numpy()[len(vocabulary) :])
-            vocabulary, sentence = extended.dictionary, np.append(sentence, sentence[first])
-        entries = np.sort(sentence << 32 | word)
-        entries = entries[starts_run(entries)]
-        set_bounds = np.searchsorted(entries, np.arange(len(bounds)) << 32)
-        return cls(vocabulary, entries & 0xFFFFFFFF, set_bounds, np.searchsorted(bounds, token_bounds))
-
-    def ranked(self, margins: np.ndarray) -> np.ndarray:
-        """The sentences text by text, each text's from the highest margin down."""
-        return np.lexsort([-margins, owners_of(np.diff(self.text_bounds))])
-
-    def spell(self, sentences: np.ndarray) -> pa.Array:
-        """Some sentences as text."""
-        lengths = np.diff(self.bounds)[sentences]
-        words = self.vocabulary.take(self.word[ranges(self.bounds[sentences], lengths)])
-        return pc.binary_join(pa.LargeListArray.from_arrays(bounds_of(lengths), words), " ")
-
-
-class _Memo:
-    """The responses of the words met so far, up to a fixed size. Most words of a batch were in earlier ones too."""
-
-    def __init__(self) -> None:
-        self._words, self._responses = pa.array([], pa.string()), np.empty(0)
-
-    def recall(self, words: pa.Array, respond: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
-        """The responses of distinct ``words``; only for new ones is ``respond`` called."""
-        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        responses = np.full(len(words), np.nan)
-        responses[places[places >= 0]] = self._responses[places >= 0]
-        new = np.flatnonzero(np.isnan(responses))
-        responses[new] = respond(words.take(new))
-        if self._words.nbytes < _MEMO_BYTES:
-            self._words = pa.concat_arrays([self._words, words.take(new)])
-            self._responses = np.append(self._responses, responses[new])
-        return responses
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """The machine, as a coefficient per landmark and a bias, and the logistic ``calibration`` of its evidence."""
 
     landmarks: Landmarks
     coefficients: np.ndarray
+    joiner: Joiner
     bias: float = -1.0
-    calibration: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0, -5.0)
-    _memo: _Memo = field(default_factory=_Memo, init=False, repr=False)
-    _joiner: _Joiner = field(init=False, repr=False)
-
-    def __post_init__(self) -> None:
-        object.__setattr__(self, "_joiner", _Joiner.of(self.landmarks.words.filter(self.coefficients > 0)))
+    calibration: tuple[float, ...] = (0.0, 0.0, 0.0, -5.0)
+    _memo: Memo = field(default_factory=lambda: Memo(pa.float64()), init=False, repr=False)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
         return logistic(self.evidence(texts) @ np.array(self.calibration[:-1]) + self.calibration[-1]).round(12)
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Per text: how far its two worst sentences exceed a clean one, and the logs of all excess and its length."""
-        sentences = _Sentences.of(texts, self._joiner)
-        excess = np.maximum(self._margins(sentences) + 1, 0)
-        ranked, place = excess[sentences.ranked(excess)], ranges(0, np.diff(sentences.text_bounds))
-        worst, second, total = (
-            sums(values, sentences.text_bounds) for values in (ranked * (place == 0), ranked * (place == 1), excess**2)
-        )
-        n_words = np.diff(sentences.bounds[sentences.text_bounds])
-        return np.column_stack([worst, second, np.log1p(total), np.log(n_words + MAX_SENTENCE_WORDS)])
+        """Per text: how far its worst sentence exceeds a clean one, and the logs of all excess and of its length.
+
+        Excesses below 1 are squared, so that the faint likeness of many sentences counts for little.
+        """
+        sentences = Sentences.of(texts, self.joiner)
+        excess, worst = np.maximum(self._margins(sentences) + 1, 0), np.zeros(len(texts))
+        np.maximum.at(worst, owners_of(np.diff(sentences.text_bounds)), excess)
+        total = sums(excess * np.minimum(excess, 1), sentences.text_bounds)
+        n_windows = np.diff(sentences.bounds[sentences.text_bounds])
+        return np.column_stack([worst, np.log1p(total), np.log(n_windows + MAX_SENTENCE_WINDOWS)])
 
     def worst_sentences(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """The few sentences with the highest margins in each text, and which text each is from."""
-        sentences = _Sentences.of(texts, self._joiner)
+        sentences = Sentences.of(texts, self.joiner)
         n_words = np.diff(sentences.bounds[sentences.text_bounds])
         n_worst = np.minimum(-(-n_words // _WORDS_PER_WITNESS), _MAX_WITNESSES)
         worst = sentences.ranked(self._margins(sentences))[ranges(sentences.text_bounds[:-1], n_worst)]
         return owners_of(n_worst), sentences.spell(worst)
 
-    def _margins(self, sentences: _Sentences) -> np.ndarray:
-        responses = self._memo.recall(sentences.vocabulary, lambda new: self.landmarks.respond(new, self.coefficients))
-        return self.bias + sums(responses[sentences.word], sentences.bounds)
+    def _margins(self, sentences: Sentences) -> np.ndarray:
+        def respond(windows: pa.Array) -> pa.Array:
+            return pa.array(self.landmarks.respond(windows, self.coefficients))
+
+        responses = self._memo.recall(sentences.vocabulary, respond).to_numpy()
+        return self.bias + sums(responses[sentences.window], sentences.bounds)
 
 
 def train_toxicity(
@@ -238,24 +118,14 @@ def train_toxicity(
     examples of both kinds the model finds nothing toxic.
     """
     sample = _draw_sample(docs, labels, training)
-    counted = sample.select("text", "toxic").mapInArrow(_count_words, "word string, n_toxic bigint, n_all bigint")
-    counts = (
-        counted.where(F.length("word").between(1, _MAX_LEARNT_WORD))
-        .groupBy("word")
-        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_all").alias("n_all"))
-        .orderBy(F.desc("n_all"), F.desc("n_toxic"), "word")
-        .limit(training.max_words)
-        .toArrow()
-    )
-    if not 0 < counts["n_toxic"].to_numpy().sum() < counts["n_all"].to_numpy().sum():
-        return ToxicityModel(Landmarks.of(pa.array([""]), training.kernel), np.zeros(1))
+    if (model := _first_guess(sample, training)) is None:
+        return ToxicityModel(Landmarks.of(pa.array([" " * WINDOW]), training.kernel), np.zeros(1), Joiner.of([]))
 
-    model = _first_guess(counts, training)
     whitening, clean = model.landmarks.whitening(), set()
     for _ in range(training.n_rounds):
         toxic, hardest_clean = _worst_sentences(sample, model)
         clean.update(hardest_clean)
-        toxic += map(_disguised, toxic[::2])
+        toxic += map(_disguised, toxic[:], cycle(_INSERTIONS))
         features = _coordinates(pa.array([*toxic, *sorted(clean)], pa.string()), model.landmarks, whitening)
         weights, bias = fit_svm(features, np.repeat([1, -1], [len(toxic), len(clean)]), training.cost)
         model = replace(model, coefficients=whitening @ weights, bias=bias)
@@ -277,19 +147,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return _with_scores(docs, model).where(F.col("score") < threshold).select("record.*")
 
 
-class _ByValue:
-    """Unpickles as ``value`` together with its code. Unlike closures, broadcasts would need this package installed."""
-
-    def __init__(self, value: object) -> None:
-        self._pickled = cloudpickle.dumps(value)
-
-    def __reduce__(self) -> tuple:
-        return pickle.loads, (self._pickled,)
-
-
 def _with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     # The landmarks bound the model's size. As a broadcast it stays in each worker, with its memo, from task to task.
-    shared = docs.sparkSession.sparkContext.broadcast(_ByValue(replace(model)))
+    shared = kept_in_workers(docs.sparkSession, replace(model))
 
     def score(texts: pa.Array) -> pa.Array:
         parts = in_slices([pa.record_batch({"text": texts})], "text", _SLICE_BYTES)
@@ -315,62 +175,72 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, training: ToxicityTraining)
     return store(chosen.withColumn("text", whole_text()).repartition(n_tasks, "doc_id").distinct())
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents, and how many toxic ones, each word occurs."""
-    for batch in in_slices(batches, "text", _SLICE_BYTES):
-        sentences = _Sentences.of(batch["text"])
-        word, bounds = distinct_within(sentences.word, sentences.bounds[sentences.text_bounds])
-        is_toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), np.diff(bounds))
-        n_toxic, n_all = (np.bincount(held, minlength=len(sentences.vocabulary)) for held in (word[is_toxic], word))
-        yield pa.record_batch({"word": sentences.vocabulary, "n_toxic": n_toxic, "n_all": n_all})
-
-
-def _first_guess(counts: pa.Table, training: ToxicityTraining) -> ToxicityModel:
-    """Choose the landmarks: words typical of toxic documents, and the harmless words most easily taken for them."""
-    words, n_toxic, n_all = whole(counts["word"]), counts["n_toxic"].to_numpy(), counts["n_all"].to_numpy()
-    usual = n_toxic.sum() / n_all.sum()
-
-    def surplus(toxic: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return (toxic - usual * total) / (total + 6)
-
-    # A rare word is as suspect as the most telling stretch of its characters, which other forms of it have too.
-    suspicion = surplus(n_toxic, n_all)
-    for stretches in (SubsequenceKernel(length, max_gaps=0) for length in (4, 6, 8)):
-        found = [(rows.start + word, stretch) for rows, word, stretch, _ in stretches.expand(words)]
-        word, stretch = map(np.concatenate, zip(*found))
-        _, stretch = np.unique(stretch, return_inverse=True)
-        np.maximum.at(suspicion, word, surplus(*(np.bincount(stretch, n[word]) for n in (n_toxic, n_all)))[stretch])
-
-    suspects = np.flatnonzero(suspicion >= min(0.6 * suspicion.max(), suspicion.max()))
-    suspects = suspects[np.argsort(-n_toxic[suspects], kind="stable")[: training.n_landmarks * 2 // 3 + 1]]
-    likeness = Landmarks.of(words.take(suspects), training.kernel).respond(words, np.ones(len(suspects)))
-    harm = likeness**2 * (n_all - n_toxic)
-    others = np.setdiff1d(np.argsort(-harm, kind="stable"), suspects, assume_unique=True)
-    chosen = np.append(suspects, others[: training.n_landmarks // 3])
-    coefficients = np.isin(chosen, suspects) * suspicion[chosen] / np.maximum(likeness[chosen], 1)
-    return ToxicityModel(Landmarks.of(words.take(chosen), training.kernel), coefficients)
+def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents, and how many toxic ones, each window and each of its stems occurs."""
+    for batch in in_slices(batches, "text", _SLICE_BYTES // 2):
+        sentences = Sentences.of(batch["text"])
+        window, text_bounds = distinct_within(sentences.window, sentences.bounds[sentences.text_bounds])
+        for length in (*_STEM_LENGTHS, WINDOW):
+            stems, counts = substrings(sentences.vocabulary, length, 1)
+            stems = stems.dictionary_encode()
+            stem = stems.indices.to_numpy()[ranges(bounds_of(counts)[window], counts[window])]
+            stem, bounds = distinct_within(stem, bounds_of(counts[window])[text_bounds])
+            is_toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), np.diff(bounds))
+            n_toxic, n_all = (np.bincount(held, minlength=len(stems.dictionary)) for held in (stem[is_toxic], stem))
+            counted = pa.record_batch({"stem": stems.dictionary, "n_toxic": n_toxic, "n_all": n_all})
+            lengths = pc.utf8_length(stems.dictionary).to_numpy()
+            yield counted.filter(lengths == length if length < WINDOW else ~np.isin(lengths, _STEM_LENGTHS))
+
+
+def _first_guess(sample: DataFrame, training: ToxicityTraining) -> ToxicityModel | None:
+    """Choose the landmarks: the stems most typical of toxic documents, and the harmless ones most like them."""
+    counted = sample.select("text", "toxic").mapInArrow(_count_stems, "stem string, n_toxic bigint, n_all bigint")
+    counted = counted.where(F.length("stem") >= training.kernel.length)
+    counts = store(counted.groupBy("stem").sum().toDF(*counted.columns))
+    usual = counts.agg(F.try_divide(F.sum("n_toxic"), F.sum("n_all"))).first()[0]
+    if usual in (None, 0, 1):
+        return None
+
+    ranked = counts.select("stem", F.expr(f"(n_toxic - {usual}D * n_all) / (n_all + 6) AS suspicion"))
+    suspects = dict(ranked.orderBy(F.desc("suspicion"), "stem").limit(training.n_landmarks * 2 // 3).collect())
+    compared = Landmarks.of(pa.array(suspects), training.kernel)
+
+    def likeness(stems: pa.Array) -> np.ndarray:
+        return compared.respond(stems, np.ones(len(suspects)))
+
+    harm = F.arrow_udf(lambda stems: pa.array(likeness(stems)), "double")("stem") ** 2 * F.expr("n_all - n_toxic")
+    harmless = counts.where(f"stem LIKE ' % ' OR length(stem) = {WINDOW}").withColumn("harm", harm)
+    others = harmless.orderBy(F.desc("harm"), "stem").limit(training.n_landmarks).select("stem").collect()
+    chosen = list(dict.fromkeys([*suspects, *(row.stem for row in others)]))[: training.n_landmarks]
+
+    coefficients = np.zeros(len(chosen))
+    coefficients[: len(suspects)] = np.array(list(suspects.values())) / likeness(compared.words)
+    joiner = Joiner.of([stem.strip() for stem in suspects if stem.count(" ") == 2])
+    return ToxicityModel(Landmarks.of(pa.array(chosen), training.kernel), coefficients, joiner)
 
 
 def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> tuple[list[str], list[str]]:
-    """The distinct sentences that look worst to ``model`` in the toxic documents, and those in the clean ones."""
+    """The distinct sentences that look worst in the toxic documents and in the clean ones, as windows with commas."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", _SLICE_BYTES):
             text, sentences = model.worst_sentences(batch["text"])
-            yield pa.record_batch({"sentence": sentences, "toxic": batch["toxic"].take(text)})
+            yield pa.record_batch({"windows": sentences, "toxic": batch["toxic"].take(text)})
 
-    picked = sample.select("text", "toxic").mapInArrow(pick, "sentence string, toxic boolean")
-    picked = picked.where(~F.col("sentence").rlike(rf"\S{{{_MAX_LEARNT_WORD + 1}}}")).collect()
+    picked = sample.select("text", "toxic").mapInArrow(pick, "windows array<string>, toxic boolean")
+    picked = picked.selectExpr("array_join(sort_array(windows), ',') AS sentence", "toxic").collect()
     return tuple(sorted({row.sentence for row in picked if row.toxic == label}) for label in (True, False))
 
 
-def _disguised(text: str) -> str:
-    """The text with a letter slipped into every word. Learning from these too gives such spellings a full margin."""
+def _disguised(text: str, n_letters: int) -> str:
+    """The text with letters slipped into every word. Learning from these too gives such spellings a full margin."""
     chance = random.Random(text)
 
     def disguise(word: re.Match) -> str:
-        at = chance.randint(1, len(word[0]) - 1)
-        return word[0][:at] + chance.choice(string.ascii_lowercase) + word[0][at:]
+        letters = list(word[0])
+        for _ in range(n_letters):
+            letters.insert(chance.randint(1, len(letters) - 1), chance.choice(string.ascii_lowercase))
+        return "".join(letters)
 
     return re.sub(r"\w{2,}", disguise, text)
 
@@ -379,7 +249,7 @@ def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", _SLICE_BYTES):
             toxic = batch.filter(batch["toxic"])
-            disguised = pa.array(map(_disguised, toxic["text"].to_pylist()), pa.string())
+            disguised = pa.array(map(_disguised, toxic["text"].to_pylist(), cycle(_INSERTIONS)), pa.string())
             for docs, texts, share in ((batch, batch["text"], 1), (toxic, disguised, _DISGUISED_SHARE)):
                 evidence = pa.array(list(model.evidence(texts)), pa.list_(pa.float64()))
                 weights = pc.multiply(docs["weight"], share)
@@ -393,16 +263,16 @@ def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
 
 def _coordinates(texts: pa.Array, landmarks: Landmarks, whitening: np.ndarray) -> np.ndarray:
     """The Nyström coordinates of single sentences."""
-    sentences = _Sentences.of(texts)
-    by_word = np.argsort(sentences.word, kind="stable")
-    word, text = sentences.word[by_word], owners_of(np.diff(sentences.bounds[sentences.text_bounds]))[by_word]
-    totals = np.zeros((len(texts), len(whitening)), np.float32)
-    for rows, values in landmarks.compare(sentences.vocabulary):
-        inside = slice(*np.searchsorted(word, [rows.start, rows.stop]))
-        holders, holder = np.unique(text[inside], return_inverse=True)
-        counts = np.zeros((len(holders), len(values)), np.float32)
-        np.add.at(counts, (holder, word[inside] - rows.start), 1)
-        totals[holders] += counts @ values.astype(np.float32)
+    sentences = pc.split_pattern(texts, ",")
+    windows = sentences.flatten().dictionary_encode()
+    holders = owners_of(sentences.value_lengths().to_numpy())[np.argsort(windows.indices, kind="stable")]
+    n_holders = np.bincount(windows.indices)
+    starts, totals = bounds_of(n_holders), np.zeros((len(texts), len(whitening)), np.float32)
+    for rows, values in landmarks.compare(windows.dictionary):
+        touched, sentence = np.unique(holders[ranges(starts[rows], n_holders[rows])], return_inverse=True)
+        incidence = np.zeros((len(touched), len(rows)), np.float32)
+        incidence[sentence, owners_of(n_holders[rows])] = 1
+        totals[touched] += incidence @ values.astype(np.float32)
     coordinates = totals[:, : whitening.shape[1]]
     for rows in row_blocks(np.arange(len(totals))):
         coordinates[rows] = totals[rows] @ whitening.astype(np.float32)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 import pickle
 import random
+import re
 import subprocess
 import sys
 from collections import Counter
 from dataclasses import replace
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -24,19 +26,25 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 INSULTS = ("blockhead", "dimwit", "nincompoop")
 
 
+@cache
+def subsequences_of(window: str) -> Counter:
+    weights = Counter()
+    for places in combinations(range(len(window)), 5):
+        weights["".join(window[place] for place in places)] += 0.9 ** (places[-1] - places[0] - 4)
+    return Counter({key: weight / math.hypot(*weights.values()) ** 0.6 for key, weight in weights.items()})
+
+
+def kernel(one: str, other: str) -> float:
+    first, second = subsequences_of(one), subsequences_of(other)
+    return sum(first[key] * second[key] for key in first.keys() & second.keys())
+
+
 def test_the_kernel_equals_a_sum_over_all_subsequences():
-    def unit_vector(word: str) -> Counter:
-        marked, weights = f" {word} ", Counter()
-        for places in combinations(range(len(marked)), 4):
-            if (gaps := places[-1] - places[0] - 3) <= 2:
-                weights["".join(marked[place] for place in places)] += 0.8**gaps
-        return Counter({key: weight / math.hypot(*weights.values()) for key, weight in weights.items()})
-
-    words = ["dimwit", "dimxwit", "dimmwwit", "banananana", "nana", "é🙂é🙂", "x", ""]
-    vectors = list(map(unit_vector, words))
-    expected = [[sum(a[key] * b[key] for key in a) ** 2 for b in vectors] for a in vectors]
-    landmarks = Landmarks.of(pa.array(words), SubsequenceKernel())
-    [(_, values)] = landmarks.compare(pa.array(words))
+    words = [" dimwit ", " dxixmxwxit ", " dimmwwit ", "banananana", " nana ", "é🙂é🙂é🙂", " x ", ""]
+    expected = [[kernel(one, other) for other in words] for one in words]
+    landmarks, values = Landmarks.of(pa.array(words), SubsequenceKernel()), np.zeros((len(words), len(words)))
+    for some, own in landmarks.compare(pa.array(words)):
+        values[some] = own
     np.testing.assert_allclose(values, expected, atol=1e-12)
     coordinates = values @ landmarks.whitening()
     np.testing.assert_allclose(coordinates @ coordinates.T, expected, atol=1e-9)
@@ -67,6 +75,46 @@ def test_gapped_and_padded_insults_are_caught(model):
     assert (scores >= 0.5).tolist() == [True] * 6 + [False] * 3
 
 
+def test_two_inserted_letters_and_punctuation_for_spaces_hide_no_insult(model):
+    chance = random.Random(3)
+    for insult in INSULTS:
+        cuts = list(combinations(range(1, len(insult)), 2))
+        spellings = [f"{insult[:first]}x{insult[first:second]}q{insult[second:]}" for first, second in cuts]
+        texts = [f"{prose(chance, 10)} {word} {prose(chance, 10)}" for word in (insult, *spellings, *["ba"] * 30)]
+        for separator in " ,/":
+            scores = model.scores(pa.array([text.replace(" ", separator) for text in texts]))
+            assert (scores >= 0.5).tolist() == [True] * (len(texts) - 30) + [False] * 30
+
+
+def test_scores_equal_those_of_a_plain_kernel_machine(model):
+    def windows(word: str) -> set[str]:
+        marked = f" {word} "
+        return {marked[start : start + 14] for start in range(0, len(marked) - 14, 6)} | {marked[-14:]}
+
+    landmarks = list(zip(model.landmarks.words.to_pylist(), model.coefficients))
+    for text in ("", "Keli DIMWIT,zanba keli. Pramo nuesh!\nblockxheadednesses", "julpra " * 3 + "abcdefghij" * 9):
+        readings = (re.findall(r"\w+", f"{own} {own.replace(',', '')}") for own in re.split("[.!]", text.lower()))
+        sentences = [set().union(*map(windows, words)) for words in readings if words]
+        margins = [model.bias + sum(c * kernel(w, known) for w in own for known, c in landmarks) for own in sentences]
+        excesses = [0, *(max(margin + 1, 0) for margin in margins)]
+        total, length = sum(excess * min(excess, 1) for excess in excesses), sum(map(len, sentences))
+        logit = np.dot(model.calibration, [max(excesses), math.log1p(total), math.log(length + 32), 1])
+        assert model.scores(pa.array([text]))[0] == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
+def test_long_texts_in_a_script_without_spaces_are_learnt(spark):
+    chance, signs = random.Random(4), [chr(0x4E00 + number) for number in range(300)]
+
+    def text(is_toxic: bool) -> str:
+        filler, at = "".join(chance.choices(signs, k=160)), chance.randrange(160)
+        return filler[:at] + "齉齾龘靐" * is_toxic + filler[at:]
+
+    docs = documents(spark, [(doc_id, text(doc_id % 4 == 0)) for doc_id in range(400)])
+    labels = documents(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(400)], "doc_id bigint, toxic int")
+    flagged = train_toxicity(docs, labels).scores(pa.array(map(text, [True] * 50 + [False] * 50))) >= 0.5
+    assert flagged[:50].mean() >= 0.9 and not flagged[50:].any()
+
+
 def test_insults_cut_up_by_white_space_are_caught(model):
     # These disguised spellings are made up for the test.
     toxic = ["d i m w i t", "dim wit", "nin com poop", "blo\tckh  ead", "a d i m w i t o", "b l o c k x h e a d"]
