@@ -7,6 +7,10 @@ within leaves, and the links are united into components.
 Planes pass through the label's centre, so a pair is torn more often the nearer it is to the centre and the deeper the
 trees are. Each vector therefore enters as many trees as its own distance from the centre asks for at that depth.
 
+The *core* of a label is the vectors so near its centre that they link even at right angles from it. At least about half
+of their pairs are links, all to be counted, so there is nothing for trees to rule out. They are compared with each
+other, and with the *rim* of vectors within linking distance of the centre.
+
 A node's plane follows from its id, so the trees are never stored and every task walks them by itself.
 """
 
@@ -33,12 +37,13 @@ from railcast.operators.lookups import join_by_shuffle
 # However near a vector is to its node's centre, it spills at no more than a third of the splits.
 _MAX_RELATIVE_MARGIN = 0.4
 
-# The distances from the centre for which trees are counted. A vector goes by the next lower one.
-_RADII = np.append(0, np.geomspace(1e-3, 2, 255))
+# What a vector is in a node: a member of a leaf, or of the core of its label, or of the rim around that core.
+_MEMBER, _CORE, _RIM = range(3)
 
 _NORMAL_QUANTILES = np.array([NormalDist().inv_cdf((byte + 0.5) / 256) for byte in range(256)], np.float32)
 _TREES_AT_ONCE = 12
-_LEAVES_AT_ONCE = 4096
+_LEAVES_AT_ONCE = 1024
+_ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -46,18 +51,18 @@ class Forest:
     """The shape of the search.
 
     A split overlaps by ``spill`` times the largest distance of a link. A vector enters at least ``n_trees`` trees, and
-    as many more as give a pair right at the threshold the chance ``recall`` of sharing a leaf. Vectors for which
-    ``max_trees`` aren't enough also share one leaf of their own, so no link among them is missed. Every leaf is
-    compared exactly, in tiles if it has over ``tile_size`` vectors.
+    as many more as give a pair right at the threshold the chance ``recall`` of sharing a leaf. Comparing costs far less
+    than shuffling, so leaves grow from ``leaf_size`` to ``max_leaf_size`` with the square root of their label's size.
+    Every leaf is compared exactly, in tiles if it has over ``tile_size`` vectors.
     """
 
     n_trees: int = 12
     leaf_size: int = 128
+    max_leaf_size: int = 1024
     spill: float = 0.25
-    tile_size: int = 1024
+    tile_size: int = 4096
     seed: int = DEFAULT_SEED
     recall: float = 0.95
-    max_trees: int = 128
 
 
 def link_embeddings(embeddings: DataFrame, min_cosine: float, forest: Forest = Forest()) -> DataFrame:
@@ -77,8 +82,10 @@ def link_embeddings(embeddings: DataFrame, min_cosine: float, forest: Forest = F
 
     search = _Search(forest, min_cosine)
     tiles = search.plan_tiles(points, search.grow(points)).groupBy("label", "width", "node", "low", "high")
-    linked = store(with_components(classes, tiles.applyInArrow(lambda tile: search.compare(tile), TILE_REPORT)))
-    members = join_salted(usable.drop("norm"), linked, "point", "weight", "vec_id")
+    linked = with_components(classes, tiles.applyInArrow(lambda tile: search.compare(tile), TILE_REPORT))
+    linked = store(linked.selectExpr("xxhash64(point) AS digest", "point AS own", "weight", "n_links", "component_id"))
+    digested = usable.selectExpr("vec_id", "point", "xxhash64(point) AS digest")
+    members = join_salted(digested, linked, "digest", "weight", "vec_id").where("point = own")
     alone = vectors.where(~is_usable).selectExpr("vec_id", "0L", "vec_id")
     return members.select("vec_id", "n_links", "component_id").union(alone)
 
@@ -93,42 +100,60 @@ class _Search:
         """How far apart linked unit vectors can be."""
         return math.sqrt(max(2 - 2 * self.min_cosine, 0))
 
+    @property
+    def radii(self) -> np.ndarray:
+        """The distances from the centre for which trees are counted, from the edge of the core outwards."""
+        return np.geomspace(max(self.link_distance / math.sqrt(2), 1e-3), 2, 256)
+
     def grow(self, points: DataFrame) -> DataFrame:
-        """The ``id`` of each vector with every leaf ``node`` that it reaches, and the leaf's ``n_points``."""
+        """Each vector's ``id`` and ``role`` in every ``node`` that it reaches, with that node's sizes."""
         roots = points.withColumn("node", draw("forest", self.forest.seed, "label", "width"))
-        return _with_node_sizes(self._split(roots)).where("n_points > 1")
+        return _with_node_sizes(self._split(roots)).where("n_points > greatest(n_rim, 1)")
 
     def plan_tiles(self, points: DataFrame, leaves: DataFrame) -> DataFrame:
-        """A row with its vector for each tile of a point: one per leaf, or one per part of a crowded leaf."""
-        leaves = leaves.selectExpr("id", "node", f"int(ceil(n_points / {self.forest.tile_size})) AS n_parts")
-        reached = leaves.groupBy("id").agg(F.expr("collect_list((node, n_parts)) AS reached"))
+        """A row with its vector for each tile of a point: one per leaf, or one per part of a crowded leaf.
+
+        The parts of a rim come last, and meet only those of the core.
+        """
+        size = self.forest.tile_size
+        parts = f"ceil((n_points - n_rim) / {size}) AS n_inner", f"ceil(n_rim / {size}) AS n_outer"
+        leaves = leaves.selectExpr("id", "node", "role", *parts).selectExpr(
+            "*",
+            f"if(role = {_RIM}, n_inner + pmod(xxhash64(id), n_outer), pmod(xxhash64(id), n_inner)) AS part",
+            f"if(role = {_RIM}, n_inner, n_inner + n_outer) AS n_others",
+        )
+        reached = leaves.groupBy("id").agg(
+            F.expr("collect_list((node, role, part, n_others)) AS reached"),
+            F.expr(f"collect_list(node) FILTER (WHERE role = {_MEMBER}) AS leaves"),
+        )
         return (
             join_by_shuffle(points, reached, ["id"])
-            .selectExpr(*points.columns, "reached.node AS leaves", "inline(reached)")
-            .selectExpr("*", "pmod(xxhash64(id), n_parts) AS part", "explode(sequence(0L, n_parts - 1)) AS other")
-            .selectExpr("* EXCEPT (other, n_parts)", "least(part, other) AS low", "greatest(part, other) AS high")
+            .selectExpr(*points.columns, "leaves", "inline(reached)")
+            .selectExpr("*", "explode(sequence(0L, n_others - 1)) AS other")
+            .selectExpr("* EXCEPT (other, n_others)", "least(part, other) AS low", "greatest(part, other) AS high")
         )
 
     def compare(self, tile: pa.Table) -> pa.Table:
-        """Find a tile's links. A pair that shares several leaves counts only in the one with the smallest id."""
+        """Find a tile's links. A pair counts only in the leaf with the smallest id that it shares, else in the core."""
         tile = tile.sort_by("id")
-        units = _unit_vectors(tile)
-        left, right, counts_here = tile_sides(tile)
-        is_link = counts_here & (units[left] @ units[right].T >= self.min_cosine)
-        rows, columns = is_link.any(axis=1), is_link.any(axis=0)
-        left, right, is_link = left[rows], right[columns], is_link[rows][:, columns]
-
-        a, b = np.nonzero(is_link & ~_share_earlier_leaf(tile, left, right))
-        return report_tile(tile, left[a], right[b])
+        units, reports = _unit_vectors(tile), []
+        lefts, rights, counts_here = tile_sides(tile)
+        for first in range(0, max(len(lefts), 1), _ROWS_AT_ONCE):
+            some = slice(first, first + _ROWS_AT_ONCE)
+            is_link = counts_here[some] & (units[lefts[some]] @ units[rights].T >= self.min_cosine)
+            rows, columns = is_link.any(axis=1), is_link.any(axis=0)
+            left, right, is_link = lefts[some][rows], rights[columns], is_link[rows][:, columns]
+            a, b = np.nonzero(is_link & ~_share_earlier_leaf(tile, left, right))
+            reports.append(report_tile(tile, left[a], right[b]))
+        return pa.concat_tables(reports)
 
     def trees_needed(self, depth: int) -> np.ndarray:
-        """For each of ``_RADII``, the trees in which a vector meets any partner that is no farther from the centre.
+        """For each of ``radii``, the trees in which a vector meets any partner that is no farther from the centre.
 
         The numbers never rise with the radius, so that partner enters all those trees too.
         """
-        outer = _RADII[1:, None, None]
-        distance = np.minimum(self.link_distance, 2 * outer)
-        least = np.minimum(np.abs(outer - distance), outer)
+        outer, distance = self.radii[:, None, None], self.link_distance
+        least = np.where(outer < distance, self.radii[0], outer - distance)
         inner = np.maximum(least + (outer - least) * np.linspace(0, 1, 9)[:, None], 1e-9)
         between = np.arccos(np.clip((outer**2 + inner**2 - distance**2) / (2 * outer * inner), -1, 1))
 
@@ -143,17 +168,13 @@ class _Search:
         for _ in range(depth):
             meets = (1 - torn) * meets + both_spill * meets * (1 - meets)
         needed = math.log1p(-self.forest.recall) / np.log1p(-meets.min(axis=1).clip(1e-12, 1 - 1e-12))
-        needed = np.maximum.accumulate(np.ceil(needed)[::-1])[::-1]
-        return np.append(np.inf, needed)
+        return np.maximum.accumulate(np.ceil(needed)[::-1])[::-1]
 
     def _margins(self, radii: np.ndarray) -> np.ndarray:
         return np.minimum(self.forest.spill * self.link_distance, _MAX_RELATIVE_MARGIN * radii)
 
     def _split(self, points: DataFrame) -> DataFrame:
-        """Grow trees under each ``node``, as deep as its size asks, with planes through its centre.
-
-        A node whose vectors lie within linking distance of their centre stays whole: splits would only cut links.
-        """
+        """Grow trees under each ``node``, as deep as its size asks, with planes through its centre."""
         # Whole millionths add up to the same centre in any order.
         components = points.selectExpr("node", "norm", "posexplode(embedding) AS (axis, value)")
         means = components.groupBy("node", "axis").agg(
@@ -162,8 +183,8 @@ class _Search:
         nodes = means.groupBy("node", "n_points").agg(
             F.expr("sort_array(collect_list((axis, mean))).mean AS centre"),
         )
-        is_tight = f"1 - aggregate(centre, 0D, (total, x) -> total + x * x) < {self.link_distance**2}"
-        depth = f"if({is_tight}, 0, greatest(ceil(log2(n_points / {self.forest.leaf_size})), 0)) AS depth"
+        leaf_size = f"least(sqrt(n_points * {self.forest.leaf_size}), {self.forest.max_leaf_size})"
+        depth = f"greatest(ceil(log2(n_points / {leaf_size})), 0) AS depth"
         placed = join_salted(points, store(nodes.selectExpr("*", depth)), "node", "n_points", "id")
 
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,20 +196,20 @@ class _Search:
                         needed[depth] = self.trees_needed(depth)
                     yield from self._descend(batch.filter((shapes == shape).all(axis=1)), depth, needed[depth])
 
-        return placed.drop("label").mapInArrow(descend, "id bigint, node bigint")
+        return placed.drop("label").mapInArrow(descend, "id bigint, node bigint, role bigint")
 
     def _descend(self, points: pa.RecordBatch, depth: int, needed: np.ndarray) -> Iterator[pa.RecordBatch]:
         at_root = pa.record_batch({"id": points["id"], "node": points["node"]})
         if depth == 0:
-            yield at_root
+            yield at_root.append_column("role", np.full(len(points), _MEMBER))
             return
         offsets = (_unit_vectors(points) - _matrix(points["centre"])).astype(np.float32)
         radii = np.linalg.norm(offsets, axis=1)
-        wanted = needed[np.searchsorted(_RADII, radii, side="right") - 1]
-        # The root itself is the leaf of the vectors that the trees can't be trusted to bring together.
-        yield at_root.filter(wanted > self.forest.max_trees)
+        step = np.searchsorted(self.radii, radii, side="right") - 1
+        is_near = (step < 0) | (self.radii[step] < self.link_distance)
+        yield at_root.append_column("role", np.where(step < 0, _CORE, _RIM)).filter(is_near)
 
-        n_trees = np.maximum(np.minimum(wanted, self.forest.max_trees), self.forest.n_trees)
+        n_trees = np.maximum(needed[np.maximum(step, 0)], self.forest.n_trees)
         margins, roots = self._margins(radii), points["node"].to_numpy()
         for first in range(0, int(n_trees.max()), _TREES_AT_ONCE):
             row, tree = np.nonzero(first + np.arange(_TREES_AT_ONCE) < n_trees[:, None])
@@ -198,16 +219,17 @@ class _Search:
                 goes_left, goes_right = side <= margins[row], side > -margins[row]
                 row = np.append(row[goes_left], row[goes_right])
                 node = scramble(np.append(node[goes_left] - 1, node[goes_right] - 2))
-            yield pa.record_batch({"id": points["id"].take(row), "node": node.view(np.int64)})
+            roles = np.full(len(row), _MEMBER)
+            yield pa.record_batch({"id": points["id"].take(row), "node": node.view(np.int64), "role": roles})
 
 
 def _share_earlier_leaf(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which pairs of these rows also meet in a leaf with a smaller id than the tile's."""
+    """Which pairs of these rows also meet in a leaf that comes before the tile's node."""
     members = np.union1d(left, right)
     leaves = whole(tile["leaves"]).take(members)
     leaf, holder = leaves.flatten().to_numpy(), members[owners_of(leaves.value_lengths().to_numpy())]
     distinct, number, n_holders = np.unique(leaf, return_inverse=True, return_counts=True)
-    matters = (distinct < tile["node"][0].as_py()) & (n_holders > 1)
+    matters = ((distinct < tile["node"][0].as_py()) | (tile["role"][0].as_py() != _MEMBER)) & (n_holders > 1)
     holder, column = holder[matters[number]], (np.cumsum(matters) - 1)[number[matters[number]]]
     shares, n_columns = np.zeros((len(left), len(right)), bool), np.count_nonzero(matters)
     for first in range(0, n_columns, _LEAVES_AT_ONCE):
@@ -220,7 +242,8 @@ def _share_earlier_leaf(tile: pa.Table, left: np.ndarray, right: np.ndarray) ->
 
 def _with_node_sizes(placements: DataFrame) -> DataFrame:
     placements = store(placements)
-    sizes = placements.groupBy("node").agg(F.expr("count(*) AS n_points"))
+    counts = F.expr("count(*) AS n_points"), F.expr(f"count_if(role = {_RIM}) AS n_rim")
+    sizes = placements.groupBy("node").agg(*counts)
     return store(join_salted(placements, sizes, "node", "n_points", "id"))
 
 

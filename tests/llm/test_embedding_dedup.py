@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pyarrow.parquet as pq
 
-from railcast.llm.embedding_dedup import Forest, link_embeddings
+from railcast.llm.embedding_dedup import Forest, _Search, link_embeddings
 from railcast.llm.queries import embedding_duplicates
 from tests.comparison import rows
 from tests.llm.corpus import documents, smallest_reachable, with_clashing_columns
@@ -31,8 +31,8 @@ def test_deep_trees_recall_pairs_at_the_threshold_and_invent_none(spark):
     chance = np.random.default_rng(1)
     originals = chance.normal(size=(1000, 64))
     vectors = np.vstack([originals, originals + 0.38 * chance.normal(size=originals.shape)])
-    labels = np.zeros(len(vectors), int)
-    found, expected = np.array([linked(spark, vectors, labels, Forest(leaf_size=16)), brute_force(vectors, labels)])
+    labels, forest = np.zeros(len(vectors), int), Forest(max_leaf_size=16)
+    found, expected = np.array([linked(spark, vectors, labels, forest), brute_force(vectors, labels)])
     assert 1000 < expected[:, 1].sum() < 2000
     assert (found[:, 1] <= expected[:, 1]).all() and found[:, 1].sum() >= 0.99 * expected[:, 1].sum()
 
@@ -49,18 +49,33 @@ def concentrated_label(n_pairs: int) -> np.ndarray:
 def test_deep_trees_recall_pairs_in_a_label_with_a_common_direction(spark):
     vectors = concentrated_label(300)
     labels = np.zeros(len(vectors), int)
-    found, expected = np.array([linked(spark, vectors, labels, Forest(leaf_size=2)), brute_force(vectors, labels)])
+    found, expected = np.array([linked(spark, vectors, labels, Forest(max_leaf_size=2)), brute_force(vectors, labels)])
     assert expected[:, 1].sum() >= 600
     assert (found[:, 1] <= expected[:, 1]).all() and found[:, 1].sum() >= 0.92 * expected[:, 1].sum()
 
 
-def test_vectors_that_need_too_many_trees_and_crowded_leaves_are_compared_exactly(spark):
-    vectors = concentrated_label(100)
+def test_vectors_at_the_centre_of_their_label_and_crowded_leaves_are_compared_exactly(spark):
+    around = concentrated_label(100)[:200]
+    centre = np.eye(256)[0]
+    vectors = np.vstack([around, centre, *(centre - share * (around[:40] - centre) for share in (0.1, 0.6))])
     labels = np.zeros(len(vectors), int)
-    forest = Forest(n_trees=2, leaf_size=16, tile_size=20, max_trees=2)
+    forest = Forest(max_leaf_size=16, tile_size=20, recall=0.9999)
     assert linked(spark, vectors, labels, forest) == brute_force(vectors, labels)
 
 
+def test_a_concentrated_label_is_split_and_its_tiles_grow_far_slower_than_its_pairs(spark):
+    search, n_rows = _Search(Forest(), 0.93), []
+    for size in (4000, 16_000):
+        offsets = np.random.default_rng(size).normal(size=(size, 15))
+        offsets *= math.sqrt(0.12) / np.linalg.norm(offsets, axis=1, keepdims=True)
+        records = ((id_, [math.sqrt(0.88), *offset], 0) for id_, offset in enumerate(offsets.tolist()))
+        points = documents(spark, records, SCHEMA).selectExpr("*", "vec_id AS id", "1D AS norm", "16 AS width")
+        tiles = search.plan_tiles(points, search.grow(points)).select("node", "id").toPandas()
+        assert tiles.groupby("node").id.nunique().max() < size / 3
+        n_rows.append(len(tiles))
+    assert n_rows[1] < 6 * n_rows[0]
+
+
 def test_a_hot_cluster_and_hot_copies_are_counted_exactly_in_tiles(strict_spark):
     chance = np.random.default_rng(2)
     hot = chance.normal(size=32)
