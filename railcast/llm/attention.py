@@ -72,8 +72,16 @@ class _Layers(NamedTuple):
 
 
 def _raised(roots: np.ndarray) -> np.ndarray:
-    """The powers of ``roots``, which are first brought within their limits in place."""
-    powers = np.square(roots.clip(*_ROOT_LIMITS, out=roots))
+    """The powers of ``roots``, each brought within the limits.
+
+    A root beyond them has no slope. As slopes are divided by roots, it is made infinite in place.
+    """
+    if _ROOT_LIMITS[0] <= roots.min(initial=1) and roots.max(initial=1) <= _ROOT_LIMITS[1]:
+        powers = np.square(roots)
+    else:
+        powers = roots.clip(*_ROOT_LIMITS)
+        np.copyto(roots, np.inf, where=powers != roots)
+        np.square(powers, out=powers)
     for _ in range(_SQUARINGS - 1):
         np.square(powers, out=powers)
     return powers

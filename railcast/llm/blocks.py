@@ -16,8 +16,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from railcast.llm.arrays import as_binary, from_binary, starts_run
+from railcast.llm.mail import Mail, Post
+
+_Reader = Callable[[int, pa.Table, pa.Table], pa.Table]
 
 BLOCK_BYTES = 4 << 20
 _ROW_OVERHEAD = 64
@@ -42,22 +46,37 @@ class Blocks:
         block = F.expr(f"int(pmod(if(doc_id IS NULL, xxhash64(text), xxhash64(doc_id)), {count}))")
         return cls(texts.withColumn("block", block).repartition("block"), count)
 
-    def send(self, step: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """The rows that ``step(block number, documents)`` makes of each block."""
-        blocks = self.table.groupBy("block")
-        return blocks.applyInArrow(lambda key, docs: step(key[0].as_py(), docs.sort_by(_ORDER)), schema)
+    def send(self, step: Callable[[int, pa.Table], pa.Table], schema: str) -> Mail:
+        """The messages that ``step(block number, documents)`` makes of each block."""
+        post = Post.between(self.count, schema)
+
+        def write(key: tuple, docs: pa.Table) -> pa.Table:
+            return post.seal(step(key[0].as_py(), docs.sort_by(_ORDER)))
+
+        return post.carry(self.table.groupBy("block").applyInArrow(write, post.sealed_schema))
+
+    def answer(self, mail: Mail, step: Callable[[int, pa.Table], pa.Table], schema: str) -> Mail:
+        """The replies that ``step(range number, messages)`` makes of what each key range was sent."""
+        incoming, post = mail.post, Post.between(self.count, schema)
 
-    def receive(
-        self, replies: DataFrame, step: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
+        def reply(key: tuple, received: pa.Table) -> pa.Table:
+            return post.seal(step(key[0].as_py(), incoming.open(received)))
+
+        return post.carry(mail.rows.groupBy("to").applyInArrow(reply, post.sealed_schema))
+
+    def receive(self, replies: Mail, step: _Reader, schema: StructType | str) -> DataFrame:
         """The rows that ``step(block number, documents, replies)`` makes of each block."""
-        both = self.table.groupBy("block").cogroup(replies.groupBy("to"))
-        return both.applyInArrow(lambda key, docs, mail: step(key[0].as_py(), docs.sort_by(_ORDER), mail), schema)
+        incoming = replies.post
+
+        def read(key: tuple, docs: pa.Table, received: pa.Table) -> pa.Table:
+            return step(key[0].as_py(), docs.sort_by(_ORDER), incoming.open(received))
 
+        return self.table.groupBy("block").cogroup(replies.rows.groupBy("to")).applyInArrow(read, schema)
 
-def answer(messages: DataFrame, step: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """The rows that ``step(range number, messages)`` makes of what each key range was sent."""
-    return messages.groupBy("to").applyInArrow(lambda key, mail: step(key[0].as_py(), mail), schema)
+    def follow_up(self, replies: Mail, step: _Reader, schema: str) -> Mail:
+        """``receive`` for a step that makes messages again."""
+        post = Post.between(self.count, schema)
+        return post.carry(self.receive(replies, lambda *given: post.seal(step(*given)), post.sealed_schema))
 
 
 def message_schema(*payload: str) -> str:
@@ -108,7 +127,7 @@ class Census:
         blocks: Blocks,
         keys_of: Callable[[pa.Table], Sequence[np.ndarray]],
         is_wanted: Callable[[np.ndarray], np.ndarray],
-    ) -> DataFrame:
+    ) -> Mail:
         """Count ``keys_of(documents)``, and reply for the keys whose row of counts ``is_wanted``."""
 
         def report(block: int, docs: pa.Table) -> pa.Table:
@@ -124,7 +143,7 @@ class Census:
             return address(key_range, senders[wanted], keys=keys[wanted], totals=totals[key[wanted]])
 
         reports = blocks.send(report, f"{message_schema('keys', 'counts')}, kind bigint")
-        return answer(reports, total, message_schema("keys", "totals"))
+        return blocks.answer(reports, total, message_schema("keys", "totals"))
 
     def look_up(self, replies: pa.Table, keys: np.ndarray) -> np.ndarray:
         """A row of counts for each of a block's ``keys``; zeros where they weren't wanted."""

@@ -1,8 +1,9 @@
 """Scoring documents by a causal self-attention model over subword ids, beside an add-one model of whole words.
 
 Blocks of documents send their distinct words to key ranges, which count them over the corpus and cut each into subwords
-once. Training then reads every training document once, in a few rounds: each shard of a round continues from the same
-weights, and Spark averages the results. Shards follow from the data alone, so the cluster's size changes no weight.
+once. Training then reads every training document once, in rounds: each shard of a round continues from the same
+weights, and Spark averages the results. Rounds and shards both grow with the square root of the corpus. They follow
+from the data alone, so the cluster's size changes no weight.
 """
 
 from __future__ import annotations
@@ -19,15 +20,16 @@ from pyspark.sql import functions as F
 from railcast.functions.draws import DEFAULT_SEED, draw
 from railcast.llm.arrays import as_binary, bounds_of, flat_bytes, from_binary, hash_spans, ranges, sums
 from railcast.llm.attention import Architecture, Network
-from railcast.llm.blocks import Blocks, address, answer, message_schema, range_of, unpack
+from railcast.llm.blocks import Blocks, address, message_schema, range_of, unpack
 from railcast.llm.pieces import PieceModel
 from railcast.llm.tables import store
 from railcast.llm.text import in_slices, lower_words, whole_text
+from railcast.models.training import PARTIAL_SUM, add_up_in_tree, partial_sum
 
 _WORD_STATISTICS = "doc_id bigint, held_out boolean, n_words bigint, n_known_words bigint, log_counts double"
 
-# Weights are averaged as multiples of this, because sums of integers don't depend on their order.
-_WEIGHT_UNIT = 2.0**-24
+# There are as many rounds as the square root of the number of such lots of blocks.
+_BLOCKS_PER_LOT = 8
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class Training:
     """How the model is fitted.
 
     Every subword that occurs in training gets weights of its own, unless ``n_symbols`` asks for the most frequent only.
-    All others share one symbol, and are told apart within it by their counts.
+    All others share one symbol, and are told apart within it by their counts. Even a small corpus gets ``n_rounds``.
     """
 
     architecture: Architecture = Architecture()
@@ -47,6 +49,10 @@ class Training:
     block_bytes: int = 8 << 20
     seed: int = DEFAULT_SEED
 
+    def for_corpus(self, n_blocks: int) -> Training:
+        """These settings with the rounds that so many blocks call for."""
+        return replace(self, n_rounds=max(self.n_rounds, math.ceil(math.sqrt(n_blocks / _BLOCKS_PER_LOT))))
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -89,10 +95,12 @@ def score_documents(
     texts = docs.select(
         F.col("doc_id").cast("bigint"), F.coalesce(held_out, F.lit(True)).alias("held_out"), whole_text().alias("text")
     )
-    tokenised = _tokenise(Blocks.of(texts, training.block_bytes), pieces)
-    tokenised = tokenised.withColumn("lot", draw("language model", training.seed, "doc_id", "log_counts"))
-    turn = f"if(held_out, 'none', string(pmod(lot, {training.n_rounds}))) AS turn"
-    tokenised = store(tokenised.selectExpr("*", turn), partition_by=["turn"])
+    blocks = Blocks.of(texts, training.block_bytes)
+    lot = draw("language model", training.seed, "doc_id", "log_counts")
+    # A block feeds only a few of the rounds, so its files stay large.
+    n_fed, training = training.n_rounds, training.for_corpus(blocks.count)
+    turn = f"if(held_out, 'none', string((block * {n_fed} + pmod(lot, {n_fed})) % {training.n_rounds})) AS turn"
+    tokenised = store(_tokenise(blocks, pieces).withColumn("lot", lot).selectExpr("* EXCEPT (block)", turn), ["turn"])
     model = _train(tokenised, pieces, training)
     id_type = _id_type(pieces)
 
@@ -156,7 +164,7 @@ def _tokenise(blocks: Blocks, pieces: PieceModel) -> DataFrame:
         replies = address(key_range, senders, counts=counts[word], n_ids=n_ids, ids=(ids, bounds_of(n_ids)))
         return replies.append_column("n_distinct", _on_first_row(np.count_nonzero(counts), replies.num_rows))
 
-    def describe_texts(_: int, docs: pa.Table, replies: pa.Table) -> pa.Table:
+    def describe_texts(block: int, docs: pa.Table, replies: pa.Table) -> pa.Table:
         _, _, word, bounds = vocabulary(docs)
         replies = replies.sort_by("sender")
         counts, n_ids = unpack(replies, "counts", np.int64)[0], unpack(replies, "n_ids", np.int32)[0]
@@ -171,12 +179,13 @@ def _tokenise(blocks: Blocks, pieces: PieceModel) -> DataFrame:
                 "log_counts": sums(np.log10(counts + 1)[word], bounds),
                 "ids": as_binary(np.insert(ids, id_bounds[1:], end_id), id_bounds + np.arange(len(bounds))),
                 "n_distinct": _on_first_row(replies["n_distinct"].to_numpy().sum(), docs.num_rows),
+                "block": np.full(docs.num_rows, block),
             }
         )
 
     words = blocks.send(send_words, message_schema("spellings", "lengths", "counts"))
-    replies = answer(words, describe_words, f"{message_schema('counts', 'n_ids', 'ids')}, n_distinct bigint")
-    return blocks.receive(replies, describe_texts, f"{_WORD_STATISTICS}, ids binary, n_distinct bigint")
+    replies = blocks.answer(words, describe_words, f"{message_schema('counts', 'n_ids', 'ids')}, n_distinct bigint")
+    return blocks.receive(replies, describe_texts, f"{_WORD_STATISTICS}, ids binary, n_distinct bigint, block bigint")
 
 
 def _on_first_row(total: int, n_rows: int) -> pa.Array:
@@ -200,11 +209,13 @@ def _train(tokenised: DataFrame, pieces: PieceModel, training: Training) -> Lang
     for turn in range(training.n_rounds):
         # One task per shard: hashing would give some tasks several, and the next turn waits for the slowest.
         shards = tokenised.where(f"turn = '{turn}'").select("lot", "ids", shard).repartitionById(n_shards, "shard")
-        model = replace(model, network=_train_round(shards, model, id_type, turn, training))
+        model = replace(model, network=_train_round(shards, n_shards, model, id_type, turn, training))
     return model
 
 
-def _train_round(shards: DataFrame, model: LanguageModel, id_type: np.dtype, turn: int, training: Training) -> Network:
+def _train_round(
+    shards: DataFrame, n_shards: int, model: LanguageModel, id_type: np.dtype, turn: int, training: Training
+) -> Network:
     """Train on each shard, and average the weights. Over all rounds, the learning rate falls steadily to nothing."""
     rates = tuple(training.learning_rate * (1 - done / training.n_rounds) for done in (turn, turn + 1))
 
@@ -213,14 +224,12 @@ def _train_round(shards: DataFrame, model: LanguageModel, id_type: np.dtype, tur
         windows = model.network.windows(model.symbol_of.take(ids), bounds)
         random = np.random.default_rng([training.seed, turn, key[0].as_py()])
         weights = model.network.trained(windows, training.steps_per_round, rates, random).weights
-        amounts = np.append(np.rint(weights / _WEIGHT_UNIT).astype(np.int64), 1)
-        return pa.table({"place": np.arange(len(amounts)), "amount": amounts})
+        return pa.table(partial_sum(0, key[0].as_py(), np.append(weights, 1)))
 
-    trained = shards.groupBy("shard").applyInArrow(train_shard, "place bigint, amount bigint")
-    totals = _add_up(trained, len(model.network.weights) + 1)
-    if totals[-1] == 0:
+    trained = shards.groupBy("shard").applyInArrow(train_shard, PARTIAL_SUM)
+    if not (totals := add_up_in_tree(trained, 1, n_shards, 2 * model.network.weights.nbytes)):
         return model.network
-    return replace(model.network, weights=(totals[:-1] * _WEIGHT_UNIT / totals[-1]).astype(np.float32))
+    return replace(model.network, weights=(totals[0][:-1] / totals[0][-1]).astype(np.float32))
 
 
 def _add_up(amounts: DataFrame, size: int) -> np.ndarray:

@@ -29,7 +29,7 @@ from railcast.llm.arrays import (
     scramble,
     starts_run,
 )
-from railcast.llm.blocks import BLOCK_BYTES, Blocks, Census, address, answer, message_schema, range_of, unpack
+from railcast.llm.blocks import BLOCK_BYTES, Blocks, Census, address, message_schema, range_of, unpack
 from railcast.llm.bwt import MAX_WINDOW, window_classes
 from railcast.llm.text import whole_text
 from railcast.sources.workspace import scratch_folder
@@ -68,8 +68,8 @@ def remove_repeated_substrings(
     steps = _Steps(min_bytes, max_docs_per_anchor, census, scratch_folder(docs.sparkSession))
 
     shared_anchors = census.take(blocks, steps.anchors_per_document, lambda n_docs: n_docs[:, 0] > 1)
-    pieces = blocks.receive(shared_anchors, steps.send_pieces, message_schema("pieces", "marks"))
-    marks = answer(pieces, steps.mark_repeats, message_schema("marks"))
+    pieces = blocks.follow_up(shared_anchors, steps.send_pieces, message_schema("pieces", "marks"))
+    marks = blocks.answer(pieces, steps.mark_repeats, message_schema("marks"))
     return blocks.receive(marks, steps.cut_texts, _RESULT)
 
 

@@ -7,6 +7,8 @@ import random
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,7 +32,9 @@ def network(request):
     return perturbed(Network.untrained(request.param, np.arange(9, 0, -1), end=3, seed=1))
 
 
-def test_the_gradient_equals_finite_differences(network):
+@pytest.mark.parametrize("scale", [1, 30], ids=["small weights", "clipped roots"])
+def test_the_gradient_equals_finite_differences(network, scale):
+    network.weights[: 9 * network.architecture.width] *= scale
     windows = network.windows(np.random.default_rng(2).integers(9, size=23), np.array([0, 1, 10, 23]))
     gradient = np.zeros_like(network.weights)
     network.evaluate(windows, gradient)
@@ -38,7 +42,27 @@ def test_the_gradient_equals_finite_differences(network):
         [replace(network, weights=network.weights + sign * nudge).evaluate(windows).sum() for sign in (-1, 1)]
         for nudge in 1e-6 * np.eye(len(gradient))
     ]
-    np.testing.assert_allclose(gradient, np.subtract(*np.transpose(nudged)) / 2e-6, atol=1e-6)
+    np.testing.assert_allclose(gradient, np.subtract(*np.transpose(nudged)) / 2e-6, atol=1e-6 * scale)
+
+
+def test_scores_equal_a_plain_pass_over_one_symbol_after_the_other(network):
+    def chances(roots: np.ndarray, prior: np.ndarray | int = 1) -> np.ndarray:
+        powers = roots.clip(0.2, 4) ** 32 * prior
+        return powers / powers.sum()
+
+    layers, symbols, total = network._layers(network.weights), np.random.default_rng(4).integers(9, size=19), 0
+    for place, target in enumerate(symbols):
+        context = layers.embedding[[*[network.end] * 3, *symbols][place // 4 * 4 : place + 3]]
+        nearness = np.exp(layers.distance[len(context) - 1 :: -1])
+        shares = chances(1 + context @ (context[-1] @ layers.query_key) / 32, nearness)
+        update = context[-1] @ layers.direct + shares @ context @ layers.value
+        state = context[-1] + update / (1 + abs(update))
+        number = np.searchsorted(network.class_bounds, target, "right") - 1
+        own = slice(*network.class_bounds[number : number + 2])
+        of_classes = chances(np.exp(layers.class_bias / 32) + layers.class_out @ state / 32)
+        of_members = chances(np.exp(layers.symbol_bias[own] / 32) + layers.symbol_out[own] @ state / 32)
+        total += math.log(of_classes[number] * of_members[target - own.start])
+    assert network.log_probabilities(symbols, np.array([0, 19]))[0] == pytest.approx(total)
 
 
 def test_many_windows_together_give_what_they_give_one_by_one(network):
@@ -92,6 +116,18 @@ def test_the_job_has_the_word_model_of_its_sql_and_generalises(spark, small_dir)
     per_subword = totals.score / totals.n_subwords
     assert -2.1 < per_subword[True] < 0 and per_subword[True] > per_subword[False] - 0.3
 
+    texts = pq.read_table(f"{small_dir}/documents.parquet").join(scored, "doc_id").to_pandas()
+    ids = {
+        held_out: PieceModel.load().encode(pa.array(map(" ".join, map(words_of, own))), add_end=True).flatten()
+        for held_out, own in texts.groupby("held_out").text
+    }
+    counts = np.bincount(ids[False], minlength=32_000) + 0.01
+    assert per_subword[True] > 0.9 * np.log10(counts / counts.sum())[ids[True]].mean()
+
+
+def test_a_larger_corpus_gets_more_rounds():
+    assert [Training().for_corpus(n_blocks).n_rounds for n_blocks in (1, 800, 80_000, 8_000_000)] == [4, 10, 100, 1000]
+
 
 def test_word_order_is_learnt_alike_on_any_partitioning(spark, strict_spark):
     cycle, chance = "red green blue black white brown".split(), random.Random(1)
