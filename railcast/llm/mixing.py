@@ -51,7 +51,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     A null text has size 0, and a null source is a source of its own. A source without words gets no copies. Repeated
     rows and rows without an id are sampled like any other. Ties in size are broken by a seeded hash, so reruns agree.
-    An empty table gives an empty plan, and other columns are ignored.
+    A very long text is taken whole or not at all, so its source may miss the target by up to its size. An empty table
+    gives an empty plan, and other columns are ignored.
     """
     return _plan(docs, recipe).select("identity.doc_id", "origin.source", "size", "source_size", "target", "copies")
 

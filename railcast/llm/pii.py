@@ -201,7 +201,8 @@ def find_personal_data(
 
     Positions count code points from 0, and the end is exclusive. Findings are sorted by start and then by ``rank``,
     the place of their recogniser; those of different kinds may overlap. Each row is searched by itself and in full, so
-    ids may be null or repeated. Null and empty texts have no findings. An input column ``findings`` is replaced.
+    ids may be null or repeated. Null and empty texts have no findings. An input column ``findings`` is replaced, and
+    an empty table stays empty.
     """
 
     def search(text: Column) -> Column:

@@ -103,20 +103,19 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenised(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Each document's piece ``ids``, closed by the end id, with their number and digests of them and of their text."""
-    encoded = encode_documents(docs.select("doc_id", "text"), PieceModel.load(model_path), and_back=True)
-    return encoded.selectExpr(
-        "doc_id",
-        "bigint(size(ids)) AS n_tokens",
-        "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-        "ids",
-    )
+    """``docs`` with piece ``ids`` for their text, closed by the end id, their number, and digests of ids and text."""
+    encoded = encode_documents(docs, PieceModel.load(model_path), and_back=True)
+    summaries = {
+        "n_tokens": F.expr("bigint(size(ids))"),
+        "ids_sha256": F.expr("sha2(array_join(CAST(ids AS array<string>), ' '), 256)"),
+        "decoded_sha256": F.expr("sha2(decoded, 256)"),
+    }
+    return encoded.withColumns(summaries).drop("decoded")
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode each document into SentencePiece ids and decode them again, giving digests of both."""
-    return tokenised(read_corpus_table(spark, data_dir, "documents"), model_path).drop("ids")
+    return tokenised(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), model_path).drop("ids")
 
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:

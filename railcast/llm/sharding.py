@@ -34,7 +34,7 @@ def shuffle_into_shards(
     The shards' row counts are at most one apart, and the order depends on the rows and the seed alone. Nulls are
     kept as they are, and input columns named ``shard`` or ``slot`` are replaced. Equal texts with different ids are
     scattered independently. Rows that agree in all of ``key`` each get a slot, but share a bucket: add a column that
-    tells them apart if they are many. An empty table stays empty.
+    tells them apart if they are many. A very long text stays whole, in one slot. An empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1.")

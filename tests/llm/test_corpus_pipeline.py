@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+import random
 import re
 from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.comparison import files_under
-from tests.llm.corpus import ODD_TEXTS, similar_by_brute_force, words_of
+from tests.comparison import files_under, rows
+from tests.llm.corpus import ODD_TEXTS, documents, prose, similar_by_brute_force, with_clashing_columns, words_of
 
 
 def test_every_stage_takes_effect_and_a_rerun_repeats_none(spark, small_dir, tmp_path):
@@ -43,3 +46,18 @@ def test_every_stage_takes_effect_and_a_rerun_repeats_none(spark, small_dir, tmp
     written = files_under(tmp_path / "run")
     assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "run")).count() == len(encoded)
     assert files_under(tmp_path / "run") == written
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_every_stage_takes_a_very_long_text_clashing_columns_and_an_empty_table(spark, small_dir, name, stage):
+    long = prose(random.Random(1), 60_000)
+    records = [(5000, long, None), *((doc_id, text, "odd") for doc_id, text in enumerate(ODD_TEXTS, start=5001))]
+    docs = with_clashing_columns(documents(spark, records, "doc_id bigint, text string, source string"))
+    result, of_nothing = stage(spark, docs, small_dir), stage(spark, docs.limit(0), small_dir)
+    assert of_nothing.isEmpty() and of_nothing.columns == result.columns
+
+    kept = result.where("doc_id = 5000")
+    if name == "encoding":
+        assert rows(kept, "decoded_sha256", "score") == [(hashlib.sha256(long.encode()).hexdigest(), "extra")]
+    else:
+        assert result.columns == docs.columns and set(rows(kept, "text", "score")) == {(long, "extra")}

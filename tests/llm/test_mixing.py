@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from railcast.functions.draws import draw_fraction
 from railcast.llm.mixing import Recipe, mix, plan_mix
 from railcast.llm.queries import MIX_RECIPE, mix_sources
 from tests.comparison import rows
@@ -59,3 +62,16 @@ def test_odd_rows_are_mixed_with_all_their_columns(strict_spark):
 
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix(documents(spark, [], SCHEMA), MIX_RECIPE).count() == 0
+
+
+def test_copies_are_the_whole_numbers_crossed_in_a_plain_walk_through_each_source(strict_spark):
+    sizes = {source: range(first, 200, 3) for first, source in enumerate("abc", 1)}
+    docs = documents(strict_spark, [(size, "w " * size, source) for source in sizes for size in sizes[source]], SCHEMA)
+    recipe, expected = Recipe({"a": 3, "b": 1, "c": 2}, volume=1.2), []
+    offsets = dict(docs.select("source", draw_fraction("mix offset", recipe.seed, F.struct("source"))).collect())
+    for source, own in sizes.items():
+        per_document, reached = 1.2 * sum(range(200)) * recipe.weights[source] / 6 / sum(own), offsets[source]
+        for size in own:
+            expected.append((size, math.floor(reached + per_document) - math.floor(reached)))
+            reached += per_document
+    assert rows(plan_mix(docs, recipe), "doc_id", "copies") == sorted(expected)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 
+from railcast.functions.draws import draw
 from railcast.llm.queries import shuffled_shards
 from railcast.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 from tests.comparison import rows
@@ -51,3 +53,21 @@ def test_odd_rows_each_get_a_slot(strict_spark):
 
 def test_an_empty_table_gives_no_shards(spark, tmp_path):
     assert write_shards(shuffle_into_shards(documents(spark, []), 3), str(tmp_path / "shards")).count() == 0
+
+
+def test_the_job_describes_each_text(spark, small_dir):
+    docs = pq.read_table(f"{small_dir}/documents.parquet").sort_by("doc_id").to_pylist()
+    texts = {doc["doc_id"]: (doc["text"] or "").encode() for doc in docs}
+    listed = rows(shuffled_shards(spark, small_dir).drop("shard", "slot"))
+    assert listed == [(doc_id, len(text) + 16, zlib.crc32(text), "rows", None) for doc_id, text in texts.items()]
+
+
+def test_the_order_equals_two_passes_over_a_plain_list(spark):
+    docs, n_buckets = documents(spark, [(doc_id, "x" * 36) for doc_id in range(200)]), 200 * (36 + 64) // 3000 + 1
+    buckets, expected = [[] for _ in range(n_buckets)], []
+    for lot, doc_id in sorted(docs.select(draw("shard bucket", 7, "doc_id", "text"), "doc_id").collect()):
+        buckets[lot % n_buckets].append(doc_id)
+    for number, bucket in enumerate(buckets):
+        expected += fisher_yates(bucket, np.random.default_rng([7, number]))
+    found = rows(shuffle_into_shards(docs, 4, seed=7, bucket_bytes=3000), "shard", "slot", "doc_id")
+    assert found == [(*divmod(place, 50), doc_id) for place, doc_id in enumerate(expected)]
