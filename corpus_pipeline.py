@@ -40,7 +40,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into SentencePiece ids, with a digest of the text that they decode to."""
+    """Turn every row into SentencePiece ids, with a digest of the text that they decode to.
+
+    A null or empty text gives the end id alone, a long one is encoded whole, and repeated rows each are. Other columns
+    stay, unless a new one has their name. An empty table stays empty.
+    """
     return tokenised(docs)
 
 
