@@ -68,6 +68,7 @@ _INPUTS = {
     **{f"condition_from_{code}": f"weather_condition_code >= {code}" for code in (7, 14, 23)},
 }
 INPUT_NAMES = tuple(_INPUTS)
+REMAINING_FEATURES = tuple(name for name in FEATURES if name not in INPUT_NAMES)
 
 # Codes number the weekdays that occur alphabetically, so these are Saturday and Sunday where a month has all seven.
 _USUAL_WEEKEND_CODES = [2, 3]

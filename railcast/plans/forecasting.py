@@ -20,7 +20,13 @@ from railcast.models.experiments import (
     train_on_months,
 )
 from railcast.models.forecaster import DelayForecaster, train_candidates
-from railcast.models.history import INPUT_NAMES, WEATHER_FEATURES, describe_history, inputs_made_from
+from railcast.models.history import (
+    INPUT_NAMES,
+    REMAINING_FEATURES,
+    WEATHER_FEATURES,
+    describe_history,
+    inputs_made_from,
+)
 from railcast.models.importance import IMPORTANCE_FIELDS, permutation_importance
 from railcast.models.regression import Candidate
 from railcast.models.search import TRIAL_STOPPING, TRIALS, draw_settings
@@ -197,7 +203,7 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest a forecaster that takes all features, and rank them by how much shuffling each one raises its error."""
     earlier, latest = split_off_latest(read_table(spark, data_dir, "training_rows"))
-    effects, further = CodeEffects.fit(earlier), [name for name in FEATURES if name not in INPUT_NAMES]
+    effects, further = CodeEffects.fit(earlier), REMAINING_FEATURES
     training, scored = (midway_samples(effects.apply(rows), ["features"]) for rows in (earlier, latest))
     described = partial(describe_history, further=further)
     forecaster = DelayForecaster.fit(stage(described(training)), names=[*INPUT_NAMES, *further])
