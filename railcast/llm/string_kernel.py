@@ -156,11 +156,17 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     """The coefficients, intercept last, of a mildly penalised logistic regression with weighted rows."""
     design = np.column_stack([features, np.ones(len(features))])
     penalty = np.diag(np.append(np.full(features.shape[1], 0.2), 1e-2))
+
+    def loss(coefficients: np.ndarray) -> float:
+        logits = design @ coefficients
+        return weights @ (np.logaddexp(0, logits) - labels * logits) + coefficients @ penalty @ coefficients / 2
+
     coefficients = np.zeros(design.shape[1])
     for _ in range(_MAX_NEWTON_STEPS):
         chances = logistic(design @ coefficients)
         curvature = (design.T * (weights * chances * (1 - chances))) @ design + penalty
-        coefficients += np.linalg.solve(curvature, (weights * (labels - chances)) @ design - penalty @ coefficients)
+        step = np.linalg.solve(curvature, (weights * (labels - chances)) @ design - penalty @ coefficients)
+        coefficients = min((coefficients + share * step for share in 0.5 ** np.arange(10)), key=loss)
     return coefficients
 
 
