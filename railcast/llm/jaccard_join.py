@@ -3,7 +3,7 @@
 1. Documents with equal sets are reduced to one.
 2. A census counts the ``pigeonhole`` signatures of the whole corpus. Each set then probes the shortest inverted lists
    that still guarantee to find its partners; most sets find enough empty ones and are done.
-3. The members of long lists are compared with a few pivots, which connects a group of near copies at linear cost.
+3. Each set is compared with a few pivots of its lists, which connects a group of near copies at linear cost.
 4. The sets are packed into parts of bounded size. Two parts make a tile if they share a list in which they aren't yet
    connected, and one task counts the shared shingles of its pairs. So pairs are never rows, and no link that could
    change a component is lost.
@@ -30,6 +30,7 @@ from railcast.llm.skew import join_salted
 from railcast.llm.tables import store, without_ids
 from railcast.llm.text import in_slices, whole_text
 from railcast.operators.lookups import join_by_shuffle
+from railcast.sources.tables import empty_table
 
 PART_SHINGLES = 400_000
 
@@ -38,6 +39,9 @@ _MIN_LOAD = 400
 _SLAB_SHINGLES = 2048
 _PIVOTS_PER_SET = 3
 
+# A pivot's tile has one set on one side, so it gains nothing from being large.
+_PIVOT_TILES_PER_PART = 16
+
 
 def similarity_classes(
     docs: DataFrame,
@@ -66,10 +70,11 @@ def similarity_classes(
     marks = classes.selectExpr("id AS doc_id", "string(NULL) AS text")
     entries = _meet_in_lists(Blocks.of(texts.unionByName(marks), block_bytes), similarity)
     tiling = _Tiling(texts.withColumnRenamed("doc_id", "id"), classes, similarity, part_shingles)
-    stars = None if count_links else tiling.connect_crowds(entries)
-    reports = tiling.verify(tiling.plan(entries, stars))
-    if stars is not None:
-        reports = reports.union(stars.selectExpr("id", "0L", "component_id"))
+    if count_links:
+        reports = tiling.verify(tiling.plan(entries))
+    else:
+        stars, entries = tiling.connect_through_pivots(entries)
+        reports = tiling.verify(tiling.plan(entries)).union(stars.selectExpr("id", "0L", "component_id"))
 
     linked = join_salted(filled.drop("n_shingles"), with_components(classes, reports), "digest", "weight", "doc_id")
     alone = sets.where("n_shingles = 0").selectExpr("doc_id", "n_shingles", "doc_id", "0L")
@@ -138,14 +143,18 @@ class _Lists:
 
 
 def _meet_in_lists(blocks: Blocks, similarity: Similarity) -> DataFrame:
-    """The entries of the lists in which a probe finds another set, with each list's length and smallest id."""
+    """The entries of the lists in which a probe finds another set, with each list's length, first id and pivot."""
     lists = _Lists(similarity, Census(blocks.count, n_kinds=2))
     counts = lists.census.take(blocks, lists.keys, lambda n: (n[:, 0] > 1) | (n[:, 0] > 0) & (n[:, 1] > 0))
     entries = store(blocks.receive(counts, lists.entries, "list bigint, id bigint, probes boolean, is_posted boolean"))
     summary = entries.groupBy("list").agg(
-        F.expr("count(*) AS length"), F.expr("min(id) AS first_id"), F.expr("any(probes) AND any(is_posted) AS is_hit")
+        F.expr("count(*) AS length"),
+        F.expr("min(id) AS first_id"),
+        F.expr("min_by(id, xxhash64(list, id)) AS pivot"),
+        F.expr("any(probes) AND any(is_posted) AS is_hit"),
     )
-    return store(join_salted(entries, summary.where("is_hit AND length > 1").drop("is_hit"), "list", "length", "id"))
+    met = store(join_salted(entries, summary.where("is_hit AND length > 1").drop("is_hit"), "list", "length", "id"))
+    return met.selectExpr("*", "bigint(NULL) AS star", "false AS is_major")
 
 
 @dataclass(frozen=True)
@@ -162,37 +171,35 @@ class _Tiling:
         similarity, tiles = self.similarity, join_by_shuffle(visits, self.texts, ["id"]).groupBy("low", "high")
         return tiles.applyInArrow(lambda tile: _verify(tile, similarity), TILE_REPORT)
 
-    def connect_crowds(self, entries: DataFrame) -> DataFrame | None:
-        """The components, or *stars*, that come of comparing sets with a random pivot of each of their longest lists.
+    def connect_through_pivots(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Compare each set with a random pivot of each of its longest lists.
 
-        New pivots are drawn for those not yet connected with theirs, as long as their number falls fast. Without long
-        lists there are no stars.
+        Returns the components, or *stars*, that come of it, and the entries of the lists that hold more than one. Where
+        many are left outside a list's largest star, new pivots are drawn for as long as their number falls fast.
         """
-        crowd = self.part_shingles // _MIN_LOAD // 4
-        crowded, stars, n_before = entries.where(F.col("length") > crowd).select("list", "length", "id"), None, inf
+        stars = empty_table(entries.sparkSession, {"id": "bigint", "component_id": "bigint"})
+        trying, n_before = entries, inf
         for attempt in count():
-            members = _with_stars(crowded, stars).withColumn("star", F.coalesce("star", "id"))
-            drawn = F.expr(f"min_by((id, star), xxhash64(list, id, {attempt})) AS pivot")
-            pivots = members.groupBy("list", "length").agg(drawn)
-            paired = join_salted(members.drop("length"), pivots, "list", "length", "id")
             longest_first = "row_number() OVER (PARTITION BY id ORDER BY length DESC, list) AS choice"
-            trials = paired.where("star != pivot.star").selectExpr("id", "pivot.id AS home", longest_first)
-            trials = store(trials.where(f"choice <= {_PIVOTS_PER_SET}").select("id", "home").distinct())
-            if not crowd < (n_trials := trials.count()) < 0.75 * n_before:
-                return stars
-
-            parts = store(self._in_parts(trials))
+            trials = trying.where("id != pivot").selectExpr("id", "pivot AS home", longest_first)
+            trials = trials.where(f"choice <= {_PIVOTS_PER_SET}").select("id", "home").distinct()
             sides = "stack(2, id, part, home, xxhash64(home)) AS (id, part)"
+            parts = self._in_parts(trials, max(self.part_shingles // _PIVOT_TILES_PER_PART, 1))
             visits = parts.selectExpr(sides, "1L AS weight", "xxhash64(home) AS low", "part AS high").distinct()
-            links = self.verify(visits).selectExpr("id AS a", "root AS b")
-            stars, n_before = connected_components(store(links if stars is None else links.union(stars))), n_trials
+            stars = connected_components(store(self.verify(visits).selectExpr("id AS a", "root AS b").union(stars)))
+
+            entries = store(_unsettled_lists(entries, stars, attempt))
+            trying = entries.where(f"n_outside > {self.part_shingles // _MIN_LOAD} AND pivot IS NOT NULL")
+            if not 0 < (n_left := trying.where("NOT is_major").count()) < 0.75 * n_before:
+                return stars, entries
+            n_before = n_left
 
-    def plan(self, entries: DataFrame, stars: DataFrame | None) -> DataFrame:
+    def plan(self, entries: DataFrame) -> DataFrame:
         """The visits that bring together all who share a list, unless both are in its largest star."""
-        entries = _without_settled_lists(entries, stars)
         # A star has parts of its own, which then needn't meet each other.
         homes = entries.groupBy("id").agg(F.expr("coalesce(~min(star), min(first_id)) AS home"))
-        placed = store(join_by_shuffle(entries.drop("first_id", "star"), self._in_parts(homes).drop("home"), ["id"]))
+        members = entries.select("list", "length", "id", "probes", "is_posted", "is_major")
+        placed = store(join_by_shuffle(members, self._in_parts(homes, self.part_shingles).drop("home"), ["id"]))
         sides = placed.groupBy("list", "length", "is_major", F.col("part").alias("other")).agg(
             F.expr("any(probes) AS other_probes"), F.expr("any(is_posted) AS other_is_posted")
         )
@@ -204,33 +211,33 @@ class _Tiling:
         visits = met.selectExpr("id", "weight", "part", "least(part, other) AS low", "greatest(part, other) AS high")
         return visits.distinct()
 
-    def _in_parts(self, homes: DataFrame) -> DataFrame:
+    def _in_parts(self, homes: DataFrame, part_shingles: int) -> DataFrame:
         """Divide the sets of each ``home`` into parts of about ``part_shingles``."""
         homes = store(join_by_shuffle(homes, self.classes.select("id", "n_shingles", "weight"), ["id"]))
         sizes = homes.groupBy("home").agg(
             F.expr("count(*) AS n_sets"),
-            F.expr(f"sum(greatest(n_shingles, {_MIN_LOAD})) div {self.part_shingles} + 1 AS n_parts"),
+            F.expr(f"sum(greatest(n_shingles, {_MIN_LOAD})) div {part_shingles} + 1 AS n_parts"),
         )
         parts = join_salted(homes, sizes, "home", "n_sets", "id")
         return parts.selectExpr("id", "weight", "home", "xxhash64(home, pmod(xxhash64(id), n_parts)) AS part")
 
 
-def _with_stars(entries: DataFrame, stars: DataFrame | None) -> DataFrame:
-    """Add the component that each set is known to be in, as ``star``; null if it has no link yet."""
-    if stars is None:
-        return entries.withColumn("star", F.expr("bigint(NULL)"))
-    return join_by_shuffle(entries, stars.selectExpr("id", "component_id AS star"), ["id"], "left")
+def _unsettled_lists(entries: DataFrame, stars: DataFrame, attempt: int) -> DataFrame:
+    """The entries of the lists that hold more than one ``star``, which is null for a set without links so far.
 
-
-def _without_settled_lists(entries: DataFrame, stars: DataFrame | None) -> DataFrame:
-    """The entries of the lists that hold more than one star. An entry ``is_major`` if its star is the largest there."""
-    starred = _with_stars(entries, stars)
-    if stars is None:
-        return starred.withColumn("is_major", F.lit(False))
-    counts = starred.where("star IS NOT NULL").groupBy("list", F.col("length").alias("n_members"), "star").count()
-    majors = store(counts.groupBy("list", "n_members").agg(F.expr("max((count, star)) AS major")))
-    open_lists = join_salted(starred, majors, "list", "n_members", "id", "left").where("NOT major.count <=> length")
-    return open_lists.select(*starred.columns, F.expr("(star = major.star) IS TRUE AS is_major"))
+    An entry ``is_major`` in its list's largest star, and has a new ``pivot`` unless that is in its own.
+    """
+    members = entries.select("list", "length", "first_id", "id", "probes", "is_posted")
+    starred = store(join_by_shuffle(members, stars.selectExpr("id", "component_id AS star"), ["id"], "left"))
+    lot = f"min((xxhash64(list, id, {attempt}) AS lot, id, star)) AS drawn"
+    by_star = starred.groupBy("list", "length", "star").agg(F.expr("count(star) AS size"), F.expr(lot))
+    lists = by_star.groupBy("list", "length").agg(F.expr("max((size, star)) AS major"), F.expr("min(drawn) AS drawn"))
+    return join_salted(starred.drop("length"), lists.where("major.size < length"), "list", "length", "id").selectExpr(
+        *starred.columns,
+        "(star = major.star) IS TRUE AS is_major",
+        "length - major.size AS n_outside",
+        "if(star = drawn.star, NULL, drawn.id) AS pivot",
+    )
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
