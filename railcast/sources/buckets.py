@@ -18,7 +18,7 @@ MAX_BUCKETS = 100_000
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
     """Spark knows buckets only of catalog tables. These are external, so dropping the entry leaves the files."""
-    name = f"buckets_{uuid4().hex}"
+    name = f"spark_catalog.default.buckets_{uuid4().hex}"
     try:
         yield name
     finally:

@@ -77,7 +77,8 @@ def _read_by_schema(
     # A row per file, of which there are a dozen a year.
     names = [(file.uri.rpartition("/")[2], file.source_id, file.number) for file in files]
     sources = small_table(spark, names, {"file_name": "string", "source_id": "string", "number": "bigint"})
-    return reduce(DataFrame.union, scans).join(F.broadcast(sources), "file_name")
+    named = reduce(DataFrame.union, scans).join(F.broadcast(sources), "file_name", "left")
+    return named.withColumn("source_id", F.expr("coalesce(source_id, raise_error(file_name || ' was not listed'))"))
 
 
 def read_monthly_files(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:

@@ -57,7 +57,7 @@ def test_journeys_are_rebuilt_from_buckets_without_shuffling_sorting_or_parsing_
         steps = [name for name in ("Exchange", "Sort", "Generate", "Window") if nodes(rebuilt, name, "row_order")]
     assert steps == ["Window"]
     assert_same_table(rebuilt.toArrow(), run_sql(sql_statements()["rebuild_journeys"], small_dir))
-    assert not [table for table in spark.catalog.listTables() if table.name.startswith("stops_by_journey")]
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("buckets_")]
 
 
 def test_enrichment_reads_the_buckets_in_place(spark, small_dir, stops_dir):
