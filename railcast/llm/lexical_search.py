@@ -22,6 +22,7 @@ from railcast.llm.arrays import as_binary, bounds_of, owners_of, starts_run
 from railcast.llm.maxscore import MEMBER, PLACE, POSTING, ROSTER, Ranking, Segment, Term
 from railcast.llm.tables import store
 from railcast.llm.text import TERM, in_slices, lower_terms, whole_text
+from railcast.operators.bloom import likely_matching
 from railcast.operators.lookups import Lookup
 from railcast.sources.files import read_json, write_json
 from railcast.sources.schemas import ddl
@@ -112,7 +113,7 @@ class LexicalIndex:
         lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
         terms = F.explode(F.regexp_extract_all(lowered, F.lit(TERM), 0)).alias("key")
         asked = queries.select(F.col("query_id").cast("bigint"), terms)
-        held = Lookup.of(asked.select("key").distinct()).matching(self.lists, ["key"], spread_by=["segment"])
+        held = _fetch(self.lists, asked.select("key").distinct())
         weights = held.groupBy("key").agg(self.ranking.weight(F.sum("n_docs")).alias("weight")).where("weight > 0")
         weighted = Lookup.of(weights).join_to(asked, ["key"], "inner", spread_by=["query_id"])
         return weighted.groupBy("query_id").agg(F.expr("sort_array(collect_set(struct(weight, key))) AS terms"))
@@ -128,11 +129,17 @@ class LexicalIndex:
         asked = F.collect_list(F.struct(*blocks.drop("block").columns)).alias("asked")
         with_rosters = blocks.groupBy("block").agg(asked).withColumn("key", F.lit(ROSTER))
         needed = blocks.selectExpr("block", f"explode({keys}) AS key").distinct()
-        wanted = Lookup.of(with_rosters.unionByName(needed, allowMissingColumns=True))
-        fetched = wanted.join_to(lists.drop("n_docs"), ["key"], "inner", spread_by=["segment"])
+        fetched = _fetch(lists.drop("n_docs"), with_rosters.unionByName(needed, allowMissingColumns=True))
         return fetched.groupBy("segment", "block").applyInArrow(visit, schema)
 
 
+def _fetch(lists: DataFrame, requests: DataFrame) -> DataFrame:
+    """``lists`` joined to the ``requests`` for their key. If that takes a shuffle, few others go through it."""
+    wanted = Lookup.of(requests)
+    likely = lists if wanted.fits else likely_matching(lists, Lookup.of(wanted.table.select("key").distinct()), ["key"])
+    return wanted.join_to(likely, ["key"], "inner", spread_by=["segment"])
+
+
 def _in_blocks(asked: DataFrame, terms_per_block: int) -> DataFrame:
     asked = checkpoint(asked)
     n_blocks = (asked.agg(F.sum(F.size("terms"))).first()[0] or 0) // terms_per_block + 1
