@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from railcast.catalog import sql_statements
+from railcast.catalog import jobs, sql_statements
 from railcast.operators import stops as stop_operators
 from railcast.operators.bloom import likely_matching
 from railcast.operators.enrichment import ENRICHED_FIELDS, enrich
@@ -22,6 +22,7 @@ from railcast.session import configured
 from railcast.sources.csv_files import read_csv
 from railcast.sources.schemas import TABLES, TRAINING_FIELDS
 from tests.comparison import assert_same_table, rows, run_sql
+from tests.railway import write_tables
 
 WITHOUT_REPLANNING = {"spark.sql.adaptive.enabled": "false"}
 
@@ -123,3 +124,8 @@ def test_narrowed_enriched_months_have_the_listed_types_and_the_same_values(spar
             assert str(narrow[name].type) == names[kind] and narrow[name].to_pylist() == wide[name].to_pylist()
             n_nulls += narrow[name].null_count
     assert n_nulls and {"tinyint", "smallint", "double"} <= {kind for *_, kind in listed}
+
+
+@pytest.mark.parametrize("name", ["enrich_bucketed_stops", "export_sorted_months", "preceding_train_delay"])
+def test_empty_tables_give_empty_results(spark, tmp_path, name):
+    assert jobs()[name](spark, write_tables(tmp_path, **dict.fromkeys(TABLES, []))).count() == 0

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from railcast.catalog import jobs, sql_statements
+from railcast.sources.schemas import TABLES
 from railcast.sources.tables import read_table
 from railcast.streaming.forecasts import stream_next_stop_forecasts
 from railcast.streaming.journeys import stream_journey_progress, stream_valid_journeys
@@ -157,3 +158,8 @@ def test_live_forecasts_beat_the_baseline_and_cover_each_report_once(spark, tmp_
     assert sorted(reports) == [report for report in next_delays if report[1] >= 0]
     actual = [next_delays[report] for report in reports]
     assert (forecasts["predicted"] - actual).abs().mean() < 0.5 * (forecasts["baseline"] - actual).abs().mean()
+
+
+@pytest.mark.parametrize("name", ["stream_valid_journeys", "stream_delay_episodes", "stream_stop_weather"])
+def test_a_batch_without_rows_changes_nothing(spark, tmp_path, name):
+    assert jobs()[name](spark, write_tables(tmp_path, **dict.fromkeys(TABLES, []))).count() == 0
