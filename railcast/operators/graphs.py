@@ -1,4 +1,4 @@
-"""Connectivity and shortest paths over the links between stations.
+"""Connectivity and shortest paths over links, such as those between stations.
 
 Traffic is first reduced to distinct links, whose number depends on the network alone. The searches over them are
 repeated joins, so no task has to hold a whole graph.
@@ -6,10 +6,13 @@ repeated joins, so no task has to hold a whole graph.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railcast.operators.lookups import Lookup
+from railcast.operators.salting import join_salted
 from railcast.sources.workspace import checkpoint, stage
 
 
@@ -19,37 +22,36 @@ def connected_components(links: DataFrame, graph: str) -> DataFrame:
     ``links`` has the bigint ends ``a`` and ``b``; a lone node is a link to itself. Each ``node`` gets the lowest node
     of its component as ``component_id``, and the ``component_size``.
     """
-    # Inside a struct, a null graph joins like any other.
-    labels = _label_nodes(links.selectExpr(f"struct({graph}) AS graph", "a", "b"))
-    components = labels.groupBy("graph", "label").agg(
-        F.expr("min(node) AS component_id"), F.expr("count(*) AS component_size")
-    )
-    labelled = Lookup.of(components).join_to(labels, ["graph", "label"], spread_by=["node"])
-    return labelled.select("graph.*", "node", "component_id", "component_size")
-
-
-def _label_nodes(links: DataFrame) -> DataFrame:
-    """Give connected nodes the same ``label``, merging nodes into neighbours until no link is left."""
-    links = _distinct_links(links)
-    labels = links.selectExpr("graph", "explode(array(a, b)) AS node").distinct().selectExpr("*", "node AS label")
-    links, level = links.where("a != b"), 0
-    while not links.isEmpty():
-        level += 1
-        # A random choice among itself and its neighbours shrinks even a long line by a steady factor.
-        choices = links.selectExpr("graph", "stack(4, a, a, a, b, b, a, b, b) AS (old, new)")
-        merges = Lookup.of(choices.groupBy("graph", "old").agg(F.expr(f"min_by(new, xxhash64({level}, new)) AS new")))
-        labels = checkpoint(_relabel(labels, merges, "label", "node"))
-        links = _distinct_links(_relabel(_relabel(links, merges, "a", "b"), merges, "b", "a").where("a != b"))
-    return labels
+    # Paired with their graph, which may be null, the nodes of all graphs are searched as one.
+    ends = (f"named_struct('graph', {graph}, 'node', {end}) AS {end}" for end in ("a", "b"))
+    links = stage(links.select(graph, "a", "b").distinct().selectExpr(*ends))
+    alone = links.selectExpr("stack(2, a, a, b, b) AS (id, component_id)")
+    labels = alone.union(lowest_reachable(links)).groupBy("id").agg(F.expr("min(component_id) AS root"))
+    sizes = Lookup.of(labels.groupBy("root").agg(F.expr("count(*) AS component_size")))
+    labelled = sizes.join_to(labels, ["root"], spread_by=["id"])
+    return labelled.selectExpr(f"id.graph AS {graph}", "id.node", "root.node AS component_id", "component_size")
 
 
-def _distinct_links(links: DataFrame) -> DataFrame:
-    return stage(links.selectExpr("graph", "least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def lowest_reachable(links: DataFrame, store: Callable[[DataFrame], DataFrame] = stage) -> DataFrame:
+    """Each ``id`` that ``links`` (``a``, ``b``) joins to another, and the lowest it can reach as ``component_id``.
 
-
-def _relabel(table: DataFrame, merges: Lookup, column: str, spread_by: str) -> DataFrame:
-    merged = merges.select("graph", f"old AS {column}", "new").join_to(table, ["graph", column], spread_by=[spread_by])
-    return merged.withColumn(column, F.coalesce("new", column)).drop("new")
+    Every node hooks onto its lowest neighbour, and every link moves up to the parents of its ends, until only stars
+    are left. Paths halve with each pass, whose results ``store`` writes, and the links of a hub are salted.
+    """
+    links = links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+    while True:
+        ends = links.selectExpr("stack(2, a, b, b, a) AS (id, other)")
+        nodes = ends.groupBy("id").agg(
+            F.expr("least(id, min(other)) AS parent"), F.expr("max(other) AS highest"), F.expr("count(*) AS degree")
+        )
+        nodes = store(nodes)
+        if nodes.where("parent NOT IN (id, highest)").isEmpty():
+            return nodes.selectExpr("id", "parent AS component_id")
+        for end, other in (("a", "b"), ("b", "a")):
+            parents = nodes.selectExpr(f"id AS {end}", f"parent AS above_{end}", "degree")
+            links = join_salted(links, parents, end, "degree", other).drop("degree")
+        moved = links.selectExpr("if(b = above_a, a, above_a) AS a", "above_b AS b").where("a != b")
+        links = store(moved.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
