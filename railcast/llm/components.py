@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railcast.llm.skew import join_salted
 from railcast.llm.tables import store
+from railcast.operators.graphs import lowest_reachable
 from railcast.operators.lookups import join_by_shuffle
 
 TILE_REPORT = "id bigint, n_links bigint, root bigint"
@@ -46,31 +46,9 @@ def tile_sides(members: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def with_components(classes: DataFrame, reports: DataFrame) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to ``classes`` of ``weight`` identical rows, the smallest of them ``id``."""
     reports = store(reports)
-    components = connected_components(reports.selectExpr("id AS a", "root AS b"))
+    components = lowest_reachable(reports.selectExpr("id AS a", "root AS b"), store)
     facts = reports.select("id", "n_links").unionByName(components, allowMissingColumns=True)
     linked = facts.groupBy("id").agg(F.sum("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     return join_by_shuffle(classes, linked, ["id"], "left").withColumns(
         {"n_links": F.expr("coalesce(n_links, 0) + weight - 1"), "component_id": F.coalesce("component_id", "id")}
     )
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``id`` that ``links`` joins to another in its columns ``a`` and ``b``, the smallest it can reach.
-
-    Every node hooks onto its smallest neighbour, and every link moves up to the parents of its ends, until only stars
-    are left. Paths halve with each pass, and the links of a hub are salted.
-    """
-    links = links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-    while True:
-        ends = links.selectExpr("stack(2, a, b, b, a) AS (id, other)")
-        nodes = ends.groupBy("id").agg(
-            F.expr("least(id, min(other)) AS parent"), F.expr("max(other) AS highest"), F.expr("count(*) AS degree")
-        )
-        nodes = store(nodes)
-        if nodes.where("parent NOT IN (id, highest)").isEmpty():
-            return nodes.selectExpr("id", "parent AS component_id")
-        for end, other in (("a", "b"), ("b", "a")):
-            parents = nodes.selectExpr(f"id AS {end}", f"parent AS above_{end}", "degree")
-            links = join_salted(links, parents, end, "degree", other).drop("degree")
-        moved = links.selectExpr("if(b = above_a, a, above_a) AS a", "above_b AS b").where("a != b")
-        links = store(moved.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())

@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from railcast.llm.arrays import owners_of, starts_run
 from railcast.llm.blocks import BLOCK_BYTES, Blocks, Census
-from railcast.llm.components import TILE_REPORT, connected_components, report_tile, tile_sides, with_components
+from railcast.llm.components import TILE_REPORT, report_tile, tile_sides, with_components
 from railcast.llm.pigeonhole import Signatures, Similarity
-from railcast.llm.skew import join_salted
 from railcast.llm.tables import store, without_ids
 from railcast.llm.text import in_slices, whole_text
+from railcast.operators.graphs import lowest_reachable
 from railcast.operators.lookups import join_by_shuffle
+from railcast.operators.salting import join_salted
 from railcast.sources.tables import empty_table
 
 PART_SHINGLES = 400_000
@@ -186,7 +187,8 @@ class _Tiling:
             sides = "stack(2, id, part, home, xxhash64(home)) AS (id, part)"
             parts = self._in_parts(trials, max(self.part_shingles // _PIVOT_TILES_PER_PART, 1))
             visits = parts.selectExpr(sides, "1L AS weight", "xxhash64(home) AS low", "part AS high").distinct()
-            stars = connected_components(store(self.verify(visits).selectExpr("id AS a", "root AS b").union(stars)))
+            links = store(self.verify(visits).selectExpr("id AS a", "root AS b").union(stars))
+            stars = lowest_reachable(links, store)
 
             entries = store(_unsettled_lists(entries, stars, attempt))
             trying = entries.where(f"n_outside > {self.part_shingles // _MIN_LOAD} AND pivot IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Joins and running totals that stay balanced when one key holds much of a table."""
+"""Running totals that stay balanced when one key holds much of a table."""
 
 from __future__ import annotations
 
@@ -10,35 +10,6 @@ from pyspark.sql import functions as F
 from railcast.llm.tables import store
 from railcast.operators.lookups import Lookup
 
-MAX_HOT_KEYS = 10_000
-ROWS_PER_SALT = 256
-MAX_SALTS = 4096
-
-
-def join_salted(
-    facts: DataFrame, table: DataFrame, key: str, n_facts: str, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join ``facts`` to a stored ``table``, whose column ``n_facts`` tells how many of them have each ``key``.
-
-    The facts of a frequent key are divided by ``spread_by``, and only the rows of such keys are copied to meet them.
-    At most ``MAX_HOT_KEYS`` keys are broadcast for this, so that each of the others holds a tiny share of the facts.
-    """
-    hot = (
-        table.where(F.col(n_facts) > ROWS_PER_SALT)
-        .groupBy(key)
-        .agg(F.max(n_facts).alias(n_facts))
-        .orderBy(F.desc(n_facts), key)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(key, f"least({n_facts} div {ROWS_PER_SALT} + 1, {MAX_SALTS}) AS _salts")
-    )
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(F.broadcast(hot), key, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
-
-    spread = salted(facts, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
-    copied = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return spread.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
-
 
 def running_total(table: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """``table`` with column ``name``: the sum of ``value`` up to and including each row of its never-null ``group``.

@@ -11,11 +11,12 @@ import pytest
 
 from railcast.llm import jaccard_join
 from railcast.llm.arrays import ranges
-from railcast.llm.components import connected_components
 from railcast.llm.jaccard_join import drop_near_copies, similarity_classes
 from railcast.llm.pigeonhole import Signatures, Similarity
 from railcast.llm.queries import similar_documents
 from railcast.llm.queries_sql import SIMILAR_DOCUMENTS
+from railcast.llm.tables import store
+from railcast.operators.graphs import lowest_reachable
 from tests.comparison import assert_same_table, rows
 from tests.faults import lose_executors
 from tests.llm.corpus import (
@@ -92,4 +93,4 @@ def test_components_of_a_shuffled_path_and_a_hub(spark):
     path = random.Random(1).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((5000, spoke) for spoke in range(100, 1100)), (60, 61), (61, 60)]
     expected = smallest_reachable({end for link in links for end in link}, links)
-    assert rows(connected_components(documents(spark, links, "a bigint, b bigint"))) == sorted(expected.items())
+    assert rows(lowest_reachable(documents(spark, links, "a bigint, b bigint"), store)) == sorted(expected.items())
