@@ -37,6 +37,9 @@ _TAKEN_AS_THEY_ARE = (
     *WEATHER_FEATURES,
 )
 
+# The only features that inputs take from stops before the last known one.
+COURSES = (_ARRIVAL, _TYPICAL)
+
 # What is kept of a delay's course over all known stops, as SQL over the array of its values.
 _SUMMARIES = {
     "first": "{0}[0]",
@@ -97,14 +100,23 @@ def describe_history(samples: DataFrame, weekend: Column | None = None, further:
 
     Pass the ``weekend_codes`` where the dictionaries of the samples are known.
     """
-    others = [name for name in samples.columns if name != "history"]
-    courses = {name: f"transform(history, stop -> stop[{FEATURES.index(name)}])" for name in (_ARRIVAL, _TYPICAL)}
+    return _describe(samples.selectExpr("*", "element_at(history, -1) AS last_stop"), FEATURES, weekend, further)
+
+
+def describe_outlines(outlines: DataFrame, weekend: Column | None = None, further: Sequence[str] = ()) -> DataFrame:
+    """The same as ``describe_history``, from outlines that have the ``COURSES``."""
+    return _describe(outlines, COURSES, weekend, further)
+
+
+def _describe(samples: DataFrame, known: Sequence[str], weekend: Column | None, further: Sequence[str]) -> DataFrame:
+    others = [name for name in samples.columns if name not in ("history", "last_stop")]
+    courses = {name: f"transform(history, stop -> stop[{known.index(name)}])" for name in COURSES}
     weekend = F.lit(_USUAL_WEEKEND_CODES) if weekend is None else weekend
     parts = samples.withColumn("weekend_codes", weekend).selectExpr(
         f"struct({', '.join(others)}) AS sample",
         "weekend_codes",
         "size(history) AS known_stops",
-        "element_at(history, -1) AS last_stop",
+        "last_stop",
         *(f"{sql} AS {name}" for name, sql in courses.items()),
     )
     named = parts.selectExpr(

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railcast.operators.outlines import outline_samples
 from railcast.operators.scaling import MinMaxScale
-from railcast.operators.sequences import cut_at_random, cut_midway, pack_rows, to_samples
+from railcast.operators.sequences import cut_at_random, cut_midway, pack_rows, random_cut, to_samples
 from railcast.operators.splits import JourneySplit, SplitPlan, draw_split
 from railcast.sources.files import write_json
 from railcast.sources.schemas import FEATURES
@@ -17,19 +18,30 @@ from railcast.sources.schemas import FEATURES
 
 @dataclass(frozen=True)
 class SplitDataset:
-    """One row per journey with its ``split``; those too short for a sample have no cut, history or target."""
+    """Scaled training rows, how their journeys are split, and the seed of their cuts."""
 
-    journeys: DataFrame
+    rows: DataFrame
     split: JourneySplit
     scale: MinMaxScale
+    seed: int
+    carry: Sequence[str] = ()
+
+    @property
+    def journeys(self) -> DataFrame:
+        """One row per journey with its ``split``; those too short for a sample have no cut, history or target."""
+        packed = pack_rows(self.rows, ["features", *self.carry])
+        return self.split.assign(to_samples(cut_at_random(packed, self.seed)))
+
+    def outlines(self, courses: Sequence[str]) -> DataFrame:
+        """The samples among ``journeys`` as outlines, which take far less shuffling."""
+        return self.split.assign(outline_samples(self.rows, random_cut(self.seed), courses, self.carry))
 
 
 def split_dataset(rows: DataFrame, carry: Sequence[str] = (), plan: SplitPlan = SplitPlan()) -> SplitDataset:
     """Split by journey, scale by the training rows and cut at random. ``carry`` is kept for the targets."""
     split = draw_split(rows, plan)
     scale = MinMaxScale.fit(split.assign(rows).where("split = 'train'"))
-    journeys = cut_at_random(pack_rows(scale.apply(rows), ["features", *carry]), plan.seed)
-    return SplitDataset(split.assign(to_samples(journeys)), split, scale)
+    return SplitDataset(scale.apply(rows), split, scale, plan.seed, carry)
 
 
 def midway_samples(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

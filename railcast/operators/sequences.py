@@ -49,15 +49,25 @@ def long_enough(journeys: DataFrame, min_stops: int = MIN_SAMPLE_STOPS) -> DataF
     return journeys.where(f"n_stops >= {min_stops}")
 
 
-def cut_at_random(journeys: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add a ``cut`` drawn uniformly from those that leave enough history and targets; null for short journeys."""
+def random_cut(seed: int = DEFAULT_SEED) -> Column:
+    """A cut drawn uniformly from those that leave enough history and targets of ``n_stops``; null if too short."""
     choices = F.expr(f"if(n_stops >= {MIN_SAMPLE_STOPS}, {_LAST_CUT} - {MIN_HISTORY} + 1, NULL)")
-    return journeys.withColumn("cut", (F.pmod(draw("cut", seed, *SAMPLE_KEY), choices) + MIN_HISTORY).cast("int"))
+    return (F.pmod(draw("cut", seed, *SAMPLE_KEY), choices) + MIN_HISTORY).cast("int")
+
+
+def midway_cut() -> Column:
+    """The cut halfway between the first and last that ``n_stops`` allow; null if too short."""
+    return F.expr(f"if(n_stops >= {MIN_SAMPLE_STOPS}, int(({_LAST_CUT} + {MIN_HISTORY}) DIV 2), NULL)")
+
+
+def cut_at_random(journeys: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add a ``random_cut`` as ``cut``."""
+    return journeys.withColumn("cut", random_cut(seed))
 
 
 def cut_midway(journeys: DataFrame) -> DataFrame:
-    """The long enough journeys with a ``cut`` halfway between the first and last allowed, for repeatable reports."""
-    return long_enough(journeys).selectExpr("*", f"int(({MIN_HISTORY} + {_LAST_CUT}) DIV 2) AS cut")
+    """The long enough journeys with their ``midway_cut`` as ``cut``, for repeatable reports."""
+    return long_enough(journeys).withColumn("cut", midway_cut())
 
 
 def cut_everywhere(journeys: DataFrame) -> DataFrame:

@@ -21,10 +21,12 @@ from railcast.models.experiments import (
 )
 from railcast.models.forecaster import DelayForecaster, train_candidates
 from railcast.models.history import (
+    COURSES,
     INPUT_NAMES,
     REMAINING_FEATURES,
     WEATHER_FEATURES,
     describe_history,
+    describe_outlines,
     inputs_made_from,
 )
 from railcast.models.importance import IMPORTANCE_FIELDS, permutation_importance
@@ -35,7 +37,8 @@ from railcast.models.training import UNTIL_SETTLED
 from railcast.operators.datasets import midway_samples, split_dataset
 from railcast.operators.metrics import BASELINE_MAE, pair_with_targets, regression_metrics
 from railcast.operators.months import split_off_latest
-from railcast.operators.sequences import SAMPLE_KEY
+from railcast.operators.outlines import outline_samples
+from railcast.operators.sequences import SAMPLE_KEY, midway_cut
 from railcast.operators.splits import SplitPlan
 from railcast.session import concurrently
 from railcast.sources.csv_files import write_csv
@@ -156,7 +159,7 @@ def _backtest_samples(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The described samples, cut midway, of the earlier months and of the latest."""
 
     def described(rows: DataFrame) -> DataFrame:
-        return stage(describe_history(midway_samples(rows, ["features", "current_stop_number"])))
+        return stage(describe_outlines(outline_samples(rows, midway_cut(), COURSES, ["current_stop_number"])))
 
     earlier, latest = split_off_latest(read_table(spark, data_dir, "training_rows"))
     return concurrently(spark, lambda: described(earlier), lambda: described(latest))

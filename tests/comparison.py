@@ -1,7 +1,8 @@
-"""Ways to look at results: against a SQL statement, as plain rows, and as files."""
+"""Ways to look at results: against a SQL statement, as plain rows, as files and as plans."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame
 
 from railcast.sources.schemas import TABLES
 
+WITHOUT_REPLANNING = {"spark.sql.adaptive.enabled": "false"}
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of ``statement`` in DuckDB, with a view for each input table in ``data_dir``."""
@@ -63,3 +66,14 @@ def column(table: DataFrame, name: str, order: str = "row_order") -> list:
 def files_under(folder: Path, containing: str = "") -> dict[Path, int]:
     """When each file in ``folder`` whose path contains this text was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file() and containing in str(path)}
+
+
+def nodes(table, name: str, carrying: str) -> list:
+    """The nodes of that name in the physical plan whose rows have a certain column."""
+    found, waiting = [], [table._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == name and re.search(rf"\b{carrying}#", node.output().toString()):
+            found.append(node)
+    return found

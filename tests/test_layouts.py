@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -21,11 +19,9 @@ from railcast.plans.journeys import bucket_stops_by_journey, rebuild_journeys
 from railcast.session import configured
 from railcast.sources.csv_files import read_csv
 from railcast.sources.schemas import TABLES, TRAINING_FIELDS
-from tests.comparison import assert_same_table, rows, run_sql
+from tests.comparison import WITHOUT_REPLANNING, assert_same_table, nodes, rows, run_sql
 from tests.railway import write_tables
 
-WITHOUT_REPLANNING = {"spark.sql.adaptive.enabled": "false"}
-
 
 @pytest.fixture(scope="module")
 def stops_dir(strict_spark, small_dir, tmp_path_factory):
@@ -41,17 +37,6 @@ def enriched_dir(spark, odd_dir, tmp_path_factory):
     return str(folder / "enriched")
 
 
-def nodes(table, name: str, carrying: str) -> list:
-    """The nodes of that name in the physical plan whose rows have a certain column."""
-    found, waiting = [], [table._jdf.queryExecution().executedPlan()]
-    while waiting:
-        node = waiting.pop()
-        waiting += [node.children().apply(index) for index in range(node.children().size())]
-        if node.nodeName() == name and re.search(rf"\b{carrying}#", node.output().toString()):
-            found.append(node)
-    return found
-
-
 def test_journeys_are_rebuilt_from_buckets_without_shuffling_sorting_or_parsing_stops(spark, small_dir, stops_dir):
     with configured(spark, WITHOUT_REPLANNING):
         rebuilt = rebuild_journeys(spark, small_dir, stops_dir)
