@@ -2,6 +2,7 @@
 
 The first pass scatters the records over buckets that fit a task's memory, by a seeded hash. The second shuffles each
 bucket by Fisher and Yates. Laid end to end, the buckets are a uniform permutation, which is cut into the shards.
+Each task takes a few consecutive buckets, so it writes one unbroken run of slots, and tasks don't grow with the corpus.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +21,7 @@ from railcast.llm.skew import running_total
 from railcast.llm.tables import store
 
 BUCKET_BYTES = 8 << 20
+BUCKETS_PER_TASK = 4
 _ROW_OVERHEAD = 64
 
 
@@ -28,6 +31,7 @@ def shuffle_into_shards(
     seed: int = DEFAULT_SEED,
     key: Sequence[str] = ("doc_id", "text"),
     bucket_bytes: int = BUCKET_BYTES,
+    buckets_per_task: int = BUCKETS_PER_TASK,
 ) -> DataFrame:
     """Every row of ``docs`` with its ``shard``, and its ``slot`` there, gapless from 0.
 
@@ -35,9 +39,11 @@ def shuffle_into_shards(
     kept as they are, and input columns named ``shard`` or ``slot`` are replaced. Equal texts with different ids are
     scattered independently. Rows that agree in all of ``key`` each get a slot, but share a bucket: add a column that
     tells them apart if they are many. A very long text stays whole, in one slot. An empty table stays empty.
+
+    More ``buckets_per_task`` give fewer and larger tasks and files, and change no row's place.
     """
-    if n_shards < 1:
-        raise ValueError("n_shards must be at least 1.")
+    if min(n_shards, buckets_per_task) < 1:
+        raise ValueError("n_shards and buckets_per_task must be at least 1.")
     n_rows, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     n_buckets = ((text_bytes or 0) + _ROW_OVERHEAD * n_rows) // bucket_bytes + 1
     scattered = (
@@ -48,22 +54,28 @@ def shuffle_into_shards(
     sizes = store(scattered.groupBy("bucket").count())
     firsts = running_total(sizes, [], ["bucket"], "count", "end").selectExpr("bucket", "end - count AS first")
 
-    def shuffle(records: pa.Table, place: pa.Table) -> pa.Table:
-        [bucket] = place.to_pylist()
-        arrival_free = np.argsort(records["lot"].to_numpy())
-        order = fisher_yates(arrival_free.tolist(), np.random.default_rng([seed % 2**64, bucket["bucket"]]))
-        position = bucket["first"] + np.arange(records.num_rows)
+    def shuffle(bucket: pa.Table) -> pa.Table:
+        [place] = bucket.select(["bucket", "first"]).drop_null().to_pylist()
+        # The one row that tells the bucket's place has no lot, and sorts last.
+        arrival_free = pc.sort_indices(bucket["lot"]).to_pylist()[:-1]
+        order = fisher_yates(arrival_free, np.random.default_rng([seed % 2**64, place["bucket"]]))
+        position = place["first"] + np.arange(len(order))
         shard = position * n_shards // n_rows
         slot = position - (shard * n_rows + n_shards - 1) // n_shards
-        return pa.table({"record": records["record"].take(order), "shard": shard.astype(np.int32), "slot": slot})
+        return pa.table({"record": bucket["record"].take(order), "shard": shard.astype(np.int32), "slot": slot})
 
     schema = StructType().add("record", scattered.schema["record"].dataType).add("shard", "integer").add("slot", "long")
-    shuffled = scattered.groupBy("bucket").cogroup(firsts.groupBy("bucket")).applyInArrow(shuffle, schema)
-    return shuffled.select("record.*", "shard", "slot")
+    n_tasks, task = -(-n_buckets // buckets_per_task), F.expr(f"int(bucket DIV {buckets_per_task})")
+    dealt = scattered.unionByName(firsts, allowMissingColumns=True).withColumn("task", task)
+    buckets = dealt.repartitionById(n_tasks, "task").groupBy("task", "bucket")
+    return buckets.applyInArrow(shuffle, schema).select("record.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table with a folder per shard, each file in slot order, and return a reader of it."""
+    """Write a new Parquet table with a folder per shard, and return a reader of it.
+
+    Taken by their number, a shard's files give its rows in slot order, so a trainer can stream them as they lie.
+    """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path, compression="zstd")
     return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 

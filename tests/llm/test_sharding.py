@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from railcast.functions.draws import draw
 from railcast.llm.queries import shuffled_shards
-from railcast.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
+from railcast.llm.sharding import BUCKETS_PER_TASK, fisher_yates, shuffle_into_shards, write_shards
 from tests.comparison import rows
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 
@@ -30,6 +30,19 @@ def test_written_shards_are_even_gapless_and_in_slot_order(spark, medium_dir, tm
     assert all((np.diff(pq.read_table(file)["slot"]) > 0).all() for file in tmp_path.rglob("part-*.parquet"))
 
 
+def test_the_files_of_a_shard_follow_each_other_and_hold_few_buckets(spark, tmp_path):
+    n_docs, docs_per_bucket, n_shards = 4000, 100, 3
+    docs = documents(spark, [(doc_id, "x" * 36) for doc_id in range(n_docs)])
+    write_shards(shuffle_into_shards(docs, n_shards, bucket_bytes=100 * docs_per_bucket), str(tmp_path / "shards"))
+    folders = tmp_path.glob("shards/shard=*")
+    shards = [[pq.read_table(file)["slot"].to_pylist() for file in sorted(folder.glob("part-*"))] for folder in folders]
+    assert all(sum(files, []) == list(range(sum(map(len, files)))) for files in shards)
+
+    sizes, per_task = [len(file) for files in shards for file in files], BUCKETS_PER_TASK * docs_per_bucket
+    assert sum(sizes) == n_docs and max(sizes) < 1.3 * per_task
+    assert len(sizes) <= n_docs / per_task + n_shards
+
+
 def test_the_order_depends_on_the_seed_and_not_on_ids_copies_or_partitions(spark, strict_spark):
     records = [(doc_id, "copy" if doc_id < 300 else f"text {doc_id}") for doc_id in range(900)]
 
