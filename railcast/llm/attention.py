@@ -87,6 +87,11 @@ def _raised(roots: np.ndarray) -> np.ndarray:
     return powers
 
 
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A transposed copy. BLAS multiplies small matrices several times faster by that than by a transposed view."""
+    return np.ascontiguousarray(matrices.mT)
+
+
 class _Attention:
     """Masked attention over a batch of windows: the ``states`` of their targets, and what their gradient needs.
 
@@ -119,7 +124,7 @@ class _Attention:
         d_update = d_states / np.square(self._damping)
         slopes.direct[:] += self._current.T @ d_update
         slopes.value[:] += self._attended.T @ d_update
-        d_attended = d_update @ layers.value.T
+        d_attended = d_update @ _transposed(layers.value)
 
         d_affinity = self._compare(d_attended)
         d_affinity -= np.einsum("ij,ij->i", d_attended, self._attended)
@@ -131,8 +136,8 @@ class _Attention:
 
         np.matmul(self._by_window(self._shares), d_attended.reshape(batched), out=d_context)
         d_context += self._by_window(d_affinity) @ (self._queries * _DEGREE).reshape(batched)
-        d_current = d_update @ layers.direct.T
-        d_current += d_queries @ layers.query_key.T
+        d_current = d_update @ _transposed(layers.direct)
+        d_current += d_queries @ _transposed(layers.query_key)
         d_current += d_states
         d_context[:, -self._stride :] += d_current.reshape(batched)
 
@@ -143,7 +148,7 @@ class _Attention:
         """The product of each target's vector with every input of its window."""
         n_windows, window, width = self._context.shape
         products = np.empty((window, len(vectors)), vectors.dtype)
-        np.matmul(self._context, vectors.reshape(n_windows, -1, width).mT, out=self._by_window(products))
+        np.matmul(self._context, _transposed(vectors.reshape(n_windows, -1, width)), out=self._by_window(products))
         return products
 
     def _blend(self, affinities: np.ndarray) -> np.ndarray:
@@ -250,14 +255,17 @@ class Network:
         option = targets[scored] + np.repeat(n_classes - self.class_bounds[:-1], n_rows)
         places = option * np.repeat(n_rows, n_rows) + ranges(0, n_rows)
 
-        class_out, symbol_out = layers.class_out / _DEGREE, layers.symbol_out / _DEGREE
+        # A last input that is always one lets the product add the roots of the biases too.
         class_roots, symbol_roots = np.exp(layers.class_bias / _DEGREE), np.exp(layers.symbol_bias / _DEGREE)
+        class_out = np.column_stack([layers.class_out / _DEGREE, class_roots])
+        symbol_out = np.column_stack([layers.symbol_out / _DEGREE, symbol_roots])
         chosen, totals = np.empty((2, 2, len(scored)), states.dtype)
         for number, (members, rows) in enumerate(zip(_slices(self.class_bounds), _slices(bounds_of(n_rows)))):
             state, place = states[rows], places[rows]
             out = np.concatenate([class_out, symbol_out[members]])
-            roots = out @ state.T
-            roots += np.concatenate([class_roots, symbol_roots[members]])[:, None]
+            inputs = np.empty((out.shape[1], len(state)), state.dtype)
+            inputs[:-1], inputs[-1] = state.T, 1
+            roots = out @ inputs
             powers = _raised(roots)
             of_classes, of_symbols = powers[:n_classes], powers[n_classes:]
             chosen[0, rows], chosen[1, rows] = powers[number], powers.take(place)
@@ -270,12 +278,12 @@ class Network:
             powers[number] -= 1
             powers.ravel()[place] -= 1
             d_logits = np.divide(powers, roots, out=powers)
-            d_out, d_bias = d_logits @ state, d_logits @ np.ones_like(class_total)
+            d_out, d_bias = d_logits @ state, d_logits @ inputs[-1]
             slopes.class_out[:] += d_out[:n_classes]
             slopes.class_bias[:] += d_bias[:n_classes]
             slopes.symbol_out[members], slopes.symbol_bias[members] = d_out[n_classes:], d_bias[n_classes:]
             # A class's states have served by now, and give way to their gradient.
-            np.matmul(d_logits.T, out * _DEGREE, out=state)
+            np.matmul(d_logits.T, out[:, :-1] * _DEGREE, out=state)
 
         chances = np.divide(chosen, totals, dtype=np.float64)
         scores = np.bincount(scored // stride, np.log(chances[0] * chances[1]), len(windows.text))
