@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from railcast.llm.arrays import starts_run
 
-MAX_DIRECT_RECEIVERS = 1024
+# A relay shuffles every byte a second time, which pays only once a message is down to a few hundred bytes.
+MAX_DIRECT_RECEIVERS = 8192
 
 _ENVELOPES = "to int, district int, content binary"
 

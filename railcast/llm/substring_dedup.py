@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
@@ -195,10 +196,8 @@ class _Steps:
         has_window = strings[:, self.window - 1 :] != _PADDING
         first_holders = np.where(has_window, holders[:, None], _NOBODY)
 
-        # A string that is alone under its anchor shares no window with another, so sorting it would tell nothing.
-        anchors = self._cut(strings[:, : self.window].ravel(), self.window * np.arange(len(strings) + 1)).key
-        _, anchor, n_strings = np.unique(anchors, return_inverse=True, return_counts=True)
-        rivals = n_strings[anchor] > 1
+        # Ever more strings share an anchor by chance as a corpus grows, and sorting those would tell nothing.
+        rivals = self._may_share_window(strings, has_window)
         lengths = has_window[rivals].sum(axis=1) + self.window - 1
         classes = window_classes(strings[rivals], lengths, self.window, self.scratch_uri)
 
@@ -207,6 +206,14 @@ class _Steps:
         first_holders[rivals] = of_class[classes]
         return first_holders
 
+    def _may_share_window(self, strings: np.ndarray, has_window: np.ndarray) -> np.ndarray:
+        """Which strings have a window whose hash occurs twice. This only rules out; the transform finds the matches."""
+        string, start = np.nonzero(has_window)
+        start += string * strings.shape[1]
+        octets, offsets = octets_at(strings.ravel()), np.append(np.arange(0, self.window - 8, 8), self.window - 8)
+        hashes = sum(octets[offset:][start] * odd for offset, odd in zip(offsets, scramble(offsets) | 1))
+        return np.bincount(string[pd.Index(hashes).duplicated(keep=False)], minlength=len(strings)) > 0
+
     def _cut(self, data: np.ndarray, bounds: np.ndarray) -> _Pieces:
         """All windows that lie within one document, as pieces keyed by their anchor."""
         n_windows = max(len(data) - self.window + 1, 0)

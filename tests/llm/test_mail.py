@@ -41,3 +41,8 @@ def test_relays_change_no_result(spark, monkeypatch, name):
     direct = rows(OPERATORS[name](docs))
     monkeypatch.setattr(mail, "MAX_DIRECT_RECEIVERS", 3)
     assert rows(OPERATORS[name](docs)) == direct
+
+
+def test_messages_of_over_a_kilobyte_are_shuffled_only_once(spark):
+    messages = spark.createDataFrame([], message_schema("keys"))
+    assert mail.Post.between(3000, message_schema("keys")).carry(messages).rows is messages

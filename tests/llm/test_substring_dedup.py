@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from railcast.llm import substring_dedup
+from railcast.llm.blocks import Census
 from railcast.llm.bwt import window_classes
 from railcast.llm.queries import repeated_substrings
 from railcast.llm.substring_dedup import remove_repeated_substrings
@@ -89,3 +91,20 @@ def test_the_job_equals_brute_force(spark, small_dir):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force(list(zip(docs["doc_id"], docs["text"])), 50)
     ]
+
+
+def test_only_strings_that_share_a_window_are_sorted(tmp_path, monkeypatch):
+    strings = np.random.default_rng(0).integers(97, 123, (500, 76), np.uint8)
+    strings[:, :45] = strings[0, :45]
+    strings[7, 26:] = strings[3, 26:]
+    n_sorted = []
+
+    def counted(rivals, *rest):
+        n_sorted.append(len(rivals))
+        return window_classes(rivals, *rest)
+
+    monkeypatch.setattr(substring_dedup, "window_classes", counted)
+    steps = substring_dedup._Steps(50, 10_000, Census(1, 1), str(tmp_path))
+    holders = steps._first_holders(strings, np.arange(500, dtype=np.int32))
+    assert np.argwhere(holders != np.arange(500)[:, None]).tolist() == [[7, 26]] and holders[7, 26] == 3
+    assert n_sorted == [2]
