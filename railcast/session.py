@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,13 @@ SQL_DEFAULTS = {
     ),
 }
 
+# A task that writes to up to so many folders keeps a file open in each, instead of sorting all its rows by folder.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
+# For each setting that is overridden: the session's own value, then those of the steps that are under way.
+_overridden: dict[tuple[SparkSession, str], list[str]] = {}
+_overriding = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
@@ -48,15 +56,24 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL ``settings`` to the enclosed actions, and then restore the session's own."""
-    before = {name: spark.conf.get(name) for name in settings}
+    """Apply SQL ``settings`` to the enclosed actions. The last of concurrent steps restores the session's own."""
+    applied = []
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        with _overriding:
+            for name, value in settings.items():
+                before = spark.conf.get(name)
+                spark.conf.set(name, value)
+                _overridden.setdefault((spark, name), [before]).append(value)
+                applied.append((name, value))
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _overriding:
+            for name, value in applied:
+                values = _overridden[spark, name]
+                del values[-1 - values[::-1].index(value)]
+                spark.conf.set(name, values[-1])
+                if len(values) == 1:
+                    del _overridden[spark, name]
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_most: int | None = None) -> list[Any]:

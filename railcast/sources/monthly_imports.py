@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railcast.session import UNSORTED_WRITES, configured
 from railcast.sources.deliveries import ROWS_PER_FILE, MonthlyFile
 from railcast.sources.files import NumberedDocuments, exists, list_names, move
 
@@ -84,7 +85,8 @@ class MonthlyImports:
         if new := [source for source in files if source not in known]:
             record = {"attempt": f"attempt-{uuid4().hex}", "numbers": number_sources(new, known)}
             rows = read([MonthlyFile(files[source], source, record["numbers"][source]) for source in new])
-            rows.write.parquet(f"{self._aside}/{record['attempt']}", partitionBy="source_id")
+            with configured(self._spark, UNSORTED_WRITES):
+                rows.write.parquet(f"{self._aside}/{record['attempt']}", partitionBy="source_id")
             self._records.write(version + 1, record)
             self._complete(record)
 

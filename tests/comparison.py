@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from railcast.sources.schemas import TABLES
 
@@ -77,3 +78,19 @@ def nodes(table, name: str, carrying: str) -> list:
         if node.nodeName() == name and re.search(rf"\b{carrying}#", node.output().toString()):
             found.append(node)
     return found
+
+
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that afterwards holds the metrics of the stages that the enclosed steps ran, first to last."""
+    context, stages = spark._jsc.sc(), []
+    first_job = context.dagScheduler().numTotalJobs()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages += map(context.statusStore().lastStageAttempt, sorted({stage for job in jobs for stage in job.stageIds}))
+
+
+def memory_of_writes(stages: list) -> list[int]:
+    """The bytes that each of the ``recorded_stages`` that wrote rows took for sorts and hash tables."""
+    return [stage.peakExecutionMemory() for stage in stages if stage.outputRecords()]
