@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from railcast.operators.journeys import JOURNEY_KEY
 from railcast.operators.lookups import Lookup
-from railcast.operators.stops import TYPED_STOP_FIELDS, Stops, journey_stops, keyless_rows
+from railcast.operators.stops import TYPED_STOP_FIELDS, Stops, keyless_rows, stops_for_grouping
 from railcast.session import concurrently
 from railcast.sources.buckets import MAX_BUCKETS, Buckets
 from railcast.sources.files import read_json, write_json
@@ -38,7 +38,7 @@ class BucketedStops(Stops):
         # Rows without a journey would all share a few buckets, so they lie apart.
         concurrently(
             spark,
-            lambda: layout.write(layout.divide(journey_stops(raw).select(*_FIELDS)), f"{folder}/journeys"),
+            lambda: layout.write(stops_for_grouping(raw, layout).select(*_FIELDS), f"{folder}/journeys"),
             lambda: keyless_rows(raw).write.parquet(f"{folder}/keyless"),
         )
         write_json(spark, f"{folder}/layout.json", asdict(layout))

@@ -11,6 +11,7 @@ from railcast.functions.times import CLOCK_PATTERN, parse_date, parse_instant
 from railcast.operators.bloom import likely_matching
 from railcast.operators.journeys import JOURNEY_KEY
 from railcast.operators.lookups import Lookup
+from railcast.sources.buckets import Buckets
 from railcast.sources.schemas import STOP_FIELDS
 
 # Each instant has its own date column, so a journey may run past midnight.
@@ -54,9 +55,10 @@ def journey_stops(raw: DataFrame) -> DataFrame:
     return _with_instants(_with_service_date(raw).where(HAS_JOURNEY_KEY))
 
 
-def stops_for_grouping(raw: DataFrame) -> DataFrame:
+def stops_for_grouping(raw: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """``journey_stops`` for a job that groups them by journey. Its shuffle comes first, and spreads the parsing."""
-    return _with_instants(_with_service_date(raw).where(HAS_JOURNEY_KEY).repartition(*JOURNEY_KEY))
+    dated = _with_service_date(raw).where(HAS_JOURNEY_KEY)
+    return _with_instants(buckets.divide(dated) if buckets else dated.repartition(*JOURNEY_KEY))
 
 
 @dataclass(frozen=True)
