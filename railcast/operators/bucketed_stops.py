@@ -6,6 +6,7 @@ Nearly every job begins by parsing the stops and shuffling them by journey. Jobs
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass, replace
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -17,7 +18,8 @@ from railcast.sources.buckets import MAX_BUCKETS, Buckets
 from railcast.sources.files import read_json, write_json
 from railcast.sources.schemas import TABLES, ddl
 
-STOPS_PER_BUCKET = 4_000_000
+# One task sorts a whole bucket, and so many stops take about 200 MB there.
+STOPS_PER_BUCKET = 400_000
 
 _FIELDS = {**TABLES["stop_events"], **TYPED_STOP_FIELDS}
 
@@ -33,7 +35,7 @@ class BucketedStops(Stops):
     def write(cls, raw: DataFrame, folder: str, n_buckets: int = 0) -> BucketedStops:
         """Store ``raw`` in a new ``folder``, as one file per bucket. Unless given, their number grows with the rows."""
         spark = raw.sparkSession
-        n_buckets = n_buckets or max(spark.sparkContext.defaultParallelism, raw.count() // STOPS_PER_BUCKET)
+        n_buckets = n_buckets or max(spark.sparkContext.defaultParallelism, ceil(raw.count() / STOPS_PER_BUCKET))
         layout = Buckets(JOURNEY_KEY, [*JOURNEY_KEY, "row_order"], min(n_buckets, MAX_BUCKETS))
         # Rows without a journey would all share a few buckets, so they lie apart.
         concurrently(
