@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railcast.operators.ordinals import number_rows
+from railcast.session import UNSORTED_WRITES, configured
 from railcast.sources.schemas import SchemaError
 from railcast.sources.tables import write_table
 from railcast.sources.workspace import checkpoint
 
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
+# A fused scan of dozens of columns is one huge method, which runs slowly for as long as the JVM takes to optimise it.
+WIDE_SCANS = {"spark.sql.codegen.wholeStage": "false"}
+
 
 class RoundTripError(RuntimeError):
     """Written rows read back with other values."""
@@ -130,12 +134,11 @@ def write_narrowed(table: DataFrame, types: DataFrame, folder: str) -> None:
 
     values = _without_nan(table)
     widen = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.dtypes]
-    stored = []
-    for number, (layout, months) in enumerate(months_by_layout.items()):
-        narrowed = values.where(F.col("source_id").isin(months)).selectExpr(*layout)
-        stored.append(write_table(narrowed, f"{folder}/layout-{number}", ["source_id"]).selectExpr(*widen))
-
-    total = checksum(table.columns)
-    before, after = values.selectExpr(total).union(reduce(DataFrame.union, stored).selectExpr(total)).collect()
+    stored, total = [], checksum(table.columns)
+    with configured(table.sparkSession, WIDE_SCANS | UNSORTED_WRITES):
+        for number, (layout, months) in enumerate(months_by_layout.items()):
+            narrowed = values.where(F.col("source_id").isin(months)).selectExpr(*layout)
+            stored.append(write_table(narrowed, f"{folder}/layout-{number}", ["source_id"]).selectExpr(*widen))
+        before, after = values.selectExpr(total).union(reduce(DataFrame.union, stored).selectExpr(total)).collect()
     if before != after:
         raise RoundTripError(folder)

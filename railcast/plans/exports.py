@@ -10,11 +10,11 @@ from railcast.operators.lookups import join_by_shuffle
 from railcast.operators.months import earliest_month
 from railcast.operators.ordered_files import sorted_writer, with_stored_position
 from railcast.operators.ordinals import number_groups_and_rows, number_rows
-from railcast.operators.profiling import column_profile, narrowest_types, require_filled, write_narrowed
+from railcast.operators.profiling import WIDE_SCANS, column_profile, narrowest_types, require_filled, write_narrowed
 from railcast.operators.sequences import SAMPLE_KEY
 from railcast.operators.training_table import tabulate
 from railcast.plans.features import enrich_stop_events
-from railcast.session import concurrently
+from railcast.session import concurrently, configured
 from railcast.sources.csv_files import read_csv, write_csv
 from railcast.sources.schemas import TABLES, TRAINING_FIELDS
 from railcast.sources.tables import read_table, write_table
@@ -94,7 +94,8 @@ def export_sorted_months(
 def narrow_column_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each training month as Parquet in the smallest types that hold its values, and return those types."""
     rows = read_table(spark, data_dir, "training_rows")
-    types = checkpoint(narrowest_types(rows, TRAINING_FIELDS))
+    with configured(spark, WIDE_SCANS):
+        types = checkpoint(narrowest_types(rows, TRAINING_FIELDS))
     write_narrowed(rows, types, job_folder(spark, "narrow_column_types", output_dir))
     return types
 
@@ -109,6 +110,7 @@ def narrow_enriched_types(
     folder = job_folder(spark, "narrow_enriched_types", output_dir)
     stops = read_enriched(spark, enriched_dir) if enriched_dir else enrich_stop_events(spark, data_dir, folder)
     numeric = [name for name, kind in ENRICHED_FIELDS.items() if kind in ("int", "bigint", "double")]
-    types = checkpoint(narrowest_types(stops, numeric))
+    with configured(spark, WIDE_SCANS):
+        types = checkpoint(narrowest_types(stops, numeric))
     write_narrowed(stops, types, folder)
     return types
