@@ -12,6 +12,7 @@ from railcast.operators.stations import standing_stations
 from railcast.operators.stops import TYPED_STOP_FIELDS, accept_or_quarantine
 from railcast.operators.uploads import count_bad_features, judge_uploaded_journeys, parse_upload_lines
 from railcast.operators.weather import ReadingStore
+from railcast.session import UNSORTED_WRITES, configured
 from railcast.sources.files import write_json
 from railcast.sources.schemas import STOP_FIELDS, TRAINING_FIELDS, WEATHER_MEASURES
 from railcast.sources.tables import read_table, write_table
@@ -30,7 +31,8 @@ def ingest_stop_events(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     stops = accept_or_quarantine(read_table(spark, data_dir, "stop_events"))
     folder = job_folder(spark, "ingest_stop_events", output_dir)
-    stored = write_table(stops, f"{folder}/ingested_stops", partition_by=["destination", "source_id"])
+    with configured(spark, UNSORTED_WRITES):
+        stored = write_table(stops, f"{folder}/ingested_stops", partition_by=["destination", "source_id"])
     return stored.select(*TYPED_STOP_FIELDS, "unreadable_fields", "status")
 
 
