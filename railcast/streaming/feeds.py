@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from railcast.session import UNSORTED_WRITES, configured
 from railcast.sources.files import is_file
 from railcast.sources.schemas import TABLES, ddl
 from railcast.sources.tables import restore_partition_columns, table_path
@@ -55,6 +56,7 @@ def on_cached_batch(apply: BatchStep) -> BatchStep:
 def append_to_table(stream: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
     """Append the new rows to a Parquet table, each exactly once, and return all it holds."""
     path = f"{folder}/data"
-    _catch_up(stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), folder)
+    with configured(stream.sparkSession, UNSORTED_WRITES):
+        _catch_up(stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), folder)
     stored = stream.sparkSession.read.schema(stream.schema).parquet(path)
     return restore_partition_columns(stored, partition_by, stream.columns)
