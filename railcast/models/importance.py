@@ -44,7 +44,8 @@ def permutation_importance(
         return f"double(sum(CAST(abs(double({guess}) - actual) AS DECIMAL(32, 9)))) / count(*)"
 
     scores = pair_with_targets(forecast(variants), "swap", "baseline").groupBy("swap")
-    scores = scores.agg(F.count("*"), F.expr(mean_error("baseline")), F.expr(mean_error("predicted"))).collect()
+    baseline = f"if(swap = {_UNSHUFFLED}, baseline, NULL)"
+    scores = scores.agg(F.count("*"), F.expr(mean_error(baseline)), F.expr(mean_error("predicted"))).collect()
     if not scores:
         return small_table(samples.sparkSession, [], IMPORTANCE_FIELDS)
     (_, predictions, baseline_mae, mae), *shuffled = sorted(scores)

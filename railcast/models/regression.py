@@ -57,8 +57,7 @@ class LinearModel:
         bounded = _bounded("input", "known[0]", "known[1]", "known[2]")
         inputs = f"zip_with(inputs, {doubles_sql(self.ranges[:width])}, (input, known) -> {bounded})"
         bands = (
-            f"aggregate(zip_with(x, {doubles_sql(weights[:width])}, (a, b) -> a * b), {double_sql(intercept)},"
-            " (total, term) -> total + term)"
+            " + ".join([double_sql(intercept), *(f"x[{at}] * {double_sql(w)}" for at, w in enumerate(weights[:width]))])
             for intercept, weights in zip(self.intercepts, self.weights)
         )
         # The one-element transform gives the bounded inputs a name, so they are worked out once for all bands.

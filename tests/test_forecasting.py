@@ -9,7 +9,7 @@ import pytest
 
 from railcast.models.forecaster import DelayForecaster, train_candidates
 from railcast.models.history import INPUT_NAMES, describe_history, inputs_made_from, weekend_codes
-from railcast.models.regression import Candidate, Settings, train
+from railcast.models.regression import Candidate, LinearModel, Settings, train
 from railcast.models.training import UNTIL_SETTLED, StoppingRule, TrainingPasses
 from railcast.operators.categories import fit_dictionaries
 from railcast.operators.datasets import midway_samples
@@ -233,3 +233,12 @@ def test_without_training_samples_the_metrics_are_null(spark, lone_journey_dir,
 )
 def test_without_training_samples_there_are_no_rows(spark, lone_journey_dir, job):
     assert job(spark, lone_journey_dir).collect() == []
+
+
+def test_a_prediction_adds_its_terms_in_order_without_an_array_of_them_per_band(spark, capsys):
+    model = LinearModel(["a", "b"], [[0.0, 1.0, 0.3]] * 2, [0.1, -0.7], [[0.2, -1e-3], [1e9, 1 / 3]])
+    inputs = spark.range(1).selectExpr("array(id + 5D, double('nan')) AS inputs")
+    predicted = model.predict(inputs, "bands").select("bands")
+    assert predicted.first().bands == [0.1 + 0.2 + 0.3 * -1e-3, -0.7 + 1e9 + 0.3 * (1 / 3)]
+    predicted.explain()
+    assert capsys.readouterr().out.count("zip_with") == 1
