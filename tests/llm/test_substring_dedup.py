@@ -96,7 +96,7 @@ def test_the_job_equals_brute_force(spark, small_dir):
 def test_only_strings_that_share_a_window_are_sorted(tmp_path, monkeypatch):
     strings = np.random.default_rng(0).integers(97, 123, (500, 76), np.uint8)
     strings[:, :45] = strings[0, :45]
-    strings[7, 26:] = strings[3, 26:]
+    strings[7, 25], strings[7, 26:] = 32, strings[3, 26:]
     n_sorted = []
 
     def counted(rivals, *rest):
