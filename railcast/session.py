@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,9 +31,20 @@ SQL_DEFAULTS = {
 # A task that writes to up to so many folders keeps a file open in each, instead of sorting all its rows by folder.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
-# For each setting that is overridden: the session's own value, then those of the steps that are under way.
-_overridden: dict[tuple[SparkSession, str], list[str]] = {}
-_overriding = Lock()
+
+class _Overrides:
+    """For each setting that is overridden: the session's own value, then those of the steps that are under way."""
+
+    def __init__(self) -> None:
+        self.values: dict[tuple[SparkSession, str], list[str]] = {}
+        self.lock = threading.Lock()
+
+    def __reduce__(self) -> tuple:
+        # Code travels to tasks with the globals that it names, but locks and sessions belong to one process.
+        return _Overrides, ()
+
+
+_overrides = _Overrides()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -59,21 +70,21 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     """Apply SQL ``settings`` to the enclosed actions. The last of concurrent steps restores the session's own."""
     applied = []
     try:
-        with _overriding:
+        with _overrides.lock:
             for name, value in settings.items():
                 before = spark.conf.get(name)
                 spark.conf.set(name, value)
-                _overridden.setdefault((spark, name), [before]).append(value)
+                _overrides.values.setdefault((spark, name), [before]).append(value)
                 applied.append((name, value))
         yield
     finally:
-        with _overriding:
+        with _overrides.lock:
             for name, value in applied:
-                values = _overridden[spark, name]
+                values = _overrides.values[spark, name]
                 del values[-1 - values[::-1].index(value)]
                 spark.conf.set(name, values[-1])
                 if len(values) == 1:
-                    del _overridden[spark, name]
+                    del _overrides.values[spark, name]
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_most: int | None = None) -> list[Any]:

@@ -15,3 +15,15 @@ def test_a_setting_holds_until_the_last_of_overlapping_steps_ends(spark):
             later.enter_context(configured(spark, {name: "7"}))
         assert spark.conf.get(name) == "7"
     assert spark.conf.get(name) == own
+
+
+def test_a_task_can_use_a_class_whose_other_methods_override_settings(spark):
+    class Doubler:
+        def settings(self, session):
+            return configured(session, {"spark.sql.maxConcurrentOutputFileWriters": "7"})
+
+        def double(self, number: int) -> int:
+            return 2 * number
+
+    with Doubler().settings(spark):
+        assert spark.sparkContext.parallelize([1, 2], 1).map(Doubler().double).collect() == [2, 4]
