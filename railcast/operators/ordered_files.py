@@ -3,17 +3,70 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railcast.operators.lookups import Lookup
+from railcast.session import UNSORTED_WRITES, configured
+from railcast.sources.files import exists, list_names, move
 from railcast.sources.workspace import stage
 
 # Spark pads the numbers in file names to five digits, so more files wouldn't sort by name.
 _MAX_FILES = 100_000
 _PIECE = ["source_id", "_file", "_first_byte"]
 
+# No task reads more than one piece of one file, and every scan divides the files alike, whatever the cluster's size.
+_A_TASK_PER_PIECE = {"spark.sql.files.openCostInBytes": "16g"}
+
+
+def write_sorted(table: DataFrame, path: str, group: str, order: str, n_files: int = 0, **options: str) -> None:
+    """Write a new folder per month, sorted by the never-null ``group`` and ``order``, with the writer's ``options``.
+
+    Rows that come from sorted files whose groups don't interleave aren't shuffled, unless ``n_files`` is given: each
+    file yields one file, which is named after its place among the others. All others go through ``sorted_writer``.
+    """
+    spark = table.sparkSession
+    if not n_files and not exists(spark, path):
+        with configured(spark, _A_TASK_PER_PIECE | UNSORTED_WRITES):
+            if places := _places_of_partitions(table, group, order):
+                draft = f"{path.rstrip('/')}.{uuid4().hex}.draft"
+                table.write.save(draft, partitionBy="source_id", maxRecordsPerFile=0, **options)
+                _name_by_place(spark, draft, places)
+                move(spark, draft, path)
+                return
+    sorted_writer(table, group, order, n_files).save(path, **options)
+
+
+def _places_of_partitions(table: DataFrame, group: str, order: str) -> dict[int, int]:
+    """The place of each partition in the sorted table, if all are sorted ranges of one month, read straight from files.
+
+    After a shuffle, rows have no file name; their partitions might differ from one pass to the next.
+    """
+    keys = table.selectExpr(
+        "source_id", group, order, "input_file_name() != '' AS _is_stored", "monotonically_increasing_id() AS _index"
+    )
+    checked = keys.sortWithinPartitions(group, order).selectExpr(
+        "*", "spark_partition_id() AS partition", "_is_stored AND _index = monotonically_increasing_id() AS _stays"
+    )
+    summaries = F.min(group).alias("first"), F.max(group).alias("last"), F.bool_and("_stays").alias("is_sorted")
+    ranges = checked.groupBy("source_id", "partition").agg(*summaries).orderBy("source_id", "first").take(_MAX_FILES)
+    places = {own.partition: place for place, own in enumerate(ranges)}
+    are_apart = all(one.source_id != other.source_id or one.last < other.first for one, other in pairwise(ranges))
+    are_sorted = all(own.is_sorted for own in ranges)
+    return places if are_apart and are_sorted and len(places) == len(ranges) < _MAX_FILES else {}
+
+
+def _name_by_place(spark: SparkSession, folder: str, places: dict[int, int]) -> None:
+    """Put the place of its partition before the partition's number in the name of each written file."""
+    for month in (f"{folder}/{name}" for name in list_names(spark, folder) if name.startswith("source_id=")):
+        for name in list_names(spark, month):
+            if name.startswith("part-"):
+                _, partition, rest = name.split("-", 2)
+                move(spark, f"{month}/{name}", f"{month}/part-{places[int(partition)]:05}-{partition}-{rest}")
+
 
 def sorted_writer(table: DataFrame, group: str, order: str, n_files: int = 0) -> DataFrameWriter:
     """A writer of a folder per month, sorted by ``group`` and ``order``. No group is divided between files.

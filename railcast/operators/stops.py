@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railcast.functions.times import CLOCK_PATTERN, parse_date, parse_instant
 from railcast.operators.bloom import likely_matching
-from railcast.operators.journeys import JOURNEY_KEY
+from railcast.operators.journeys import JOURNEY_KEY, WHOLE_JOURNEY
 from railcast.operators.lookups import Lookup
 from railcast.sources.buckets import Buckets
 from railcast.sources.schemas import STOP_FIELDS
@@ -34,6 +35,9 @@ TYPED_STOP_FIELDS = {
 }
 HAS_JOURNEY_KEY = "train_no IS NOT NULL AND service_date IS NOT NULL"
 
+# One task sorts a whole range, and so many stops take about 200 MB there.
+STOPS_PER_RANGE = 400_000
+
 
 def _with_service_date(raw: DataFrame) -> DataFrame:
     # As a generator's output the date is parsed once; as a plain column, every filter on it would parse it again.
@@ -69,7 +73,7 @@ class Stops:
 
     def where(self, condition: Column) -> Stops:
         """Some of the rows, by a condition on their raw columns."""
-        return Stops(self.raw.where(condition))
+        return replace(self, raw=self.raw.where(condition))
 
     def journey_keys(self) -> DataFrame:
         """One row per journey."""
@@ -85,6 +89,23 @@ class Stops:
         return journeys.join_in_place(_with_instants(likely.repartition(*JOURNEY_KEY)), JOURNEY_KEY)
 
 
+@dataclass(frozen=True)
+class RangedStops(Stops):
+    """Raw stops that are brought together by ranges of the journey key, so that no two partitions interleave."""
+
+    range_size: int = STOPS_PER_RANGE
+
+    def of_journeys(self, journeys: Lookup) -> DataFrame:
+        """A join would divide the rows by hash, so each journey's row travels with its stops and is spread to them."""
+        likely = likely_matching(_with_service_date(self.raw).where(HAS_JOURNEY_KEY), journeys, JOURNEY_KEY)
+        listed = journeys.table.withColumn("_listed", F.lit(True))
+        n_ranges = max(self.raw.sparkSession.sparkContext.defaultParallelism, ceil(self.raw.count() / self.range_size))
+        ranges = likely.unionByName(listed, allowMissingColumns=True).repartitionByRange(n_ranges, *JOURNEY_KEY)
+        spread = (f"first({name}, true) OVER ({WHOLE_JOURNEY}) AS {name}" for name in listed.drop(*JOURNEY_KEY).columns)
+        joined = ranges.selectExpr(*likely.columns, "_listed IS NULL AS _is_stop", *spread)
+        return _with_instants(joined.where("_is_stop AND _listed").drop("_is_stop", "_listed"))
+
+
 def keyless_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that belong to no journey."""
     return _with_service_date(raw).where(f"NOT ({HAS_JOURNEY_KEY})").drop("service_date")

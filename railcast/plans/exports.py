@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from railcast.operators.enrichment import ENRICHED_FIELDS, read_enriched
 from railcast.operators.lookups import join_by_shuffle
 from railcast.operators.months import earliest_month
-from railcast.operators.ordered_files import sorted_writer, with_stored_position
+from railcast.operators.ordered_files import with_stored_position, write_sorted
 from railcast.operators.ordinals import number_groups_and_rows, number_rows
 from railcast.operators.profiling import WIDE_SCANS, column_profile, narrowest_types, require_filled, write_narrowed
 from railcast.operators.sequences import SAMPLE_KEY
+from railcast.operators.stops import STOPS_PER_RANGE
 from railcast.operators.training_table import tabulate
 from railcast.plans.features import enrich_stop_events
 from railcast.session import concurrently, configured
@@ -75,15 +76,18 @@ def export_sorted_months(
     read back, side by side by their position in the files.
     """
     folder = job_folder(spark, "export_sorted_months", output_dir)
-    stops = read_enriched(spark, enriched_dir) if enriched_dir else enrich_stop_events(spark, data_dir, folder)
+    if enriched_dir:
+        stops = read_enriched(spark, enriched_dir)
+    else:
+        stops = enrich_stop_events(spark, data_dir, folder, range_size=STOPS_PER_RANGE)
 
     def as_parquet(path: str) -> DataFrame:
-        sorted_writer(stops, "journey_id", "stop_number", n_files).parquet(path)
+        write_sorted(stops, path, "journey_id", "stop_number", n_files, format="parquet")
         return with_stored_position(read_enriched(spark, path), ["row_order", "journey_id", "stop_number", "delay_arr"])
 
     def as_csv(path: str) -> DataFrame:
         rows = tabulate(stops).select(*TABLES["training_rows"])
-        sorted_writer(rows, "journey_id", "current_stop_number", n_files).csv(path, header=True)
+        write_sorted(rows, path, "journey_id", "current_stop_number", n_files, format="csv", header="true")
         shown = ["journey_id AS csv_journey_id", "current_stop_number", "arrival_delay_seconds"]
         return with_stored_position(read_csv(spark, path, TABLES["training_rows"], ["source_id"]), shown)
 

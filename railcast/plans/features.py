@@ -34,13 +34,16 @@ def enrich_stop_events(
     output_dir: str | None = None,
     rail_time_zone: str | None = None,
     stops_dir: str | None = None,
+    range_size: int = 0,
 ) -> DataFrame:
     """Write the enriched table: every valid stop with its journey, route, stations, weather and typical next delay.
 
     Stops and readings are matched by their clock times as they are. If readings are in UTC and stops are not, name
-    the stops' zone in ``rail_time_zone``.
+    the stops' zone in ``rail_time_zone``. Given a ``range_size``, each file holds consecutive journeys with up to about
+    so many stops, which costs one more pass over the raw ones.
     """
-    enriched = enrich(read_stops(spark, data_dir, stops_dir), read_surroundings(spark, data_dir, rail_time_zone))
+    stops = read_stops(spark, data_dir, stops_dir, range_size)
+    enriched = enrich(stops, read_surroundings(spark, data_dir, rail_time_zone))
     return write_enriched(enriched, f"{job_folder(spark, 'enrich_stop_events', output_dir)}/enriched")
 
 

@@ -8,7 +8,7 @@ from railcast.operators.bucketed_stops import BucketedStops
 from railcast.operators.enrichment import Surroundings
 from railcast.operators.lookups import Lookup
 from railcast.operators.stations import standing_stations
-from railcast.operators.stops import Stops, stops_for_grouping
+from railcast.operators.stops import RangedStops, Stops, stops_for_grouping
 from railcast.operators.weather import nearest_sites, standing_readings
 from railcast.session import concurrently
 from railcast.sources.tables import read_table
@@ -19,9 +19,13 @@ def read_journey_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return stops_for_grouping(read_table(spark, data_dir, "stop_events"))
 
 
-def read_stops(spark: SparkSession, data_dir: str, stops_dir: str | None = None) -> Stops:
-    """The stops that ``bucket_stops_by_journey`` stored in ``stops_dir``, or else those of ``stop_events``."""
-    return BucketedStops.open(spark, stops_dir) if stops_dir else Stops(read_table(spark, data_dir, "stop_events"))
+def read_stops(spark: SparkSession, data_dir: str, stops_dir: str | None = None, range_size: int = 0) -> Stops:
+    """The stops that ``bucket_stops_by_journey`` stored in ``stops_dir``, or else those of ``stop_events``.
+
+    Given a ``range_size``, their full rows are divided into ranges of journeys instead of by hash.
+    """
+    stops = BucketedStops.open(spark, stops_dir) if stops_dir else Stops(read_table(spark, data_dir, "stop_events"))
+    return RangedStops(stops.raw, range_size) if range_size else stops
 
 
 def read_stations(spark: SparkSession, data_dir: str) -> Lookup:
