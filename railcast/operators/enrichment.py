@@ -25,6 +25,7 @@ from railcast.operators.weather import (
     WEATHER_INSTANTS,
     attach_next_weather,
     attach_weather,
+    shorten_instants,
     site_series,
     travel_days,
     weather_spans,
@@ -107,7 +108,7 @@ def enrich(
     carry = ["ptcar_id", "delay_arr", *WEATHER_INSTANTS]
     journeys, dictionaries = concurrently(
         spark,
-        lambda: judge_journeys(given.by_journey(), surroundings.stations, carry),
+        lambda: judge_journeys(given.by_journey(), surroundings.stations, carry, condense=shorten_instants),
         lambda: Lookup.of(fit_dictionaries(given.raw, SERVICE_CODES)),
     )
     ids, series, medians = concurrently(
@@ -118,7 +119,7 @@ def enrich(
     )
 
     def part(months: Column) -> DataFrame:
-        stops = spell_routes(given.where(months).of_journeys(ids.where(months)))
+        stops = given.where(months).of_journeys(ids.where(months))
         features = FittedFeatures(dictionaries.where(months), medians.where(months))
         described = _describe(stops, surroundings, series.where(months), features).selectExpr(*ENRICHED_FIELDS)
         # Sorting costs nothing where the rows still have the order of the journey window.
@@ -152,17 +153,31 @@ def weather_series(
 def _describe(
     valid: DataFrame, surroundings: Surroundings, series: Lookup, features: FittedFeatures | None = None
 ) -> DataFrame:
+    def encode(stops: DataFrame) -> DataFrame:
+        return encode_labels(stops, features.dictionaries, SERVICE_CODES) if features else stops
+
+    def link(stops: DataFrame) -> DataFrame:
+        return link_stops(spell_routes(stops) if features else stops)
+
     def look_up(stops: DataFrame) -> DataFrame:
         stops = attach_next_station(attach_station(stops, surroundings.stations), surroundings.stations)
         stops = attach_weather(stops, surroundings.station_sites, series)
         stops = attach_next_weather(stops, surroundings.station_sites, series)
-        return features.apply(stops) if features else stops
+        return attach_next_median(stops, features.medians) if features else stops
 
     fitted = [features.dictionaries, features.medians] if features else []
     all_fit = all(lookup.fits for lookup in (surroundings.stations, surroundings.station_sites, series, *fitted))
-    stops = look_up(link_stops(valid)) if all_fit else _look_up_aside(link_stops(valid), look_up)
-    minutes = {clock: minute_of_day(clock) for _, clock in INSTANTS.values()}
-    return with_calendar(stops).withColumns({**minutes, "datdep": F.col("service_date")})
+    # All steps after the window are fused into one method, which the JVM optimises badly or not at all once it nears
+    # 8,000 bytes. Clocks and codes therefore come before the window.
+    timed = _with_clock_minutes(valid)
+    stops = look_up(link(encode(timed))) if all_fit else _look_up_aside(link(timed), lambda keys: encode(look_up(keys)))
+    return with_calendar(stops).withColumn("datdep", F.col("service_date"))
+
+
+def _with_clock_minutes(stops: DataFrame) -> DataFrame:
+    """Turn the clocks into minutes since midnight. A generator gives this, and what follows, a method of its own."""
+    clocks = [clock for _, clock in INSTANTS.values()]
+    return stops.select(*stops.drop(*clocks).columns, F.stack(F.lit(1), *map(minute_of_day, clocks)).alias(*clocks))
 
 
 def _look_up_aside(stops: DataFrame, look_up: Callable[[DataFrame], DataFrame]) -> DataFrame:

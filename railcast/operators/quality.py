@@ -6,7 +6,7 @@ negative planned leg in any of its journeys. All journeys of an invalid route go
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,14 +59,19 @@ def judge_routes(inspected: DataFrame) -> DataFrame:
 
 
 def judge_journeys(
-    stops: DataFrame, stations: Lookup, carry: Sequence[str] = (), min_stops: int = MIN_ROUTE_STOPS
+    stops: DataFrame,
+    stations: Lookup,
+    carry: Sequence[str] = (),
+    min_stops: int = MIN_ROUTE_STOPS,
+    condense: Callable[[DataFrame], DataFrame] = lambda journeys: journeys,
 ) -> DataFrame:
     """``inspect_journeys`` with each journey's ``outcome``: the first rule it breaks, shared_route, or kept.
 
     Length and positions are the same for all journeys of a route, so only negative legs must be passed from one
-    journey to the others. The stops are shuffled once, by journey, and never by route.
+    journey to the others. The stops are shuffled once, by journey, and never by route. ``condense`` may shorten the
+    carried arrays before the journeys are stored.
     """
-    journeys = stage(inspect_journeys(stops, stations, carry, min_stops))
+    journeys = stage(condense(inspect_journeys(stops, stations, carry, min_stops)))
     spoiling = journeys.where("negative_leg AND NOT too_short AND NOT missing_coordinates")
     spoiled = Lookup.of(spoiling.selectExpr(*MONTHLY_ROUTE, "true AS shared_route").distinct())
     first_fault = " ".join(f"WHEN {rule} THEN '{rule}'" for rule in (*RULES, "shared_route"))

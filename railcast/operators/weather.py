@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railcast.functions.geo import cells_around, great_circle_km, grid_cell
@@ -150,6 +150,19 @@ def weather_spans(
     return spans.join(station_sites.select("ptcar_id", "site_id"), "ptcar_id", "left")
 
 
+def shorten_instants(journeys: DataFrame) -> DataFrame:
+    """Cut each array of ``WEATHER_INSTANTS`` that lies within one day down to its earliest and latest instant.
+
+    The instants then no longer line up with the stops, but give the same ``weather_spans`` and ``travel_days``.
+    """
+
+    def shortened(name: str) -> Column:
+        earliest, latest = F.array_min(name), F.array_max(name)
+        return F.when(earliest.cast("date") < latest.cast("date"), F.col(name)).otherwise(F.array(earliest, latest))
+
+    return journeys.withColumns({name: shortened(name) for name in WEATHER_INSTANTS})
+
+
 def travel_days(journeys: DataFrame) -> DataFrame:
     """Every ``day`` on which journeys that are packed with their ``WEATHER_INSTANTS`` can need weather."""
     days = f"transform(concat({', '.join(WEATHER_INSTANTS)}), instant -> date(instant))"
