@@ -37,11 +37,16 @@ def raw_stops_to_forecaster(spark: SparkSession, data_dir: str, output_dir: str
     store = EnrichedMonths(spark, f"{folder}/enriched")
     store.add_new(raw, surroundings, store.last_run() + 1)
     enriched, edition = store.table.read(), f"edition-{store.table.version}"
-    training = run_once(spark, f"{folder}/training/{edition}", lambda to: write_training_months(tabulate(enriched), to))
-    rows = read_training_months(spark, training)
+    read_back: dict[str, DataFrame] = {}
+
+    def write_training(to: str) -> None:
+        read_back[to] = write_training_months(tabulate(enriched), to, list(store.finished()))
+
+    training = run_once(spark, f"{folder}/training/{edition}", write_training)
 
     def train(to: str) -> None:
-        train_and_evaluate(stage(rows), to, weekend=weekend_codes(fit_dictionaries(enriched, ["day_of_week"])))
+        rows = read_back[training] if training in read_back else stage(read_training_months(spark, training))
+        train_and_evaluate(rows, to, weekend=weekend_codes(fit_dictionaries(enriched, ["day_of_week"])))
 
     forecaster = run_once(spark, f"{folder}/forecaster/{edition}", train)
     counts = concurrently(spark, raw.count, enriched.count, lambda: count_training_rows(spark, training))
