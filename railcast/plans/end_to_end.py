@@ -72,14 +72,14 @@ def train_on_chosen_months(
     """Train the forecaster on the enriched months that lack least data, and measure it on each one's test journeys."""
     folder = job_folder(spark, "train_on_chosen_months", output_dir)
     enriched = enrich_stop_events(spark, data_dir, folder)
-    ranks, weekend, _ = concurrently(
+    ranks, weekend, table = concurrently(
         spark,
         lambda: rank_by_completeness(enriched).selectExpr("*", f"completeness_rank <= {n_months} AS chosen"),
         lambda: weekend_codes(fit_dictionaries(enriched, ["day_of_week"])),
-        lambda: write_training_months(tabulate(enriched), f"{folder}/training"),
+        lambda: tabulate(enriched),
     )
     chosen, plan = list_months(ranks.where("chosen")), SplitPlan(validation_share, test_share, seed)
-    rows = stage(read_training_months(spark, f"{folder}/training").where(F.col("source_id").isin(chosen)))
+    rows = write_training_months(table, f"{folder}/training", chosen)
     forecasts, split, is_trained = train_on_months(rows, f"{folder}/model", chosen, plan, weekend)
 
     journeys = split.assign(enriched.where("stop_number = 0")).withColumn("is_used", F.col("source_id").isin(chosen))
